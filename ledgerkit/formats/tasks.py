@@ -16,23 +16,31 @@ Packer = Callable[[Iterable[tuple]], bytes]
 _CELL = pa.struct({"col_idx": pa.int64(), "cell_type": pa.string(), "cell_text": pa.string()})
 _RECORD = pa.struct({"damage": pa.string(), "sheet": pa.string(), "row_idx": pa.int64(), "cells": pa.list_(_CELL)})
 _RECORDS_PER_BATCH = 4096
+_RECORDS_HELD_BACK = 50_000
 
 
-def _records(content: bytes | None, sheets: Collection[str] | None) -> list[tuple]:
-    """One record for the file, then one for each wanted sheet and each of its rows.
+def _read(content: bytes, sheets: Collection[str] | None) -> Iterator[tuple]:
+    """One record for the file, then one for each wanted sheet and each of its rows. Other sheets are only checked."""
+    workbook = Workbook(content)
+    yield None, None, None, None
+    for sheet in workbook.sheets:
+        for row in itertools.chain([(None, None)], workbook.rows(sheet)):
+            if sheets is None or sheet in sheets:
+                yield None, sheet, *row
+
 
-    Nothing is handed on before the last sheet has been read, so a damaged file never yields part of itself.
+def _records(content: bytes, sheets: Collection[str] | None) -> Iterable[tuple]:
+    """All records of a sound file, or a single one that names the damage.
+
+    Damage may show only at the very end. A file too long to hold back until then is read twice instead.
     """
-    records: list[tuple] = [(None, None, None, None)]
     try:
-        workbook = Workbook(content or b"")
-        for sheet in workbook.sheets:
-            rows = [(None, sheet, row_idx, cells) for row_idx, cells in workbook.rows(sheet)]
-            if sheets is None or sheet in sheets:
-                records += [(None, sheet, None, None), *rows]
+        records = _read(content, sheets)
+        held_back = list(itertools.islice(records, _RECORDS_HELD_BACK))
+        passed_over = sum(1 for _ in records)
     except DAMAGE as error:
         return [(f"{type(error).__name__}: {error}", None, None, None)]
-    return records
+    return _read(content, sheets) if passed_over else held_back
 
 
 def decode_workbooks(batches: Iterable[pa.RecordBatch], sheets: Collection[str] | None) -> Iterator[pa.RecordBatch]:
@@ -42,7 +50,7 @@ def decode_workbooks(batches: Iterable[pa.RecordBatch], sheets: Collection[str]
         decoded = (
             (index, record)
             for index, content in enumerate(batch["content"])
-            for record in _records(content.as_py(), sheets)
+            for record in _records(content.as_py() or b"", sheets)
         )
         while chunk := list(itertools.islice(decoded, _RECORDS_PER_BATCH)):
             indexes, records = zip(*chunk, strict=True)

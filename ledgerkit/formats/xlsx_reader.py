@@ -1,6 +1,7 @@
 """Unpacks the cells of one XLSX file (ECMA-376). What the cells mean is worked out in Spark."""
 
 import datetime as dt
+import functools
 import io
 import math
 import posixpath
@@ -21,6 +22,7 @@ _BUILT_IN_DATE_FORMATS = {14, 15, 16, 17, 22, *range(27, 32), *range(34, 37), *r
 # Quoted text, escaped or padding characters, and bracketed colours, conditions and locales.
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_PIECE_BYTES = 2**16
 
 
 class Workbook:
@@ -28,6 +30,7 @@ class Workbook:
 
     def __init__(self, content: bytes) -> None:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
+        self._column_number = functools.cache(_column_number)
         main = dict(self._related("").values())["officeDocument"]
         related = self._related(main)
         parts = dict(related.values())
@@ -44,24 +47,35 @@ class Workbook:
     def rows(self, sheet: str) -> Iterator[tuple[int, list[Cell]]]:
         """The number and the `(col_idx, cell_type, cell_text)` cells of each row that holds a value."""
         row_idx = 0
-        with self._archive.open(self.sheets[sheet]) as stream:
-            for _, row in ElementTree.iterparse(stream):
-                if not row.tag.endswith("}row"):
-                    continue
-                row_idx = _index(row.get("r", row_idx + 1))
-                cells = list(self._cells(row, namespace=row.tag.removesuffix("row")))
-                row.clear()
-                if cells:
-                    yield row_idx, cells
-
-    def _cells(self, row: ElementTree.Element, namespace: str) -> Iterator[Cell]:
-        col_idx = 0
-        for cell in row.findall(namespace + "c"):
-            address = cell.get("r")
-            col_idx = _column_number(address.rstrip("0123456789")) if address else col_idx + 1
-            cell_type, text = self._value(cell, namespace)
-            if text:
-                yield col_idx, cell_type, text
+        for row in self._row_elements(self.sheets[sheet]):
+            namespace = row.tag.removesuffix("row")
+            cells, col_idx, row_number = [], 0, row.get("r")
+            for cell in row.findall(namespace + "c"):
+                # Addresses are optional; a row or cell without one follows the one before.
+                address = cell.get("r", "")
+                letters = address.rstrip(string.digits)
+                col_idx = self._column_number(letters) if letters else col_idx + 1
+                row_number = row_number or address.removeprefix(letters)
+                cell_type, text = self._value(cell, namespace)
+                if text:
+                    cells.append((col_idx, cell_type, text))
+            row_idx = _index(row_number or row_idx + 1)
+            if cells:
+                yield row_idx, cells
+
+    def _row_elements(self, part: str) -> Iterator[ElementTree.Element]:
+        """Parse a sheet piece by piece, letting go of each row once it is complete."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
+        with self._archive.open(part) as stream:
+            while piece := stream.read(_PIECE_BYTES):
+                parser.feed(piece)
+                for rows in document.findall("*/{*}sheetData"):
+                    yield from rows[:-1]
+                    del rows[:-1]
+        parser.close()
+        yield from document.findall("*/{*}sheetData/*")
 
     def _value(self, cell: ElementTree.Element, namespace: str) -> tuple[str, str]:
         kind, stored = cell.get("t", "n"), cell.findtext(namespace + "v")

@@ -39,4 +39,5 @@ def _nearest_thousandths(ratio: Ratio) -> Column:
     divisor = F.nullif(F.abs(ratio.denominator), F.lit(0))
     remainder = dividend % (divisor * 2)
     even_below = (dividend - remainder) / divisor
-    return even_below + F.when(remainder * 2 <= divisor, 0).when(remainder * 2 < divisor * 3, 1).otherwise(2)
+    past_one_half, at_three_halves = remainder * 2 > divisor, remainder * 2 >= divisor * 3
+    return even_below + past_one_half.cast("int") + at_three_halves.cast("int")

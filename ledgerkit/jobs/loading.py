@@ -9,10 +9,9 @@ from ledgerkit.operators.ordering import positions_from_ranges, sort_into_ranges
 from ledgerkit.operators.quality import fault_summary, faulty_lines
 from ledgerkit.operators.versions import mark_current
 from ledgerkit.schemas import ACTUALS, BUDGET, FIGURE, WORKBOOKS, conform
-from ledgerkit.scratch import materialize
 from ledgerkit.settings import DEFAULT_TEMPLATE, SheetTemplate
 from ledgerkit.sinks.tables import Output
-from ledgerkit.sources.deliveries import FILE_COLUMNS, Delivery, file_layouts, rejections
+from ledgerkit.sources.deliveries import Delivery, all_versions
 from ledgerkit.sources.workbooks import cells_of, decode, unreadable_files
 
 
@@ -25,10 +24,9 @@ def scan_files(workbooks: DataFrame, out: Output, sheets: Collection[str] | None
 
 def validate_files(workbooks: DataFrame, out: Output, template: SheetTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Every file with its `verdict` and whether it `is_current`. Faulty ones are listed in `rejected`."""
-    decoded = decode(conform(workbooks, WORKBOOKS, "workbooks"), template.sheets)
-    verdicts = materialize(file_layouts(decoded, template).select(*FILE_COLUMNS, "damage", "verdict"), "verdicts")
-    out.write("rejected", rejections(verdicts))
-    return mark_current(verdicts)
+    delivery = all_versions(workbooks, template)
+    out.write("rejected", delivery.rejected)
+    return mark_current(delivery.verdicts())
 
 
 def load_sheets(

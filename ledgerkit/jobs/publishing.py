@@ -55,5 +55,4 @@ def publish_documents(
     """Write `documents/files/<entity>.pdf` for every company, and return whose file is which, with its size."""
     content = _content(delivery, companies, out, roles)
     marks = document_marks(content).select("*", _file_name(".pdf"))
-    files = write_files(out, "documents", marks, ["page", *DRAWING_ORDER], Mark._fields, pack_document)
-    return content.headlines.select("entity", "company", "period").join(files, "entity")
+    return write_files(out, "documents", marks, ["page", *DRAWING_ORDER], Mark._fields, pack_document)

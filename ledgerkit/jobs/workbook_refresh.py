@@ -56,7 +56,7 @@ def _take_in(workbooks: DataFrame, log: FileLog, template: SheetTemplate, merge:
         arrived = join_lookup(recent, new.select("workbook_id"), ["workbook_id"], ["workbook_id"], "left_semi")
         delivery = all_versions(arrived, template)
         merge(delivery)
-        log.add(delivery.accepted.select(FILE_LOG.names).unionByName(delivery.rejected))
+        log.add(delivery.verdicts())
 
 
 def refresh_current_actuals(

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerkit.functions.amounts import or_zero
 from ledgerkit.functions.ratios import growth
 from ledgerkit.operators.skew import with_group_summary
 from ledgerkit.schemas import COMPANY_MONTH, LINE
@@ -54,11 +55,13 @@ def trailing_totals(figures: DataFrame, months: int = 12) -> DataFrame:
     """
     month_number = F.row_number().over(Window.partitionBy("entity").orderBy("date"))
     numbered = with_group_summary(figures, COMPANY_MONTH, ["business_unit"], month_number=month_number)
-    span = Window.partitionBy(*LINE).orderBy("month_number").rangeBetween(1 - months, 0)
+    history = Window.partitionBy(*LINE).orderBy("month_number")
+    # Two running sums cost less than a sliding one, which Spark adds up afresh for every row.
+    to_date, expired = (F.sum("value").over(history.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -months))
     return numbered.select(
         *LINE,
         "date",
         "value",
-        F.sum("value").over(span).alias("trailing_total"),
+        (to_date - or_zero(expired)).alias("trailing_total"),
         F.least("month_number", F.lit(months)).cast("long").alias("months_covered"),
     )

@@ -76,9 +76,10 @@ def _column_profiles(cells: DataFrame, keys: Sequence[str], template: SheetTempl
 
     All other cells fall into a row without `col_idx`, which only proves that their sheet exists.
     """
-    text, depth = F.col("cell_text"), F.when(_is_filled(), F.col("row_idx") - _heading_row(template))
+    text, depth = F.col("cell_text"), F.col("depth")
     is_budget_entry = (depth > 0) & (F.col("sheet") == template.budget_sheet)
-    return cells.groupBy(*keys, "sheet", F.when(depth >= 0, F.col("col_idx")).alias("col_idx")).agg(
+    placed = cells.withColumn("depth", F.when(_is_filled(), F.col("row_idx") - _heading_row(template)))
+    return placed.groupBy(*keys, "sheet", F.when(depth >= 0, F.col("col_idx")).alias("col_idx")).agg(
         *[F.bool_or((depth == 0) & (text == heading)).alias(field) for heading, field in template.fields.items()],
         F.max(F.when(depth == 0, heading_month(F.col("cell_type"), text))).alias("date"),
         F.bool_or(depth > 0).alias("has_entries"),

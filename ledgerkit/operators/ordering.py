@@ -51,7 +51,7 @@ def sort_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
 def positions_from_ranges(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `position`, from 1 within `keys`, to stored `sort_into_ranges` rows whose order starts with `keys`.
 
-    Only one count per group and range is exchanged; the rows themselves are not sorted again.
+    A group's window holds one count per range, never the rows themselves.
     """
     through_range = Window.partitionBy(*keys).orderBy("sort_range")
     shifts = (

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A lookup is broadcast only if it measures less than this.
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 _JOIN_SALTS = 1024
 # The salts that a group uses are gathered as the bits of one long.

@@ -8,8 +8,9 @@ from ledgerkit.jobs.planning import store_budget_draft
 from ledgerkit.operators import variance
 from ledgerkit.operators.budgeting import backtest
 from ledgerkit.operators.units import unit_lines
-from ledgerkit.plans.kpis import ledger_basis
+from ledgerkit.plans.shared import company_basis
 from ledgerkit.schemas import with_doubles
+from ledgerkit.scratch import scratch_scope
 from ledgerkit.settings import BudgetRule
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.tables import read_postings, read_table
@@ -31,17 +32,17 @@ def revenue_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison of `revenue_vs_budget` as it stood in every month."""
-    return with_doubles(variance.with_variance(ledger_basis(spark, data_dir).select(*_STANDING)))
+    return with_doubles(variance.with_variance(company_basis(spark, data_dir).select(*_STANDING)))
 
 
 def budget_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two bars of the budget chart, actual and prorated budget, for every company and month."""
-    return variance.budget_bars(ledger_basis(spark, data_dir))
+    return variance.budget_bars(company_basis(spark, data_dir))
 
 
 def budget_miss_ranking(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """For each month, the `top` companies furthest behind their prorated revenue budget."""
-    return with_doubles(variance.worst_misses(ledger_basis(spark, data_dir), top))
+    return with_doubles(variance.worst_misses(company_basis(spark, data_dir), top))
 
 
 def budget_variance_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,7 @@ def budget_variance_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(variance.variance_by_line(read_postings(spark, data_dir), budgets))
 
 
+@scratch_scope()
 def budget_from_actuals(
     spark: SparkSession,
     data_dir: str,

@@ -9,33 +9,27 @@ from ledgerkit.operators import growth
 from ledgerkit.operators.budgeting import draft_budget
 from ledgerkit.operators.kpis import kpi_basis, kpi_texts, kpi_values, latest
 from ledgerkit.operators.ledger import monthly_figures
-from ledgerkit.operators.periods import through_month
 from ledgerkit.operators.pnl import profit_and_loss
+from ledgerkit.plans.shared import company_basis
 from ledgerkit.schemas import with_doubles
 from ledgerkit.scratch import materialize
 from ledgerkit.sources.sales import sales_facts
 from ledgerkit.sources.tables import read_postings, read_table
 
 
-def ledger_basis(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """The exact amounts behind every company's headline figures, for each month through `as_of`."""
-    pnl = profit_and_loss(through_month(read_postings(spark, data_dir), as_of))
-    return kpi_basis(pnl, read_table(spark, data_dir, "budgets"))
-
-
 def kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of every company as they stood in each of its months."""
-    return with_doubles(kpi_values(ledger_basis(spark, data_dir)))
+    return with_doubles(kpi_values(company_basis(spark, data_dir)))
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """The headline figures of every company for its latest month, or its latest one through `as_of`."""
-    return with_doubles(kpi_values(latest(ledger_basis(spark, data_dir, as_of))))
+    return with_doubles(kpi_values(latest(company_basis(spark, data_dir, as_of))))
 
 
 def format_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of `kpi_history` as display text, with sign classes."""
-    return kpi_texts(ledger_basis(spark, data_dir))
+    return kpi_texts(company_basis(spark, data_dir))
 
 
 def period_growth(spark: SparkSession, data_dir: str, look_back: Sequence[int] = (1, 12)) -> DataFrame:

@@ -9,10 +9,12 @@ from ledgerkit.models.regression import cost_behaviour, revenue_trend
 from ledgerkit.operators.pnl import line_totals
 from ledgerkit.operators.units import with_unit
 from ledgerkit.schemas import UNIT_MONTH, with_doubles
+from ledgerkit.scratch import scratch_scope
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.tables import read_postings, read_table
 
 
+@scratch_scope()
 def revenue_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, last: dt.date = dt.date(2024, 12, 1)
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerkit.jobs.reporting import report_from_sheets
 from ledgerkit.operators import headings, wide
 from ledgerkit.schemas import with_doubles
+from ledgerkit.scratch import scratch_scope
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.deliveries import cell_exports
 from ledgerkit.sources.tables import read_table
@@ -27,6 +28,7 @@ def tidy_sheet_cells(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return with_doubles(delivery.facts())
 
 
+@scratch_scope()
 def sheet_cells_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store all report tables for the companies that send cell exports, and return their headline figures."""
     delivery = cell_exports(read_table(spark, data_dir, "sheet_cells"))

@@ -18,6 +18,7 @@ from ledgerkit.jobs.reporting import report_from_ledger
 from ledgerkit.jobs.workbook_refresh import extend_history, refresh_current_actuals
 from ledgerkit.operators.restatements import as_overrides, impact, in_force
 from ledgerkit.schemas import COMPANY_MONTH, MOMENT, with_doubles
+from ledgerkit.scratch import scratch_scope
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.tables import read_postings, read_table
 from ledgerkit.sources.workbooks import read_workbooks
@@ -28,6 +29,7 @@ def monthly_actuals(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return with_doubles(load_ledger(read_table(spark, data_dir, "ledger"), Output(spark, out_dir)))
 
 
+@scratch_scope()
 def write_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: dt.date = dt.date(2024, 12, 1)
 ) -> DataFrame:
@@ -38,6 +40,7 @@ def write_report(
     return with_doubles(report_from_ledger(ledger, budgets, out, "csv", as_of)["units"].drop("position"))
 
 
+@scratch_scope()
 def export_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each company's ledger and budget as an XLSX workbook, and return the P&L cells as read back."""
     ledger, budgets = read_table(spark, data_dir, "ledger"), read_table(spark, data_dir, "budgets")

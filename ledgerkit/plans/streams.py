@@ -7,14 +7,13 @@ from ledgerkit.schemas import with_doubles
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.tables import read_table
 from ledgerkit.streaming import ledger, restatements, workbooks
-from ledgerkit.streaming.feeds import replay_table
+from ledgerkit.streaming.feeds import await_all, replay_table
 
 
 def stream_ledger_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land journal lines in a stored table exactly once, setting unusable ones aside; return control totals."""
     out = Output(spark, out_dir)
-    for query in ledger.land_lines(replay_table(data_dir, "ledger", out), out):
-        query.awaitTermination()
+    await_all(ledger.land_lines(replay_table(data_dir, "ledger", out), out))
     return with_doubles(ledger.landed_totals(out))
 
 

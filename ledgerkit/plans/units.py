@@ -5,12 +5,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.operators import units
-from ledgerkit.operators.kpis import kpi_basis, kpi_values
+from ledgerkit.operators.kpis import kpi_values
 from ledgerkit.operators.periods import in_month
 from ledgerkit.operators.pivots import pivot_accounts
-from ledgerkit.operators.pnl import profit_and_loss
-from ledgerkit.schemas import UNIT, UNIT_MONTH, with_doubles
-from ledgerkit.sources.tables import read_postings, read_table
+from ledgerkit.plans.shared import unit_basis
+from ledgerkit.schemas import UNIT, with_doubles
+from ledgerkit.sources.tables import read_postings
 
 
 def _unit_table(spark: SparkSession, data_dir: str, month: dt.date | None, ascending: bool = False) -> DataFrame:
@@ -50,5 +50,4 @@ def ebitda_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of every unit in each of its months, against the unit's own budget."""
-    pnl = profit_and_loss(units.with_unit(read_postings(spark, data_dir)), UNIT_MONTH)
-    return with_doubles(kpi_values(kpi_basis(pnl, read_table(spark, data_dir, "budgets"), UNIT), UNIT))
+    return with_doubles(kpi_values(unit_basis(spark, data_dir), UNIT))

@@ -9,6 +9,7 @@ from ledgerkit.jobs.publishing import publish_documents, publish_pages
 from ledgerkit.jobs.reporting import prepare_dashboard, report_from_sheets
 from ledgerkit.operators.versions import changed_figures
 from ledgerkit.schemas import with_doubles
+from ledgerkit.scratch import scratch_scope
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.deliveries import all_versions, current_versions
 from ledgerkit.sources.tables import read_register
@@ -28,12 +29,14 @@ def validate_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None =
     return verdicts.select("workbook_id", "entity", "verdict", "is_current")
 
 
+@scratch_scope()
 def load_actuals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the P&L sheet of each company's current workbook as tidy monthly facts."""
     delivery = current_versions(read_workbooks(spark, data_dir))
     return with_doubles(load_sheets(delivery, Output(spark, out_dir), ["actuals"])["actuals"])
 
 
+@scratch_scope()
 def load_budget(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the budget sheet of each company's current workbook."""
     delivery = current_versions(read_workbooks(spark, data_dir))
@@ -46,12 +49,14 @@ def workbook_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(changed_figures(delivery.facts(), delivery.accepted))
 
 
+@scratch_scope()
 def report_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store actuals, budget, monthly P&L, unit P&L and headline figures from the workbooks; return the last."""
     delivery = current_versions(read_workbooks(spark, data_dir))
     return with_doubles(report_from_sheets(delivery, Output(spark, out_dir))["kpis"])
 
 
+@scratch_scope()
 def dashboard_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store everything a dashboard shows for every company and month, and return the headline figures."""
     delivery = current_versions(read_workbooks(spark, data_dir))
@@ -64,6 +69,7 @@ def management_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return publish_pages(delivery, read_register(spark, data_dir), Output(spark, out_dir))
 
 
+@scratch_scope()
 def report_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every company's monthly report as an A4 PDF with three charts, and return the list of files."""
     delivery = current_versions(read_workbooks(spark, data_dir))

@@ -14,6 +14,7 @@ from ledgerkit.operators.ledger import monthly_figures
 from ledgerkit.operators.ordering import number_rows
 from ledgerkit.operators.pnl import line_totals, profit_and_loss, with_profit_lines
 from ledgerkit.operators.units import with_unit
+from ledgerkit.plans.shared import unit_basis
 from ledgerkit.rendering.spreadsheet import unit_blocks
 from ledgerkit.schemas import COMPANY_MONTH, FIGURE, LINE, UNIT, UNIT_MONTH, with_doubles
 from ledgerkit.settings import DEFAULT_ROLES
@@ -152,14 +153,9 @@ def format_money(spark: SparkSession, data_dir: str) -> DataFrame:
     return profit_and_loss(read_postings(spark, data_dir)).select(*COMPANY_MONTH, *texts)
 
 
-def _unit_basis(spark: SparkSession, data_dir: str) -> DataFrame:
-    pnl = profit_and_loss(with_unit(read_postings(spark, data_dir)), UNIT_MONTH)
-    return kpis.kpi_basis(pnl, read_table(spark, data_dir, "budgets"), UNIT)
-
-
 def format_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit's monthly gross margin and revenue growth as display text."""
-    return _unit_basis(spark, data_dir).select(
+    return unit_basis(spark, data_dir).select(
         *UNIT,
         "month",
         display.format_percent(margin("gross_profit")).alias("gross_margin"),
@@ -169,7 +165,7 @@ def format_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sign_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every unit's monthly revenue growth and budget variance are shown as good or bad."""
-    return _unit_basis(spark, data_dir).select(
+    return unit_basis(spark, data_dir).select(
         *UNIT,
         "month",
         display.sign_class(kpis.month_over_month()).alias("mom_class"),

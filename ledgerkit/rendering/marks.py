@@ -19,6 +19,10 @@ PANEL_COLOUR = "#f6f6f3"
 SIGN_COLOURS = {"pos": "#006300", "neg": "#d03b3b"}
 
 DRAWING_ORDER = ("layer", "y", "x")
+_MARK = (
+    "struct<layer int, kind string, x double, y double, x2 double, y2 double,"
+    " colour string, size double, text string, anchor string, bold boolean>"
+)
 
 
 def _mark(
@@ -31,12 +35,7 @@ def _mark(
     anchor: str = "start",
     bold: bool = False,
 ) -> Column:
-    numbers = dict(zip(("x", "y", "x2", "y2", "size"), (*corners, size), strict=True))
-    others = {"layer": layer, "kind": kind, "colour": colour, "text": text, "anchor": anchor, "bold": bold}
-    return F.struct(
-        *[F.lit(value).cast("double").alias(name) for name, value in numbers.items()],
-        *[F.lit(value).alias(name) for name, value in others.items()],
-    )
+    return F.struct(*map(F.lit, (layer, kind, *corners, colour, size, text, anchor, bold))).cast(_MARK)
 
 
 def rule(left: Number, right: Number, y: Number) -> Column:

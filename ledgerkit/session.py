@@ -2,10 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression more than doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def open_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to `settings`, `spark-submit` or the cluster's defaults."""
-    builder = SparkSession.builder.appName("ledgerkit").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    builder = SparkSession.builder.appName("ledgerkit").config(map=_DEFAULTS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()

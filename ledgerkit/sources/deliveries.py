@@ -15,7 +15,6 @@ from ledgerkit.scratch import materialize
 from ledgerkit.settings import DEFAULT_TEMPLATE, SheetTemplate
 from ledgerkit.sources.workbooks import decode
 
-FILE_COLUMNS = ("workbook_id", "entity", "file_path", "saved_at")
 _LAYOUT_DETAILS = ("pnl_verdict", "pnl_columns", "budget_columns", "months", "has_accounts")
 
 
@@ -37,6 +36,10 @@ class Delivery:
         """The delivery narrowed to `layouts`, a selection from `accepted`."""
         return replace(self, accepted=materialize(layouts, "chosen-workbooks"))
 
+    def verdicts(self) -> DataFrame:
+        """The accepted and the rejected spreadsheets together, each with its `verdict`."""
+        return self.accepted.drop(*_LAYOUT_DETAILS).unionByName(self.rejected)
+
     def facts(self) -> DataFrame:
         """The tidy facts of the accepted P&L sheets."""
         return tidy_facts(self.rows, self.accepted, self.key, self.template)
@@ -53,27 +56,22 @@ class Delivery:
         return promote_header(rows.select(*keys, "sheet", "row_idx", F.inline("cells")), keys, self.template)
 
 
-def rejections(layouts: DataFrame) -> DataFrame:
-    """The faulty workbooks among `layouts`, with their `verdict`."""
-    return layouts.where(F.col("verdict") != OK).drop(*_LAYOUT_DETAILS)
-
-
 def _judged(rows: DataFrame, layouts: DataFrame, key: str, template: SheetTemplate) -> Delivery:
-    layouts = materialize(layouts, "layouts")
-    return Delivery(rows, layouts.where(F.col("verdict") == OK), rejections(layouts), key, template)
-
-
-def file_layouts(decoded: DataFrame, template: SheetTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """`workbook_layouts` for decoded files, with the further verdict `unreadable`."""
-    keys = [*FILE_COLUMNS, "damage"]
-    layouts = workbook_layouts(decoded.select(*keys, "sheet", "row_idx", F.inline_outer("cells")), keys, template)
-    return layouts.withColumn("verdict", F.when(F.col("damage").isNull(), F.col("verdict")).otherwise("unreadable"))
+    layouts, is_valid = materialize(layouts, "layouts"), F.col("verdict") == OK
+    return Delivery(rows, layouts.where(is_valid), layouts.where(~is_valid).drop(*_LAYOUT_DETAILS), key, template)
 
 
 def all_versions(workbooks: DataFrame, template: SheetTemplate = DEFAULT_TEMPLATE) -> Delivery:
-    """Every valid file of `workbooks`. Each file is unpacked once, however often the delivery is read."""
+    """Every valid file of `workbooks`; a damaged one gets the verdict `unreadable`.
+
+    Each file is unpacked once, however often the delivery is read.
+    """
     rows = materialize(decode(conform(workbooks, WORKBOOKS, "workbooks"), template.sheets), "sheet-rows")
-    return _judged(rows, file_layouts(rows, template), "workbook_id", template)
+    files = rows.where(F.col("sheet").isNull()).drop("sheet", "row_idx", "cells")
+    cells = rows.select("workbook_id", "sheet", "row_idx", F.inline_outer("cells"))
+    verdict = F.when(F.col("damage").isNull(), F.col("verdict")).otherwise("unreadable")
+    layouts = files.join(workbook_layouts(cells, ["workbook_id"], template), "workbook_id")
+    return _judged(rows, layouts.withColumn("verdict", verdict), "workbook_id", template)
 
 
 def current_versions(workbooks: DataFrame, template: SheetTemplate = DEFAULT_TEMPLATE) -> Delivery:

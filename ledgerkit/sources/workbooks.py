@@ -48,7 +48,7 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     workbooks = read_table(spark, data_dir, "workbooks")
     # Spark splits a table by bytes, but a compressed workbook is far more work than its size suggests.
     cores = spark.sparkContext.defaultParallelism
-    return workbooks.repartition(cores, "workbook_id") if workbooks.rdd.getNumPartitions() < cores else workbooks
+    return workbooks.repartition(cores, "workbook_id") if len(workbooks.inputFiles()) < cores else workbooks
 
 
 def decode(workbooks: DataFrame, sheets: Collection[str] | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming sources, and the start of a query."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -51,3 +51,14 @@ def start_merging(
             merge(rows)
 
     return start(stream.writeStream.outputMode("update").foreachBatch(merge_batch), out, name, every)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all `queries` have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()

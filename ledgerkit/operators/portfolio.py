@@ -7,9 +7,10 @@ counts come from sketches of bounded size that are merged across tasks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Quantiles are off by at most 1/2000 of the rank; distinct counts have a standard error near 0.6%.
+# Quantiles are off by at most 1/2000 of the rows.
 _QUANTILE_ACCURACY = 2000
-_DISTINCT_SKETCH_BITS = 15
+# Distinct counts are exact up to 2**14 and have a standard error of 0.8% beyond.
+_DISTINCT_SKETCH_BITS = 14
 
 
 def margin_benchmarks(pnl: DataFrame, companies: DataFrame) -> DataFrame:
@@ -29,7 +30,8 @@ def margin_benchmarks(pnl: DataFrame, companies: DataFrame) -> DataFrame:
 def reporting_coverage(postings: DataFrame) -> DataFrame:
     """Postings and approximate distinct companies, units and journals, per month and per year.
 
-    Years are unions of the monthly sketches, so the ledger is read once.
+    Years are unions of the monthly sketches, so the ledger is read once. They are theta sketches because
+    the estimate of `hll_sketch_agg` changes with the order and partitioning of the rows.
     """
     counted = {
         "entities": F.xxhash64("entity"),
@@ -38,7 +40,7 @@ def reporting_coverage(postings: DataFrame) -> DataFrame:
     }
     months = postings.groupBy("date").agg(
         F.count("*").alias("postings"),
-        *[F.hll_sketch_agg(value, _DISTINCT_SKETCH_BITS).alias(name) for name, value in counted.items()],
+        *[F.theta_sketch_agg(value, _DISTINCT_SKETCH_BITS).alias(name) for name, value in counted.items()],
     )
     periods = [
         F.struct(F.lit(grain).alias("grain"), F.trunc("date", grain).alias("period_start"))
@@ -49,7 +51,7 @@ def reporting_coverage(postings: DataFrame) -> DataFrame:
         .groupBy("grain", "period_start")
         .agg(
             F.sum("postings").alias("postings"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
+            *[F.theta_sketch_estimate(F.theta_union_agg(name, _DISTINCT_SKETCH_BITS)).alias(name) for name in counted],
         )
     )
 

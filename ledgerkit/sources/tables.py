@@ -8,6 +8,9 @@ from ledgerkit.operators.ledger import postings
 from ledgerkit.paths import ClusterPath, subpath
 from ledgerkit.schemas import COMPANIES, INPUTS, conform
 
+# By default a file stream passes over files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies in `data_dir`."""

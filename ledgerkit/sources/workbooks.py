@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from ledgerkit.formats.tasks import decode_workbooks
 from ledgerkit.paths import ClusterPath
 from ledgerkit.schemas import LONG, TEXT, WORKBOOKS, conform, table_schema
-from ledgerkit.sources.tables import read_table, table_path
+from ledgerkit.sources.tables import ANY_FILE_AGE, read_table, table_path
 
 _CELL = table_schema(col_idx=LONG, cell_type=TEXT, cell_text=TEXT)
 _DECODED = table_schema(damage=TEXT, sheet=TEXT, row_idx=LONG, cells=T.ArrayType(_CELL))
@@ -37,7 +37,7 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_workbook_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """`read_workbook_folder` as a stream. Spark picks up new paths only, so deliver each version to its own."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxFileAge", ANY_FILE_AGE)
     return _as_workbooks(reader.options(maxFilesPerTrigger=files_per_batch, **_XLSX_FILES).load(folder))
 
 

@@ -10,12 +10,13 @@ from ledgerkit.paths import ClusterPath, subpath
 from ledgerkit.schemas import INPUTS
 from ledgerkit.scratch import scratch_scope
 from ledgerkit.sinks.tables import Output
-from ledgerkit.sources.tables import read_table, table_path
+from ledgerkit.sources.tables import ANY_FILE_AGE, read_table, table_path
 
 
 def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files arriving in `folder`, as a stream with the declared schema of the input table `name`."""
-    return spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(INPUTS[name])
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(folder)
 
 
 def replay_table(data_dir: str, name: str, out: Output, batches: int = 3) -> DataFrame:

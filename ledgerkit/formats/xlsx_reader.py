@@ -14,7 +14,7 @@ from xml.etree import ElementTree
 
 Cell = tuple[int, str, str]
 
-# What the zip, compression and XML layers raise, along with bad references and numbers inside a sheet.
+# What the zip, compression and XML layers raise, along with bad links and numbers inside a sheet.
 DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, EOFError, OSError, RuntimeError, LookupError, ValueError)
 
 # The ids of the built-in number formats that show a date.

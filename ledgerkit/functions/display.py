@@ -34,10 +34,15 @@ def sign_class(ratio: Ratio) -> Column:
 
 
 def _nearest_thousandths(ratio: Ratio) -> Column:
-    """The size of `ratio` in whole thousandths. Only a remainder can tell a true tie from a near one."""
+    """The size of `ratio` in whole thousandths.
+
+    A double settles nearly every case cheaply, but only a decimal remainder can tell a tie from a near one.
+    """
+    rough = F.abs(ratio.fraction()) * 1000
+    is_clear = (rough < 1e9) & (F.abs(rough % 1 - 0.5) > 1e-3)
     dividend = F.abs(ratio.numerator) * 1000
     divisor = F.nullif(F.abs(ratio.denominator), F.lit(0))
     remainder = dividend % (divisor * 2)
     even_below = (dividend - remainder) / divisor
-    past_one_half, at_three_halves = remainder * 2 > divisor, remainder * 2 >= divisor * 3
-    return even_below + past_one_half.cast("int") + at_three_halves.cast("int")
+    steps_up = F.when(remainder * 2 <= divisor, 0).when(remainder * 2 < divisor * 3, 1).otherwise(2)
+    return F.when(is_clear, F.rint(rough).cast("long")).otherwise(even_below + steps_up)

@@ -9,7 +9,7 @@ from ledgerkit.operators.skew import join_lookup
 from ledgerkit.rendering.spreadsheet import VOLUME_ROWS, workbook_rows
 from ledgerkit.schemas import BUDGETS, require_columns
 from ledgerkit.settings import DEFAULT_ROLES, DEFAULT_TEMPLATE, AccountRoles, SheetTemplate
-from ledgerkit.sinks.files import file_stem, files_folder, write_files
+from ledgerkit.sinks.files import file_name, files_folder, volume_of, write_files
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.workbooks import decode, read_workbook_folder
 
@@ -28,11 +28,10 @@ def export_ledger(
     on, which also bounds the work of any one task.
     """
     require_columns(budgets, BUDGETS.names, "budgets")
-    volume = F.nullif("volume", F.lit(0)).cast("string")
-    file_name = F.concat(F.concat_ws("+", file_stem(F.col("entity")), volume), F.lit(".xlsx"))
-    rows = workbook_rows(postings(ledger), budgets, template, roles, volume_rows).withColumn("file_name", file_name)
+    rows = workbook_rows(postings(ledger), budgets, template, roles, volume_rows)
+    parts = rows.select("*", file_name("xlsx", F.col("volume")))
     order = [F.col("sheet") == template.budget_sheet, "row_idx"]
-    return write_files(out, "workbooks", rows, order, ["sheet", "xml"], pack_workbook)
+    return write_files(out, "workbooks", parts, order, ["sheet", "xml"], pack_workbook)
 
 
 def exported_cells(
@@ -44,8 +43,7 @@ def exported_cells(
     """
     written = read_workbook_folder(out.spark, files_folder(out, "workbooks"))
     named = written.select(F.substring_index("file_path", "/", -1).alias("file_name"), "content")
-    volume = F.coalesce(F.regexp_extract("file_name", r"\+([0-9]+)\.xlsx\z", 1).try_cast("long"), F.lit(0))
-    owners = files.select("file_name", "entity", volume.alias("volume"))
+    owners = files.select("file_name", "entity", volume_of("file_name").alias("volume"))
     rows = decode(join_lookup(named, owners, ["file_name"], spread_by=["file_name"]), [template.pnl_sheet])
     first_row = template.pnl_heading_row + F.least("volume", F.lit(1))
     is_text, text = F.col("cell_type") == "text", F.col("cell_text")

@@ -1,6 +1,6 @@
 """The finished management report of every company, as a web page or as a PDF."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.formats.pdf_writer import Mark, pack_document
@@ -13,10 +13,12 @@ from ledgerkit.rendering.paper import document_marks
 from ledgerkit.rendering.web import FRAGMENT_ORDER, page_fragments, whole_pages
 from ledgerkit.scratch import materialize
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
-from ledgerkit.sinks.files import file_stem, write_files
+from ledgerkit.sinks.files import file_name, write_files
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.deliveries import Delivery
 
+VOLUME_PAGES = 1000
+
 
 def _content(delivery: Delivery, companies: DataFrame, out: Output, roles: AccountRoles) -> ReportContent:
     """Compute what the reports say, and list the spreadsheets that were `rejected`."""
@@ -35,24 +37,24 @@ def _content(delivery: Delivery, companies: DataFrame, out: Output, roles: Accou
     return ReportContent(**parts)
 
 
-def _file_name(extension: str) -> Column:
-    return F.concat(file_stem(F.col("entity")), F.lit(extension)).alias("file_name")
-
-
 def publish_pages(
     delivery: Delivery, companies: DataFrame, out: Output, roles: AccountRoles = DEFAULT_ROLES
 ) -> DataFrame:
     """Write `pages/files/<entity>.html` for every company, and return its headline texts with the `page`."""
     content = _content(delivery, companies, out, roles)
     fragments = materialize(page_fragments(content), "page-fragments")
-    write_files(out, "pages", fragments.select("*", _file_name(".html")), FRAGMENT_ORDER, ["html"], pack_text)
+    write_files(out, "pages", fragments.select("*", file_name("html")), FRAGMENT_ORDER, ["html"], pack_text)
     return content.headlines.join(whole_pages(fragments), "entity")
 
 
 def publish_documents(
     delivery: Delivery, companies: DataFrame, out: Output, roles: AccountRoles = DEFAULT_ROLES
 ) -> DataFrame:
-    """Write `documents/files/<entity>.pdf` for every company, and return whose file is which, with its size."""
+    """Write `documents/files/<entity>.pdf` for every company, and return whose file is which, with its size.
+
+    A unit table of more than `VOLUME_PAGES` pages goes on in further files, which bounds the work of a task.
+    """
     content = _content(delivery, companies, out, roles)
-    marks = document_marks(content).select("*", _file_name(".pdf"))
+    volume = F.floor((F.col("page") - 1) / VOLUME_PAGES)
+    marks = document_marks(content).select("*", file_name("pdf", volume))
     return write_files(out, "documents", marks, ["page", *DRAWING_ORDER], Mark._fields, pack_document)

@@ -57,7 +57,8 @@ def trailing_totals(figures: DataFrame, months: int = 12) -> DataFrame:
     numbered = with_group_summary(figures, COMPANY_MONTH, ["business_unit"], month_number=month_number)
     history = Window.partitionBy(*LINE).orderBy("month_number")
     # Two running sums cost less than a sliding one, which Spark adds up afresh for every row.
-    to_date, expired = (F.sum("value").over(history.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -months))
+    to_date = F.sum("value").over(history.rangeBetween(Window.unboundedPreceding, 0))
+    expired = F.sum("value").over(history.rangeBetween(Window.unboundedPreceding, -months))
     return numbered.select(
         *LINE,
         "date",

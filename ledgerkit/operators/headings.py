@@ -1,4 +1,4 @@
-"""Reading the headings of sheets, and judging from them whether a workbook follows the template.
+"""Reading the headings of sheets, and telling from them whether a workbook follows the template.
 
 Inputs are cells: `sheet`, `row_idx`, `col_idx`, `cell_type` and `cell_text`, along with the columns
 `keys` that tell one workbook from another.
@@ -94,7 +94,7 @@ def workbook_layouts(
 
     `pnl_columns` and `budget_columns` locate the fixed headings (the leftmost, if one is repeated) and
     `months` the month columns. `verdict` is the first that applies of `missing_sheet`, `missing_heading`,
-    `bad_month`, `bad_budget` and `ok`; `pnl_verdict` judges the P&L sheet alone.
+    `bad_month`, `bad_budget` and `ok`; `pnl_verdict` is that on the P&L sheet alone.
     """
     on_pnl, on_budget = (F.col("sheet") == name for name in template.sheets)
 

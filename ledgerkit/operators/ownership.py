@@ -89,7 +89,7 @@ def consolidate(facts: DataFrame, companies: DataFrame, roles: AccountRoles = DE
 
     In pass k every company hands its running totals to the owner exactly 2**k links above it, after which
     it has counted each member within 2**(k+1) links once. The companies of a loop own one another and all
-    that leads into it, so they take no part in this and share one total instead.
+    that leads into it, so they hand nothing on and share one total instead.
     """
     lines = materialize(line_totals(facts, COMPANY_MONTH, roles), "company-lines")
     walks = list(_walks(companies))
@@ -98,18 +98,14 @@ def consolidate(facts: DataFrame, companies: DataFrame, roles: AccountRoles = DE
     measures = ("members_reporting", *PNL_LINES)
     own = lines.join(companies, "entity", "left_semi").withColumn("members_reporting", F.lit(1).cast("long"))
 
-    totals = own.join(loop_members, "entity", "left_anti").select(*COMPANY_MONTH, *measures)
+    totals = own.select(*COMPANY_MONTH, *measures)
     for level, walk in enumerate(walks):
-        hops = (
-            walk.where(F.col("links") == 2**level)
-            .select("entity", "reached")
-            .join(loop_members.select(F.col("entity").alias("reached")), "reached", "left_anti")
-        )
+        hops = walk.where(F.col("links") == 2**level).join(loop_members, "entity", "left_anti")
         if hops.isEmpty():
             break
         receivers = F.array_compact(F.array("entity", "reached"))
         totals = (
-            totals.join(hops, "entity", "left")
+            totals.join(hops.select("entity", "reached"), "entity", "left")
             .select(F.explode(receivers).alias("entity"), "date", *measures)
             .groupBy(*COMPANY_MONTH)
             .agg(*summed(measures))
@@ -123,4 +119,5 @@ def consolidate(facts: DataFrame, companies: DataFrame, roles: AccountRoles = DE
         .agg(F.collect_list(F.struct("date", *measures)).alias("history"))
     )
     shared = join_lookup(loop_members, materialize(loop_histories, "loops"), ["loop"], spread_by=["entity"])
-    return complete_statement(totals.unionByName(shared.select("entity", F.inline("history"))))
+    outside_loops = totals.join(loop_members, "entity", "left_anti")
+    return complete_statement(outside_loops.unionByName(shared.select("entity", F.inline("history"))))

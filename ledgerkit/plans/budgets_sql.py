@@ -46,13 +46,16 @@ BUDGET_FROM_ACTUALS_SQL = f"WITH {FROM_LEDGER}, {DRAFTED_BUDGET} SELECT * FROM d
 
 BUDGET_BACKTEST_SQL = f"""
 WITH {FROM_LEDGER},
-outcomes AS (SELECT entity, year(date) AS year, count(*) AS months_present, sum(revenue) AS revenue FROM pnl GROUP BY ALL),
+outcomes AS (
+    SELECT entity, year(date) AS year, count(*) AS months_present, sum(revenue) AS revenue FROM pnl GROUP BY ALL
+),
 months_before AS (
     SELECT entity, year, business_unit, unit_pnl.revenue FROM outcomes JOIN unit_pnl USING (entity)
     WHERE year(date) < year QUALIFY dense_rank() OVER (PARTITION BY entity, year ORDER BY date DESC) <= 12
 ),
 drafts AS (
-    SELECT entity, year, {rounded("sum(revenue) * 1.05")} AS budget FROM months_before GROUP BY entity, year, business_unit
+    SELECT entity, year, {rounded("sum(revenue) * 1.05")} AS budget
+    FROM months_before GROUP BY entity, year, business_unit
 )
 SELECT entity, year, sum(budget) AS annual_budget, months_present, revenue,
     revenue / nullif(annual_budget * months_present / 12, 0) - 1 AS rev_vs_budget

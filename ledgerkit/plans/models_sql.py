@@ -5,7 +5,10 @@ from ledgerkit.plans.shared_sql import FROM_LEDGER
 
 def _determinant(first: str, second: str, third: str) -> str:
     """The determinant of the covariances of `t`, `s` and `c` with the three given variables."""
-    columns = [f"array_value({', '.join(f'covar_pop({row}, {name})' for row in 'tsc')})" for name in (first, second, third)]
+    columns = [
+        f"array_value(covar_pop(t, {name}), covar_pop(s, {name}), covar_pop(c, {name}))"
+        for name in (first, second, third)
+    ]
     return f"array_inner_product({columns[0]}, array_cross_product({columns[1]}, {columns[2]}))"
 
 

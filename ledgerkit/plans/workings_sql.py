@@ -29,7 +29,8 @@ SELECT *, row_number() OVER (PARTITION BY entity ORDER BY date, row_idx) AS posi
 BLANK_REPEATED_LABELS_SQL = f"""
 WITH {FROM_LEDGER},
 lines AS (
-    SELECT DISTINCT entity, business_unit, account, list_position(['Revenue', 'COGS', {OPEX_ACCOUNTS}], account) AS place
+    SELECT DISTINCT entity, business_unit, account,
+        list_position(['Revenue', 'COGS', {OPEX_ACCOUNTS}], account) AS place
     FROM facts WHERE business_unit IS NOT NULL
 )
 SELECT entity, business_unit, account,

@@ -107,7 +107,8 @@ def _time_chart(
         F.when(is_labelled, label(F.col("x"), plot.bottom + 11, F.date_format("date", SHEET_HEADING), anchor="middle")),
     )
 
-    ticks = months.where(F.col("months_after") == 0).withColumn("tick", F.explode(F.sequence("first_tick", "last_tick")))
+    once_per_company = months.where(F.col("months_after") == 0)
+    ticks = once_per_company.withColumn("tick", F.explode(F.sequence("first_tick", "last_tick")))
     value = F.col("tick") * F.col("step")
     axis = draw(
         ticks.withColumn("y", _y(value, plot)),

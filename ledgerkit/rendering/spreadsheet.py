@@ -15,7 +15,7 @@ from ledgerkit.settings import DEFAULT_ROLES, DEFAULT_TEMPLATE, AccountRoles, Sh
 
 # A worksheet ends at row 1,048,576. A longer one is continued in further volumes.
 VOLUME_ROWS = 1_048_000
-_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff]"
 
 
 def unit_blocks(lines: DataFrame, roles: AccountRoles = DEFAULT_ROLES) -> DataFrame:

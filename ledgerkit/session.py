@@ -6,6 +6,12 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and stream batches repeat the same few hundred plan fragments; keep them compiled across sessions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Workbooks and decimal figures take far more time per byte than Spark's split sizes assume.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

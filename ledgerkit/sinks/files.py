@@ -11,11 +11,22 @@ from ledgerkit.paths import ClusterPath, subpath
 from ledgerkit.sinks.tables import Output
 
 
-def file_stem(entity: Column) -> Column:
-    """A company code as a file name. Codes that are not safe as they are get a digest that keeps them apart."""
+def file_name(extension: str, volume: Column | int = 0) -> Column:
+    """The `file_name` for a row's `entity`: `acme.pdf`, and `acme+1.pdf` and so on for further volumes.
+
+    A company code that is not safe as a file name is simplified, and gets a digest that keeps it apart.
+    """
+    entity = F.col("entity")
     readable = F.substring(F.regexp_replace(entity, "[^A-Za-z0-9]+", "-"), 1, 60)
     is_safe = entity.rlike(r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z")
-    return F.when(is_safe, entity).otherwise(F.concat(readable, F.lit("~"), F.sha2(entity, 224)))
+    stem = F.when(is_safe, entity).otherwise(F.concat(readable, F.lit("~"), F.sha2(entity, 224)))
+    suffix = F.nullif(F.lit(volume), F.lit(0)).cast("string")
+    return F.concat(F.concat_ws("+", stem, suffix), F.lit(f".{extension}")).alias("file_name")
+
+
+def volume_of(name: Column | str) -> Column:
+    """The volume number in a `file_name`."""
+    return F.coalesce(F.regexp_extract(name, r"\+([0-9]+)\.", 1).try_cast("long"), F.lit(0))
 
 
 def files_folder(out: Output, name: str) -> str:

@@ -56,7 +56,7 @@ class Delivery:
         return promote_header(rows.select(*keys, "sheet", "row_idx", F.inline("cells")), keys, self.template)
 
 
-def _judged(rows: DataFrame, layouts: DataFrame, key: str, template: SheetTemplate) -> Delivery:
+def _by_verdict(rows: DataFrame, layouts: DataFrame, key: str, template: SheetTemplate) -> Delivery:
     layouts, is_valid = materialize(layouts, "layouts"), F.col("verdict") == OK
     return Delivery(rows, layouts.where(is_valid), layouts.where(~is_valid).drop(*_LAYOUT_DETAILS), key, template)
 
@@ -71,7 +71,7 @@ def all_versions(workbooks: DataFrame, template: SheetTemplate = DEFAULT_TEMPLAT
     cells = rows.select("workbook_id", "sheet", "row_idx", F.inline_outer("cells"))
     verdict = F.when(F.col("damage").isNull(), F.col("verdict")).otherwise("unreadable")
     layouts = files.join(workbook_layouts(cells, ["workbook_id"], template), "workbook_id")
-    return _judged(rows, layouts.withColumn("verdict", verdict), "workbook_id", template)
+    return _by_verdict(rows, layouts.withColumn("verdict", verdict), "workbook_id", template)
 
 
 def current_versions(workbooks: DataFrame, template: SheetTemplate = DEFAULT_TEMPLATE) -> Delivery:
@@ -81,9 +81,9 @@ def current_versions(workbooks: DataFrame, template: SheetTemplate = DEFAULT_TEM
 
 
 def cell_exports(cells: DataFrame, template: SheetTemplate = DEFAULT_TEMPLATE, pnl_only: bool = False) -> Delivery:
-    """One spreadsheet per company from a table of cells. With `pnl_only`, other sheets are not judged."""
+    """One spreadsheet per company from a table of cells. With `pnl_only`, other sheets are not checked."""
     cells = conform(cells, SHEET_CELLS, "sheet_cells")
     layouts = workbook_layouts(cells, ["entity"], template)
     if pnl_only:
         layouts = layouts.withColumn("verdict", F.col("pnl_verdict"))
-    return _judged(gather_rows(cells, "entity"), layouts, "entity", template)
+    return _by_verdict(gather_rows(cells, "entity"), layouts, "entity", template)

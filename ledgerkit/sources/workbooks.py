@@ -44,7 +44,10 @@ def watch_workbook_folder(spark: SparkSession, folder: str, files_per_batch: int
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks table of `data_dir` or, if it has none, the XLSX files in and below it."""
     if not ClusterPath(spark, table_path(data_dir, "workbooks")).exists():
-        return read_workbook_folder(spark, data_dir)
+        files = read_workbook_folder(spark, data_dir)
+        if files.drop("content").isEmpty():
+            raise FileNotFoundError(f"{data_dir} holds neither a workbooks table nor XLSX files")
+        return files
     workbooks = read_table(spark, data_dir, "workbooks")
     # Spark splits a table by bytes, but a compressed workbook is far more work than its size suggests.
     cores = spark.sparkContext.defaultParallelism

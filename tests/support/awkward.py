@@ -89,7 +89,9 @@ def _workbooks(chance: random.Random) -> list[tuple]:
     one_row = [["Retail", "Revenue", 1, 2]]
     sound = template_sheets(["Jan/24", "Feb/24"], one_row)
     contents = {
-        "messy": xlsx(template_sheets(months, [["Revenue", None, 5], *messy], plans, ["Account", "Business Unit"], plan_headings)),
+        "messy": xlsx(
+            template_sheets(months, [["Revenue", None, 5], *messy], plans, ["Account", "Business Unit"], plan_headings)
+        ),
         "no-months": xlsx(template_sheets([], [["Retail", "Revenue"]], [["Retail", "Revenue", 5]])),
         "null": None,
         "empty": b"",
@@ -117,7 +119,10 @@ def _workbooks(chance: random.Random) -> list[tuple]:
     ]
     return [
         *[delivered(number, content, entity) for number, (entity, content) in enumerate(contents.items(), 10)],
-        *[delivered(number, content, "rolling", saved) for number, (saved, content) in zip((1, 2, 50, 51, 52), rolling, strict=True)],
+        *[
+            delivered(number, content, "rolling", saved)
+            for number, (saved, content) in zip((1, 2, 50, 51, 52), rolling, strict=True)
+        ],
         delivered(3, xlsx(template_sheets(["Jan/24"], [])), "emptied", "2024-02-02"),
         delivered(60, xlsx(sound), "emptied", "2024-02-01"),
     ]
@@ -205,5 +210,8 @@ def write_awkward_tables(folder: Path) -> str:
             ("trading", "Turnover", "revenue"),
             ("trading", "G&A", "cogs"),
         ],
-        account_labels=[(1, "big", "Sales", "revenue", dt.datetime(2024, 1, 1)), (2, "big", "", None, dt.datetime(2024, 1, 1))],
+        account_labels=[
+            (1, "big", "Sales", "revenue", dt.datetime(2024, 1, 1)),
+            (2, "big", "", None, dt.datetime(2024, 1, 1)),
+        ],
     )

@@ -39,7 +39,9 @@ def line(
     return journal, entity, day(date), unit, account, money(amount), dt.datetime.fromisoformat(booked), memo
 
 
-def fact(date: str, value: Amount, account: str = "Revenue", unit: str | None = "Retail", entity: str = "acme") -> tuple:
+def fact(
+    date: str, value: Amount, account: str = "Revenue", unit: str | None = "Retail", entity: str = "acme"
+) -> tuple:
     return entity, day(date), unit, account, money(value)
 
 

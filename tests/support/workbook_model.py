@@ -27,9 +27,10 @@ def number_in(text: str | None) -> Decimal | None:
 def month_in(cell_type: str, text: str) -> dt.date | None:
     shape, pattern = (r"\d{4}-\d\d-\d\d", "%Y-%m-%d") if cell_type == "date" else (r"[A-Za-z]{3}/\d\d", "%b/%y")
     try:
-        return dt.datetime.strptime(text, pattern).date().replace(day=1) if re.fullmatch(shape, text, re.ASCII) else None
+        month = dt.datetime.strptime(text, pattern).date().replace(day=1)
     except ValueError:
         return None
+    return month if re.fullmatch(shape, text, re.ASCII) else None
 
 
 def _text(xml: str) -> str:
@@ -152,11 +153,13 @@ class File:
     @cached_property
     def budget(self) -> list[tuple]:
         grid = Grid(self.sheets["Budget FY"], 3)
-        rows = [[grid.text(row, name) for name in ("Business Unit", "Account", "Full-Year Budget")] for row in grid.rows]
+        headings = ("Business Unit", "Account", "Full-Year Budget")
+        rows = [[grid.text(row, heading) for heading in headings] for row in grid.rows]
         return [(unit, account, number_in(amount)) for unit, account, amount in rows if unit or account or amount]
 
     def _total(self, months: list[dt.date], *accounts: str) -> Decimal:
-        return sum((value for month, _, account, value in self.facts if account in accounts and month in months), Decimal(0))
+        values = [value for month, _, account, value in self.facts if account in accounts and month in months]
+        return sum(values, Decimal(0))
 
     def kpis(self, month: dt.date) -> tuple:
         """The nine headline figures, worked out from the history cut off at `month`."""

@@ -65,13 +65,16 @@ def xlsx(
     parts = {
         "_rels/.rels": _links({"xl/workbook.xml": "officeDocument"}),
         "xl/_rels/workbook.xml.rels": _links(
-            dict.fromkeys(paths.values(), "worksheet") | {"/xl/styles.xml": "styles", "sharedStrings.xml": "sharedStrings"}
+            dict.fromkeys(paths.values(), "worksheet")
+            | {"/xl/styles.xml": "styles", "sharedStrings.xml": "sharedStrings"}
         ),
         "xl/workbook.xml": (
             f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">'
             f'<workbookPr date1904="{from_1904:d}"/><sheets>{tabs}</sheets></workbook>'
         ),
-        "xl/styles.xml": f'<styleSheet xmlns="{MAIN}"><numFmts>{codes}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>',
+        "xl/styles.xml": (
+            f'<styleSheet xmlns="{MAIN}"><numFmts>{codes}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>'
+        ),
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{"".join(f"<si>{item}</si>" for item in shared)}</sst>',
         **{f"xl/{paths[name]}": _sheet(grid) for name, grid in sheets.items()},
     }

@@ -32,7 +32,8 @@ def test_names_amounts_and_budgets_come_back_exactly(spark, out):
 
 def test_a_long_sheet_continues_in_volumes_that_each_stand_alone(spark, out):
     labels = [(unit, account) for unit in "AB" for account in ("Revenue", "COGS", "G&A", "R&D")]
-    ledger = table(spark, "ledger", [line("2024-01-01", row, account, unit) for row, (unit, account) in enumerate(labels)])
+    lines = [line("2024-01-01", number, account, unit) for number, (unit, account) in enumerate(labels)]
+    ledger = table(spark, "ledger", lines)
     budgets = table(spark, "budgets", [("acme", "A", "Revenue", money(number)) for number in range(11)])
     files = export_ledger(ledger, budgets, out, volume_rows=3)
 

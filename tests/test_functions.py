@@ -56,8 +56,11 @@ def test_numbers_are_read_exactly_up_to_the_size_limit(spark):
     check(spark, parse_amount, TEXT, cases)
 
 
+NUMBER_LIKE = st.from_regex(r" ?[+-]?[0-9]{0,18}\.?[0-9]{0,24}([eE][+-]?[0-9]{1,2})? ?", fullmatch=True)
+
+
 @settings(max_examples=10, deadline=None, database=None)
-@given(texts=st.lists(st.from_regex(r" ?[+-]?[0-9]{0,18}\.?[0-9]{0,24}([eE][+-]?[0-9]{1,2})? ?", fullmatch=True), min_size=40))
+@given(texts=st.lists(NUMBER_LIKE, min_size=40))
 def test_amounts_agree_with_python_decimals(spark, texts):
     check(spark, parse_amount, TEXT, [(text, number_in(text)) for text in texts])
 
@@ -70,15 +73,24 @@ def test_headings_name_months_only_in_the_two_accepted_forms(spark):
         ("text", "feb/00", day("2000-02")),
         ("date", "2024-02-29", day("2024-02")),
         *[("date", text, None) for text in ("2023-02-29", "2024-1-31", "Jan/24", "2024-01-31 ", "0000-01-01")],
-        *[("text", text, None) for text in ("Total", "Sept/25", "Jan/2026", "Jan/26 ", "Jan/26\n", "Foo/24", "2024-01-31")],
-        *[("text", text, None) for text in ("Jan/２４", "ſep/24", None)],
+        *[("text", text, None) for text in ("Total", "Sept/25", "Jan/2026", "Jan/26 ", "Jan/26\n", "Foo/24")],
+        *[("text", text, None) for text in ("2024-01-31", "Jan/２４", "ſep/24", None)],
     ]
     check(spark, heading_month, TEXT, cases)
 
 
 def test_money_rounds_half_to_even_and_keeps_its_minus(spark):
-    cases = [("2.5", "$2k"), ("3.5", "$4k"), ("1234.5", "$1,234k"), ("-1800", "$-1,800k"), ("-0.3", "$-0k"), ("0", "$0k")]
-    check(spark, format_money, TOTAL, [*cases, ("123456789012345678901.5", "$123,456,789,012,345,678,902k"), (None, None)])
+    cases = [
+        ("2.5", "$2k"),
+        ("3.5", "$4k"),
+        ("1234.5", "$1,234k"),
+        ("-1800", "$-1,800k"),
+        ("-0.3", "$-0k"),
+        ("0", "$0k"),
+        ("123456789012345678901.5", "$123,456,789,012,345,678,902k"),
+        (None, None),
+    ]
+    check(spark, format_money, TOTAL, cases)
 
 
 def signed_percent(numerator, denominator):
@@ -112,7 +124,14 @@ def test_percentages_next_to_a_tie_agree_with_fractions(spark):
 
 
 def test_undefined_ratios_are_classed_as_negative(spark):
-    cases = [(0, 5, "pos"), (0, -5, "pos"), (-1, -5, "pos"), ("-0.0001", 10**12, "neg"), (1, 0, "neg"), (None, 1, "neg")]
+    cases = [
+        (0, 5, "pos"),
+        (0, -5, "pos"),
+        (-1, -5, "pos"),
+        ("-0.0001", 10**12, "neg"),
+        (1, 0, "neg"),
+        (None, 1, "neg"),
+    ]
     check(spark, lambda *parts: sign_class(Ratio(*parts)), TOTAL, cases)
 
 

@@ -46,7 +46,7 @@ def test_numbering_equals_a_window_and_splits_a_company_full_of_ties(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_join(spark, rows, how):
-    lookup = spark.sql("VALUES ('big', 1), ('big', 2), ('small-7', 3), ('absent', 4), (NULL, 5) AS lookup(entity, note)")
+    lookup = spark.sql("VALUES ('big', 1), ('big', 2), ('small-7', 3), ('absent', 4), (NULL, 5)").toDF("entity", "note")
     assert_same_rows(join_lookup(rows, lookup, ["entity"], ["row_idx"], how), rows.join(lookup, "entity", how))
 
 

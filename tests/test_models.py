@@ -26,8 +26,11 @@ def series(months, amount, **labels):
 
 
 def test_trend_and_season_are_recovered(spark):
+    def seasonal(t):
+        return 1e9 * 1.02**t * 1.3 ** math.sin(math.pi * t / 6 + 1)
+
     facts = [
-        *series([-5, *range(0, 40, 2)], lambda t: 1e9 * 1.02**t * 1.3 ** math.sin(math.pi * t / 6 + 1), unit="Seasonal"),
+        *series([-5, *range(0, 40, 2)], seasonal, unit="Seasonal"),
         *series([1, 3], lambda t: -t + 1, unit="Seasonal"),
         *series(range(13), lambda t: 7, unit="Flat"),
         *series(range(12), lambda t: t + 1, unit="Too short"),
@@ -60,7 +63,8 @@ def test_who_gets_a_forecast_and_what_stands_beside_it(spark):
     expected = []
     for t in range(36, 48):
         month, trend = shift_month(ORIGIN, t), 1e9 * 1.01**t
-        expected += [("growing", month, trend, baseline, trend if t < 38 else None), ("never positive", month, -12.6, -12.6, None)]
+        expected.append(("growing", month, trend, baseline, trend if t < 38 else None))
+        expected.append(("never positive", month, -12.6, -12.6, None))
     assert_same_rows(forecasts, expected)
 
 
@@ -88,7 +92,8 @@ def test_suggestions_are_accurate_without_looking_ahead(spark, samples, out):
 
 
 def accounts(spark, *named):
-    rows = [(number, "acme", name, role, dt.datetime(2024, 12, 31, 23, 59)) for number, (name, role) in enumerate(named)]
+    opened_at = dt.datetime(2024, 12, 31, 23, 59)
+    rows = [(number, "acme", name, role, opened_at) for number, (name, role) in enumerate(named)]
     return table(spark, "account_labels", rows)
 
 

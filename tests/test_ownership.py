@@ -26,7 +26,7 @@ def tangle(seed):
 REGISTERS = {
     "empty": {},
     "tops only": {"a": None, "b": "unregistered"},
-    "deep chain and long loop": chain("deep", 257) | loop("ring", 37) | chain("tail", 70, above="ring-5") | loop("self", 1),
+    "deep and long": chain("deep", 257) | loop("ring", 37) | chain("tail", 70, above="ring-5") | loop("self", 1),
     "loops only": loop("pair", 2) | loop("eight", 8) | chain("a-tail", 2, above="eight-3"),
     "random": tangle(5),
 }

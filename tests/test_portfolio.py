@@ -44,7 +44,9 @@ def test_margin_quartiles(spark, data_dir):
 
 
 def test_posting_thresholds(spark, data_dir):
-    exact = "SELECT account, year(date), list_sort(list(abs(amount)::DOUBLE)) FROM facts WHERE amount IS NOT NULL GROUP BY ALL"
+    exact = """
+        SELECT account, year(date), list_sort(list(abs(amount)::DOUBLE))
+        FROM facts WHERE amount IS NOT NULL GROUP BY ALL"""
     result = portfolio.approx_posting_thresholds(spark, data_dir)
     for (postings, largest, *percentiles), (sizes,) in paired(result, data_dir, exact):
         assert (postings, largest) == (len(sizes), pytest.approx(sizes[-1]))

@@ -25,7 +25,12 @@ BRANCHES = [f"Branch {number:02d}" for number in range(70)]
 
 @pytest.fixture(scope="module")
 def inputs(spark):
-    rows = [["Retail", "Revenue", 1000, 1234.5], [None, "COGS", 600, 700], [SLY_UNIT, "G&A", 1, 0.3], ["東部", "Revenue", 0, 15.5]]
+    rows = [
+        ["Retail", "Revenue", 1000, 1234.5],
+        [None, "COGS", 600, 700],
+        [SLY_UNIT, "G&A", 1, 0.3],
+        ["東部", "Revenue", 0, 15.5],
+    ]
     branches = [[unit, "Revenue", 100 - number] for number, unit in enumerate([LONG_UNIT, *BRANCHES])]
     files = [
         delivered(1, xlsx(template_sheets(["Jan/24", "Feb/24"], rows, [["Retail", "Revenue", 15000]]))),
@@ -33,7 +38,8 @@ def inputs(spark):
         delivered(3, revenue_workbook({"Jan/24": 0}, unit=None), "idle"),
         delivered(4, None, "silent"),
     ]
-    return current_versions(table(spark, "workbooks", files)), table(spark, "companies", [("acme", COMPANY, None, None, None)])
+    companies = table(spark, "companies", [("acme", COMPANY, None, None, None)])
+    return current_versions(table(spark, "workbooks", files)), companies
 
 
 class Page(HTMLParser):
@@ -100,7 +106,7 @@ def pdf_pages(content):
     """The labels on each page as `(x, y, text)`, reached through the file's cross-reference table."""
     table_start = int(re.fullmatch(rb"%PDF-.*startxref\n(\d+)\n%%EOF\n", content, re.S)[1])
     offsets = [int(offset) for offset in re.findall(rb"(\d{10}) 00000 n \n", content[table_start:])]
-    objects = {number: content[offset:].removeprefix(b"%d 0 obj\n" % number) for number, offset in enumerate(offsets, 1)}
+    objects = {number: content[at:].removeprefix(b"%d 0 obj\n" % number) for number, at in enumerate(offsets, 1)}
     assert content[table_start:].startswith(b"xref") and all(body.startswith(b"<<") for body in objects.values())
     pages = []
     for page in re.findall(rb"(\d+) 0 R", re.search(rb"/Kids \[(.*?)\]", objects[2])[1]):
@@ -110,7 +116,9 @@ def pdf_pages(content):
         labels = []
         for x, y, shown in re.findall(r"(\S+) (\S+) Td (.*?) ?ET", drawing):
             runs = re.findall(r"/(\w+) \S+ Tf <(\w*)>", shown)
-            text = "".join(bytes.fromhex(code).decode("utf-16-be" if font == "Wide" else "cp1252") for font, code in runs)
+            text = "".join(
+                bytes.fromhex(code).decode("utf-16-be" if font == "Wide" else "cp1252") for font, code in runs
+            )
             labels.append((float(x), float(y), text))
         pages.append(labels)
     return pages

@@ -38,7 +38,8 @@ def test_history_keeps_rolled_off_months_and_survives_a_stop(spark, out):
 
 
 def test_late_bookings_correct_their_month_once(spark, out):
-    first = table(spark, "ledger", [line("2024-01-10", 10), line("2024-01-10", 7, entity="other"), line("2024-02-10", 20)])
+    lines = [line("2024-01-10", 10), line("2024-01-10", 7, entity="other"), line("2024-02-10", 20)]
+    first = table(spark, "ledger", lines)
     add_bookings(first, 1, out)
     add_bookings(table(spark, "ledger", []), 2, out)
     add_bookings(table(spark, "ledger", [line("2024-01-31", 4, "COGS")]), 3, out)
@@ -52,7 +53,10 @@ def test_restatements_update_insert_and_delete_in_any_order(spark, out):
         restatement(6, "2024-03-01", 30, "2024-06-01", withdrawn=True),
         restatement(7, "2024-04-15", None, "2024-06-01"),
     ]
-    stragglers = [restatement(9, "2024-03-31", 99, "2024-05-01"), restatement(4, "2024-02-01", 99, "2024-06-01", unit=None)]
+    stragglers = [
+        restatement(9, "2024-03-31", 99, "2024-05-01"),
+        restatement(4, "2024-02-01", 99, "2024-06-01", unit=None),
+    ]
     actuals = RestatedActuals(out)
     actuals.restate(table(spark, "restatements", latest))
     actuals.load(ledger)

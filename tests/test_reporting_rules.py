@@ -56,7 +56,7 @@ def test_the_budget_is_prorated_by_the_months_present(spark):
 
 def test_a_snapshot_is_the_history_cut_off_at_its_month(spark, awkward_dir):
     as_of = day("2024-07-15")
-    through = sorted((row for row in rows_of(kpi_history(spark, awkward_dir)) if row[1] <= as_of), key=lambda row: row[1])
+    through = rows_of(kpi_history(spark, awkward_dir).where(F.col("month") <= as_of).orderBy("month"))
     assert_same_rows(kpi_snapshot(spark, awkward_dir, as_of), {row[0]: row for row in through}.values())
 
 
@@ -91,7 +91,8 @@ def test_the_bridge_covers_units_that_start_and_stop(spark):
 
 
 def test_drafted_budgets_round_halves_to_even(spark):
-    facts = table(spark, "facts", [fact("2024-01", 10, unit="A"), fact("2024-02", 30, unit="B"), fact("2024-02", 25, "COGS")])
+    rows = [fact("2024-01", 10, unit="A"), fact("2024-02", 30, unit="B"), fact("2024-02", 25, "COGS")]
+    facts = table(spark, "facts", rows)
     assert_same_rows(draft_budget(facts).select("trailing_total", "budget"), [(10, 10), (30, 32), (25, 24)])
     rule = BudgetRule(Decimal("2"), Decimal("0.5"), months=1)
     assert_same_rows(draft_budget(facts, rule).select("trailing_total", "budget"), [(30, 60), (25, 12)])
@@ -112,14 +113,17 @@ def test_lateness_starts_with_the_reporting_day(spark, reporting_day, expected):
 def test_a_figure_exactly_ten_spreads_away_is_not_unusual(spark):
     values = ["0.0001"] * 5 + ["0.0002"] * 5 + ["0.0001", "0.0007"]
     steady = [fact(f"2024-{month:02d}", value) for month, value in enumerate(values, 1)]
-    on_the_limit = [fact(f"2024-{month:02d}", value, "COGS") for month, value in enumerate([9] * 6 + [11] * 5 + [20], 1)]
+    costs = [9] * 6 + [11] * 5 + [20]
+    on_the_limit = [fact(f"2024-{month:02d}", value, "COGS") for month, value in enumerate(costs, 1)]
     flagged = unusual_figures(table(spark, "facts", steady + on_the_limit)).select("value", "typical", "spread")
     assert rows_of(flagged) == [(Decimal("0.0007"), Decimal("0.00015"), Decimal("0.00005"))]
 
 
 def test_tidying_undoes_the_controllers_layout(spark):
     months, units, accounts = ("1999-12", "2000-01"), ("NA", "Retail"), ("Revenue", "COGS", "Other")
-    facts = [fact(month, len(unit + account), account, unit) for month in months for unit in units for account in accounts]
+    facts = [
+        fact(month, len(unit + account), account, unit) for month in months for unit in units for account in accounts
+    ]
     laid_out = unit_blocks(pivot_months(table(spark, "facts", facts), day("2000-01"), 2))
     wide = laid_out.drop("business_unit").withColumnsRenamed({"unit_label": "business_unit", "position": "row_idx"})
     assert wide.where(F.col("business_unit").isNotNull()).count() == len(units)

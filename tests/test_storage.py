@@ -20,7 +20,7 @@ from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.stops import stopping_at
 from tests.support.tables import day, fact, line, table
 
-NAMES = [None, "", " a ", "null", "NA", 'say "hi", ok', "a\nb", "a\r\nb", "a\rb", "back\\", '\\"', '""', "#first", "﻿🌱"]
+NAMES = [None, "", " a ", "null", "NA", 'say "hi", ok', "a\nb", "a\r\nb", "a\rb", "back\\", '\\"', '""', "#first", "\ufeff🌱"]
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -32,7 +32,8 @@ def test_names_survive_csv(spark, names):
 
 
 def test_a_rerun_replaces_the_report_and_a_refused_one_leaves_it(spark, out):
-    ledger, budgets = table(spark, "ledger", [line("2024-01-31", 1), line("2024-02-01", 2)]), table(spark, "budgets", [])
+    ledger = table(spark, "ledger", [line("2024-01-31", 1), line("2024-02-01", 2)])
+    budgets = table(spark, "budgets", [])
     report_from_ledger(ledger, budgets, out)
     Path(out.folder, "notes.txt").write_text("not ours")
     report = report_from_ledger(ledger, budgets, out, "csv", as_of=day("2024-01"))
@@ -51,7 +52,8 @@ def test_unusable_and_faulty_lines_are_stored_with_their_reasons(spark, out):
     ledger = table(spark, "ledger", lines)
     load_ledger(ledger, out)
     check_ledger(ledger, out)
-    assert_same_rows(spark.read.parquet(out.path("quarantine")).select("amount", "reason"), [(1, "no_date"), (2, "no_account")])
+    quarantine = spark.read.parquet(out.path("quarantine"))
+    assert_same_rows(quarantine.select("amount", "reason"), [(1, "no_date"), (2, "no_account")])
     assert_same_rows(
         spark.read.parquet(out.path("faulty_lines")).select("copies", "reasons"),
         [(1, ["no_date", "no_account"]), (1, ["no_account"]), (2, ["no_amount", "repeated"])],
@@ -84,7 +86,8 @@ def test_a_cluster_must_name_its_shared_folder():
 @pytest.fixture
 def stored(spark, out):
     figures = MergedTable(out, "figures", ACTUALS, by_month())
-    figures.upsert(table(spark, "facts", [fact("2024-01", 1), fact("2024-02", 2, unit=None), fact("2024-03", 3)]), FIGURE)
+    rows = [fact("2024-01", 1), fact("2024-02", 2, unit=None), fact("2024-03", 3)]
+    figures.upsert(table(spark, "facts", rows), FIGURE)
     return figures
 
 

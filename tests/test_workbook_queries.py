@@ -33,11 +33,13 @@ def latest_kpis(files):
 
 
 def latest_kpis_with_source(files):
-    return [(file.entity, file.workbook_id, month, *file.kpis(month)) for file in current(files) for month in file.months[-1:]]
+    for file in current(files):
+        yield from ((file.entity, file.workbook_id, month, *file.kpis(month)) for month in file.months[-1:])
 
 
 def monthly_kpis(files):
-    return [(file.entity, month, f"{month:%b %Y}", *file.kpis(month)) for file in current(files) for month in file.months]
+    for file in current(files):
+        yield from ((file.entity, month, f"{month:%b %Y}", *file.kpis(month)) for month in file.months)
 
 
 def control_totals(files):

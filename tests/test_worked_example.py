@@ -37,7 +37,8 @@ BUDGET_ROWS = [("Retail", "Revenue", 12000), ("Online", "Revenue", 6000), ("Reta
 def delivery(spark, tmp_path_factory):
     inbox = tmp_path_factory.mktemp("inbox")
     (inbox / "2024").mkdir()
-    (inbox / "2024" / "acme ltd.XLSX").write_bytes(xlsx(template_sheets(["Dec/23", "Jan/24", "Feb/24"], ROWS, BUDGET_ROWS)))
+    sheets = template_sheets(["Dec/23", "Jan/24", "Feb/24"], ROWS, BUDGET_ROWS)
+    (inbox / "2024" / "acme ltd.XLSX").write_bytes(xlsx(sheets))
     (inbox / "faulty.xlsx").write_text("made up for the test: not a workbook")
     (inbox / "readme.txt").write_text("not a delivery")
     return current_versions(read_workbooks(spark, str(inbox)))
@@ -75,7 +76,8 @@ def test_monthly_statement(report):
 
 
 def test_unit_table(report):
-    assert_same_rows(in_february(report["units"]), [("Retail", 1210, 330, 330 / 1210, 1), ("Online", 590, 160, 160 / 590, 2)])
+    expected = [("Retail", 1210, 330, 330 / 1210, 1), ("Online", 590, 160, 160 / 590, 2)]
+    assert_same_rows(in_february(report["units"]), expected)
 
 
 def test_headline_figures(report, dashboard):

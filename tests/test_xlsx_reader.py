@@ -35,7 +35,7 @@ def decode(content):
         (False, ("bool", "FALSE")),
         (ERROR, ("error", "#DIV/0!")),
         ("a_x000D_b_x005F_x0041_", ("text", "a\rb_x0041_")),
-        ("_xD83C__xDF31_ _xD83C_", ("text", "🌱 �")),
+        ("_xD83C__xDF31_ _xD83C_", ("text", "🌱 \ufffd")),
         ("", None),
         (Raw('s="1"', ""), None),
         (Raw("", "<f>1+1</f>"), None),
@@ -85,7 +85,10 @@ def test_date_systems(serial, from_1904, expected):
 
 
 def test_addresses_may_be_left_out():
-    rows = '<x:row><x:c/><x:c><x:v>1</x:v></x:c></x:row><x:row><x:c r="AA7"><x:v>2</x:v></x:c><x:c><x:v>3</x:v></x:c></x:row>'
+    rows = (
+        "<x:row><x:c/><x:c><x:v>1</x:v></x:c></x:row>"
+        '<x:row><x:c r="AA7"><x:v>2</x:v></x:c><x:c><x:v>3</x:v></x:c></x:row>'
+    )
     sheet = f'<x:worksheet xmlns:x="{MAIN}"><x:sheetData>{rows}</x:sheetData></x:worksheet>'
     expected = [(1, [(2, "number", "1")]), (7, [(27, "number", "2"), (28, "number", "3")])]
     assert list(Workbook(xlsx({"Sheet": sheet})).rows("Sheet")) == expected

@@ -16,41 +16,31 @@ Packer = Callable[[Iterable[tuple]], bytes]
 _CELL = pa.struct({"col_idx": pa.int64(), "cell_type": pa.string(), "cell_text": pa.string()})
 _RECORD = pa.struct({"damage": pa.string(), "sheet": pa.string(), "row_idx": pa.int64(), "cells": pa.list_(_CELL)})
 _RECORDS_PER_BATCH = 4096
-_RECORDS_HELD_BACK = 50_000
 
 
-def _read(content: bytes, sheets: Collection[str] | None) -> Iterator[tuple]:
-    """One record for the file, then one for each wanted sheet and each of its rows. Other sheets are only checked."""
-    workbook = Workbook(content)
-    yield None, None, None, None
-    for sheet in workbook.sheets:
-        for row in itertools.chain([(None, None)], workbook.rows(sheet)):
-            if sheets is None or sheet in sheets:
-                yield None, sheet, *row
-
-
-def _records(content: bytes, sheets: Collection[str] | None) -> Iterable[tuple]:
-    """All records of a sound file, or a single one that names the damage.
-
-    Damage may show only at the very end. A file too long to hold back until then is read twice instead.
-    """
+def _records(content: bytes | None, share: int, shares: int, sheets: Collection[str] | None) -> Iterator[tuple]:
+    """A record for each wanted sheet and each of its rows, and a last one that says whether damage was found."""
+    damage = None
     try:
-        records = _read(content, sheets)
-        held_back = list(itertools.islice(records, _RECORDS_HELD_BACK))
-        passed_over = sum(1 for _ in records)
+        workbook = Workbook(content or b"", share, shares)
+        for sheet in workbook.sheets:
+            for row in itertools.chain([(None, None)], workbook.rows(sheet)):
+                if sheets is None or sheet in sheets:
+                    yield None, sheet, *row
     except DAMAGE as error:
-        return [(f"{type(error).__name__}: {error}", None, None, None)]
-    return _read(content, sheets) if passed_over else held_back
+        damage = f"{type(error).__name__}: {error}"
+    yield damage, None, None, None
 
 
 def decode_workbooks(batches: Iterable[pa.RecordBatch], sheets: Collection[str] | None) -> Iterator[pa.RecordBatch]:
-    """Replace the `content` column by the file's records, repeating the other columns on each."""
+    """Replace `content`, `share` and `shares` by the records of that share of the file, repeating other columns."""
     for batch in batches:
-        others = batch.drop_columns("content")
+        files = batch.select(["content", "share", "shares"])
+        others = batch.drop_columns(files.schema.names)
         decoded = (
             (index, record)
-            for index, content in enumerate(batch["content"])
-            for record in _records(content.as_py() or b"", sheets)
+            for index, file in enumerate(zip(*files.columns, strict=True))
+            for record in _records(*(value.as_py() for value in file), sheets)
         )
         while chunk := list(itertools.islice(decoded, _RECORDS_PER_BATCH)):
             indexes, records = zip(*chunk, strict=True)

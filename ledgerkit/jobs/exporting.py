@@ -39,16 +39,18 @@ def exported_cells(
 ) -> DataFrame:
     """Read the P&L sheets of the exported `files` back, from the headings down, joining up their volumes.
 
-    A cell's text is in `label` and its number in `amount`.
+    A cell's text is in `label` and its number in `amount`. A damaged file is an error.
     """
     written = read_workbook_folder(out.spark, files_folder(out, "workbooks"))
-    named = written.select(F.substring_index("file_path", "/", -1).alias("file_name"), "content")
-    owners = files.select("file_name", "entity", volume_of("file_name").alias("volume"))
-    rows = decode(join_lookup(named, owners, ["file_name"], spread_by=["file_name"]), [template.pnl_sheet])
+    name = F.substring_index("file_path", "/", -1)
+    named = written.drop("entity").withColumn("file_name", name)
+    owned = join_lookup(named, files.select("file_name", "entity"), ["file_name"], spread_by=["file_name"])
+    rows = decode(owned, [template.pnl_sheet]).withColumn("volume", volume_of(name))
+    is_sound = F.assert_true(F.col("damage").isNull(), F.concat_ws(": ", "file_path", "damage")).isNull()
     first_row = template.pnl_heading_row + F.least("volume", F.lit(1))
     is_text, text = F.col("cell_type") == "text", F.col("cell_text")
     return (
-        rows.where(F.col("row_idx") >= first_row)
+        rows.where(F.when(is_sound, F.col("row_idx")) >= first_row)
         .select("entity", (F.col("row_idx") + F.col("volume") * volume_rows).alias("row_idx"), F.inline("cells"))
         .withColumns({"label": F.when(is_text, text), "amount": F.when(~is_text, text.cast("double"))})
         .drop("cell_type", "cell_text")

@@ -8,17 +8,17 @@ from ledgerkit.operators.ledger import monthly_figures, postings, skipped_lines
 from ledgerkit.operators.ordering import positions_from_ranges, sort_into_ranges
 from ledgerkit.operators.quality import fault_summary, faulty_lines
 from ledgerkit.operators.versions import mark_current
-from ledgerkit.schemas import ACTUALS, BUDGET, FIGURE, WORKBOOKS, conform
+from ledgerkit.schemas import ACTUALS, BUDGET, FIGURE, conform
 from ledgerkit.settings import DEFAULT_TEMPLATE, SheetTemplate
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.deliveries import Delivery, all_versions
-from ledgerkit.sources.workbooks import cells_of, decode, unreadable_files
+from ledgerkit.sources.workbooks import cells_of, decode, file_states
 
 
 def scan_files(workbooks: DataFrame, out: Output, sheets: Collection[str] | None = None) -> DataFrame:
     """The cells of all `workbooks`, or only of the named `sheets`. Damaged files are listed in `unreadable`."""
-    decoded = out.write("sheet_rows", decode(conform(workbooks, WORKBOOKS, "workbooks"), sheets))
-    out.write("unreadable", unreadable_files(decoded))
+    decoded = out.write("sheet_rows", decode(workbooks, sheets))
+    out.write("unreadable", file_states(decoded).dropna(subset="damage"))
     return cells_of(decoded)
 
 

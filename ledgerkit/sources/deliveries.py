@@ -10,10 +10,10 @@ from ledgerkit.operators.ordering import row_block
 from ledgerkit.operators.sheets import budget_lines, gather_rows, tidy_facts
 from ledgerkit.operators.skew import join_lookup
 from ledgerkit.operators.versions import newest
-from ledgerkit.schemas import SHEET_CELLS, WORKBOOKS, conform
+from ledgerkit.schemas import SHEET_CELLS, conform
 from ledgerkit.scratch import materialize
 from ledgerkit.settings import DEFAULT_TEMPLATE, SheetTemplate
-from ledgerkit.sources.workbooks import decode
+from ledgerkit.sources.workbooks import decode, file_states
 
 _LAYOUT_DETAILS = ("pnl_verdict", "pnl_columns", "budget_columns", "months", "has_accounts")
 
@@ -66,11 +66,10 @@ def all_versions(workbooks: DataFrame, template: SheetTemplate = DEFAULT_TEMPLAT
 
     Each file is unpacked once, however often the delivery is read.
     """
-    rows = materialize(decode(conform(workbooks, WORKBOOKS, "workbooks"), template.sheets), "sheet-rows")
-    files = rows.where(F.col("sheet").isNull()).drop("sheet", "row_idx", "cells")
+    rows = materialize(decode(workbooks, template.sheets), "sheet-rows")
     cells = rows.select("workbook_id", "sheet", "row_idx", F.inline_outer("cells"))
     verdict = F.when(F.col("damage").isNull(), F.col("verdict")).otherwise("unreadable")
-    layouts = files.join(workbook_layouts(cells, ["workbook_id"], template), "workbook_id")
+    layouts = file_states(rows).join(workbook_layouts(cells, ["workbook_id"], template), "workbook_id")
     return _by_verdict(rows, layouts.withColumn("verdict", verdict), "workbook_id", template)
 
 

@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerkit.formats.tasks import decode_workbooks
+from ledgerkit.operators.ordering import row_block
+from ledgerkit.operators.skew import join_lookup
 from ledgerkit.paths import ClusterPath
-from ledgerkit.schemas import LONG, TEXT, WORKBOOKS, conform, table_schema
+from ledgerkit.schemas import LONG, TEXT, WORKBOOKS, conform, require_columns, table_schema
 from ledgerkit.sources.tables import ANY_FILE_AGE, read_table, table_path
 
+# A file larger than this is unpacked by several tasks, each of which takes a share of its rows.
+SHARE_BYTES = 2**20
+_MAX_SHARES = 16
+
+_FILE_COLUMNS = ("workbook_id", "entity", "file_path", "saved_at")
+_SIZED_WORKBOOKS = table_schema(WORKBOOKS, size=LONG)
 _CELL = table_schema(col_idx=LONG, cell_type=TEXT, cell_text=TEXT)
 _DECODED = table_schema(damage=TEXT, sheet=TEXT, row_idx=LONG, cells=T.ArrayType(_CELL))
 _BINARY_FILE = table_schema(path=TEXT, modificationTime=T.TimestampType(), length=LONG, content=T.BinaryType())
@@ -26,12 +34,13 @@ def _as_workbooks(files: DataFrame) -> DataFrame:
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("saved_at"),
         "content",
+        F.col("length").alias("size"),
     )
-    return conform(described, WORKBOOKS, "workbooks")
+    return conform(described, _SIZED_WORKBOOKS, "workbooks")
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The XLSX files in and below `folder`, in the schema of the workbooks table."""
+    """The XLSX files in and below `folder`, in the schema of the workbooks table and with their `size`."""
     return _as_workbooks(spark.read.format("binaryFile").options(**_XLSX_FILES).load(folder))
 
 
@@ -54,23 +63,41 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.repartition(cores, "workbook_id") if len(workbooks.inputFiles()) < cores else workbooks
 
 
+def _in_shares(workbooks: DataFrame) -> DataFrame:
+    """One row per `share` of a file. Only large files have several, and only they are shuffled."""
+    if "size" not in workbooks.columns:
+        workbooks = workbooks.withColumn("size", F.octet_length("content"))
+    files, size = conform(workbooks, _SIZED_WORKBOOKS, "workbooks"), F.col("size")
+    small = files.where(size.isNull() | (size <= SHARE_BYTES)).withColumns({"shares": F.lit(1), "share": F.lit(0)})
+    large = (
+        files.where(size > SHARE_BYTES)
+        .withColumn("shares", F.least(F.ceil(size / SHARE_BYTES), F.lit(_MAX_SHARES)))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .repartition(max(_MAX_SHARES, workbooks.sparkSession.sparkContext.defaultParallelism))
+    )
+    return large.unionByName(small).drop("size")
+
+
 def decode(workbooks: DataFrame, sheets: Collection[str] | None = None) -> DataFrame:
-    """Unpack `content`, optionally only the named `sheets`, keeping the other columns.
+    """Unpack the files, or only their named `sheets`; other sheets are still checked for damage.
 
     Each sheet row that holds a value becomes a record with `sheet`, `row_idx` and its `cells`. So that
-    empty ones leave a trace, every sheet also has a record without `row_idx`, and every file one without
-    `sheet`. A file that is damaged anywhere has only that last record, with the cause in `damage`.
+    empty ones leave a trace, sheets also have records without `row_idx`, and files records without `sheet`.
+    Damage may come to light after rows have been read, so store the result and ask `file_states` about it.
     """
-    schema = T.StructType([*workbooks.drop("content").schema, *_DECODED])
+    require_columns(workbooks, WORKBOOKS.names, "workbooks")
+    schema = T.StructType([*(WORKBOOKS[name] for name in _FILE_COLUMNS), *_DECODED])
     wanted = None if sheets is None else frozenset(sheets)
-    return workbooks.mapInArrow(partial(decode_workbooks, sheets=wanted), schema)
+    return _in_shares(workbooks).mapInArrow(partial(decode_workbooks, sheets=wanted), schema)
 
 
-def cells_of(decoded: DataFrame) -> DataFrame:
-    """One row for each cell of the `decoded` workbooks that holds a value."""
-    return decoded.select("workbook_id", "entity", "sheet", "row_idx", F.inline("cells"))
+def file_states(decoded: DataFrame) -> DataFrame:
+    """One row per `decoded` file, with the `damage` found in it, if any."""
+    return decoded.where(F.col("sheet").isNull()).groupBy(*_FILE_COLUMNS).agg(F.max("damage").alias("damage"))
 
 
-def unreadable_files(decoded: DataFrame) -> DataFrame:
-    """The `decoded` workbooks that gave no cells because of their `damage`."""
-    return decoded.where(F.col("damage").isNotNull()).drop("sheet", "row_idx", "cells")
+def cells_of(decoded: DataFrame) -> DataFrame:
+    """One row for each cell that holds a value, in those `decoded` files that are sound throughout."""
+    damaged = decoded.where(F.col("damage").isNotNull()).select("workbook_id")
+    sound = join_lookup(decoded, damaged, ["workbook_id"], [row_block()], "left_anti")
+    return sound.select("workbook_id", "entity", "sheet", "row_idx", F.inline("cells"))

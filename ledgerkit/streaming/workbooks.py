@@ -49,10 +49,10 @@ def track_kpis(
 ) -> StreamingQuery:
     """Keep the headline figures of each company's newest valid workbook, and list faulty files in `rejected`."""
     table, quarantine = kpi_table(out, buckets), FileLog(out, "rejected")
-    tasks = max(out.spark.sparkContext.defaultParallelism, int(out.spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = out.spark.sparkContext.defaultParallelism
 
     def merge(arrived: DataFrame) -> None:
-        once_each = arrived.repartition(tasks, "workbook_id").dropDuplicates(["workbook_id"])
+        once_each = arrived.repartition(cores, "workbook_id").dropDuplicates(["workbook_id"])
         delivery = current_versions(once_each, template)
         basis = kpi_basis(profit_and_loss(delivery.facts(), roles=roles), delivery.budget(), roles=roles)
         results = delivery.accepted.select("entity", *VERSION).join(kpi_values(latest(basis)), "entity", "left")

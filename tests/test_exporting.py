@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from ledgerkit.jobs.exporting import export_ledger, exported_cells
 from ledgerkit.sinks.files import files_folder
 from ledgerkit.sources.deliveries import all_versions
@@ -53,3 +55,10 @@ def test_a_rerun_replaces_the_files_and_no_company_code_leaves_the_folder(spark,
     folder = Path(files_folder(out, "workbooks"))
     assert set(Path(out.folder).parent.rglob("*.xlsx")) == {folder / row.file_name for row in files.collect()}
     assert_same_rows(exported_cells(files, out).select("entity").distinct(), [(code,) for code in codes])
+
+
+def test_reading_back_a_damaged_file_is_an_error(spark, out):
+    files = export_ledger(table(spark, "ledger", [line("2024-01-01", 1)]), table(spark, "budgets", []), out)
+    Path(files_folder(out, "workbooks"), "acme.xlsx").write_text("made up for the test: not a workbook")
+    with pytest.raises(Exception, match="acme.xlsx: BadZipFile"):
+        exported_cells(files, out).collect()

@@ -20,7 +20,8 @@ from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.stops import stopping_at
 from tests.support.tables import day, fact, line, table
 
-NAMES = [None, "", " a ", "null", "NA", 'say "hi", ok', "a\nb", "a\r\nb", "a\rb", "back\\", '\\"', '""', "#first", "\ufeff🌱"]
+NAMES = [None, "", " a ", "null", "NA", 'say "hi", ok', "a\nb", "a\r\nb", "a\rb"]
+NAMES += ["back\\", '\\"', '""', "#first", "\ufeff🌱"]
 
 
 @settings(max_examples=5, deadline=None, database=None)

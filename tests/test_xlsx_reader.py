@@ -8,6 +8,7 @@ import pytest
 from ledgerkit.formats import tasks
 from ledgerkit.formats.xlsx_reader import Workbook
 from ledgerkit.jobs.loading import scan_files
+from ledgerkit.sources import workbooks
 from tests.support.comparing import assert_same_rows
 from tests.support.tables import delivered, table
 from tests.support.xlsx import ERROR, MAIN, Raw, xlsx
@@ -19,7 +20,7 @@ def read_cell(value, **options):
 
 
 def decode(content):
-    batch = pa.record_batch({"workbook_id": [1], "content": pa.array([content], pa.binary())})
+    batch = pa.record_batch({"workbook_id": [1], "content": [content], "share": [0], "shares": [1]})
     return pa.Table.from_batches(tasks.decode_workbooks([batch], None)).to_pylist()
 
 
@@ -84,23 +85,30 @@ def test_date_systems(serial, from_1904, expected):
     assert read_cell(Raw('s="1"', f"<v>{serial}</v>"), from_1904=from_1904) == expected
 
 
-def test_addresses_may_be_left_out():
+@pytest.mark.parametrize("shares", [1, 4])
+def test_addresses_may_be_left_out(shares):
     rows = (
         "<x:row><x:c/><x:c><x:v>1</x:v></x:c></x:row>"
         '<x:row><x:c r="AA7"><x:v>2</x:v></x:c><x:c><x:v>3</x:v></x:c></x:row>'
     )
     sheet = f'<x:worksheet xmlns:x="{MAIN}"><x:sheetData>{rows}</x:sheetData></x:worksheet>'
     expected = [(1, [(2, "number", "1")]), (7, [(27, "number", "2"), (28, "number", "3")])]
-    assert list(Workbook(xlsx({"Sheet": sheet})).rows("Sheet")) == expected
-
-
-def test_a_long_file_comes_whole_or_not_at_all(monkeypatch):
-    monkeypatch.setattr(tasks, "_RECORDS_HELD_BACK", 100)
-    long_sheet = {"Long": [[number] for number in range(1, 9001)]}
-    rows = [record for record in decode(xlsx(long_sheet)) if record["cells"]]
-    assert [(row["row_idx"], row["cells"][0]["cell_text"]) for row in rows] == [(n, str(n)) for n in range(1, 9001)]
-    (only,) = decode(xlsx(long_sheet | {"Cut off": "<worksheet>"}))
-    assert only["damage"].startswith("ParseError")
+    readers = [Workbook(xlsx({"Sheet": sheet}), share, shares) for share in range(shares)]
+    assert sorted(row for reader in readers for row in reader.rows("Sheet")) == expected
+
+
+@pytest.mark.parametrize("share_bytes", [10**9, 10_000], ids=["by one task", "in shares"])
+def test_a_long_file_comes_whole_or_not_at_all(spark, out, monkeypatch, share_bytes):
+    monkeypatch.setattr(workbooks, "SHARE_BYTES", share_bytes)
+    rows = [[number] for number in range(1, 9001)]
+    files = [
+        delivered(1, xlsx({"Long": rows})),
+        delivered(2, xlsx({"Long": rows, "Cut off": "<worksheet>"})),
+        delivered(3, xlsx({"Long": [*rows, [Raw('t="s"', "<v>7</v>")], *rows]})),
+    ]
+    cells = scan_files(table(spark, "workbooks", files), out).select("workbook_id", "row_idx", "cell_text")
+    assert_same_rows(cells, [(1, number, str(number)) for (number,) in rows])
+    assert_same_rows(spark.read.parquet(out.path("unreadable")).select("workbook_id"), [(2,), (3,)])
 
 
 def test_no_corruption_escapes_as_an_exception():
@@ -110,7 +118,7 @@ def test_no_corruption_escapes_as_an_exception():
         for _ in range(chance.randint(1, 3)):
             content[chance.randrange(len(content))] = chance.randrange(256)
         records = decode(bytes(content))
-        assert records == decode(sound) or [bool(record["damage"]) for record in records] == [True]
+        assert records == decode(sound) or records[-1]["damage"]
 
 
 def test_a_scan_of_named_sheets_still_notices_damage_in_others(spark, out):

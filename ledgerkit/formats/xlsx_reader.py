@@ -7,6 +7,7 @@ import math
 import posixpath
 import re
 import string
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -15,7 +16,18 @@ from xml.etree import ElementTree
 Cell = tuple[int, str, str]
 
 # What the zip, compression and XML layers raise, along with bad links and numbers inside a sheet.
-DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, EOFError, OSError, RuntimeError, LookupError, ValueError)
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    struct.error,
+    ElementTree.ParseError,
+    EOFError,
+    OSError,
+    RuntimeError,
+    LookupError,
+    OverflowError,
+    ValueError,
+)
 
 # The ids of the built-in number formats that show a date.
 _BUILT_IN_DATE_FORMATS = {14, 15, 16, 17, 22, *range(27, 32), *range(34, 37), *range(50, 59)}
@@ -36,11 +48,15 @@ class Workbook:
     def __init__(self, content: bytes, share: int = 0, shares: int = 1) -> None:
         self._share, self._shares = share, shares
         self._archive = zipfile.ZipFile(io.BytesIO(content))
+        if {part.compress_type for part in self._archive.infolist()} - {zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED}:
+            raise ValueError("a part is compressed in a way that the format does not allow")
         self._column_number = functools.cache(_column_number)
         main = dict(self._related("").values())["officeDocument"]
         related = self._related(main)
         parts = dict(related.values())
         book = self._parse(main)
+        if not book.tag.endswith("workbook"):
+            raise ValueError("the document is not a workbook")
         self.sheets = {
             sheet.attrib["name"]: related[_local_attributes(sheet)["id"]][1]
             for sheet in book.iterfind("{*}sheets/{*}sheet")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators.ledger import monthly_figures, postings
 from ledgerkit.operators.pnl import complete_statement, line_totals, summed
-from ledgerkit.operators.restatements import as_overrides, in_force
+from ledgerkit.operators.restatements import as_overrides, in_force, not_withdrawn
 from ledgerkit.schemas import (
     ACTUALS,
     COMPANY_MONTH,
@@ -21,7 +21,7 @@ from ledgerkit.schemas import (
     table_schema,
 )
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
-from ledgerkit.sinks.merging import MergedTable, by_month, without_keys
+from ledgerkit.sinks.merging import BY_MONTH, MergedTable, without_keys
 from ledgerkit.sinks.tables import Output
 
 RUNNING_PNL = table_schema(MONTHLY_PNL, last_batch=INTEGER)
@@ -39,7 +39,7 @@ def add_bookings(bookings: DataFrame, batch: int, out: Output, roles: AccountRol
         both = stored.select(booked.columns).unionByName(booked)
         return complete_statement(both.groupBy(*COMPANY_MONTH).agg(*summed(), F.max("last_batch").alias("last_batch")))
 
-    pnl = MergedTable(out, "pnl", RUNNING_PNL, by_month())
+    pnl = MergedTable(out, "pnl", RUNNING_PNL, BY_MONTH)
     totals = line_totals(postings(bookings), COMPANY_MONTH, roles).withColumn("last_batch", F.lit(batch))
     pnl.merge(totals, add, batch=str(batch))
     return pnl.read()
@@ -54,7 +54,7 @@ class RestatedActuals:
     """
 
     def __init__(self, out: Output) -> None:
-        self._table = MergedTable(out, "actuals", RESTATED_ACTUALS, by_month())
+        self._table = MergedTable(out, "actuals", RESTATED_ACTUALS, BY_MONTH)
 
     def load(self, ledger: DataFrame) -> None:
         """Replace the figures of the months that `ledger` covers by its totals, except those restated."""
@@ -75,7 +75,7 @@ class RestatedActuals:
 
     def read(self) -> DataFrame:
         """The figures that stand, each with the `restatement_id` that set it, if any."""
-        return self._table.read().where(~F.col("withdrawn").eqNullSafe(True)).drop("issued_at", "withdrawn")
+        return not_withdrawn(self._table.read()).drop("issued_at")
 
     @staticmethod
     def _overridden(figures: DataFrame, overrides: DataFrame) -> DataFrame:

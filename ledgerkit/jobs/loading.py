@@ -4,6 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from ledgerkit.concurrency import side_by_side
 from ledgerkit.operators.ledger import monthly_figures, postings, skipped_lines
 from ledgerkit.operators.ordering import positions_from_ranges, sort_into_ranges
 from ledgerkit.operators.quality import fault_summary, faulty_lines
@@ -38,7 +39,7 @@ def load_sheets(
         "budget": lambda: out.write("budget", conform(delivery.budget(), BUDGET, "budget")),
     }
     chosen = {table: loads[table] for table in tables}
-    return out.side_by_side(**chosen, rejected=lambda: out.write("rejected", delivery.rejected))
+    return side_by_side(out.spark, **chosen, rejected=lambda: out.write("rejected", delivery.rejected))
 
 
 def load_ledger(ledger: DataFrame, out: Output) -> DataFrame:
@@ -47,7 +48,8 @@ def load_ledger(ledger: DataFrame, out: Output) -> DataFrame:
     Returns the stored figures with their `position` in the company's history.
     """
     figures = sort_into_ranges(monthly_figures(postings(ledger)), FIGURE)
-    tables = out.side_by_side(
+    tables = side_by_side(
+        out.spark,
         actuals=lambda: out.write("actuals", figures),
         quarantine=lambda: out.write("quarantine", skipped_lines(ledger)),
     )

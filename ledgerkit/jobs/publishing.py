@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.concurrency import side_by_side
 from ledgerkit.formats.pdf_writer import Mark, pack_document
 from ledgerkit.formats.tasks import pack_text
 from ledgerkit.operators.kpis import kpi_basis
@@ -22,14 +23,16 @@ VOLUME_PAGES = 1000
 
 def _content(delivery: Delivery, companies: DataFrame, out: Output, roles: AccountRoles) -> ReportContent:
     """Compute what the reports say, and list the spreadsheets that were `rejected`."""
-    loaded = out.side_by_side(
+    loaded = side_by_side(
+        out.spark,
         lines=lambda: unit_lines(delivery.facts(), roles),
         budget=delivery.budget,
         rejected=lambda: out.write("rejected", delivery.rejected),
     )
     pnl = company_pnl(loaded["lines"])
     basis = kpi_basis(pnl, loaded["budget"], roles=roles)
-    parts = out.side_by_side(
+    parts = side_by_side(
+        out.spark,
         headlines=lambda: materialize(headlines(basis, companies), "headlines"),
         pnl=lambda: materialize(pnl, "pnl"),
         units=lambda: unit_table(loaded["lines"]),

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.concurrency import side_by_side
 from ledgerkit.functions.months import PICKER_LABEL
 from ledgerkit.jobs.loading import load_sheets
 from ledgerkit.operators.kpis import KPI_MEASURES, kpi_basis, kpi_values, latest
@@ -26,7 +27,8 @@ def _write_report(
     lines = unit_lines(facts, roles)
     pnl = company_pnl(lines)
     kpis = kpi_values(latest(kpi_basis(pnl, budgets, roles=roles)))
-    return out.side_by_side(
+    return side_by_side(
+        out.spark,
         pnl=lambda: out.write("pnl", pnl, file_format),
         units=lambda: out.write("units", unit_table(lines), file_format),
         kpis=lambda: out.write("kpis", kpis, file_format),
@@ -63,11 +65,12 @@ def prepare_dashboard(delivery: Delivery, out: Output, roles: AccountRoles = DEF
     The tables are `kpis` (which also holds the trends), `waterfall`, `budget_bars`, `units`, the raw
     `preview` of the P&L sheets, and `rejected`.
     """
-    loaded = out.side_by_side(lines=lambda: unit_lines(delivery.facts(), roles), budget=delivery.budget)
+    loaded = side_by_side(out.spark, lines=lambda: unit_lines(delivery.facts(), roles), budget=delivery.budget)
     pnl = company_pnl(loaded["lines"])
     basis = kpi_basis(pnl, loaded["budget"], roles=roles)
     month_label = F.date_format("month", PICKER_LABEL).alias("month_label")
-    return out.side_by_side(
+    return side_by_side(
+        out.spark,
         kpis=lambda: out.write("kpis", kpi_values(basis).select("entity", "month", month_label, *KPI_MEASURES)),
         waterfall=lambda: out.write("waterfall", waterfall(pnl)),
         budget_bars=lambda: out.write("budget_bars", budget_bars(basis)),

@@ -16,7 +16,7 @@ from ledgerkit.operators.versions import VERSION, newest, newest_months
 from ledgerkit.schemas import ACTUALS, FIGURE, LONG, MOMENT, TEXT, TOTAL, table_schema
 from ledgerkit.scratch import materialize, scratch_scope
 from ledgerkit.settings import DEFAULT_TEMPLATE, SheetTemplate
-from ledgerkit.sinks.merging import DEFAULT_BUCKETS, MergedTable, by_company, by_month
+from ledgerkit.sinks.merging import BY_MONTH, DEFAULT_BUCKETS, MergedTable, by_company
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.deliveries import Delivery, all_versions
 from ledgerkit.sources.tables import read_if_present
@@ -90,7 +90,7 @@ def extend_history(workbooks: DataFrame, out: Output, template: SheetTemplate =
     Each company-month comes whole from the newest valid file that has it, so months that have rolled off
     newer files are kept. Processed and rejected files are recorded in `history_files`.
     """
-    history = MergedTable(out, "history", HISTORY, by_month())
+    history = MergedTable(out, "history", HISTORY, BY_MONTH)
 
     def merge(delivery: Delivery) -> None:
         figures = delivery.facts().groupBy("workbook_id", *FIGURE).agg(F.sum("value").alias("value"))

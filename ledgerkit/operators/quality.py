@@ -48,6 +48,21 @@ def unit_gaps(facts: DataFrame, roles: AccountRoles = DEFAULT_ROLES) -> DataFram
     return months.where((F.col("revenue_gap") != 0) | (F.col("ebitda_gap") != 0))
 
 
+def source_differences(reported: DataFrame, booked: DataFrame, roles: AccountRoles = DEFAULT_ROLES) -> DataFrame:
+    """The months of the `reported` facts whose revenue or EBITDA is not what the `booked` facts add up to."""
+    entries = reported.select(*COMPANY_MONTH, "account", F.col("value").alias("reported")).unionByName(
+        booked.select(*COMPANY_MONTH, "account", F.col("value").alias("booked")), allowMissingColumns=True
+    )
+    sources = ("reported", "booked")
+    months = entries.groupBy(*COMPANY_MONTH).agg(
+        F.count("reported").alias("reported_facts"),
+        *[total(source, is_revenue(roles)).alias(f"{source}_revenue") for source in sources],
+        *[total(ebitda_effect(F.col(source), roles)).alias(f"{source}_ebitda") for source in sources],
+    )
+    differs = "reported_revenue <> booked_revenue OR reported_ebitda <> booked_ebitda"
+    return months.where(F.col("reported_facts") > 0).where(differs).drop("reported_facts")
+
+
 def late_posting_impact(
     postings: DataFrame, reporting_day: int = 8, roles: AccountRoles = DEFAULT_ROLES
 ) -> DataFrame:

@@ -37,18 +37,35 @@ def in_force(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy(*FIGURE).agg(winner.alias("winner")).select(*FIGURE, "winner.*")
 
 
+def restated_figures(facts: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Every figure with its `booked` total, its `value` under the `overrides` in force, and their `withdrawn`.
+
+    `withdrawn` is null for a figure that no override addresses.
+    """
+    entries = facts.select(*FIGURE, F.col("value").alias("booked")).unionByName(
+        overrides.select(*FIGURE, "value", "withdrawn"), allowMissingColumns=True
+    )
+    return entries.groupBy(*FIGURE).agg(
+        total("booked").alias("booked"),
+        F.coalesce(F.max("value"), total("booked")).alias("value"),
+        F.max("withdrawn").alias("withdrawn"),
+    )
+
+
+def not_withdrawn(figures: DataFrame) -> DataFrame:
+    """The figures that stand, restated or not."""
+    return figures.where(~F.col("withdrawn").eqNullSafe(True)).drop("withdrawn")
+
+
 def impact(facts: DataFrame, overrides: DataFrame, roles: AccountRoles = DEFAULT_ROLES) -> DataFrame:
     """Revenue and EBITDA before and after the `overrides` in force, for each month that has any."""
-    entries = facts.select(*FIGURE, "value").unionByName(
-        overrides.select(*FIGURE, F.col("value").alias("restated")), allowMissingColumns=True
-    )
-    figures = entries.groupBy(*FIGURE).agg(total("value").alias("before"), F.max("restated").alias("restated"))
-    before, after = F.col("before"), F.coalesce("restated", "before")
+    before, after = F.col("booked"), F.col("value")
+    figures = restated_figures(facts, overrides)
     months = figures.groupBy(*COMPANY_MONTH).agg(
         total(before, is_revenue(roles)).alias("revenue_before"),
         total(after, is_revenue(roles)).alias("revenue_after"),
         total(ebitda_effect(before, roles)).alias("ebitda_before"),
         total(ebitda_effect(after, roles)).alias("ebitda_after"),
-        F.count("restated").alias("figures_restated"),
+        F.count("withdrawn").alias("figures_restated"),
     )
     return months.where(F.col("figures_restated") > 0)

@@ -47,13 +47,13 @@ def drop_spacer_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("account") != "")
 
 
-def tidy_facts(
+def typed_facts(
     rows: DataFrame, layouts: DataFrame, key: str, template: SheetTemplate = DEFAULT_TEMPLATE
 ) -> DataFrame:
-    """One fact, with its `key` and `row_idx`, for every account row and month column of the P&L sheets.
+    """For every account row and month column of the P&L sheets, its labels and the amount as `typed`.
 
     Unit names are carried down before rows without an account are dropped, so a name that stands alone
-    labels the rows below it. Blank and unreadable amounts are 0.
+    labels the rows below it.
     """
     layout = layouts.select(*_identity(key), "pnl_columns", "months")
     typed = F.transform(
@@ -63,10 +63,19 @@ def tidy_facts(
         *_identity(key), "row_idx", *_fields("pnl_columns", "business_unit", "account"), typed.alias("amounts")
     )
     lines = drop_spacer_rows(fill_down(labelled, "business_unit", [key]))
-    value = coerce_amount(F.col("typed")).alias("value")
-    return lines.select("*", F.inline("amounts")).select(
-        *_identity(key), "row_idx", "date", "business_unit", "account", value
-    )
+    cells = lines.select("*", F.inline("amounts"))
+    return cells.select(*_identity(key), "row_idx", "date", "business_unit", "account", "typed")
+
+
+def with_values(typed: DataFrame) -> DataFrame:
+    """Replace the amount as `typed` by its `value`, which is 0 if it is blank or unreadable."""
+    return typed.withColumn("value", coerce_amount(F.col("typed"))).drop("typed")
+
+
+def zeroed_amounts(typed: DataFrame) -> DataFrame:
+    """The cells that `with_values` turns into 0, with `blank` or `not_a_number` as the `reason`."""
+    reason = F.when(F.trim("typed") != "", "not_a_number").otherwise("blank")
+    return typed.where(parse_amount(F.col("typed")).isNull()).withColumn("reason", reason)
 
 
 def budget_entries(

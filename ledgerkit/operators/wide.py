@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.amounts import coerce_amount, parse_amount
 from ledgerkit.functions.months import column_month
 from ledgerkit.operators.ordering import fill_down
-from ledgerkit.operators.sheets import drop_spacer_rows
+from ledgerkit.operators.sheets import drop_spacer_rows, with_values, zeroed_amounts
 from ledgerkit.schemas import require_columns
 
 LABEL_COLUMNS = ("entity", "row_idx", "business_unit", "account")
@@ -39,13 +38,11 @@ def month_cells(wide: DataFrame) -> DataFrame:
 
 def unpivot_months(wide: DataFrame) -> DataFrame:
     """Tidy facts with their `row_idx`. Blank and unreadable amounts are 0."""
-    value = coerce_amount(F.col("typed")).alias("value")
-    cells = month_cells(fill_units(wide).drop("unit_row_idx"))
-    return cells.select("entity", "row_idx", "date", "business_unit", "account", value)
+    facts = with_values(month_cells(fill_units(wide).drop("unit_row_idx")))
+    return facts.select("entity", "row_idx", "date", "business_unit", "account", "value")
 
 
 def coerced_amounts(wide: DataFrame) -> DataFrame:
-    """The cells that `unpivot_months` turns into 0, with `blank` or `not_a_number` as the `reason`."""
-    reason = F.when(F.trim("typed") != "", "not_a_number").otherwise("blank").alias("reason")
-    unreadable = month_cells(drop_spacer_rows(wide)).where(parse_amount(F.col("typed")).isNull())
-    return unreadable.select("entity", "row_idx", "date", "account", "typed", reason)
+    """The cells that `unpivot_months` turns into 0, with the `reason`."""
+    zeroed = zeroed_amounts(month_cells(drop_spacer_rows(wide)))
+    return zeroed.select("entity", "row_idx", "date", "account", "typed", "reason")

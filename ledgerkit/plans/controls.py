@@ -7,6 +7,7 @@ from ledgerkit.operators import quality, schemes
 from ledgerkit.operators.ledger import monthly_figures
 from ledgerkit.schemas import with_doubles
 from ledgerkit.sinks.tables import Output
+from ledgerkit.sources.deliveries import cell_exports
 from ledgerkit.sources.tables import read_postings, read_table
 
 
@@ -20,6 +21,12 @@ def unit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(quality.unit_gaps(read_postings(spark, data_dir)))
 
 
+def sheet_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a company's exported P&L sheet reports another revenue or EBITDA than its ledger."""
+    sheets = cell_exports(read_table(spark, data_dir, "sheet_cells"), pnl_only=True)
+    return with_doubles(quality.source_differences(sheets.facts(), read_postings(spark, data_dir)))
+
+
 def unmapped_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts whose amounts reach no P&L line, with the likely right name for misspelt ones."""
     companies, role_schemes = read_table(spark, data_dir, "companies"), read_table(spark, data_dir, "role_schemes")

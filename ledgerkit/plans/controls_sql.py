@@ -1,6 +1,7 @@
 """The results of `controls`, with its default parameters, in DuckDB's SQL."""
 
 from ledgerkit.plans.shared_sql import CLASSIFIED, FROM_LEDGER, ebitda, revenue, total
+from ledgerkit.plans.sheets_sql import TIDY_SHEET_CELLS_SQL
 
 VALIDATE_LEDGER_SQL = f"""
 SELECT entity, count(*) AS total_rows,
@@ -28,6 +29,18 @@ SELECT entity, date, {revenue()} AS company_revenue, {ebitda()} AS company_ebitd
 FROM facts GROUP BY entity, date HAVING revenue_gap <> 0 OR ebitda_gap <> 0
 """
 
+SHEET_LEDGER_RECONCILIATION_SQL = f"""
+WITH {FROM_LEDGER},
+reported AS (
+    SELECT entity, date, {revenue()} AS reported_revenue, {ebitda()} AS reported_ebitda
+    FROM ({TIDY_SHEET_CELLS_SQL}) GROUP BY entity, date
+)
+SELECT entity, date, reported_revenue, coalesce(revenue, 0) AS booked_revenue,
+    reported_ebitda, coalesce(ebitda, 0) AS booked_ebitda
+FROM reported LEFT JOIN pnl USING (entity, date)
+WHERE reported_revenue <> booked_revenue OR reported_ebitda <> booked_ebitda
+"""
+
 _SPELLING = "lower(regexp_replace(account, '[^A-Za-z0-9]', '', 'g')) AS spelling"
 UNMAPPED_ACCOUNTS_SQL = f"""
 WITH {FROM_LEDGER}, {CLASSIFIED},

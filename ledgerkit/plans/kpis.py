@@ -10,6 +10,7 @@ from ledgerkit.operators.budgeting import draft_budget
 from ledgerkit.operators.kpis import kpi_basis, kpi_texts, kpi_values, latest
 from ledgerkit.operators.ledger import monthly_figures
 from ledgerkit.operators.pnl import profit_and_loss
+from ledgerkit.operators.restatements import as_overrides, in_force, not_withdrawn, restated_figures
 from ledgerkit.plans.shared import company_basis
 from ledgerkit.schemas import with_doubles
 from ledgerkit.scratch import materialize
@@ -27,6 +28,13 @@ def kpi_snapshot(spark: SparkSession, data_dir: str, as_of: dt.date | None = Non
     return with_doubles(kpi_values(latest(company_basis(spark, data_dir, as_of))))
 
 
+def restated_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of `kpi_history` once controllers' overrides and withdrawals have been applied."""
+    overrides = in_force(as_overrides(read_table(spark, data_dir, "restatements")))
+    pnl = profit_and_loss(not_withdrawn(restated_figures(read_postings(spark, data_dir), overrides)))
+    return with_doubles(kpi_values(kpi_basis(pnl, read_table(spark, data_dir, "budgets"))))
+
+
 def format_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of `kpi_history` as display text, with sign classes."""
     return kpi_texts(company_basis(spark, data_dir))

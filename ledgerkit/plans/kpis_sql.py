@@ -6,6 +6,8 @@ from ledgerkit.plans.shared_sql import (
     KPI_COLUMNS,
     LATEST_MONTH,
     MOM,
+    OVERRIDES,
+    RESTATED,
     STATEMENT,
     VS_BUDGET,
     YOY,
@@ -19,6 +21,13 @@ KPI_HISTORY_SQL = f"WITH {FROM_LEDGER}, {basis()} SELECT entity, {KPI_COLUMNS} F
 
 KPI_SNAPSHOT_SQL = f"{KPI_HISTORY_SQL} {LATEST_MONTH}"
 
+RESTATED_KPI_HISTORY_SQL = f"""
+WITH {FROM_LEDGER}, {OVERRIDES}, {RESTATED},
+restated_pnl AS (SELECT entity, date, {STATEMENT} FROM restated WHERE withdrawn IS NOT TRUE GROUP BY entity, date),
+{basis("restated_pnl")}
+SELECT entity, {KPI_COLUMNS} FROM basis
+"""
+
 FORMAT_KPIS_SQL = f"""
 WITH {FROM_LEDGER}, {basis()}
 SELECT entity, month, strftime(month, '%B %Y') AS period,

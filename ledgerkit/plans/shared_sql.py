@@ -125,3 +125,23 @@ classified AS (
     FROM (SELECT facts.*, coalesce(scheme, 'standard') AS scheme FROM facts LEFT JOIN companies USING (entity))
     LEFT JOIN role_schemes USING (scheme, account)
 )"""
+
+# Defines `overrides`: the restatement in force for each figure.
+OVERRIDES = """
+overrides AS (
+    SELECT entity, CAST(date_trunc('month', for_month) AS DATE) AS date, business_unit, account,
+        restatement_id, withdrawn, if(withdrawn, 0, coalesce(amount, 0)) AS value
+    FROM restatements QUALIFY row_number() OVER (
+        PARTITION BY entity, date, business_unit, account ORDER BY issued_at DESC, restatement_id DESC
+    ) = 1
+)"""
+
+# Defines `restated`: `figures` with `overrides` laid over them.
+RESTATED = """
+restated AS (
+    SELECT coalesce(o.entity, f.entity) AS entity, coalesce(o.date, f.date) AS date,
+        coalesce(o.business_unit, f.business_unit) AS business_unit, coalesce(o.account, f.account) AS account,
+        coalesce(o.value, f.value) AS value, restatement_id, withdrawn, f.value AS booked
+    FROM figures f FULL JOIN overrides o ON o.entity = f.entity AND o.date = f.date AND o.account = f.account
+        AND o.business_unit IS NOT DISTINCT FROM f.business_unit
+)"""

@@ -1,25 +1,6 @@
 """The results of the ledger queries in `stores`, with their default parameters, in DuckDB's SQL."""
 
-from ledgerkit.plans.shared_sql import FROM_LEDGER, ebitda, revenue
-
-# Defines `overrides`: the restatement in force for each figure.
-OVERRIDES = """
-overrides AS (
-    SELECT entity, CAST(date_trunc('month', for_month) AS DATE) AS date, business_unit, account,
-        restatement_id, withdrawn, if(withdrawn, 0, coalesce(amount, 0)) AS value
-    FROM restatements QUALIFY row_number() OVER (
-        PARTITION BY entity, date, business_unit, account ORDER BY issued_at DESC, restatement_id DESC
-    ) = 1
-)"""
-
-_RESTATED = """
-restated AS (
-    SELECT coalesce(o.entity, f.entity) AS entity, coalesce(o.date, f.date) AS date,
-        coalesce(o.business_unit, f.business_unit) AS business_unit, coalesce(o.account, f.account) AS account,
-        coalesce(o.value, f.value) AS value, restatement_id, withdrawn, f.value AS booked
-    FROM figures f FULL JOIN overrides o ON o.entity = f.entity AND o.date = f.date AND o.account = f.account
-        AND o.business_unit IS NOT DISTINCT FROM f.business_unit
-)"""
+from ledgerkit.plans.shared_sql import FROM_LEDGER, OVERRIDES, RESTATED, ebitda, revenue
 
 MONTHLY_ACTUALS_SQL = f"""
 WITH {FROM_LEDGER}
@@ -67,12 +48,12 @@ SELECT entity, date, revenue, cogs, opex, ebitda, ebitda_margin, last_batch FROM
 """
 
 APPLY_RESTATEMENTS_SQL = f"""
-WITH {FROM_LEDGER}, {OVERRIDES}, {_RESTATED}
+WITH {FROM_LEDGER}, {OVERRIDES}, {RESTATED}
 SELECT * EXCLUDE (withdrawn, booked) FROM restated WHERE withdrawn IS NOT TRUE
 """
 
 RESTATEMENT_IMPACT_SQL = f"""
-WITH {FROM_LEDGER}, {OVERRIDES}, {_RESTATED}
+WITH {FROM_LEDGER}, {OVERRIDES}, {RESTATED}
 SELECT entity, date, {revenue("booked")} AS revenue_before, {revenue()} AS revenue_after,
     {ebitda("booked")} AS ebitda_before, {ebitda()} AS ebitda_after, count(restatement_id) AS figures_restated
 FROM restated GROUP BY entity, date HAVING figures_restated > 0

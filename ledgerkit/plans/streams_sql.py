@@ -1,8 +1,8 @@
 """The final results of the ledger and restatement queries in `streams`, in DuckDB's SQL."""
 
 from ledgerkit.plans.budgets_sql import REVENUE_VS_BUDGET_SQL
+from ledgerkit.plans.shared_sql import OVERRIDES
 from ledgerkit.plans.statements_sql import PNL_BY_MONTH_SQL
-from ledgerkit.plans.stores_sql import OVERRIDES
 
 STREAM_LEDGER_INGEST_SQL = """
 SELECT entity, CAST(date_trunc('month', posting_date) AS DATE) AS month,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerkit.jobs.loading import load_sheets, scan_files, validate_files
 from ledgerkit.jobs.publishing import publish_documents, publish_pages
 from ledgerkit.jobs.reporting import prepare_dashboard, report_from_sheets
+from ledgerkit.operators.sheets import zeroed_amounts
 from ledgerkit.operators.versions import changed_figures
 from ledgerkit.schemas import with_doubles
 from ledgerkit.scratch import scratch_scope
@@ -43,6 +44,11 @@ def load_budget(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return with_doubles(load_sheets(delivery, Output(spark, out_dir), ["budget"])["budget"])
 
 
+def workbook_amounts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of each company's current workbook that are read as zero, for its controller to fix."""
+    return zeroed_amounts(current_versions(read_workbooks(spark, data_dir)).typed_facts())
+
+
 def workbook_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that controllers added, removed or changed from one valid workbook to the next."""
     delivery = all_versions(read_workbooks(spark, data_dir))

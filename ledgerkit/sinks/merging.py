@@ -26,16 +26,13 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 PARTITION = "part"
 DEFAULT_BUCKETS = 8
+# Partitions like `part=202501`, for tables whose changes cluster in recent months.
+BY_MONTH = "year(date) * 100 + month(date)"
 
 
-def by_month(column: str = "date") -> Column:
-    """Partitions like `part=202501`, for tables whose changes cluster in recent months."""
-    return F.year(column) * 100 + F.month(column)
-
-
-def by_company(buckets: int = DEFAULT_BUCKETS) -> Column:
-    """A fixed number of partitions, each with all rows of some companies. Keep `buckets` for the table's life."""
-    return F.pmod(F.xxhash64("entity"), F.lit(buckets)).cast("int")
+def by_company(buckets: int = DEFAULT_BUCKETS) -> str:
+    """A fixed number of partitions, each with all rows of some companies."""
+    return f"int(pmod(xxhash64(entity), {buckets:d}))"
 
 
 def without_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,34 +44,30 @@ def without_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Da
 class MergedTable:
     """The table `name` of an output folder, with its notes in `<name>.journal`. It takes one writer at a time.
 
-    `partition` gives each row's partition number and must have few distinct values; see `by_month` and
-    `by_company`.
+    `partition` is the SQL expression for a row's partition number, such as `BY_MONTH` or `by_company()`. It
+    must have few distinct values. Like the schema, it is fixed when the table is first written.
     """
 
-    def __init__(self, out: Output, name: str, schema: T.StructType, partition: Column) -> None:
-        self._spark, self._path, self._journal = out.spark, out.path(name), out.path(f"{name}.journal")
-        self._schema, self._partition = schema, partition
+    def __init__(self, out: Output, name: str, schema: T.StructType, partition: str) -> None:
+        usage = f"merged into; {schema.simpleString()} partitioned by {partition}"
+        self._path, self._journal = out.claim(name, usage), out.claim(f"{name}.journal", usage)
+        self._spark, self._schema, self._partition = out.spark, schema, F.expr(partition)
         self._stored_schema = T.StructType([*schema, T.StructField(PARTITION, INTEGER)])
         self._staged = subpath(self._journal, "staged")
         self._pending = self._note("pending.json")
 
     def read(self) -> DataFrame:
-        """The table's rows, after finishing a merge that was cut short."""
-        self._publish_pending()
+        """The table's rows. A merge that is under way, or was cut short and not yet resumed, may show in part."""
         return self._stored().drop(PARTITION)
 
-    def has_applied(self, batch: str) -> bool:
-        """Whether a merge with this `batch` name has been completed."""
-        self._publish_pending()
-        return self._receipt(batch).exists()
-
     def merge(self, changes: DataFrame, combine: Combine, batch: str | None = None) -> None:
         """Replace the partitions that `changes` fall in by `combine(their rows, changes)`.
 
         Name the `batch` if applying it twice would be wrong; a name that was applied before is skipped.
         """
         batch = batch or uuid.uuid4().hex
-        if self.has_applied(batch):
+        self._publish_pending()
+        if self._receipt(batch).exists():
             return
         with scratch_scope():
             changes = materialize(changes, "changes")

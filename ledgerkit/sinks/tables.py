@@ -2,19 +2,13 @@
 
 import os
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerkit.paths import subpath
+from ledgerkit.paths import ClusterPath, subpath
 from ledgerkit.scratch import new_folder
 
 FORMATS = ("parquet", "csv")
-Result = TypeVar("Result")
 
 # RFC 4180 quoting, with names left exactly as they are. An empty name is `""` and null is nothing at all.
 _CSV_DIALECT = {
@@ -40,9 +34,23 @@ class Output:
         """Where the table `name` is kept."""
         return subpath(self.folder, name)
 
+    def claim(self, name: str, usage: str = "replaced whole") -> str:
+        """The path of the table `name`, for a job that is going to replace what lies there.
+
+        The first claim leaves a note of the table's `usage`. Anything at that path without such a note is
+        someone else's, and a note of another usage means another job's; both are refused.
+        """
+        path, note = self.path(name), ClusterPath(self.spark, subpath(self.folder, "_claims", name))
+        if note.exists() and note.read_text() == usage:
+            return path
+        if ClusterPath(self.spark, path).exists():
+            raise FileExistsError(f"{path} is not a table that this job keeps ({usage}); use another output folder")
+        note.write_text(usage)
+        return path
+
     def write(self, name: str, table: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Store `table` under `name` and return it as read back, so later steps do not compute it again."""
-        path = self.path(name)
+        path = self.claim(name)
         writer, reader = table.write.mode("overwrite"), self.spark.read.schema(table.schema)
         if file_format == "parquet":
             writer.parquet(path)
@@ -53,12 +61,3 @@ class Output:
             # for null. With the default, an empty string, it would lose the empty names too.
             return reader.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex).csv(path)
         raise ValueError(f"unknown format {file_format!r}; choose from {FORMATS}")
-
-    def side_by_side(self, **steps: Callable[[], Result]) -> dict[str, Result]:
-        """Run independent steps as concurrent Spark jobs, so that one's last tasks do not idle the cluster."""
-        with ThreadPoolExecutor(len(steps)) as pool:
-            running = {
-                name: pool.submit(copy_context().run, inheritable_thread_target(self.spark)(step))
-                for name, step in steps.items()
-            }
-        return {name: step.result() for name, step in running.items()}

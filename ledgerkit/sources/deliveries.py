@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators.headings import OK, promote_header, workbook_layouts
 from ledgerkit.operators.ordering import row_block
-from ledgerkit.operators.sheets import budget_lines, gather_rows, tidy_facts
+from ledgerkit.operators.sheets import budget_lines, gather_rows, typed_facts, with_values
 from ledgerkit.operators.skew import join_lookup
 from ledgerkit.operators.versions import newest
 from ledgerkit.schemas import SHEET_CELLS, conform
@@ -40,9 +40,13 @@ class Delivery:
         """The accepted and the rejected spreadsheets together, each with its `verdict`."""
         return self.accepted.drop(*_LAYOUT_DETAILS).unionByName(self.rejected)
 
+    def typed_facts(self) -> DataFrame:
+        """The facts of the accepted P&L sheets, with each amount still as it was `typed`."""
+        return typed_facts(self.rows, self.accepted, self.key, self.template)
+
     def facts(self) -> DataFrame:
         """The tidy facts of the accepted P&L sheets."""
-        return tidy_facts(self.rows, self.accepted, self.key, self.template)
+        return with_values(self.typed_facts())
 
     def budget(self) -> DataFrame:
         """The lines of the accepted budget sheets."""

@@ -28,7 +28,7 @@ def replay_table(data_dir: str, name: str, out: Output, batches: int = 3) -> Dat
     spark, folder = out.spark, table_path(data_dir, name)
     table = read_table(spark, data_dir, name)
     if len(table.inputFiles()) < batches:
-        folder = out.path(f"{name}_inbox")
+        folder = out.claim(f"{name}_inbox")
         if not ClusterPath(spark, subpath(folder, "_SUCCESS")).exists():
             rows_per_file = math.ceil(table.count() / batches)
             table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)

@@ -22,7 +22,7 @@ from ledgerkit.schemas import (
     table_schema,
 )
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
-from ledgerkit.sinks.merging import DEFAULT_BUCKETS, MergedTable, by_company, by_month, without_keys
+from ledgerkit.sinks.merging import BY_MONTH, DEFAULT_BUCKETS, MergedTable, by_company, without_keys
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.tables import read_if_present
 from ledgerkit.streaming.feeds import start, start_merging
@@ -64,7 +64,7 @@ def landed_totals(out: Output) -> DataFrame:
 
 def pnl_table(out: Output) -> MergedTable:
     """The table that `track_pnl` keeps."""
-    return MergedTable(out, "pnl", MONTHLY_PNL, by_month())
+    return MergedTable(out, "pnl", MONTHLY_PNL, BY_MONTH)
 
 
 def track_pnl(

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerkit.operators.restatements import as_overrides, in_force
 from ledgerkit.schemas import ACTUALS, FIGURE, LONG, table_schema
-from ledgerkit.sinks.merging import MergedTable, by_month
+from ledgerkit.sinks.merging import BY_MONTH, MergedTable
 from ledgerkit.sinks.tables import Output
 from ledgerkit.streaming.feeds import start_merging
 
@@ -15,7 +15,7 @@ OVERRIDES = table_schema(ACTUALS, restatement_id=LONG)
 
 def overrides_table(out: Output) -> MergedTable:
     """The table that `track_overrides` keeps."""
-    return MergedTable(out, "overrides", OVERRIDES, by_month())
+    return MergedTable(out, "overrides", OVERRIDES, BY_MONTH)
 
 
 def track_overrides(restatements: DataFrame, out: Output, every: str | None = None) -> StreamingQuery:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerkit.concurrency import side_by_side
 from ledgerkit.jobs.workbook_refresh import FileLog
 from ledgerkit.operators.kpis import kpi_basis, kpi_values, latest
 from ledgerkit.operators.pnl import profit_and_loss
@@ -56,7 +57,8 @@ def track_kpis(
         delivery = current_versions(once_each, template)
         basis = kpi_basis(profit_and_loss(delivery.facts(), roles=roles), delivery.budget(), roles=roles)
         results = delivery.accepted.select("entity", *VERSION).join(kpi_values(latest(basis)), "entity", "left")
-        out.side_by_side(
+        side_by_side(
+            out.spark,
             kpis=lambda: table.merge(results, lambda stored, new: newest(stored.unionByName(new))),
             rejected=lambda: quarantine.add(delivery.rejected),
         )

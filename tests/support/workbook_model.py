@@ -130,15 +130,19 @@ class File:
         return "bad_budget" if any(text and number_in(text) is None for text in amounts) else "ok"
 
     @cached_property
-    def facts(self) -> list[tuple]:
+    def typed_facts(self) -> list[tuple]:
         facts, unit = [], None
         for row in self._pnl.rows:
             unit = self._pnl.text(row, "Business Unit") or unit
             if account := self._pnl.text(row, "Account"):
                 for column, month in self._months.items():
-                    facts.append((month, unit, account, number_in(self._pnl.text(row, column)) or Decimal(0)))
+                    facts.append((row, month, unit, account, self._pnl.text(row, column)))
         return facts
 
+    @cached_property
+    def facts(self) -> list[tuple]:
+        return [(*labels, number_in(typed) or Decimal(0)) for _, *labels, typed in self.typed_facts]
+
     @cached_property
     def figures(self) -> dict[tuple, Decimal]:
         totals = defaultdict(Decimal)

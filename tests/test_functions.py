@@ -23,7 +23,8 @@ from tests.support.workbook_model import number_in
 def evaluate(spark, function, kind, rows):
     """`function` applied to each tuple of arguments, which all have the type `kind`."""
     schema = table_schema(**{f"argument_{index}": kind for index in range(len(rows[0]))})
-    arguments = spark.createDataFrame(arrow_table(schema, rows), schema)
+    # Coalescing keeps the optimizer from evaluating the rows itself, so that generated code is what runs.
+    arguments = spark.createDataFrame(arrow_table(schema, rows), schema).coalesce(1)
     return [result for (result,) in arguments.select(function(*map(F.col, schema.names))).collect()]
 
 

@@ -14,7 +14,7 @@ from ledgerkit.jobs.reporting import report_from_ledger
 from ledgerkit.paths import ClusterPath
 from ledgerkit.schemas import ACTUALS, FIGURE, MOMENT, MissingColumnsError, conform, table_schema
 from ledgerkit.scratch import materialize, new_folder, scratch_scope
-from ledgerkit.sinks.merging import MergedTable, by_month
+from ledgerkit.sinks.merging import BY_MONTH, MergedTable, by_company
 from ledgerkit.sinks.tables import Output
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.stops import stopping_at
@@ -48,6 +48,15 @@ def test_a_rerun_replaces_the_report_and_a_refused_one_leaves_it(spark, out):
     assert {name: rows_of(rows.select("revenue")) for name, rows in report.items()} == dict.fromkeys(report, [(1,)])
 
 
+def test_a_folder_that_no_job_made_is_never_replaced(spark, out):
+    letter = Path(out.path("documents"), "letter.txt")
+    letter.parent.mkdir(parents=True)
+    letter.write_text("not ours")
+    with pytest.raises(FileExistsError, match="use another output folder"):
+        out.write("documents", spark.range(1))
+    assert letter.exists()
+
+
 def test_unusable_and_faulty_lines_are_stored_with_their_reasons(spark, out):
     lines = [line(None, 1, None), line("2024-01-01", 2, None), *[line("2024-01-01", None)] * 2, line("2024-01-01", 4)]
     ledger = table(spark, "ledger", lines)
@@ -86,7 +95,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.fixture
 def stored(spark, out):
-    figures = MergedTable(out, "figures", ACTUALS, by_month())
+    figures = MergedTable(out, "figures", ACTUALS, BY_MONTH)
     rows = [fact("2024-01", 1), fact("2024-02", 2, unit=None), fact("2024-03", 3)]
     figures.upsert(table(spark, "facts", rows), FIGURE)
     return figures
@@ -102,6 +111,14 @@ def test_an_upsert_rewrites_only_its_partitions_and_can_empty_one(spark, out, st
     assert_same_rows(spark.read.parquet(out.path("figures")).drop("part"), stored.read())
 
 
+def test_a_merged_table_cannot_be_replaced_or_partitioned_anew(spark, out, stored):
+    with pytest.raises(FileExistsError):
+        out.write("figures", spark.range(1))
+    with pytest.raises(FileExistsError):
+        MergedTable(out, "figures", ACTUALS, by_company())
+    assert stored.read().count() == 3
+
+
 def add_up(stored, changes):
     return stored.unionByName(changes).groupBy(*FIGURE).agg(F.sum("value").alias("value"))
 

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerkit.plans import stores, streams, workbooks
 from tests.support.comparing import assert_same_rows
-from tests.support.workbook_model import current, read_files, versions
+from tests.support.workbook_model import current, number_in, read_files, versions
 
 
 def all_cells(files):
@@ -28,6 +28,14 @@ def current_budgets(files):
     return [(file.entity, *line) for file in current(files) for line in file.budget]
 
 
+def zeroed_cells(files):
+    for file in current(files):
+        for *place, typed in file.typed_facts:
+            if number_in(typed) is None:
+                reason = "not_a_number" if (typed or "").strip(" ") else "blank"
+                yield file.workbook_id, file.entity, *place, typed, reason
+
+
 def latest_kpis(files):
     return [(entity, *figures) for entity, _, *figures in latest_kpis_with_source(files)]
 
@@ -72,6 +80,7 @@ MODELS = {
     workbooks.validate_workbooks: verdicts,
     workbooks.load_actuals: current_facts,
     workbooks.load_budget: current_budgets,
+    workbooks.workbook_amounts_audit: zeroed_cells,
     workbooks.workbook_changes: changes,
     workbooks.report_bundle: latest_kpis,
     workbooks.dashboard_tables: monthly_kpis,

@@ -1,7 +1,7 @@
 """Packs positioned boxes, lines and labels into an A4 PDF (ISO 32000). The positions are computed in Spark.
 
-No font is embedded. Western text is set in Helvetica and other text in a standard CJK font that also
-covers Greek and Cyrillic; other scripts can be searched and copied, but their glyphs are not drawn.
+No font is embedded. Western text is set in Helvetica, which every viewer has. Other text asks for a
+standard Chinese font that also covers Greek and Cyrillic, and stays blank in viewers without one.
 """
 
 import itertools
@@ -83,9 +83,15 @@ def _operators(mark: Mark) -> str:
     return f"/Span << /ActualText <FEFF{mark.text.encode('utf-16-be').hex()}> >> BDC {shown} EMC"
 
 
+def _drawable(character: str) -> str:
+    """`character`, or its base letter if Helvetica has only that: `z` for `ź`."""
+    exact, base = (text.encode("cp1252", "ignore") for text in (character, unicodedata.normalize("NFKD", character)))
+    return (exact or base).decode("cp1252") or character
+
+
 def _runs(mark: Mark) -> Iterable[str]:
     """The label's text in stretches that share a font."""
-    text = unicodedata.normalize("NFC", mark.text)
+    text = "".join(map(_drawable, unicodedata.normalize("NFC", mark.text)))
     for western, characters in itertools.groupby(text, key=lambda one: bool(one.encode("cp1252", "ignore"))):
         font, encoding = ("Bold" if mark.bold else "Plain", "cp1252") if western else ("Wide", "utf-16-be")
         yield f"/{font} {mark.size:.1f} Tf <{''.join(characters).encode(encoding).hex()}> Tj"

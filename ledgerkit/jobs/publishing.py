@@ -35,7 +35,7 @@ def _content(delivery: Delivery, companies: DataFrame, out: Output, roles: Accou
         out.spark,
         headlines=lambda: materialize(headlines(basis, companies), "headlines"),
         pnl=lambda: materialize(pnl, "pnl"),
-        units=lambda: unit_table(loaded["lines"]),
+        units=lambda: materialize(unit_table(loaded["lines"]), "units"),
     )
     return ReportContent(**parts)
 

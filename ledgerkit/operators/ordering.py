@@ -38,6 +38,15 @@ def fill_down(rows: DataFrame, column: str, keys: Sequence[str], block_rows: int
     )
 
 
+def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group by `order`.
+
+    Spark applies the rank limit before the shuffle as well, so a group may be of any size.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
 def sort_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort `rows` across the cluster, noting each row's `sort_range` and its `sort_index` in that range.
 

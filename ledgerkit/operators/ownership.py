@@ -6,6 +6,7 @@ quadratically many of them.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from ledgerkit.schemas import COMPANY_MONTH
 from ledgerkit.scratch import materialize
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
 
+_MEASURES = ("members_reporting", *PNL_LINES)
+
 
 def _first_walk(companies: DataFrame) -> DataFrame:
     """Every company after one link. A company whose parent is null or unregistered stays where it is."""
@@ -84,40 +87,47 @@ def ultimate_parents(companies: DataFrame) -> DataFrame:
     )
 
 
-def consolidate(facts: DataFrame, companies: DataFrame, roles: AccountRoles = DEFAULT_ROLES) -> DataFrame:
-    """The monthly P&L of each registered company together with all it owns. Members count once and in full.
+def _handed_up(own: DataFrame, walks: list[DataFrame], loop_members: DataFrame) -> DataFrame:
+    """The group totals of the companies that are not themselves part of a loop.
 
-    In pass k every company hands its running totals to the owner exactly 2**k links above it, after which
-    it has counted each member within 2**(k+1) links once. The companies of a loop own one another and all
-    that leads into it, so they hand nothing on and share one total instead.
+    At level k every company hands its running totals to the owner exactly 2**k links above it, after which
+    each has counted all members less than 2**(k+1) links below it once.
     """
-    lines = materialize(line_totals(facts, COMPANY_MONTH, roles), "company-lines")
-    walks = list(_walks(companies))
-    looped = walks[-1].where(~F.col("at_top"))
-    loop_members = looped.select(F.col("reached").alias("entity"), "loop").distinct()
-    measures = ("members_reporting", *PNL_LINES)
-    own = lines.join(companies, "entity", "left_semi").withColumn("members_reporting", F.lit(1).cast("long"))
-
-    totals = own.select(*COMPANY_MONTH, *measures)
-    for level, walk in enumerate(walks):
-        hops = walk.where(F.col("links") == 2**level).join(loop_members, "entity", "left_anti")
-        if hops.isEmpty():
-            break
+    full_walks = [walk.where(F.col("links") == 2**level) for level, walk in enumerate(walks)]
+    hops = reduce(DataFrame.union, full_walks).select("entity", "reached", "links")
+    hops = materialize(hops.join(loop_members, "entity", "left_anti"), "hops")
+    longest = hops.agg(F.max("links")).first()[0] or 0
+    totals = own
+    for level in range(longest.bit_length()):
         receivers = F.array_compact(F.array("entity", "reached"))
         totals = (
-            totals.join(hops.select("entity", "reached"), "entity", "left")
-            .select(F.explode(receivers).alias("entity"), "date", *measures)
+            totals.join(hops.where(F.col("links") == 2**level), "entity", "left")
+            .select(F.explode(receivers).alias("entity"), "date", *_MEASURES)
             .groupBy(*COMPANY_MONTH)
-            .agg(*summed(measures))
+            .agg(*summed(_MEASURES))
         )
+    return totals.join(loop_members, "entity", "left_anti")
+
 
-    loop_histories = (
+def _shared_in_loops(own: DataFrame, looped: DataFrame, loop_members: DataFrame) -> DataFrame:
+    """The group totals of loop members, who own one another and all that leads into their loop."""
+    histories = (
         own.join(looped.select("entity", "loop"), "entity")
         .groupBy("loop", "date")
-        .agg(*summed(measures))
+        .agg(*summed(_MEASURES))
         .groupBy("loop")
-        .agg(F.collect_list(F.struct("date", *measures)).alias("history"))
+        .agg(F.collect_list(F.struct("date", *_MEASURES)).alias("history"))
     )
-    shared = join_lookup(loop_members, materialize(loop_histories, "loops"), ["loop"], spread_by=["entity"])
-    outside_loops = totals.join(loop_members, "entity", "left_anti")
-    return complete_statement(outside_loops.unionByName(shared.select("entity", F.inline("history"))))
+    shared = join_lookup(loop_members, materialize(histories, "loops"), ["loop"], spread_by=["entity"])
+    return shared.select("entity", F.inline("history"))
+
+
+def consolidate(facts: DataFrame, companies: DataFrame, roles: AccountRoles = DEFAULT_ROLES) -> DataFrame:
+    """The monthly P&L of each registered company together with all it owns. Members count once and in full."""
+    registered = line_totals(facts, COMPANY_MONTH, roles).join(companies, "entity").select(*COMPANY_MONTH, *PNL_LINES)
+    own = materialize(registered.withColumn("members_reporting", F.lit(1).cast("long")), "company-lines")
+    walks = list(_walks(companies))
+    looped = walks[-1].where(~F.col("at_top"))
+    loop_members = looped.select(F.col("reached").alias("entity"), "loop").distinct()
+    groups = _handed_up(own, walks, loop_members).unionByName(_shared_in_loops(own, looped, loop_members))
+    return complete_statement(groups)

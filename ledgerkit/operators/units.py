@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from ledgerkit.functions.accounts import PNL_LINES
 from ledgerkit.functions.display import format_money, format_percent
 from ledgerkit.functions.ratios import Ratio, margin
-from ledgerkit.operators.ordering import number_rows
-from ledgerkit.operators.periods import in_latest_month, in_month
+from ledgerkit.operators.ordering import first_per, number_rows
+from ledgerkit.operators.periods import in_month
 from ledgerkit.operators.pnl import complete_statement, line_totals, summed
 from ledgerkit.operators.skew import with_group_summary
-from ledgerkit.schemas import COMPANY_MONTH, UNIT_MONTH
+from ledgerkit.schemas import COMPANY_MONTH, UNIT, UNIT_MONTH
 from ledgerkit.scratch import materialize
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
 
@@ -43,10 +43,14 @@ def unit_table(lines: DataFrame, month: dt.date | None = None, ascending: bool =
 
     `position` ranks a company's units by revenue, largest first unless `ascending`; ties go by name.
     """
-    chosen = in_latest_month(lines, spread_by=["business_unit"]) if month is None else in_month(lines, month)
-    units = complete_statement(with_unit(chosen)).select(*UNIT_MONTH, *UNIT_MEASURES)
+    last_seen = first_per(in_month(lines, month) if month else lines, UNIT, [F.desc("date")])
     by_revenue = F.asc("revenue") if ascending else F.desc("revenue")
-    return number_rows(units, ["entity"], [by_revenue, "business_unit"])
+    # The wanted rows sort first, so dropping the others afterwards leaves no gaps in the positions.
+    order = [F.desc("date"), F.isnull("business_unit"), by_revenue, "business_unit"]
+    ranked = number_rows(last_seen, ["entity"], order)
+    dated = with_group_summary(ranked, ["entity"], ["business_unit"], latest=F.max("date"))
+    current = with_unit(dated.where(F.col("date") == F.col("latest")))
+    return complete_statement(current).select(*UNIT_MONTH, *UNIT_MEASURES, "position")
 
 
 def format_figures(table: DataFrame) -> DataFrame:

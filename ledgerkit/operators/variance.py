@@ -14,6 +14,7 @@ from ledgerkit.functions.accounts import is_revenue
 from ledgerkit.functions.amounts import or_zero, total
 from ledgerkit.functions.months import count_months_of_year
 from ledgerkit.functions.ratios import Ratio, budget_variance, prorate, shortfall_in_twelfths
+from ledgerkit.operators.ordering import first_per
 from ledgerkit.operators.skew import join_lookup
 from ledgerkit.schemas import LINE, require_columns
 from ledgerkit.scratch import materialize
@@ -62,8 +63,7 @@ def yearly_revenue(facts: DataFrame, roles: AccountRoles = DEFAULT_ROLES) -> Dat
 
 def latest_year(years: DataFrame) -> DataFrame:
     """Each company's last row of `yearly_revenue`."""
-    recency = F.row_number().over(Window.partitionBy("entity").orderBy(F.desc("year")))
-    return years.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
+    return first_per(years, ["entity"], [F.desc("year")])
 
 
 def with_variance(standings: DataFrame) -> DataFrame:

@@ -1,12 +1,10 @@
 """The successive workbooks of a company: which one counts, and what changed between them."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.operators.headings import OK
-from ledgerkit.operators.ordering import number_rows, row_block
+from ledgerkit.operators.ordering import first_per, number_rows, row_block
 from ledgerkit.operators.skew import join_lookup, with_group_summary
 from ledgerkit.schemas import COMPANY_MONTH
 from ledgerkit.scratch import materialize
@@ -15,13 +13,9 @@ from ledgerkit.scratch import materialize
 VERSION = ("saved_at", "workbook_id")
 
 
-def newest(files: DataFrame, keys: Sequence[str] = ("entity",)) -> DataFrame:
-    """One row per `keys`: that of the newest file.
-
-    Spark applies the rank limit before the shuffle as well, so a company may send any number of files.
-    """
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, VERSION)))
-    return files.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+def newest(files: DataFrame) -> DataFrame:
+    """The row of each company's newest file."""
+    return first_per(files, ["entity"], [F.desc(column) for column in VERSION])
 
 
 def mark_current(layouts: DataFrame) -> DataFrame:

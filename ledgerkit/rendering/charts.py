@@ -157,7 +157,7 @@ def margin_chart(pnl: DataFrame) -> DataFrame:
 
 def unit_chart(units: DataFrame) -> DataFrame:
     """The revenue of a `unit_table` as horizontal bars, largest on top. The table has the names in full."""
-    plot, company = UNIT_FRAME.plot(label_width=84, right_margin=36), Window.partitionBy("entity")
+    plot, company = UNIT_FRAME.plot(label_width=102, right_margin=36), Window.partitionBy("entity")
     bars = units.groupBy("entity", F.least("position", F.lit(UNIT_BARS)).alias("bar")).agg(
         F.sum("revenue").alias("revenue"), F.count("*").alias("units"), F.min("business_unit").alias("name")
     )

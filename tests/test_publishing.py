@@ -5,9 +5,12 @@ import zlib
 from html.parser import HTMLParser
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
-from ledgerkit.formats.pdf_writer import PAGE_HEIGHT, PAGE_WIDTH
+from ledgerkit.formats.pdf_writer import PAGE_HEIGHT, PAGE_WIDTH, Mark, pack_document
+from ledgerkit.formats.tasks import deliver_files, pack_text
+from ledgerkit.jobs import publishing
 from ledgerkit.jobs.publishing import publish_documents, publish_pages
 from ledgerkit.operators.pnl import profit_and_loss
 from ledgerkit.rendering import charts
@@ -103,7 +106,7 @@ def test_a_page_lists_every_unit_and_its_chart_sums_the_small_ones(published_pag
 
 
 def pdf_pages(content):
-    """The labels on each page as `(x, y, text)`, reached through the file's cross-reference table."""
+    """The labels on each page as `(x, y, text)`, reached through the file's table of offsets."""
     table_start = int(re.fullmatch(rb"%PDF-.*startxref\n(\d+)\n%%EOF\n", content, re.S)[1])
     offsets = [int(offset) for offset in re.findall(rb"(\d{10}) 00000 n \n", content[table_start:])]
     objects = {number: content[at:].removeprefix(b"%d 0 obj\n" % number) for number, at in enumerate(offsets, 1)}
@@ -147,6 +150,35 @@ def test_a_long_unit_table_runs_on_without_losing_a_word(documents):
     assert "".join(names) == "".join([LONG_UNIT, *BRANCHES])
 
 
+def test_a_very_long_report_continues_in_further_files(inputs, out, monkeypatch):
+    monkeypatch.setattr(publishing, "VOLUME_PAGES", 2)
+    publish_documents(*inputs, out)
+    volumes = Path(files_folder(out, "documents")).glob("chain*")
+    assert {path.name: len(pdf_pages(path.read_bytes())) for path in volumes} == {"chain.pdf": 2, "chain+1.pdf": 1}
+
+
+def test_accents_that_the_font_lacks_give_way_to_their_letter():
+    mark = Mark(1, "label", 10, 10, 10, 10, "#000000", 8, "Cafe\u0301 Żywiec", "start", False)
+    assert pdf_pages(pack_document([mark])) == [[(10, PAGE_HEIGHT - 10, "Café Zywiec")]]
+
+
+def test_a_lost_task_leaves_no_half_file_and_can_be_run_again(tmp_path):
+    def parts(lost):
+        yield pa.record_batch({"entity": ["a", "b"], "file_name": ["a.html", "b.html"], "html": ["whole", "first "]})
+        if lost:
+            raise InterruptedError
+        yield pa.record_batch({"entity": ["b"], "file_name": ["b.html"], "html": ["second"]})
+
+    def visible():
+        return {path.name: path.read_text() for path in tmp_path.glob("*.html")}
+
+    with pytest.raises(InterruptedError):
+        list(deliver_files(parts(lost=True), tmp_path.as_uri(), pack_text))
+    assert visible() == {"a.html": "whole"}
+    list(deliver_files(parts(lost=False), tmp_path.as_uri(), pack_text))
+    assert visible() == {"a.html": "whole", "b.html": "first second"}
+
+
 def test_bars_are_to_scale_and_gaps_stay_visible(spark):
     pnl = profit_and_loss(table(spark, "facts", [fact("2024-01", 300), fact("2024-02", -100), fact("2024-04", 150)]))
     marks, frame = charts.trend_chart(pnl).orderBy("x").collect(), charts.TREND_FRAME

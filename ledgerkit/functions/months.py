@@ -6,6 +6,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerkit.functions.bits import bit_set
+
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 # Two-digit years from 69 on mean 19xx, lower ones 20xx.
 _CENTURY_PIVOT = 69
@@ -28,11 +30,8 @@ def months_since(month: Column | str, origin: dt.date) -> Column:
 
 
 def count_months_of_year(month: Column | str) -> Column:
-    """Aggregate: how many of the twelve months of the year occur.
-
-    A bit mask needs no second shuffle, as a distinct count would, and is allowed in streaming queries.
-    """
-    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.month(month)))).cast("long")
+    """Aggregate: how many of the twelve months of the year occur."""
+    return F.bit_count(bit_set(F.month(month))).cast("long")
 
 
 def parse_month_label(label: Column) -> Column:

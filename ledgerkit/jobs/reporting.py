@@ -69,12 +69,17 @@ def prepare_dashboard(delivery: Delivery, out: Output, roles: AccountRoles = DEF
     pnl = company_pnl(loaded["lines"])
     basis = kpi_basis(pnl, loaded["budget"], roles=roles)
     month_label = F.date_format("month", PICKER_LABEL).alias("month_label")
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        # Sorted files let a reader skip all but a few pages when it asks for one company.
+        return out.write(name, table.sortWithinPartitions("entity"))
+
     return side_by_side(
         out.spark,
-        kpis=lambda: out.write("kpis", kpi_values(basis).select("entity", "month", month_label, *KPI_MEASURES)),
-        waterfall=lambda: out.write("waterfall", waterfall(pnl)),
-        budget_bars=lambda: out.write("budget_bars", budget_bars(basis)),
-        units=lambda: out.write("units", revenue_mix(loaded["lines"])),
-        preview=lambda: out.write("preview", delivery.preview()),
-        rejected=lambda: out.write("rejected", delivery.rejected),
+        kpis=lambda: write("kpis", kpi_values(basis).select("entity", "month", month_label, *KPI_MEASURES)),
+        waterfall=lambda: write("waterfall", waterfall(pnl)),
+        budget_bars=lambda: write("budget_bars", budget_bars(basis)),
+        units=lambda: write("units", revenue_mix(loaded["lines"])),
+        preview=lambda: write("preview", delivery.preview()),
+        rejected=lambda: write("rejected", delivery.rejected),
     )

@@ -6,11 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerkit.functions.bits import BIT_SET_SIZE, bit_set, has_bit
 from ledgerkit.functions.months import PICKER_LABEL, SHEET_HEADING, months_ending, shift_month
-from ledgerkit.operators.skew import join_lookup
+from ledgerkit.operators.skew import fits_broadcast, join_lookup, salted_join
 from ledgerkit.schemas import COMPANY_MONTH
 from ledgerkit.scratch import materialize
 
+# About 260,000 bits a month, which keeps six years of sieve small enough to broadcast.
+_SIEVE_WORDS = 4096
+
 
 def _day(facts: DataFrame) -> Column:
     """The column to filter on. Ledger facts use the stored day, so that the filter reaches the scan."""
@@ -47,10 +51,25 @@ def latest_months(facts: DataFrame) -> DataFrame:
     return facts.groupBy("entity").agg(F.max("date").alias("date"))
 
 
+def _sieved(facts: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """All facts of the `wanted` company-months and few others, by a fixed-size bitmap of companies per month."""
+    word = F.pmod(F.xxhash64("entity"), F.lit(_SIEVE_WORDS))
+    bit = F.pmod(F.hash("entity"), F.lit(BIT_SET_SIZE))
+    sieve = wanted.groupBy("date", word.alias("_word")).agg(bit_set(bit).alias("_companies"))
+    marked = join_lookup(facts.withColumn("_word", word), sieve, ["date", "_word"], spread_by)
+    return marked.where(has_bit("_companies", bit)).select(facts.columns)
+
+
 def in_latest_month(facts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """The facts of each company's own latest month. `spread_by` splits a large company over tasks."""
+    """The facts of each company's own latest month. `spread_by` splits a large company over tasks.
+
+    If there are too many companies to broadcast, the facts are sieved before they are shuffled. Few companies
+    end in any one past month, so almost all of the history stays where it is.
+    """
     latest = materialize(latest_months(facts), "latest-months")
-    return join_lookup(facts, latest, COMPANY_MONTH, spread_by, "left_semi")
+    if fits_broadcast(latest):
+        return facts.join(F.broadcast(latest), list(COMPANY_MONTH), "left_semi")
+    return salted_join(_sieved(facts, latest, spread_by), latest, COMPANY_MONTH, spread_by, "left_semi")
 
 
 def available_months(facts: DataFrame) -> DataFrame:

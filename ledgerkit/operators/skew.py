@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.functions.bits import BIT_SET_SIZE, bit_set, has_bit
+
 # A lookup is broadcast only if it measures less than this.
 BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 _JOIN_SALTS = 1024
-# The salts that a group uses are gathered as the bits of one long.
-_SUMMARY_SALTS = 64
 
 
 def _with_salt(rows: DataFrame, spread_by: Sequence[Column | str], salts: int) -> DataFrame:
@@ -35,6 +35,12 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure `lookup` against `BROADCAST_BYTES`. This runs a job, so pass a stored table, not a costly plan."""
+    row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns))) + _ROW_OVERHEAD_BYTES
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) < BROADCAST_BYTES
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -42,13 +48,8 @@ def join_lookup(
     spread_by: Sequence[Column | str],
     how: str = "inner",
 ) -> DataFrame:
-    """Join many `rows` to a `lookup` with few rows per key: by broadcast if it is small, else salted.
-
-    The lookup is measured at once, so pass a stored or materialized table rather than a costly plan.
-    """
-    row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns))) + _ROW_OVERHEAD_BYTES
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    if size < BROADCAST_BYTES:
+    """Join many `rows` to a stored `lookup` with few rows per key: by broadcast if it fits, else salted."""
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, spread_by, how)
 
@@ -61,12 +62,12 @@ def with_group_summary(
     This stands in for `aggregate.over(Window.partitionBy(keys))` where groups can be huge. An aggregate
     may also be a window function across the groups. `keys` must not be null, and `rows` is read twice.
     """
-    salted = _with_salt(rows, spread_by, _SUMMARY_SALTS)
+    salted = _with_salt(rows, spread_by, BIT_SET_SIZE)
     summary = salted.groupBy(*keys).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_salt"))).alias("_used"),
+        bit_set(F.col("_salt")).alias("_used"),
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )
-    all_salts = F.sequence(F.lit(0), F.lit(_SUMMARY_SALTS - 1))
-    used_salts = F.filter(all_salts, lambda salt: F.bit_get("_used", salt) == 1)
+    all_salts = F.sequence(F.lit(0), F.lit(BIT_SET_SIZE - 1))
+    used_salts = F.filter(all_salts, lambda salt: has_bit("_used", salt))
     copies = summary.select(*keys, *aggregates, F.explode(used_salts).alias("_salt"))
     return salted.join(copies, [*keys, "_salt"]).select(*rows.columns, *aggregates)

@@ -49,7 +49,6 @@ def scratch_scope() -> Iterator[None]:
     """Remove the tables that `materialize` made inside the block, and nothing else, when it ends.
 
     DataFrames built on those tables cannot be used afterwards, so write results inside the block.
-    It also works as a decorator.
     """
     made: list[ClusterPath] = []
     token = _made_in_scope.set(made)

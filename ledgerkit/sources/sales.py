@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.months import month_of
-from ledgerkit.operators.skew import join_lookup
+from ledgerkit.operators.pnl import summed
 from ledgerkit.schemas import TOTAL, UNIT_MONTH
 
 COST_SHARE_OF_PRICE = Decimal("0.6")
 RESEARCH_COST_PER_ITEM = 10
+_NUMBERS = ("l_extendedprice", "l_quantity", "l_discount", "l_tax")
 _CENTS = "decimal(18,2)"
 
 
@@ -26,29 +27,25 @@ def sales_facts(lineitem: DataFrame, supplier: DataFrame, nation: DataFrame, reg
         .join(region, F.col("n_regionkey") == F.col("r_regionkey"))
         .selectExpr("s_suppkey AS supplier", "r_name AS entity", "n_name AS business_unit")
     )
-    numbers = {"price": "l_extendedprice", "quantity": "l_quantity", "discount": "l_discount", "tax": "l_tax"}
     usable = lineitem.where(F.col("l_shipdate").isNotNull())
-    for source in numbers.values():
-        usable = usable.where(F.abs(source) < float("inf"))
-    lines = usable.select(
-        F.col("l_orderkey").alias("order"),
-        F.col("l_suppkey").alias("supplier"),
-        month_of(F.col("l_shipdate").cast("date")).alias("date"),
-        *[F.col(source).cast(_CENTS).alias(name) for name, source in numbers.items()],
-    )
+    for name in _NUMBERS:
+        usable = usable.where(F.abs(name) < float("inf"))
 
-    price = F.col("price")
-    list_price, discounts = F.sum(price), F.sum(price * F.col("discount"))
+    price, quantity, discount, tax = (F.col(name).cast(_CENTS) for name in _NUMBERS)
+    list_price, discounts = F.sum(price), F.sum(price * discount)
     accounts = {
         "Revenue": list_price - discounts,
         "COGS": list_price * F.lit(COST_SHARE_OF_PRICE),
         "Sales & Marketing": discounts,
-        "G&A": F.sum(price * F.col("tax")),
-        "R&D": F.sum("quantity") * RESEARCH_COST_PER_ITEM,
+        "G&A": F.sum(price * tax),
+        "R&D": F.sum(quantity) * RESEARCH_COST_PER_ITEM,
     }
+    # Summing first leaves even the busiest supplier with one row per month to be joined.
     return (
-        join_lookup(lines, places, ["supplier"], spread_by=["order"])
-        .groupBy(*UNIT_MONTH)
+        usable.groupBy(F.col("l_suppkey").alias("supplier"), month_of(F.to_date("l_shipdate")).alias("date"))
         .agg(*[amount.cast(TOTAL).alias(account) for account, amount in accounts.items()])
+        .join(places, "supplier")
+        .groupBy(*UNIT_MONTH)
+        .agg(*summed(list(accounts)))
         .unpivot(list(UNIT_MONTH), list(accounts), "account", "value")
     )

@@ -1,9 +1,11 @@
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from ledgerkit.cli import build_parser, main
+from ledgerkit.plans.catalog import named_queries
 from tests.support.comparing import assert_same_rows
 from tests.support.tables import line, money, restatement, write_file, write_folder
 
@@ -31,6 +33,20 @@ def test_arguments_follow_the_parameters():
         parse(["ledger_report", "data", "out", "--file-format", "xml"])
 
 
+def test_every_named_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in named_queries() if f"| `{name}` |" not in listing] == []
+
+
+def test_a_saved_model_classifies_new_accounts(run, tmp_path):
+    opened_at = dt.datetime(2024, 1, 1)
+    labels = [(1, "acme", "Takings", "revenue", opened_at), (2, "acme", "Rent", "opex", opened_at)]
+    write_folder(tmp_path, account_labels=labels, ledger=[line("2024-01-01", 1, "Shop rent"), line(None, 1, None)])
+    run("suggest_account_roles {} --out-dir {}/out")
+    read = run("classify_accounts {}/ledger.parquet {}/out/role_model --save {}/out")
+    assert_same_rows(read("out/classify_accounts"), [("Shop rent", "opex")])
+
+
 def test_a_query_is_shown_or_saved(run, tmp_path, capsys):
     write_folder(tmp_path, ledger=LINES, budgets=BUDGETS)
     run("ledger_report {} {}/report --file-format csv --as-of 2024-01")

@@ -2,20 +2,29 @@
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_AT_START = {
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every column expression more than doubles the time to build a plan.
+    # Recording a Python call site for every column expression doubles the calls needed to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs and stream batches repeat the same few hundred plan fragments; keep them compiled across sessions.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+}
+_UNLESS_SET = {
     # Workbooks and decimal figures take far more time per byte than Spark's split sizes assume.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Tables of repeated names compress so well that file sizes say little. Broadcast on measured sizes only.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
 }
 
 
 def open_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to `settings`, `spark-submit` or the cluster's defaults."""
-    builder = SparkSession.builder.appName("ledgerkit").config(map=_DEFAULTS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("ledgerkit").config(map=_AT_START | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -47,9 +47,14 @@ def out(spark: SparkSession, tmp_path: Path) -> Output:
 def as_on_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small inputs take the paths that large ones do: no broadcasts, and partitions that stay apart."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield
-    for key in settings:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        spark.conf.set(key, value)

@@ -44,7 +44,7 @@ def store_role_suggestions(account_labels: DataFrame, out: Output, learn_before:
         suggested = others.withColumn("suggested_role", F.lit(None).cast("string"))
     else:
         model = RoleModel.train(examples)
-        model.save(out.claim("role_model"))
+        model.save(out, "role_model")
         suggested = model.suggest(others)
     suggestions = out.write("suggestions", suggested)
     out.write("accuracy", suggestion_accuracy(suggestions))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerkit.operators.headings import OK
 from ledgerkit.operators.skew import join_lookup
 from ledgerkit.operators.versions import VERSION, newest, newest_months
-from ledgerkit.schemas import ACTUALS, FIGURE, LONG, MOMENT, TEXT, TOTAL, table_schema
+from ledgerkit.schemas import ACTUALS, FIGURE, LINE, LONG, MOMENT, TEXT, TOTAL, table_schema
 from ledgerkit.scratch import materialize, scratch_scope
 from ledgerkit.settings import DEFAULT_TEMPLATE, SheetTemplate
 from ledgerkit.sinks.merging import BY_MONTH, DEFAULT_BUCKETS, MergedTable, by_company
@@ -33,6 +33,7 @@ class FileLog:
         self._spark, self._path = out.spark, out.path(name)
 
     def read(self) -> DataFrame:
+        """The files logged so far."""
         return read_if_present(self._spark, self._path, FILE_LOG)
 
     def unlisted(self, files: DataFrame) -> DataFrame:
@@ -40,6 +41,7 @@ class FileLog:
         return files.join(self.read().select("workbook_id"), "workbook_id", "left_anti")
 
     def add(self, files: DataFrame) -> None:
+        """Log those `files` that are new, so that repeating the call adds nothing."""
         self.unlisted(files.select(FILE_LOG.names)).hint("rebalance").write.mode("append").parquet(self._path)
 
 
@@ -75,7 +77,7 @@ def refresh_current_actuals(
         better = delivery.only(delivery.accepted.join(best, "workbook_id", "left_semi"))
 
         def replace_companies(stored: DataFrame, companies: DataFrame) -> DataFrame:
-            unchanged = join_lookup(stored, companies, ["entity"], ["business_unit"], "left_anti")
+            unchanged = join_lookup(stored, companies, ["entity"], LINE, "left_anti")
             return unchanged.unionByName(better.facts().select(stored.columns))
 
         actuals.merge(better.accepted.select("entity"), replace_companies)
@@ -95,7 +97,7 @@ def extend_history(workbooks: DataFrame, out: Output, template: SheetTemplate =
     def merge(delivery: Delivery) -> None:
         figures = delivery.facts().groupBy("workbook_id", *FIGURE).agg(F.sum("value").alias("value"))
         versions = delivery.accepted.select(*VERSION)
-        history.merge(join_lookup(figures, versions, ["workbook_id"], ["business_unit"]), newest_months)
+        history.merge(join_lookup(figures, versions, ["workbook_id"], spread_by=LINE), newest_months)
 
     _take_in(workbooks, FileLog(out, "history_files"), template, merge)
     return history.read()

@@ -12,6 +12,8 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.sinks.tables import Output
+
 _RUN_LENGTHS = (3, 5, 8)
 _HASHED_FEATURES = 2**16
 
@@ -46,10 +48,12 @@ class RoleModel:
 
     @classmethod
     def load(cls, path: str) -> "RoleModel":
+        """The model that `save` has written to `path`."""
         return cls(PipelineModel.load(path))
 
-    def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(path)
+    def save(self, out: Output, name: str) -> None:
+        """Store the model under `name` in an output folder, in place of an earlier one."""
+        self.pipeline.write().overwrite().save(out.claim(name))
 
     def suggest(self, accounts: DataFrame) -> DataFrame:
         """Add `suggested_role`, which depends on nothing but `account`."""

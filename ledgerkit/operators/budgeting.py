@@ -7,7 +7,7 @@ from ledgerkit.functions.accounts import is_revenue
 from ledgerkit.functions.amounts import round_half_even, total
 from ledgerkit.functions.months import count_months_of_year
 from ledgerkit.functions.ratios import budget_variance
-from ledgerkit.operators.periods import present_months
+from ledgerkit.operators.periods import calendars
 from ledgerkit.operators.skew import join_lookup, with_group_summary
 from ledgerkit.schemas import COMPANY_MONTH, LINE
 from ledgerkit.scratch import materialize
@@ -26,18 +26,12 @@ def draft_budget(
 
     The total covers the company's latest `rule.months` present months. Shorter histories are not scaled up.
     """
-    recency = F.row_number().over(Window.partitionBy("entity").orderBy(F.desc("date")))
-    starts = (
-        present_months(facts)
-        .withColumn("recency", recency)
-        .where(F.col("recency") <= rule.months)
-        .groupBy("entity")
-        .agg(F.min("date").alias("start"))
-    )
+    start = F.element_at("months", -F.least(F.size("months"), F.lit(rule.months)))
+    starts = calendars(facts).select("entity", start.alias("start"))
     figures = facts.groupBy(*LINE, "date").agg(total("value").alias("value"))
     factor = F.when(is_revenue(roles), F.lit(rule.revenue_factor)).otherwise(F.lit(rule.cost_factor))
     return (
-        join_lookup(figures, materialize(starts, "budget-periods"), ["entity"], spread_by=[*LINE, "date"])
+        join_lookup(figures, materialize(starts, "budget-periods"), ["entity"], spread_by=LINE)
         .where(F.col("date") >= F.col("start"))
         .groupBy(*LINE)
         .agg(F.sum("value").alias("trailing_total"))

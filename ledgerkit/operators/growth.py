@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.amounts import or_zero
 from ledgerkit.functions.ratios import growth
-from ledgerkit.operators.skew import with_group_summary
+from ledgerkit.operators.periods import calendars
+from ledgerkit.operators.skew import join_lookup
 from ledgerkit.schemas import COMPANY_MONTH, LINE
+from ledgerkit.scratch import materialize
 
 
 def growth_over(column: str, rows_back: int, series: Sequence[str] = ("entity",)) -> Column:
@@ -53,8 +55,9 @@ def trailing_totals(figures: DataFrame, months: int = 12) -> DataFrame:
 
     The months are the company's, not the line's: one in which the line has nothing still counts.
     """
-    month_number = F.row_number().over(Window.partitionBy("entity").orderBy("date"))
-    numbered = with_group_summary(figures, COMPANY_MONTH, ["business_unit"], month_number=month_number)
+    company_months = materialize(calendars(figures), "calendars")
+    dated = join_lookup(figures, company_months, ["entity"], spread_by=LINE)
+    numbered = dated.withColumn("month_number", F.array_position("months", F.col("date")))
     history = Window.partitionBy(*LINE).orderBy("month_number")
     # Two running sums cost less than a sliding one, which Spark adds up afresh for every row.
     to_date = F.sum("value").over(history.rangeBetween(Window.unboundedPreceding, 0))
@@ -64,5 +67,5 @@ def trailing_totals(figures: DataFrame, months: int = 12) -> DataFrame:
         "date",
         "value",
         (to_date - or_zero(expired)).alias("trailing_total"),
-        F.least("month_number", F.lit(months)).cast("long").alias("months_covered"),
+        F.least("month_number", F.lit(months)).alias("months_covered"),
     )

@@ -87,6 +87,30 @@ def _column_profiles(cells: DataFrame, keys: Sequence[str], template: SheetTempl
     )
 
 
+def _verdicts() -> list[Column]:
+    """`verdict` and `pnl_verdict`, from what `workbook_layouts` has found out about a workbook."""
+
+    def lacks(columns: str, *fields: str) -> Column:
+        return F.exists(F.array(*[F.col(columns)[field] for field in fields]), F.isnull)
+
+    lacks_pnl_heading = lacks("pnl_columns", "business_unit", "account")
+    lacks_budget_heading = lacks("budget_columns", "business_unit", "account", "budget")
+    # Every column beside the two of labels must bring a month of its own.
+    has_bad_month = F.size(F.array_distinct("months.date")) < F.col("pnl_width") - 2
+    on_workbook = (
+        F.when(~F.col("has_pnl") | ~F.col("has_budget"), "missing_sheet")
+        .when(lacks_pnl_heading | lacks_budget_heading, "missing_heading")
+        .when(has_bad_month, "bad_month")
+        .when(F.col("has_bad_budget"), "bad_budget")
+    )
+    on_pnl_alone = (
+        F.when(~F.col("has_pnl"), "missing_sheet")
+        .when(lacks_pnl_heading, "missing_heading")
+        .when(has_bad_month, "bad_month")
+    )
+    return [on_workbook.otherwise(OK).alias("verdict"), on_pnl_alone.otherwise(OK).alias("pnl_verdict")]
+
+
 def workbook_layouts(
     cells: DataFrame, keys: Sequence[str] = ("entity",), template: SheetTemplate = DEFAULT_TEMPLATE
 ) -> DataFrame:
@@ -119,28 +143,9 @@ def workbook_layouts(
             F.min_by("has_words", position(on_budget, "budget")).alias("has_bad_budget"),
         )
     )
-
-    def lacks(columns: str, *fields: str) -> Column:
-        return F.exists(F.array(*[F.col(columns)[field] for field in fields]), F.isnull)
-
-    lacks_pnl_heading = lacks("pnl_columns", "business_unit", "account")
-    # Every column beside the two of labels must bring a month of its own.
-    has_bad_month = F.size(F.array_distinct("months.date")) < F.col("pnl_width") - 2
-    pnl_verdict = (
-        F.when(~F.col("has_pnl"), "missing_sheet")
-        .when(lacks_pnl_heading, "missing_heading")
-        .when(has_bad_month, "bad_month")
-    )
-    verdict = (
-        F.when(~F.col("has_pnl") | ~F.col("has_budget"), "missing_sheet")
-        .when(lacks_pnl_heading | lacks("budget_columns", "business_unit", "account", "budget"), "missing_heading")
-        .when(has_bad_month, "bad_month")
-        .when(F.col("has_bad_budget"), "bad_budget")
-    )
     return found.select(
         *keys,
-        verdict.otherwise(OK).alias("verdict"),
-        pnl_verdict.otherwise(OK).alias("pnl_verdict"),
+        *_verdicts(),
         "pnl_columns",
         "budget_columns",
         "months",

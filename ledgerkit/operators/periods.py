@@ -46,6 +46,11 @@ def present_months(facts: DataFrame) -> DataFrame:
     return facts.select(*COMPANY_MONTH).distinct()
 
 
+def calendars(facts: DataFrame) -> DataFrame:
+    """One row per company with its present `months` in ascending order."""
+    return present_months(facts).groupBy("entity").agg(F.sort_array(F.collect_list("date")).alias("months"))
+
+
 def latest_months(facts: DataFrame) -> DataFrame:
     """Each company's latest present month as `date`: its default reporting month."""
     return facts.groupBy("entity").agg(F.max("date").alias("date"))
@@ -89,11 +94,7 @@ def available_months(facts: DataFrame) -> DataFrame:
 def month_spine(companies: DataFrame, facts: DataFrame, last: dt.date, count: int) -> DataFrame:
     """For every company the `count` months ending with `last`, and whether each was `reported`."""
     months = months_ending(last, count)
-    reported = (
-        present_months(between_months(facts, months[0], last))
-        .groupBy("entity")
-        .agg(F.collect_list("date").alias("months"))
-    )
+    reported = calendars(between_months(facts, months[0], last))
     return (
         companies.select("entity")
         .join(reported, "entity", "left")

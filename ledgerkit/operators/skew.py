@@ -2,7 +2,8 @@
 
 A plain join or window on `entity` sends all rows of the largest company to one task. Here each row
 gets a salt from the columns `spread_by`, and the other side is copied only to the salts that a key
-really uses: a small company costs next to nothing, and a large one is spread over many tasks.
+really uses: a small company costs next to nothing, and a large one is spread over many tasks. Rows that
+are also equal in `spread_by` are left to Spark's adaptive skew handling, which applies to these joins.
 """
 
 from collections.abc import Sequence

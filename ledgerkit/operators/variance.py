@@ -112,7 +112,7 @@ def variance_by_line(facts: DataFrame, budgets: DataFrame) -> DataFrame:
         actuals.unionByName(planned, allowMissingColumns=True),
         materialize(progress, "latest-years"),
         ["entity"],
-        spread_by=["business_unit", "account"],
+        spread_by=LINE,
     )
     lines = (
         entries.where(F.col("year").isNull() | (F.col("year") == F.col("latest_year")))

@@ -23,12 +23,15 @@ class ClusterPath:
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
+        """Whether anything lies at the path."""
         return self._system.exists(self._path)
 
     def make_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)
 
     def read_text(self) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -36,6 +39,7 @@ class ClusterPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create or replace a small UTF-8 file."""
         stream = self._system.create(self._path, True)
         try:
             stream.write(text.encode())
@@ -43,9 +47,11 @@ class ClusterPath:
             stream.close()
 
     def move_to(self, target: "ClusterPath") -> None:
+        """Rename the file, creating the target's folder if needed."""
         self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri()} to {target.uri()}")
 
     def remove(self) -> None:
+        """Delete the path with all below it. Use it only on what the caller has just made."""
         self._system.delete(self._path, True)

@@ -29,5 +29,6 @@ def latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journal lines behind each company's latest month."""
-    lines = with_doubles(periods.in_latest_month(read_postings(spark, data_dir), spread_by=["journal_id"]))
+    postings = read_postings(spark, data_dir)
+    lines = with_doubles(periods.in_latest_month(postings, spread_by=["journal_id", "business_unit", "account"]))
     return lines.select("journal_id", "entity", "posting_date", "business_unit", "account", "amount", "memo")

@@ -8,6 +8,7 @@ from ledgerkit.functions.amounts import or_zero, total
 from ledgerkit.functions.markup import escaped, fill
 from ledgerkit.functions.months import SHEET_HEADING
 from ledgerkit.operators.ordering import number_rows
+from ledgerkit.operators.periods import calendars
 from ledgerkit.operators.skew import join_lookup, with_group_summary
 from ledgerkit.schemas import LINE, UNIT
 from ledgerkit.scratch import materialize
@@ -105,27 +106,22 @@ def workbook_rows(
         .agg(F.map_from_entries(F.collect_list(F.struct("date", "value"))).alias("amounts")),
         "sheet-lines",
     )
-    calendars = materialize(
-        lines.select("entity", F.explode(F.map_keys("amounts")).alias("date"))
-        .distinct()
-        .groupBy("entity")
-        .agg(F.sort_array(F.collect_list("date")).alias("months")),
-        "sheet-months",
-    )
+    used_months = lines.select("entity", F.explode(F.map_keys("amounts")).alias("date"))
+    headings = materialize(calendars(used_months), "calendars")
     position, unit, account = F.col("position"), F.col("business_unit"), _text_cell(F.col("account"))
 
     blocks = _in_volumes(unit_blocks(lines, roles), volume_rows)
     unit_label = _text_cell(F.when(position == 1, unit).otherwise(F.col("unit_label")))
     amounts = F.transform("months", lambda month: _number_cell(or_zero(F.col("amounts")[month])))
     pnl_rows = _rows(
-        join_lookup(blocks, calendars, ["entity"], spread_by=["business_unit"]),
+        join_lookup(blocks, headings, ["entity"], spread_by=LINE),
         _row(template.pnl_sheet, template.pnl_heading_row + position, unit_label, account, amounts),
     )
 
-    budgeted = join_lookup(budgets, calendars.select("entity"), ["entity"], ["business_unit"], "left_semi")
+    budgeted = join_lookup(budgets, headings.select("entity"), ["entity"], LINE, "left_semi")
     plans = _in_volumes(number_rows(budgeted, ["entity"], ["business_unit", "account", "budget"]), volume_rows)
     budget_cells = (_text_cell(unit), account, _number_cell(F.col("budget")))
     budget_rows = _rows(plans, _row(template.budget_sheet, template.budget_heading_row + position, *budget_cells))
 
     volumes = blocks.select("entity", "volume").union(plans.select("entity", "volume")).distinct()
-    return _top_rows(volumes.join(calendars, "entity"), template).union(pnl_rows).union(budget_rows)
+    return _top_rows(volumes.join(headings, "entity"), template).union(pnl_rows).union(budget_rows)

@@ -32,6 +32,10 @@ class BudgetRule:
     cost_factor: Decimal = Decimal("0.98")
     months: int = 12
 
+    def __post_init__(self) -> None:
+        if self.months < 1:
+            raise ValueError(f"a budget needs at least one month to go on, not {self.months}")
+
 
 @dataclass(frozen=True)
 class SheetTemplate:

@@ -5,6 +5,7 @@ have dealt with only after merging them, and merging a file twice changes nothin
 point is made good by the next run.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerkit.operators.headings import OK
 from ledgerkit.operators.skew import join_lookup
 from ledgerkit.operators.versions import VERSION, newest, newest_months
+from ledgerkit.paths import subpath
 from ledgerkit.schemas import ACTUALS, FIGURE, LINE, LONG, MOMENT, TEXT, TOTAL, table_schema
 from ledgerkit.scratch import materialize, scratch_scope
 from ledgerkit.settings import DEFAULT_TEMPLATE, SheetTemplate
@@ -34,7 +36,7 @@ class FileLog:
 
     def read(self) -> DataFrame:
         """The files logged so far."""
-        return read_if_present(self._spark, self._path, FILE_LOG)
+        return read_if_present(self._spark, self._path, FILE_LOG).select(FILE_LOG.names)
 
     def unlisted(self, files: DataFrame) -> DataFrame:
         """The `files` that the log does not hold yet."""
@@ -42,7 +44,9 @@ class FileLog:
 
     def add(self, files: DataFrame) -> None:
         """Log those `files` that are new, so that repeating the call adds nothing."""
-        self.unlisted(files.select(FILE_LOG.names)).hint("rebalance").write.mode("append").parquet(self._path)
+        # An append would also commit what an earlier, stopped append left behind; a new folder holds nothing.
+        folder = subpath(self._path, f"entry=id-{uuid.uuid4().hex}")
+        self.unlisted(files.select(FILE_LOG.names)).hint("rebalance").write.parquet(folder)
 
 
 def _take_in(workbooks: DataFrame, log: FileLog, template: SheetTemplate, merge: Callable[[Delivery], None]) -> None:

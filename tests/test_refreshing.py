@@ -1,5 +1,7 @@
 """Incremental batch jobs, with deliveries out of order, repeated, and cut short."""
 
+from pathlib import Path
+
 from ledgerkit.jobs.ledger_refresh import RestatedActuals, add_bookings
 from ledgerkit.jobs.workbook_refresh import FileLog, extend_history, refresh_current_actuals
 from tests.support.comparing import assert_same_rows
@@ -24,6 +26,19 @@ def test_a_refresh_resumes_and_opens_no_file_twice(spark, out):
     assert_same_rows(log.select("workbook_id", "verdict"), [(1, "ok"), (2, "ok"), (3, "unreadable")])
 
 
+def test_what_a_stopped_write_left_behind_is_not_logged_again(spark, out):
+    log = FileLog(out, "files")
+    files = table(spark, "workbooks", [FAULTY]).selectExpr("*", "'unreadable' AS verdict", "'empty' AS damage")
+    log.add(files)
+    # Made up for the test: put the output back where a finished task leaves it until its job commits.
+    (written,) = Path(out.path("files")).rglob("*.parquet")
+    uncommitted = written.parent / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    uncommitted.mkdir(parents=True)
+    written.rename(uncommitted / written.name)
+    log.add(files)
+    assert log.read().count() == 1
+
+
 def test_a_newer_file_without_facts_empties_its_company(spark, out):
     assert refresh_current_actuals(table(spark, "workbooks", [OLDER]), out).count() == 2
     blank = delivered(9, xlsx(template_sheets(["Jan/24"], [])), saved="2024-09-01")

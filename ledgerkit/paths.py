@@ -55,3 +55,7 @@ class ClusterPath:
     def remove(self) -> None:
         """Delete the path with all below it. Use it only on what the caller has just made."""
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Like `remove`, but when the application ends."""
+        self._system.deleteOnExit(self._path)

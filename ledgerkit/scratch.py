@@ -1,39 +1,29 @@
 """Intermediate results, kept in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.paths import ClusterPath, subpath
+from ledgerkit.session import shared_folder
 
 _made_in_scope: ContextVar[list[ClusterPath] | None] = ContextVar("made_in_scope", default=None)
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerkit-"))
-    return context.getCheckpointDir()
-
-
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return subpath(_shared_root(spark), "ledgerkit", f"{label}-{uuid.uuid4().hex}")
+    return subpath(shared_folder(spark), "ledgerkit", f"{label}-{uuid.uuid4().hex}")
 
 
 def materialize(table: DataFrame, label: str) -> DataFrame:
     """Compute `table` once and cut its lineage, for results that are read several times.
 
     A written table survives lost executors like a checkpoint does, and in addition gives later
-    steps column pruning, filter pushdown and a true size to plan joins with.
+    steps column pruning, filter pushdown and a true size to plan joins with. It is removed at the
+    end of the enclosing `scratch_scope`, or else when the application ends.
     """
     spark = table.sparkSession
     path = new_folder(spark, label)
@@ -41,6 +31,8 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     if made is not None:
         made.append(ClusterPath(spark, path))
     table.write.parquet(path)
+    if made is None:
+        ClusterPath(spark, path).remove_at_exit()
     return spark.read.schema(table.schema).parquet(path)
 
 
@@ -58,3 +50,10 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
         for path in made:
             path.remove()
+
+
+def result_only(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what `build` returns, and at once remove the intermediate tables that it made on the way."""
+    caller = copy_context()
+    with scratch_scope():
+        return caller.run(materialize, build(), label)

@@ -1,5 +1,8 @@
 """A Spark session for running the library on its own. Every job also works in a session you already have."""
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 _AT_START = {
@@ -28,3 +31,17 @@ def open_session(master: str | None = None, settings: dict[str, str] | None = No
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results that every executor can reach: `spark.checkpoint.dir`.
+
+    A cluster must name one. A session that runs in a single process and names none is given a temporary one.
+    """
+    context = spark.sparkContext
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerkit-"))
+    return context.getCheckpointDir()

@@ -27,6 +27,11 @@ def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def still_running(lengths: np.ndarray) -> list[int]:
+    """For sequences sorted longest first and stepped through together, how many take part in each step."""
+    return np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))).tolist()
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """The Arrow lists that `offsets` cut out of `values`."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -5,7 +5,7 @@ from typing import Generic, NamedTuple, TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -75,27 +75,31 @@ class PerWorker(Generic[Built]):
 
 
 class Stored(NamedTuple):
-    """A materialized table of numbers, with the totals that were taken while it was written."""
+    """A materialized table and its number of rows, which tell whether its numbers may be broadcast."""
 
     table: DataFrame
     rows: int
-    totals: dict[str, int]
-
-    def lookup(self, *columns: Column | str) -> DataFrame:
-        """These columns, or all, as the small side of a join: broadcast only if the counted rows fit."""
-        side = self.table.select(*columns) if columns else self.table
-        fits = self.rows * (_HASHED_ROW_BYTES + 8 * len(side.columns)) < skew.BROADCAST_BYTES
-        return side.hint("broadcast" if fits else "merge")
-
-
-def store(table: DataFrame, label: str, **totals: Column) -> Stored:
-    """Materialize `table`, counting its rows and taking the aggregates `totals` in the same pass."""
-    seen = Observation()
-    observed = table.observe(seen, F.count("*").alias("rows"), *[x.alias(name) for name, x in totals.items()])
-    written = materialize(observed, label)
-    # Spark drops the observation from a plan that it finds to be empty.
-    found = {} if written.isEmpty() else seen.get
-    return Stored(written, found.get("rows", 0), {name: found.get(name) or 0 for name in totals})
+
+    def select(self, *columns: Column | str) -> "Stored":
+        """The same rows with these columns."""
+        return Stored(self.table.select(*columns), self.rows)
+
+    def onto(self, rows: DataFrame, *on: str, how: str = "inner", spread_by: str | None = None) -> DataFrame:
+        """Join this table of numbers to `rows`: by broadcast if it fits, else by a shuffle.
+
+        Where many `rows` may share a key, `spread_by` names a column by which the shuffle splits them.
+        """
+        if self.rows * (_HASHED_ROW_BYTES + 8 * len(self.table.columns)) < skew.BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        if spread_by:
+            return skew.salted_join(rows, self.table, on, [spread_by], how)
+        return rows.join(self.table, list(on), how)
+
+
+def store(table: DataFrame, label: str) -> Stored:
+    """Materialize and count `table`."""
+    written = materialize(table, label)
+    return Stored(written, written.count())
 
 
 def bounded_sample(rows: DataFrame, by: Sequence[str], size: int) -> list[Row]:

@@ -179,13 +179,9 @@ def calibrate(measured: DataFrame, labels: DataFrame, control: RiskControl = Ris
     """
     verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
     verdicts = store(verdicts.agg(F.bool_or(F.col("quality").cast("int") == 1).alias("is_good")), "labels")
-    holdout = (
-        _graded(measured.join(verdicts.lookup("doc_id"), "doc_id", "left_semi"), control)
-        .where(~F.col("base_failed"))
-        .groupBy("doc_id", "stratum")
-        .agg(F.min("rejected_from").alias("level"))
-        .join(verdicts.lookup(), "doc_id")
-    )
+    labelled = _graded(verdicts.select("doc_id").onto(measured, "doc_id", how="left_semi"), control)
+    once = labelled.where(~F.col("base_failed")).groupBy("doc_id", "stratum").agg(F.min("rejected_from").alias("level"))
+    holdout = verdicts.onto(once, "doc_id")
     is_good = F.col("is_good")
     counts = holdout.groupBy("stratum", "level")
     counts = materialize(counts.agg(F.count_if(is_good).alias("good"), F.count_if(~is_good).alias("bad")), "holdout")

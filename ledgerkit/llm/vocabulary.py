@@ -49,7 +49,8 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
     options = [parts["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     options += [x[name] for x in parts["added_tokens"] for name in ("single_word", "lstrip", "rstrip", "normalized")]
     is_byte_bpe = parts["model"]["type"] == "BPE" and steps and steps[-1]["type"] == "ByteLevel"
-    if not is_byte_bpe or any(options) or not all(map(_is_supported, steps)):
+    n_splits = sum(step["type"] == "Split" or step.get("use_regex", False) for step in steps)
+    if not is_byte_bpe or n_splits != 1 or any(options) or not all(map(_is_supported, steps)):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return definition
 

@@ -1,12 +1,19 @@
 """Each corpus operator applied to its whole table in a data folder, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.bpe import round_trip
 from ledgerkit.llm.extraction import extract_main_text
 from ledgerkit.llm.frames import whole_text
+from ledgerkit.llm.language_model import score_documents
+from ledgerkit.llm.near_duplicates import near_duplicate_groups
+from ledgerkit.llm.packing import best_fit, token_pieces
+from ledgerkit.llm.pii import find_personal_data, train_tagger
+from ledgerkit.llm.pii_examples import planted_examples
+from ledgerkit.llm.pii_patterns import KINDS
 from ledgerkit.llm.quality import judge_quality, with_text_measures
+from ledgerkit.llm.subspace_join import similar_vector_groups
 from ledgerkit.llm.token_counts import longest_prefix_within, total_tokens, with_prefix_counts
 from ledgerkit.llm.vocabulary import tokenizer_file
 from ledgerkit.llm.warc import read_archives, write_archives
@@ -25,6 +32,41 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", "failed_rule")
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likelihood under a model of the corpus, with a fifth of the documents held out of training."""
+    return score_documents(read_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
+def _spelt_out(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def _count_of(kind: str) -> Column:
+    return F.size(F.filter("certain_spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of those that patterns prove."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_personal_data(docs, train_tagger(planted_examples(docs))).select(
+        "doc_id",
+        *map(_count_of, KINDS),
+        F.sha2(_spelt_out("certain_spans"), 256).alias("base_sha256"),
+        _spelt_out("spans").alias("spans"),
+    )
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of each piece of `docs` in sequences of 4,096 tokens, with a checksum instead of its tokens."""
+    pieces = token_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    return best_fit(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The `packing_plan` of all documents."""
+    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article, without its site's template."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
@@ -59,3 +101,13 @@ def token_budgets(spark: SparkSession, data_dir: str, limit: int = 2048, tokeniz
         (total_tokens() > limit).alias("over_limit"),
         longest_prefix_within(limit).cast("long").alias("chars_within_limit"),
     )
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of close neighbours, its group, and whether it is the one to keep."""
+    return similar_vector_groups(read_table(spark, data_dir, "embeddings"))

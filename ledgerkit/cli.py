@@ -3,6 +3,7 @@
 import argparse
 import datetime as dt
 import inspect
+import json
 import typing
 from collections.abc import Callable, Sequence
 from types import UnionType
@@ -13,6 +14,7 @@ from ledgerkit.commands import COMMANDS
 from ledgerkit.plans.catalog import named_queries
 from ledgerkit.scratch import scratch_scope
 from ledgerkit.session import open_session
+from ledgerkit.settings import AccountRoles
 from ledgerkit.sinks.tables import FORMATS, Output
 
 
@@ -21,6 +23,12 @@ def month_or_day(text: str) -> dt.date:
     return dt.date.fromisoformat(text if text.count("-") == 2 else f"{text}-01")
 
 
+def account_roles(text: str) -> AccountRoles:
+    """Roles written like `{"revenue": ["Turnover"], "cogs": ["Cost of Sales"]}`. Those left out keep their default."""
+    roles = dict(json.loads(text))
+    return AccountRoles(**{role: tuple(names) if isinstance(names, list) else names for role, names in roles.items()})
+
+
 def _parsing(annotation: object) -> dict:
     """The `add_argument` options that read a value of the annotated type."""
     origin, arguments = typing.get_origin(annotation), typing.get_args(annotation)
@@ -30,7 +38,7 @@ def _parsing(annotation: object) -> dict:
         return _parsing(arguments[0]) | {"nargs": "+"}
     if origin is typing.Literal:
         return {"choices": arguments}
-    return {"type": month_or_day if annotation is dt.date else annotation}
+    return {"type": {dt.date: month_or_day, AccountRoles: account_roles}.get(annotation, annotation)}
 
 
 def _describe(parser: argparse.ArgumentParser, function: Callable) -> None:

@@ -9,9 +9,11 @@ from ledgerkit.jobs.ledger_refresh import RestatedActuals, add_bookings
 from ledgerkit.jobs.reporting import report_from_ledger
 from ledgerkit.models.account_names import RoleModel
 from ledgerkit.schemas import BUDGETS, conform
+from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
+from ledgerkit.sinks.merging import COMPANY_BUCKETS, MONTH_BUCKETS
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.tables import read_table
-from ledgerkit.sources.workbooks import watch_workbook_folder
+from ledgerkit.sources.workbooks import unwatched_workbooks, watch_workbook_folder
 from ledgerkit.streaming.feeds import await_all, watch_table
 from ledgerkit.streaming.ledger import land_lines, track_budget, track_pnl
 from ledgerkit.streaming.restatements import track_overrides
@@ -24,20 +26,28 @@ def ledger_report(
     out_dir: str,
     file_format: Literal["parquet", "csv"] = "parquet",
     as_of: dt.date | None = None,
+    roles: AccountRoles = DEFAULT_ROLES,
 ) -> DataFrame:
     """Write the monthly P&L, the unit table and the headline figures from the ledger, optionally as of a month."""
     ledger, budgets = read_table(spark, data_dir, "ledger"), read_table(spark, data_dir, "budgets")
-    return report_from_ledger(ledger, budgets, Output(spark, out_dir), file_format, as_of)["kpis"]
+    return report_from_ledger(ledger, budgets, Output(spark, out_dir), file_format, as_of, roles)["kpis"]
 
 
-def book(spark: SparkSession, lines_path: str, batch: int, out_dir: str) -> DataFrame:
+def book(
+    spark: SparkSession,
+    lines_path: str,
+    batch: int,
+    out_dir: str,
+    roles: AccountRoles = DEFAULT_ROLES,
+    buckets: int = MONTH_BUCKETS,
+) -> DataFrame:
     """Add one numbered batch of journal lines to the stored monthly P&L."""
-    return add_bookings(spark.read.parquet(lines_path), batch, Output(spark, out_dir))
+    return add_bookings(spark.read.parquet(lines_path), batch, Output(spark, out_dir), roles, buckets)
 
 
-def restate(spark: SparkSession, restatements_path: str, out_dir: str) -> DataFrame:
+def restate(spark: SparkSession, restatements_path: str, out_dir: str, buckets: int = MONTH_BUCKETS) -> DataFrame:
     """Merge further restatements into the actuals that `apply_restatements` has stored."""
-    actuals = RestatedActuals(Output(spark, out_dir))
+    actuals = RestatedActuals(Output(spark, out_dir), buckets)
     actuals.restate(spark.read.parquet(restatements_path))
     return actuals.read()
 
@@ -49,25 +59,41 @@ def classify_accounts(spark: SparkSession, accounts_path: str, model_path: str)
 
 
 def watch_ledger(
-    spark: SparkSession, inbox: str, out_dir: str, budgets_path: str | None = None, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    out_dir: str,
+    budgets_path: str | None = None,
+    every: str | None = None,
+    roles: AccountRoles = DEFAULT_ROLES,
+    buckets: int = MONTH_BUCKETS,
 ) -> None:
     """Land the journal lines arriving in a folder and keep the P&L, and with budgets also the variance, current."""
     lines, out = watch_table(spark, inbox, "ledger"), Output(spark, out_dir)
-    queries = [*land_lines(lines, out, every), track_pnl(lines, out, every)]
+    queries = [*land_lines(lines, out, every), track_pnl(lines, out, every, roles, buckets)]
     if budgets_path:
         budgets = conform(spark.read.parquet(budgets_path), BUDGETS, "budgets")
-        queries.append(track_budget(lines, budgets, out, every))
+        queries.append(track_budget(lines, budgets, out, every, roles, buckets))
     await_all(queries)
 
 
-def watch_restatements(spark: SparkSession, inbox: str, out_dir: str, every: str | None = None) -> None:
+def watch_restatements(
+    spark: SparkSession, inbox: str, out_dir: str, every: str | None = None, buckets: int = MONTH_BUCKETS
+) -> None:
     """Keep the overrides in force current from the restatements arriving in a folder."""
-    await_all([track_overrides(watch_table(spark, inbox, "restatements"), Output(spark, out_dir), every)])
+    await_all([track_overrides(watch_table(spark, inbox, "restatements"), Output(spark, out_dir), every, buckets)])
 
 
-def watch_workbooks(spark: SparkSession, inbox: str, out_dir: str, every: str | None = None) -> None:
+def watch_workbooks(
+    spark: SparkSession,
+    inbox: str,
+    out_dir: str,
+    every: str | None = None,
+    roles: AccountRoles = DEFAULT_ROLES,
+    buckets: int = COMPANY_BUCKETS,
+) -> None:
     """Keep each company's headline figures current from the XLSX files arriving in a folder."""
-    await_all([track_kpis(watch_workbook_folder(spark, inbox), Output(spark, out_dir), every)])
+    arriving, unwatched = watch_workbook_folder(spark, inbox), unwatched_workbooks(spark, inbox)
+    await_all([track_kpis(arriving, Output(spark, out_dir), every, roles=roles, buckets=buckets, unwatched=unwatched)])
 
 
 COMMANDS = (ledger_report, book, restate, classify_accounts, watch_ledger, watch_restatements, watch_workbooks)

@@ -1,4 +1,4 @@
-"""Byte-level file formats that Spark has no reader or writer for. This is the only Python run in tasks.
+"""Byte-level file formats that Spark has no reader or writer for. The reports run no other Python in tasks.
 
 The modules import nothing from the rest of the library and are sent along with each task, so executors
 do not need the library installed.

@@ -1,16 +1,18 @@
 """Packs positioned boxes, lines and labels into an A4 PDF (ISO 32000). The positions are computed in Spark.
 
-No font is embedded. Western text is set in Helvetica, which every viewer has. Other text asks for a
-standard Chinese font that also covers Greek and Cyrillic, and stays blank in viewers without one.
+No font is embedded. Text is set in Helvetica, which every viewer has, and must keep to its `CHARACTERS`.
 """
 
 import itertools
-import unicodedata
 import zlib
 from collections.abc import Iterable
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 PAGE_WIDTH, PAGE_HEIGHT = 595, 842
+_ENCODING = "cp1252"
+CHARACTERS = "".join(filter(str.isprintable, bytes(range(256)).decode(_ENCODING, "ignore")))
+# How any other character is shown, by its code point.
+ESCAPE = "<U+%04X>"
 
 # Helvetica's widths, in thousandths of the font size, for the characters of figures that are not digit-wide.
 _WIDTHS = {" ": 278, ",": 278, ".": 278, "/": 278, "-": 333, "k": 500, "+": 584, "%": 889}
@@ -18,13 +20,7 @@ _DIGIT_WIDTH = 556
 _ANCHOR_SHIFT = {"start": 0, "middle": 0.5, "end": 1}
 _FONTS = (
     "<< /Plain << /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>"
-    " /Bold << /Type /Font /Subtype /Type1 /BaseFont /Helvetica-Bold /Encoding /WinAnsiEncoding >>"
-    " /Wide << /Type /Font /Subtype /Type0 /BaseFont /STSong-Light /Encoding /UniGB-UTF16-H"
-    " /DescendantFonts [4 0 R] >> >>",
-    "<< /Type /Font /Subtype /CIDFontType0 /BaseFont /STSong-Light /FontDescriptor 5 0 R"
-    " /CIDSystemInfo << /Registry (Adobe) /Ordering (GB1) /Supplement 4 >> >>",
-    "<< /Type /FontDescriptor /FontName /STSong-Light /Flags 6 /FontBBox [-25 -254 1000 880]"
-    " /ItalicAngle 0 /Ascent 880 /Descent -120 /CapHeight 880 /StemV 93 >>",
+    " /Bold << /Type /Font /Subtype /Type1 /BaseFont /Helvetica-Bold /Encoding /WinAnsiEncoding >> >>"
 )
 
 
@@ -44,28 +40,32 @@ class Mark(NamedTuple):
     bold: bool
 
 
-def pack_document(marks: Iterable[tuple]) -> bytes:
-    """The file for tuples with the fields of `Mark` that come page by page, in drawing order."""
-    objects: list[bytes] = [b"<< /Type /Catalog /Pages 2 0 R >>", b"", *(font.encode() for font in _FONTS)]
-    pages = []
-    for _, on_page in itertools.groupby(map(Mark._make, marks), key=lambda mark: mark.page):
-        drawing = zlib.compress("\n".join(map(_operators, on_page)).encode())
-        objects.append(b"<< /Length %d /Filter /FlateDecode >>\nstream\n%b\nendstream" % (len(drawing), drawing))
-        objects.append(b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % len(objects))
-        pages.append(f"{len(objects)} 0 R")
-    objects[1] = (
-        f"<< /Type /Pages /Kids [{' '.join(pages)}] /Count {len(pages)}"
-        f" /MediaBox [0 0 {PAGE_WIDTH} {PAGE_HEIGHT}] /Resources << /Font 3 0 R >> >>"
-    ).encode()
+def pack_document(marks: Iterable[tuple], stream: BinaryIO) -> str | None:
+    """Write the file page by page, for tuples with the fields of `Mark` that come in drawing order."""
+    offsets: dict[int, int] = {}
+
+    def add(number: int, body: bytes) -> None:
+        offsets[number] = stream.tell()
+        stream.write(b"%d 0 obj\n%b\nendobj\n" % (number, body))
 
-    file, offsets = bytearray(b"%PDF-1.5\n%\xe2\xe3\xcf\xd3\n"), []
-    for number, body in enumerate(objects, 1):
-        offsets.append(b"%010d 00000 n \n" % len(file))
-        file += b"%d 0 obj\n%b\nendobj\n" % (number, body)
-    size = len(objects) + 1
-    table = b"xref\n0 %d\n0000000000 65535 f \n%b" % (size, b"".join(offsets))
-    trailer = b"trailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (size, len(file))
-    return bytes(file + table + trailer)
+    stream.write(b"%PDF-1.5\n%\xe2\xe3\xcf\xd3\n")
+    add(1, b"<< /Type /Catalog /Pages 2 0 R >>")
+    pages, has_escapes = [], False
+    for _, on_page in itertools.groupby(map(Mark._make, marks), key=lambda mark: mark.page):
+        drawn, number = list(on_page), 3 + 2 * len(pages)
+        has_escapes = has_escapes or any(ESCAPE.partition("%")[0] in mark.text for mark in drawn)
+        drawing = zlib.compress("\n".join(map(_operators, drawn)).encode())
+        add(number, b"<< /Length %d /Filter /FlateDecode >>\nstream\n%b\nendstream" % (len(drawing), drawing))
+        add(number + 1, b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % number)
+        pages.append(f"{number + 1} 0 R")
+    shared = f"/MediaBox [0 0 {PAGE_WIDTH} {PAGE_HEIGHT}] /Resources << /Font {_FONTS} >>"
+    add(2, f"<< /Type /Pages /Kids [{' '.join(pages)}] /Count {len(pages)} {shared} >>".encode())
+
+    size, table_start = len(offsets) + 1, stream.tell()
+    stream.write(b"xref\n0 %d\n0000000000 65535 f \n" % size)
+    stream.write(b"".join(b"%010d 00000 n \n" % offsets[number] for number in range(1, size)))
+    stream.write(b"trailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (size, table_start))
+    return "some characters are shown as code points; the HTML page shows them as they are" if has_escapes else None
 
 
 def _operators(mark: Mark) -> str:
@@ -77,21 +77,5 @@ def _operators(mark: Mark) -> str:
         return f"{colour} RG {mark.size:.1f} w 1 J {mark.x:.1f} {y:.1f} m {mark.x2:.1f} {y2:.1f} l S"
     width = sum(_WIDTHS.get(character, _DIGIT_WIDTH) for character in mark.text) * mark.size / 1000
     start = mark.x - width * _ANCHOR_SHIFT[mark.anchor]
-    shown = f"BT {colour} rg {start:.1f} {y:.1f} Td {' '.join(_runs(mark))} ET"
-    if mark.text.isascii():
-        return shown
-    return f"/Span << /ActualText <FEFF{mark.text.encode('utf-16-be').hex()}> >> BDC {shown} EMC"
-
-
-def _drawable(character: str) -> str:
-    """`character`, or its base letter if Helvetica has only that: `z` for `ź`."""
-    exact, base = (text.encode("cp1252", "ignore") for text in (character, unicodedata.normalize("NFKD", character)))
-    return (exact or base).decode("cp1252") or character
-
-
-def _runs(mark: Mark) -> Iterable[str]:
-    """The label's text in stretches that share a font."""
-    text = "".join(map(_drawable, unicodedata.normalize("NFC", mark.text)))
-    for western, characters in itertools.groupby(text, key=lambda one: bool(one.encode("cp1252", "ignore"))):
-        font, encoding = ("Bold" if mark.bold else "Plain", "cp1252") if western else ("Wide", "utf-16-be")
-        yield f"/{font} {mark.size:.1f} Tf <{''.join(characters).encode(encoding).hex()}> Tj"
+    font, text = "Bold" if mark.bold else "Plain", mark.text.encode(_ENCODING).hex()
+    return f"BT {colour} rg {start:.1f} {y:.1f} Td /{font} {mark.size:.1f} Tf <{text}> Tj ET"

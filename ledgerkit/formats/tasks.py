@@ -1,28 +1,68 @@
-"""The `mapInArrow` functions that apply a file format to one partition."""
+"""The task functions that list, read, unpack and write the files of one partition."""
 
 import itertools
 import posixpath
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 
 from ledgerkit.formats.xlsx_reader import DAMAGE, Workbook
 
-Packer = Callable[[Iterable[tuple]], bytes]
+# Writes a file's parts to a stream, and returns what its recipient should be warned of, if anything.
+Packer = Callable[[Iterable[tuple], BinaryIO], str | None]
 
 _CELL = pa.struct({"col_idx": pa.int64(), "cell_type": pa.string(), "cell_text": pa.string()})
 _RECORD = pa.struct({"damage": pa.string(), "sheet": pa.string(), "row_idx": pa.int64(), "cells": pa.list_(_CELL)})
 _RECORDS_PER_BATCH = 4096
+_CONTENT_BYTES_PER_BATCH = 16 * 2**20
+LISTED = pa.schema({"name": pa.string(), "modified": pa.timestamp("us", "UTC"), "size": pa.int64()})
+DELIVERED = pa.schema({"entity": pa.string(), "file_name": pa.string(), "size": pa.int64(), "warning": pa.string()})
 
 
-def _records(content: bytes | None, share: int, shares: int, sheets: Collection[str] | None) -> Iterator[tuple]:
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path in it for a URI as Hadoop writes it."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def list_files(_batches: Iterable[pa.RecordBatch], folder_uri: str, extension: str) -> Iterator[pa.RecordBatch]:
+    """Every file with `extension` in and below a folder, hidden and empty ones too, by its `name` from there."""
+    system, folder = file_system(folder_uri)
+    files = (
+        {"name": posixpath.relpath(file.path, folder), "modified": file.mtime_ns // 10**6 * 1000, "size": file.size}
+        for file in system.get_file_info(fs.FileSelector(folder, recursive=True))
+        if file.is_file and file.path.lower().endswith(extension)
+    )
+    while chunk := list(itertools.islice(files, _RECORDS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, LISTED)
+
+
+def file_reader(folder_uri: str) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """The Arrow function that gives the content for each name of `list_files`."""
+
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, folder = file_system(folder_uri)
+        for names in batches:
+            contents, held = [], 0
+            for number, name in enumerate(names.to_pylist(), 1):
+                with system.open_input_stream(posixpath.join(folder, name), compression=None) as stream:
+                    contents.append(stream.read())
+                held += len(contents[-1])
+                if held >= _CONTENT_BYTES_PER_BATCH or number == len(names):
+                    yield pa.array(contents, pa.binary())
+                    contents, held = [], 0
+
+    return read_files
+
+
+def _records(content: bytes | None, sheets: Collection[str] | None) -> Iterator[tuple]:
     """A record for each wanted sheet and each of its rows, and a last one that says whether damage was found."""
     damage = None
     try:
-        workbook = Workbook(content or b"", share, shares)
+        workbook = Workbook(content or b"")
         for sheet in workbook.sheets:
             for row in itertools.chain([(None, None)], workbook.rows(sheet)):
                 if sheets is None or sheet in sheets:
@@ -33,14 +73,11 @@ def _records(content: bytes | None, share: int, shares: int, sheets: Collection[
 
 
 def decode_workbooks(batches: Iterable[pa.RecordBatch], sheets: Collection[str] | None) -> Iterator[pa.RecordBatch]:
-    """Replace `content`, `share` and `shares` by the records of that share of the file, repeating other columns."""
+    """Replace each file's `content` by its records, repeating the other columns."""
     for batch in batches:
-        files = batch.select(["content", "share", "shares"])
-        others = batch.drop_columns(files.schema.names)
+        others = batch.drop_columns("content")
         decoded = (
-            (index, record)
-            for index, file in enumerate(zip(*files.columns, strict=True))
-            for record in _records(*(value.as_py() for value in file), sheets)
+            (index, record) for index, file in enumerate(batch["content"]) for record in _records(file.as_py(), sheets)
         )
         while chunk := list(itertools.islice(decoded, _RECORDS_PER_BATCH)):
             indexes, records = zip(*chunk, strict=True)
@@ -48,9 +85,10 @@ def decode_workbooks(batches: Iterable[pa.RecordBatch], sheets: Collection[str]
             yield pa.record_batch(columns, names=[*others.schema.names, *(field.name for field in _RECORD)])
 
 
-def pack_text(pieces: Iterable[tuple[str]]) -> bytes:
-    """The UTF-8 file made of `pieces`."""
-    return "".join(text for (text,) in pieces).encode()
+def pack_text(pieces: Iterable[tuple[str]], stream: BinaryIO) -> None:
+    """Write `pieces` as UTF-8."""
+    for (text,) in pieces:
+        stream.write(text.encode())
 
 
 def deliver_files(batches: Iterable[pa.RecordBatch], folder_uri: str, pack: Packer) -> Iterator[pa.RecordBatch]:
@@ -59,15 +97,16 @@ def deliver_files(batches: Iterable[pa.RecordBatch], folder_uri: str, pack: Pack
     A file is written under a hidden name and then moved into place, so a lost or repeated task never
     leaves half a file for a reader to find.
     """
-    system, folder = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder_uri))
+    system, folder = file_system(folder_uri)
     system.create_dir(folder)
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
     written = []
     for (entity, name), parts in itertools.groupby(rows, key=lambda row: row[:2]):
         draft = posixpath.join(folder, f".{uuid.uuid4().hex}")
-        with system.open_output_stream(draft) as stream:
-            size = stream.write(pack(part[2:] for part in parts))
+        with system.open_output_stream(draft, buffer_size=2**16) as stream:
+            warning = pack((part[2:] for part in parts), stream)
+            size = stream.tell()
         system.move(draft, posixpath.join(folder, name))
-        written.append({"entity": entity, "file_name": name, "size": size})
+        written.append({"entity": entity, "file_name": name, "size": size, "warning": warning})
     if written:
-        yield pa.RecordBatch.from_pylist(written)
+        yield pa.RecordBatch.from_pylist(written, DELIVERED)

@@ -34,19 +34,13 @@ _BUILT_IN_DATE_FORMATS = {14, 15, 16, 17, 22, *range(27, 32), *range(34, 37), *r
 # Quoted text, escaped or padding characters, and bracketed colours, conditions and locales.
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
-_NUMBERED_ROW = re.compile(rb'<row r="([0-9]+)"[^>/]*>.*?</row>', re.DOTALL)
 _PIECE_BYTES = 2**17
 
 
 class Workbook:
-    """An opened file. Any method may raise one of `DAMAGE`.
+    """An opened file. Any method may raise one of `DAMAGE`."""
 
-    Several readers can share a large file: each takes the rows whose number leaves `share` when divided
-    by `shares`, and skips the cells of the others unparsed.
-    """
-
-    def __init__(self, content: bytes, share: int = 0, shares: int = 1) -> None:
-        self._share, self._shares = share, shares
+    def __init__(self, content: bytes) -> None:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         if {part.compress_type for part in self._archive.infolist()} - {zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED}:
             raise ValueError("a part is compressed in a way that the format does not allow")
@@ -82,7 +76,7 @@ class Workbook:
                 if text:
                     cells.append((col_idx, cell_type, text))
             row_idx = _index(row_number or row_idx + 1)
-            if cells and self._owns(row_idx):
+            if cells:
                 yield row_idx, cells
 
     def _row_elements(self, part: str) -> Iterator[ElementTree.Element]:
@@ -92,19 +86,13 @@ class Workbook:
         parser = ElementTree.XMLParser(target=builder)
         with self._archive.open(part) as stream:
             while piece := stream.read(_PIECE_BYTES):
-                parser.feed(_NUMBERED_ROW.sub(self._emptied_if_foreign, piece) if self._shares > 1 else piece)
+                parser.feed(piece)
                 for rows in document.findall("*/{*}sheetData"):
                     yield from rows[:-1]
                     del rows[:-1]
         parser.close()
         yield from document.findall("*/{*}sheetData/*")
 
-    def _owns(self, row_idx: int) -> bool:
-        return row_idx % self._shares == self._share
-
-    def _emptied_if_foreign(self, row: re.Match[bytes]) -> bytes:
-        return row[0] if self._owns(int(row[1])) else b'<row r="%b"/>' % row[1]
-
     def _value(self, cell: ElementTree.Element, namespace: str) -> tuple[str, str]:
         kind, stored = cell.get("t", "n"), cell.findtext(namespace + "v")
         if not stored:

@@ -4,6 +4,7 @@ import io
 import itertools
 import zipfile
 from collections.abc import Iterable
+from typing import BinaryIO
 from xml.sax.saxutils import quoteattr
 
 _SPREADSHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -11,26 +12,38 @@ _LINK_TYPES = "http://schemas.openxmlformats.org/officeDocument/2006/relationshi
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _MEDIA_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+# Spreadsheet programs show no row beyond this one.
+LAST_ROW = 1_048_576
+# A part of more pieces than this may outgrow plain ZIP, which cannot be known when it is streamed.
+_PLAIN_ZIP_PIECES = 50_000
 
 
-def pack_workbook(rows: Iterable[tuple[str, str]]) -> bytes:
-    """The file for `(sheet name, row XML)` pairs that come sheet by sheet, top to bottom."""
-    buffer, names = io.BytesIO(), []
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-        for name, sheet_rows in itertools.groupby(rows, key=lambda row: row[0]):
-            names.append(name)
-            opening, closing = f'<worksheet xmlns="{_SPREADSHEET}"><sheetData>', "</sheetData></worksheet>"
-            body = (xml for _, xml in sheet_rows)
-            _add(archive, f"xl/worksheets/sheet{len(names)}.xml", itertools.chain([opening], body, [closing]))
-        for part, xml in _directory(names).items():
+def pack_workbook(rows: Iterable[tuple[str, int, str]], stream: BinaryIO) -> str | None:
+    """Write the file for `(sheet name, row number, row XML)` that come sheet by sheet, top to bottom."""
+    last_rows: dict[str, int] = {}
+
+    def worksheet(sheet_rows: Iterable[tuple[str, int, str]]) -> Iterable[str]:
+        yield f'<worksheet xmlns="{_SPREADSHEET}"><sheetData>'
+        for name, row_idx, xml in sheet_rows:
+            last_rows[name] = row_idx
+            yield xml
+        yield "</sheetData></worksheet>"
+
+    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as archive:
+        for number, (_, sheet_rows) in enumerate(itertools.groupby(rows, key=lambda row: row[0]), 1):
+            _add(archive, f"xl/worksheets/sheet{number}.xml", worksheet(sheet_rows))
+        for part, xml in _directory(list(last_rows)).items():
             _add(archive, part, [xml])
-    return buffer.getvalue()
+    too_long = [name for name, last_row in last_rows.items() if last_row > LAST_ROW]
+    return f"longer than spreadsheet programs open: {', '.join(too_long)}" if too_long else None
 
 
 def _add(archive: zipfile.ZipFile, part: str, pieces: Iterable[str]) -> None:
-    with io.TextIOWrapper(archive.open(part, "w"), encoding="utf-8", newline="") as stream:
-        stream.write(_DECLARATION)
-        stream.writelines(pieces)
+    rest = iter(pieces)
+    first = list(itertools.islice(rest, _PLAIN_ZIP_PIECES))
+    target = archive.open(part, "w", force_zip64=len(first) == _PLAIN_ZIP_PIECES)
+    with io.TextIOWrapper(target, encoding="utf-8", newline="") as stream:
+        stream.writelines(itertools.chain([_DECLARATION], first, rest))
 
 
 def _links(kind: str, targets: list[str]) -> str:

@@ -29,6 +29,21 @@ def fill(template: str, **values: Column) -> Column:
     return F.concat(*pieces)
 
 
+def wrapped(text: Column, width: int) -> Column:
+    """`text` as one or more lines of up to `width` characters, which end with a word where they can."""
+    lines = F.regexp_extract_all(text, F.lit(rf"[^\r\n]{{1,{width}}}(?:\s|\z)|[^\r\n]{{1,{width}}}"), 0)
+    return F.when(F.size(lines) > 0, lines).otherwise(F.array(F.lit("")))
+
+
+def with_escapes(text: Column, pattern: str, escape: str) -> Column:
+    """`text` with each character that matches `pattern` replaced by its code point, formatted as `escape`."""
+
+    def encode(character: Column) -> Column:
+        return F.when(character.rlike(pattern), F.format_string(escape, F.ascii(character))).otherwise(character)
+
+    return F.when(text.rlike(pattern), F.array_join(F.transform(F.split(text, ""), encode), "")).otherwise(text)
+
+
 def joined_in_order(text: Column, *order: Column | str) -> Column:
     """Aggregate: the group's `text` values run together, sorted by `order`."""
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text.alias("_text"))))["_text"], "")

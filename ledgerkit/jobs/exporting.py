@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.formats.xlsx_writer import pack_workbook
+from ledgerkit.functions.file_names import file_name
 from ledgerkit.operators.ledger import postings
-from ledgerkit.operators.skew import join_lookup
-from ledgerkit.rendering.spreadsheet import VOLUME_ROWS, workbook_rows
+from ledgerkit.rendering.spreadsheet import workbook_rows
 from ledgerkit.schemas import BUDGETS, require_columns
 from ledgerkit.settings import DEFAULT_ROLES, DEFAULT_TEMPLATE, AccountRoles, SheetTemplate
-from ledgerkit.sinks.files import file_name, files_folder, volume_of, write_files
+from ledgerkit.sinks.files import files_folder, write_files
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.workbooks import decode, read_workbook_folder
 
@@ -20,38 +20,28 @@ def export_ledger(
     out: Output,
     template: SheetTemplate = DEFAULT_TEMPLATE,
     roles: AccountRoles = DEFAULT_ROLES,
-    volume_rows: int = VOLUME_ROWS,
 ) -> DataFrame:
     """Write `workbooks/files/<entity>.xlsx` for every company, and return the list of files.
 
-    A company with more rows than a worksheet holds goes on in `<entity>+1.xlsx`, `<entity>+2.xlsx` and so
-    on, which also bounds the work of any one task.
+    A file holds all rows of its company. If that is more than spreadsheet programs open, its `warning` says so.
     """
     require_columns(budgets, BUDGETS.names, "budgets")
-    rows = workbook_rows(postings(ledger), budgets, template, roles, volume_rows)
-    parts = rows.select("*", file_name("xlsx", F.col("volume")))
+    parts = workbook_rows(postings(ledger), budgets, template, roles).select("*", file_name("xlsx"))
     order = [F.col("sheet") == template.budget_sheet, "row_idx"]
-    return write_files(out, "workbooks", parts, order, ["sheet", "xml"], pack_workbook)
+    return write_files(out, "workbooks", parts, order, ["sheet", "row_idx", "xml"], pack_workbook)
 
 
-def exported_cells(
-    files: DataFrame, out: Output, template: SheetTemplate = DEFAULT_TEMPLATE, volume_rows: int = VOLUME_ROWS
-) -> DataFrame:
-    """Read the P&L sheets of the exported `files` back, from the headings down, joining up their volumes.
+def exported_cells(out: Output, template: SheetTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+    """Read the P&L sheets of the exported files back, from the headings down.
 
     A cell's text is in `label` and its number in `amount`. A damaged file is an error.
     """
-    written = read_workbook_folder(out.spark, files_folder(out, "workbooks"))
-    name = F.substring_index("file_path", "/", -1)
-    named = written.drop("entity").withColumn("file_name", name)
-    owned = join_lookup(named, files.select("file_name", "entity"), ["file_name"], spread_by=["file_name"])
-    rows = decode(owned, [template.pnl_sheet]).withColumn("volume", volume_of(name))
+    rows = decode(read_workbook_folder(out.spark, files_folder(out, "workbooks")), [template.pnl_sheet])
     is_sound = F.assert_true(F.col("damage").isNull(), F.concat_ws(": ", "file_path", "damage")).isNull()
-    first_row = template.pnl_heading_row + F.least("volume", F.lit(1))
     is_text, text = F.col("cell_type") == "text", F.col("cell_text")
     return (
-        rows.where(F.when(is_sound, F.col("row_idx")) >= first_row)
-        .select("entity", (F.col("row_idx") + F.col("volume") * volume_rows).alias("row_idx"), F.inline("cells"))
+        rows.where(F.when(is_sound, F.col("row_idx")) >= template.pnl_heading_row)
+        .select("entity", "row_idx", F.inline("cells"))
         .withColumns({"label": F.when(is_text, text), "amount": F.when(~is_text, text.cast("double"))})
         .drop("cell_type", "cell_text")
     )

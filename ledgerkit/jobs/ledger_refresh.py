@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.operators.ledger import monthly_figures, postings
+from ledgerkit.operators.periods import present_months
 from ledgerkit.operators.pnl import complete_statement, line_totals, summed
 from ledgerkit.operators.restatements import as_overrides, in_force, not_withdrawn
+from ledgerkit.operators.skew import join_lookup
 from ledgerkit.schemas import (
     ACTUALS,
     COMPANY_MONTH,
     FIGURE,
     FLAG,
     INTEGER,
+    LINE,
     LONG,
     MOMENT,
     MONTHLY_PNL,
@@ -20,26 +23,29 @@ from ledgerkit.schemas import (
     conform,
     table_schema,
 )
+from ledgerkit.scratch import materialize
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
-from ledgerkit.sinks.merging import BY_MONTH, MergedTable, without_keys
+from ledgerkit.sinks.merging import MONTH_BUCKETS, MergedTable, by_month, without_keys
 from ledgerkit.sinks.tables import Output
 
 RUNNING_PNL = table_schema(MONTHLY_PNL, last_batch=INTEGER)
 RESTATED_ACTUALS = table_schema(ACTUALS, value=TOTAL, restatement_id=LONG, issued_at=MOMENT, withdrawn=FLAG)
 
 
-def add_bookings(bookings: DataFrame, batch: int, out: Output, roles: AccountRoles = DEFAULT_ROLES) -> DataFrame:
+def add_bookings(
+    bookings: DataFrame, batch: int, out: Output, roles: AccountRoles = DEFAULT_ROLES, buckets: int = MONTH_BUCKETS
+) -> DataFrame:
     """Add newly booked ledger lines to the stored table `pnl`, and return it.
 
-    Late lines correct their own month, and only months that the lines fall in are rewritten. The number
-    `batch` is recorded, so offering the same batch again changes nothing.
+    Late lines correct their own month, and only the `buckets` of it that they fall in are rewritten. The
+    number `batch` is recorded, so offering the same batch again changes nothing.
     """
 
     def add(stored: DataFrame, booked: DataFrame) -> DataFrame:
         both = stored.select(booked.columns).unionByName(booked)
         return complete_statement(both.groupBy(*COMPANY_MONTH).agg(*summed(), F.max("last_batch").alias("last_batch")))
 
-    pnl = MergedTable(out, "pnl", RUNNING_PNL, BY_MONTH)
+    pnl = MergedTable(out, "pnl", RUNNING_PNL, by_month(buckets))
     totals = line_totals(postings(bookings), COMPANY_MONTH, roles).withColumn("last_batch", F.lit(batch))
     pnl.merge(totals, add, batch=str(batch))
     return pnl.read()
@@ -53,14 +59,17 @@ class RestatedActuals:
     and any number of times.
     """
 
-    def __init__(self, out: Output) -> None:
-        self._table = MergedTable(out, "actuals", RESTATED_ACTUALS, BY_MONTH)
+    def __init__(self, out: Output, buckets: int = MONTH_BUCKETS) -> None:
+        self._table = MergedTable(out, "actuals", RESTATED_ACTUALS, by_month(buckets))
 
     def load(self, ledger: DataFrame) -> None:
-        """Replace the figures of the months that `ledger` covers by its totals, except those restated."""
+        """Replace the figures of the company-months that `ledger` covers by its totals, except those restated."""
 
         def reload(stored: DataFrame, figures: DataFrame) -> DataFrame:
-            return self._overridden(figures, stored.where(F.col("restatement_id").isNotNull()))
+            is_restated = F.col("restatement_id").isNotNull()
+            covered = materialize(present_months(figures), "reloaded-months")
+            others = join_lookup(stored.where(~is_restated), covered, COMPANY_MONTH, LINE, "left_anti")
+            return self._overridden(figures.unionByName(others.select(figures.columns)), stored.where(is_restated))
 
         self._table.merge(monthly_figures(postings(ledger)).drop("postings"), reload)
 

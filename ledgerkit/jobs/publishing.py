@@ -1,25 +1,23 @@
 """The finished management report of every company, as a web page or as a PDF."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerkit.concurrency import side_by_side
 from ledgerkit.formats.pdf_writer import Mark, pack_document
 from ledgerkit.formats.tasks import pack_text
+from ledgerkit.functions.file_names import file_name
 from ledgerkit.operators.kpis import kpi_basis
 from ledgerkit.operators.units import company_pnl, unit_lines, unit_table
 from ledgerkit.rendering.content import ReportContent, headlines
 from ledgerkit.rendering.marks import DRAWING_ORDER
 from ledgerkit.rendering.paper import document_marks
-from ledgerkit.rendering.web import FRAGMENT_ORDER, page_fragments, whole_pages
+from ledgerkit.rendering.web import page_fragments, whole_pages
 from ledgerkit.scratch import materialize
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
-from ledgerkit.sinks.files import file_name, write_files
+from ledgerkit.sinks.files import write_files
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.deliveries import Delivery
 
-VOLUME_PAGES = 1000
-
 
 def _content(delivery: Delivery, companies: DataFrame, out: Output, roles: AccountRoles) -> ReportContent:
     """Compute what the reports say, and list the spreadsheets that were `rejected`."""
@@ -40,24 +38,27 @@ def _content(delivery: Delivery, companies: DataFrame, out: Output, roles: Accou
     return ReportContent(**parts)
 
 
+def write_pages(content: ReportContent, out: Output) -> DataFrame:
+    """Write `pages/files/<entity>.html` for every company of `content`, and return each `page`."""
+    pages = materialize(whole_pages(page_fragments(content)), "pages")
+    write_files(out, "pages", pages.select("*", file_name("html")), (), ["page"], pack_text)
+    return pages
+
+
 def publish_pages(
     delivery: Delivery, companies: DataFrame, out: Output, roles: AccountRoles = DEFAULT_ROLES
 ) -> DataFrame:
     """Write `pages/files/<entity>.html` for every company, and return its headline texts with the `page`."""
     content = _content(delivery, companies, out, roles)
-    fragments = materialize(page_fragments(content), "page-fragments")
-    write_files(out, "pages", fragments.select("*", file_name("html")), FRAGMENT_ORDER, ["html"], pack_text)
-    return content.headlines.join(whole_pages(fragments), "entity")
+    return content.headlines.join(write_pages(content, out), "entity")
 
 
 def publish_documents(
     delivery: Delivery, companies: DataFrame, out: Output, roles: AccountRoles = DEFAULT_ROLES
 ) -> DataFrame:
-    """Write `documents/files/<entity>.pdf` for every company, and return whose file is which, with its size.
+    """Write `documents/files/<entity>.pdf` for every company, and return the list of files.
 
-    A unit table of more than `VOLUME_PAGES` pages goes on in further files, which bounds the work of a task.
+    A file whose names have characters outside Western European scripts is listed with a `warning`.
     """
-    content = _content(delivery, companies, out, roles)
-    volume = F.floor((F.col("page") - 1) / VOLUME_PAGES)
-    marks = document_marks(content).select("*", file_name("pdf", volume))
+    marks = document_marks(_content(delivery, companies, out, roles)).select("*", file_name("pdf"))
     return write_files(out, "documents", marks, ["page", *DRAWING_ORDER], Mark._fields, pack_document)

@@ -18,7 +18,7 @@ from ledgerkit.paths import subpath
 from ledgerkit.schemas import ACTUALS, FIGURE, LINE, LONG, MOMENT, TEXT, TOTAL, table_schema
 from ledgerkit.scratch import materialize, scratch_scope
 from ledgerkit.settings import DEFAULT_TEMPLATE, SheetTemplate
-from ledgerkit.sinks.merging import BY_MONTH, DEFAULT_BUCKETS, MergedTable, by_company
+from ledgerkit.sinks.merging import COMPANY_BUCKETS, MergedTable, by_company
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.deliveries import Delivery, all_versions
 from ledgerkit.sources.tables import read_if_present
@@ -66,7 +66,7 @@ def _take_in(workbooks: DataFrame, log: FileLog, template: SheetTemplate, merge:
 
 
 def refresh_current_actuals(
-    workbooks: DataFrame, out: Output, template: SheetTemplate = DEFAULT_TEMPLATE, buckets: int = DEFAULT_BUCKETS
+    workbooks: DataFrame, out: Output, template: SheetTemplate = DEFAULT_TEMPLATE, buckets: int = COMPANY_BUCKETS
 ) -> DataFrame:
     """Make the table `actuals` hold exactly the facts of each company's newest valid file, and return it.
 
@@ -90,13 +90,16 @@ def refresh_current_actuals(
     return actuals.read()
 
 
-def extend_history(workbooks: DataFrame, out: Output, template: SheetTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+def extend_history(
+    workbooks: DataFrame, out: Output, template: SheetTemplate = DEFAULT_TEMPLATE, buckets: int = COMPANY_BUCKETS
+) -> DataFrame:
     """Merge rolling workbooks into the table `history`, and return it.
 
     Each company-month comes whole from the newest valid file that has it, so months that have rolled off
-    newer files are kept. Processed and rejected files are recorded in `history_files`.
+    newer files are kept. A file spans many months, so the table is split into `buckets` by company alone.
+    Processed and rejected files are recorded in `history_files`.
     """
-    history = MergedTable(out, "history", HISTORY, BY_MONTH)
+    history = MergedTable(out, "history", HISTORY, by_company(buckets))
 
     def merge(delivery: Delivery) -> None:
         figures = delivery.facts().groupBy("workbook_id", *FIGURE).agg(F.sum("value").alias("value"))

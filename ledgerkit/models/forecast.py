@@ -17,13 +17,10 @@ from ledgerkit.schemas import COMPANY_MONTH
 from ledgerkit.settings import DEFAULT_BUDGET_RULE, BudgetRule
 
 MIN_HISTORY_MONTHS = 24
-# Growth is carried forward at no more than a tripling a year, and no forecast exceeds what a total can hold.
-_MAX_LOG_GROWTH = math.log(3) / 12
-_MAX_LOG_REVENUE = math.log(1e34)
 
 
 def _expected_revenue(history: DataFrame, last: dt.date) -> DataFrame:
-    """`expected` revenue per company and month of the coming year, where its history says anything about it."""
+    """`expected` revenue per company and month of the coming year, where its history gives a finite one."""
     company = Window.partitionBy("entity")
     year_before = F.first("log_revenue").over(company.orderBy("t").rangeBetween(-12, -12))
     growth = F.coalesce(F.median("change").over(company) / 12, F.lit(0.0))
@@ -32,11 +29,12 @@ def _expected_revenue(history: DataFrame, last: dt.date) -> DataFrame:
         history.where(F.col("revenue") > 0)
         .withColumns({"t": months_since("date", last), "log_revenue": F.ln("revenue")})
         .withColumn("change", F.col("log_revenue") - year_before)
-        .withColumn("growth", F.greatest(F.least(growth, F.lit(_MAX_LOG_GROWTH)), F.lit(-_MAX_LOG_GROWTH)))
+        .withColumn("growth", growth)
         .withColumn("ahead", F.explode(F.array(*[F.pmod(t + step - 1, F.lit(12)) + 1 for step in (-1, 0, 1)])))
         .groupBy("entity", F.add_months(F.lit(last), ahead).alias("date"))
         .agg(F.median(F.col("log_revenue") + F.col("growth") * (ahead - t)).alias("level"))
-        .select(*COMPANY_MONTH, F.exp(F.least("level", F.lit(_MAX_LOG_REVENUE))).alias("expected"))
+        .select(*COMPANY_MONTH, F.exp("level").alias("expected"))
+        .where(F.col("expected") < math.inf)
     )
 
 

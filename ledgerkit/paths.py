@@ -15,13 +15,22 @@ class ClusterPath:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
         """The absolute, percent-encoded URI, which means the same on every executor."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark's file readers report it."""
+        return self._system.makeQualified(self._path).toString()
+
+    def file_version(self) -> str | None:
+        """The file's size and time of change, which tell it from a replacement; None for a folder."""
+        status = self._system.getFileStatus(self._path)
+        return None if status.isDirectory() else f"{status.getLen()} bytes at {status.getModificationTime()}"
+
     def exists(self) -> bool:
         """Whether anything lies at the path."""
         return self._system.exists(self._path)
@@ -47,7 +56,7 @@ class ClusterPath:
             stream.close()
 
     def move_to(self, target: "ClusterPath") -> None:
-        """Rename the file, creating the target's folder if needed."""
+        """Rename the file or folder, creating the target's parent if needed."""
         self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri()} to {target.uri()}")

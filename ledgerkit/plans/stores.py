@@ -6,6 +6,7 @@ daily operation, call the jobs behind them with each new batch instead.
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from ledgerkit.jobs.workbook_refresh import extend_history, refresh_current_actu
 from ledgerkit.operators.restatements import as_overrides, impact, in_force
 from ledgerkit.schemas import COMPANY_MONTH, MOMENT, with_doubles
 from ledgerkit.scratch import scratch_scope
+from ledgerkit.sinks.merging import COMPANY_BUCKETS, MONTH_BUCKETS
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.tables import read_postings, read_table
 from ledgerkit.sources.workbooks import read_workbooks
@@ -45,26 +47,33 @@ def export_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = N
     with scratch_scope():
         ledger, budgets = read_table(spark, data_dir, "ledger"), read_table(spark, data_dir, "budgets")
         out = Output(spark, out_dir)
-        return exported_cells(export_ledger(ledger, budgets, out), out)
+        export_ledger(ledger, budgets, out)
+    return exported_cells(out)
 
 
-def _in_two_arrivals(workbooks: DataFrame, out: Output, job: Callable[[DataFrame, Output], DataFrame]) -> DataFrame:
+def _in_two_arrivals(workbooks: DataFrame, job: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run `job` when the first half of the files has arrived, and again when all have."""
     halfway = workbooks.agg(F.percentile_approx("workbook_id", 0.5)).first()[0]
-    job(workbooks.where(F.col("workbook_id") <= F.lit(halfway)), out)
-    return job(workbooks, out)
+    job(workbooks.where(F.col("workbook_id") <= F.lit(halfway)))
+    return job(workbooks)
 
 
-def refresh_actuals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_actuals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = COMPANY_BUCKETS
+) -> DataFrame:
     """Keep the stored actuals at each company's best workbook as files arrive; return monthly control totals."""
-    actuals = _in_two_arrivals(read_workbooks(spark, data_dir), Output(spark, out_dir), refresh_current_actuals)
+    refresh = partial(refresh_current_actuals, out=Output(spark, out_dir), buckets=buckets)
+    actuals = _in_two_arrivals(read_workbooks(spark, data_dir), refresh)
     months = actuals.groupBy(*COMPANY_MONTH, "workbook_id")
     return with_doubles(months.agg(F.count("*").alias("facts"), F.sum("value").alias("total")))
 
 
-def merge_workbook_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_workbook_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = COMPANY_BUCKETS
+) -> DataFrame:
     """Build one long stored history from rolling workbooks, each month from the newest file that has it."""
-    history = _in_two_arrivals(read_workbooks(spark, data_dir), Output(spark, out_dir), extend_history)
+    extend = partial(extend_history, out=Output(spark, out_dir), buckets=buckets)
+    history = _in_two_arrivals(read_workbooks(spark, data_dir), extend)
     return with_doubles(history.drop("saved_at"))
 
 
@@ -73,6 +82,7 @@ def incremental_pnl_refresh(
     data_dir: str,
     out_dir: str | None = None,
     cutoffs: Sequence[dt.date] = (dt.date(2025, 7, 1), dt.date(2025, 8, 1)),
+    buckets: int = MONTH_BUCKETS,
 ) -> DataFrame:
     """Build the stored monthly P&L from batches of bookings that are cut off at the start of the given days.
 
@@ -82,13 +92,16 @@ def incremental_pnl_refresh(
     reached = [F.col("booked_at") >= F.lit(day).cast(MOMENT) for day in sorted(cutoffs)]
     batches = [ledger.where(start & ~end) for start, end in pairwise([F.lit(True), *reached, F.lit(False)])]
     for number, bookings in enumerate(batches, 1):
-        add_bookings(bookings, number, out)
-    return with_doubles(add_bookings(batches[-1], len(batches), out).drop("gross_profit", "gross_margin"))
+        add_bookings(bookings, number, out, buckets=buckets)
+    pnl = add_bookings(batches[-1], len(batches), out, buckets=buckets)
+    return with_doubles(pnl.drop("gross_profit", "gross_margin"))
 
 
-def apply_restatements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_restatements(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = MONTH_BUCKETS
+) -> DataFrame:
     """Store the ledger's monthly figures and merge controllers' overrides into them: update, insert and delete."""
-    actuals = RestatedActuals(Output(spark, out_dir))
+    actuals = RestatedActuals(Output(spark, out_dir), buckets)
     actuals.load(read_table(spark, data_dir, "ledger"))
     actuals.restate(read_table(spark, data_dir, "restatements"))
     return with_doubles(actuals.read())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.schemas import with_doubles
+from ledgerkit.sinks.merging import COMPANY_BUCKETS, MONTH_BUCKETS
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.tables import read_table
 from ledgerkit.streaming import ledger, restatements, workbooks
@@ -17,30 +18,38 @@ def stream_ledger_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     return with_doubles(ledger.landed_totals(out))
 
 
-def stream_pnl_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_pnl_by_month(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = MONTH_BUCKETS
+) -> DataFrame:
     """Keep every company's monthly P&L live as journal lines arrive."""
     out = Output(spark, out_dir)
-    ledger.track_pnl(replay_table(data_dir, "ledger", out), out).awaitTermination()
-    return with_doubles(ledger.pnl_table(out).read())
+    ledger.track_pnl(replay_table(data_dir, "ledger", out), out, buckets=buckets).awaitTermination()
+    return with_doubles(ledger.pnl_table(out, buckets).read())
 
 
-def stream_revenue_vs_budget(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_revenue_vs_budget(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = COMPANY_BUCKETS
+) -> DataFrame:
     """Keep each company's year-to-date revenue against budget live, moving on as months and years begin."""
     out, budgets = Output(spark, out_dir), read_table(spark, data_dir, "budgets")
-    ledger.track_budget(replay_table(data_dir, "ledger", out), budgets, out).awaitTermination()
-    return with_doubles(ledger.standings_table(out).read().drop("year", "annual_budget"))
+    ledger.track_budget(replay_table(data_dir, "ledger", out), budgets, out, buckets=buckets).awaitTermination()
+    return with_doubles(ledger.standings_table(out, buckets).read().drop("year", "annual_budget"))
 
 
-def stream_restatements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_restatements(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = MONTH_BUCKETS
+) -> DataFrame:
     """Keep the override in force for each figure, from a feed with late and redelivered rows."""
     out = Output(spark, out_dir)
-    restatements.track_overrides(replay_table(data_dir, "restatements", out), out).awaitTermination()
-    overrides = with_doubles(restatements.overrides_table(out).read())
+    restatements.track_overrides(replay_table(data_dir, "restatements", out), out, buckets=buckets).awaitTermination()
+    overrides = with_doubles(restatements.overrides_table(out, buckets).read())
     return overrides.select("entity", "date", "business_unit", "account", "restatement_id", "value")
 
 
-def stream_workbook_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_workbook_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = COMPANY_BUCKETS
+) -> DataFrame:
     """Refresh a company's headline figures whenever a newer valid workbook of it arrives."""
     out = Output(spark, out_dir)
-    workbooks.track_kpis(replay_table(data_dir, "workbooks", out), out).awaitTermination()
-    return with_doubles(workbooks.kpi_table(out).read().where(F.col("month").isNotNull()).drop("saved_at"))
+    workbooks.track_kpis(replay_table(data_dir, "workbooks", out), out, buckets=buckets).awaitTermination()
+    return with_doubles(workbooks.kpi_table(out, buckets).read().where(F.col("month").isNotNull()).drop("saved_at"))

@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.display import format_amount, format_money, format_percent
-from ledgerkit.functions.markup import fill
+from ledgerkit.functions.markup import wrapped
 from ledgerkit.functions.months import CHART_CAPTION, SHEET_HEADING
 from ledgerkit.functions.ratios import margin
+from ledgerkit.operators.ordering import number_rows
+from ledgerkit.operators.skew import join_lookup
 from ledgerkit.rendering.marks import EBITDA_COLOUR, REVENUE_COLOUR, TEXT_COLOUR, box, draw, label, line, rule
+from ledgerkit.scratch import materialize
 
 
 class Frame(NamedTuple):
@@ -35,12 +38,13 @@ class Frame(NamedTuple):
 
 
 TREND_FRAME = Frame(40, 170, 555, 340)
-MARGIN_FRAME = Frame(40, 352, 290, 502)
-UNIT_FRAME = Frame(305, 352, 555, 502)
+MARGIN_FRAME = Frame(40, 352, 555, 502)
+# The unit chart's title and margins. The chart grows by `LINE_HEIGHT` for each line of each unit's name.
+UNIT_FRAME = Frame(40, 0, 555, 30)
+UNIT_TITLE = "Revenue by business unit, $ thousands"
+LINE_HEIGHT = 14
 
-# The unit chart has room for this many bars; in a larger company the last one sums the remaining units.
-UNIT_BARS = 10
-_UNIT_LABEL_LENGTH = 20
+_NAME_CHARACTERS = 34
 _MONTH_LABEL_WIDTH = 40
 _GRID_STEPS = 4
 
@@ -143,7 +147,7 @@ def trend_chart(pnl: DataFrame) -> DataFrame:
 
 def margin_chart(pnl: DataFrame) -> DataFrame:
     """The monthly EBITDA margin as a line, broken where there is no revenue."""
-    plot = MARGIN_FRAME.plot(label_width=34)
+    plot = MARGIN_FRAME.plot()
     return _time_chart(
         _with_axes(pnl, plot, "ebitda_margin"),
         plot,
@@ -155,31 +159,36 @@ def margin_chart(pnl: DataFrame) -> DataFrame:
     )
 
 
-def unit_chart(units: DataFrame) -> DataFrame:
-    """The revenue of a `unit_table` as horizontal bars, largest on top. The table has the names in full."""
-    plot, company = UNIT_FRAME.plot(label_width=102, right_margin=36), Window.partitionBy("entity")
-    bars = units.groupBy("entity", F.least("position", F.lit(UNIT_BARS)).alias("bar")).agg(
-        F.sum("revenue").alias("revenue"), F.count("*").alias("units"), F.min("business_unit").alias("name")
-    )
-    revenue, name = F.col("revenue").cast("double"), F.regexp_replace("name", r"\s+", " ")
-    start, end = F.least(revenue, F.lit(0.0)), F.greatest(revenue, F.lit(0.0))
-    low, high = F.min(start).over(company), F.max(end).over(company)
-    scale = F.coalesce(F.try_divide(F.lit(plot.width), high - low), F.lit(0.0))
-    placed = bars.withColumns(
-        {
-            "left": plot.left + (start - low) * scale,
-            "right": plot.left + (end - low) * scale,
-            "middle": plot.top + (F.col("bar") - 0.5) * plot.height / F.max("bar").over(company),
-            "caption": F.when(F.col("units") > 1, fill("{units} other units"))
-            .when(F.length(name) <= _UNIT_LABEL_LENGTH, name)
-            .otherwise(F.concat(F.substring(name, 1, _UNIT_LABEL_LENGTH - 1), F.lit("…"))),
-        }
-    )
-    middle = F.col("middle")
+def name_lines(units: DataFrame, name: Column) -> DataFrame:
+    """A stored `unit_table` with one row per line of each unit's wrapped `name`.
+
+    A line is a `part` of its name, from 0, and has a `position` in its company, from 1. `low` and `high` are the
+    ends of the company's revenue axis.
+    """
+    revenue, zero = F.col("revenue").cast("double"), F.lit(0.0)
+    ends = F.least(F.min(revenue), zero).alias("low"), F.greatest(F.max(revenue), zero).alias("high")
+    axes = materialize(units.groupBy("entity").agg(*ends), "revenue-axes")
+    ranked = join_lookup(units, axes, ["entity"], ["position"]).withColumnRenamed("position", "rank")
+    lines = ranked.select("*", F.posexplode(wrapped(name, _NAME_CHARACTERS)).alias("part", "name"))
+    return number_rows(lines, ["entity"], ["rank", "part"])
+
+
+def unit_bar(left: float, right: float, baseline: Column) -> Column:
+    """On the first of a unit's `name_lines`, its revenue as a bar on an axis from `left` to `right`."""
+    revenue, low = F.col("revenue").cast("double"), F.col("low")
+    scale = F.coalesce(F.try_divide(F.lit(right - left), F.col("high") - low), F.lit(0.0))
+    start, end = (left + (edge(revenue, F.lit(0.0)) - low) * scale for edge in (F.least, F.greatest))
+    bar = box(start, baseline - 7, end, baseline + 1, REVENUE_COLOUR, format_money(F.col("revenue")))
+    return F.when(F.col("part") == 0, bar)
+
+
+def unit_chart(lines: DataFrame) -> DataFrame:
+    """Every unit's revenue as a horizontal bar beside its whole name, largest on top, from `name_lines`."""
+    plot, y = UNIT_FRAME.plot(label_width=190, right_margin=60), 20 + F.col("position") * LINE_HEIGHT
     return draw(
-        placed,
-        F.when(F.col("bar") == 1, _title(UNIT_FRAME, "Revenue by business unit, $ thousands")),
-        box(F.col("left"), middle - 4, F.col("right"), middle + 4, REVENUE_COLOUR, format_money(F.col("revenue"))),
-        label(UNIT_FRAME.left, middle + 2.5, F.col("caption")),
-        label(F.col("right") + 3, middle + 2.5, format_amount(F.col("revenue"))),
+        lines,
+        F.when(F.col("position") == 1, _title(UNIT_FRAME, UNIT_TITLE)),
+        label(UNIT_FRAME.left, y, F.col("name")),
+        unit_bar(plot.left, plot.right, y),
+        F.when(F.col("part") == 0, label(UNIT_FRAME.right, y, format_amount(F.col("revenue")), anchor="end")),
     )

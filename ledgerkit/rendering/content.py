@@ -43,8 +43,12 @@ class ReportContent(NamedTuple):
     units: DataFrame
 
 
+def with_company_name(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """After `entity`, add its name as `company`, or the code if it has none, to at most one row per month."""
+    named = rows.join(companies.select("entity", "company_name"), "entity", "left")
+    return named.select("entity", F.coalesce("company_name", "entity").alias("company"), *rows.drop("entity").columns)
+
+
 def headlines(basis: DataFrame, companies: DataFrame) -> DataFrame:
-    """The latest headline figures as text, with the `company` name, or the code if it has none."""
-    texts = kpi_texts(latest(basis)).drop("month")
-    named = texts.join(companies.select("entity", "company_name"), "entity", "left")
-    return named.select("entity", F.coalesce("company_name", "entity").alias("company"), *texts.columns[1:])
+    """The latest headline figures as text, with the `company` name."""
+    return with_company_name(kpi_texts(latest(basis)).drop("month"), companies)

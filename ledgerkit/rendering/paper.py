@@ -1,7 +1,8 @@
 """The management report as marks on A4 pages.
 
-The first page has the headline figures, the three charts and the start of the unit table. A long table
-runs on over further pages, so no unit is left out and no name is cut short.
+The first page has the headline figures, two charts, and the start of the unit table, which has the bars of the
+third beside its names. A long table runs on over further pages, so no unit is left out and no name is cut short.
+Characters that the font lacks are shown by their code points, never dropped or replaced by look-alikes.
 """
 
 from functools import reduce
@@ -9,8 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.markup import fill
-from ledgerkit.operators.ordering import number_rows
+from ledgerkit.formats.pdf_writer import CHARACTERS, ESCAPE
+from ledgerkit.functions.markup import fill, with_escapes, wrapped
 from ledgerkit.operators.units import format_figures
 from ledgerkit.rendering import charts
 from ledgerkit.rendering.content import SUBTITLE, TILES, UNDEFINED, UNIT_HEADINGS, ReportContent
@@ -19,10 +20,10 @@ from ledgerkit.rendering.marks import NOTE_COLOUR, PANEL_COLOUR, SIGN_COLOURS, T
 _LEFT, _RIGHT = 40, 555
 _TILE_TOP, _TILE_BOTTOM, _TILE_GAP = 96, 156, 10
 _FIRST_TABLE_TOP, _LATER_TABLE_TOP, _TABLE_BOTTOM = 524, 104, 790
-_LINE_HEIGHT = 14
-_FIGURE_EDGES = {"revenue": 410, "ebitda": 480, "ebitda_margin": _RIGHT}
-# Up to 60 characters that end with a word if possible, or else any 60.
-_NAME_LINE = r".{1,60}(?:\s|\z)|.{1,60}"
+_BAR_EDGES = 225, 365
+_FIGURE_EDGES = {"revenue": 430, "ebitda": 490, "ebitda_margin": _RIGHT}
+_HEADING_CHARACTERS = 42
+_NOT_IN_FONT = "[^\\r\\n" + "".join(f"\\u{ord(character):04x}" for character in CHARACTERS) + "]"
 _ON_PAGE = ("entity", "page")
 
 
@@ -30,35 +31,45 @@ def _table_top() -> Column:
     return F.when(F.col("page") == 1, _FIRST_TABLE_TOP).otherwise(_LATER_TABLE_TOP)
 
 
-def _table_lines(units: DataFrame) -> DataFrame:
-    """The unit table with long names wrapped, each line with its `page` and baseline `y`."""
-    name_lines = F.posexplode_outer(F.regexp_extract_all("business_unit", F.lit(_NAME_LINE), 0))
-    wrapped = format_figures(units).selectExpr("*", "position AS rank").drop("position")
-    lines = number_rows(wrapped.select("*", name_lines.alias("part", "name")), ["entity"], ["rank", "part"])
-    per_page = (_TABLE_BOTTOM - _LATER_TABLE_TOP) // _LINE_HEIGHT
-    slot = F.col("position") - 1 + (_FIRST_TABLE_TOP - _LATER_TABLE_TOP) // _LINE_HEIGHT
-    return lines.fillna({"part": 0, "ebitda_margin": UNDEFINED}).withColumns(
-        {"page": F.floor(slot / per_page) + 1, "y": _LATER_TABLE_TOP + (slot % per_page + 1) * _LINE_HEIGHT}
+def _printable(name: str) -> Column:
+    return with_escapes(F.col(name), _NOT_IN_FONT, ESCAPE)
+
+
+def _heading_lines() -> Column:
+    return wrapped(_printable("company"), _HEADING_CHARACTERS)
+
+
+def _table_lines(headlines: DataFrame, units: DataFrame) -> DataFrame:
+    """The table's lines with their `page` and baseline `y`. A company name too long for the heading comes first."""
+    long_names = headlines.where(F.size(_heading_lines()) > 1)
+    preface = long_names.select("entity", fill("Units of {company}").alias("business_unit"), F.lit(0).alias("position"))
+    lines = charts.name_lines(units.unionByName(preface, allowMissingColumns=True), _printable("business_unit"))
+    per_page = (_TABLE_BOTTOM - _LATER_TABLE_TOP) // charts.LINE_HEIGHT
+    slot = F.col("position") - 1 + (_FIRST_TABLE_TOP - _LATER_TABLE_TOP) // charts.LINE_HEIGHT
+    return lines.withColumns(
+        {"page": F.floor(slot / per_page) + 1, "y": _LATER_TABLE_TOP + (slot % per_page + 1) * charts.LINE_HEIGHT}
     )
 
 
 def _table_marks(lines: DataFrame) -> DataFrame:
-    y, starts_unit = F.col("y"), F.col("part") == 0
+    y, starts_unit = F.col("y"), (F.col("part") == 0) & (F.col("rank") > 0)
+    texts = format_figures(lines.withColumn("bar", charts.unit_bar(*_BAR_EDGES, y))).fillna(UNDEFINED, "ebitda_margin")
     figures = [label(edge, y, F.col(name), 8, TEXT_COLOUR, "end") for name, edge in _FIGURE_EDGES.items()]
-    once = [F.when(starts_unit, mark) for mark in (rule(_LEFT, _RIGHT, y - 10), *figures)]
-    return draw(lines, label(_LEFT, y, F.col("name"), 8, TEXT_COLOUR), *once, keep=_ON_PAGE)
+    once = [F.when(starts_unit, mark) for mark in (rule(_LEFT, _RIGHT, y - 10), F.col("bar"), *figures)]
+    return draw(texts, label(_LEFT, y, F.col("name"), 8, TEXT_COLOUR), *once, keep=_ON_PAGE)
 
 
 def _page_furniture(pages: DataFrame) -> DataFrame:
     """What every page repeats: the heading, the table's headings and the page number."""
-    company_size = F.least(F.lit(18), 700 / F.greatest(F.length("company"), F.lit(1)))
+    heading = F.concat(_heading_lines()[0], F.when(F.size(_heading_lines()) > 1, "…").otherwise(""))
     return draw(
         pages,
-        label(_LEFT, 56, F.col("company"), company_size, TEXT_COLOUR, bold=True),
+        label(_LEFT, 56, heading, 15, TEXT_COLOUR, bold=True),
         label(_RIGHT, 56, F.col("period"), 11, TEXT_COLOUR, "end"),
         label(_LEFT, 72, SUBTITLE, 9),
         rule(_LEFT, _RIGHT, 82),
         label(_LEFT, _table_top(), UNIT_HEADINGS["business_unit"], 8),
+        label(_BAR_EDGES[0], _table_top(), charts.UNIT_TITLE, 8),
         *[label(edge, _table_top(), UNIT_HEADINGS[name], 8, anchor="end") for name, edge in _FIGURE_EDGES.items()],
         label(_RIGHT, _TABLE_BOTTOM + 22, fill("Page {page}"), anchor="end"),
         keep=_ON_PAGE,
@@ -89,9 +100,9 @@ def _tile_marks(headlines: DataFrame) -> DataFrame:
 def document_marks(content: ReportContent) -> DataFrame:
     """Everything that is drawn in every company's report, by `page`."""
     headlines, pnl, units = content
-    lines = _table_lines(units)
+    lines = _table_lines(headlines, units)
     pages = headlines.select("entity", F.lit(1).alias("page")).unionByName(lines.select(*_ON_PAGE)).distinct()
-    front = [_tile_marks(headlines), charts.trend_chart(pnl), charts.margin_chart(pnl), charts.unit_chart(units)]
+    front = [_tile_marks(headlines), charts.trend_chart(pnl), charts.margin_chart(pnl)]
     return (
         reduce(DataFrame.unionByName, front)
         .withColumn("page", F.lit(1))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.accounts import statement_order
 from ledgerkit.functions.amounts import or_zero, total
-from ledgerkit.functions.markup import escaped, fill
+from ledgerkit.functions.markup import escaped, fill, with_escapes
 from ledgerkit.functions.months import SHEET_HEADING
 from ledgerkit.operators.ordering import number_rows
 from ledgerkit.operators.periods import calendars
@@ -14,8 +14,6 @@ from ledgerkit.schemas import LINE, UNIT
 from ledgerkit.scratch import materialize
 from ledgerkit.settings import DEFAULT_ROLES, DEFAULT_TEMPLATE, AccountRoles, SheetTemplate
 
-# A worksheet ends at row 1,048,576. A longer one is continued in further volumes.
-VOLUME_ROWS = 1_048_000
 _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff]"
 
 
@@ -40,13 +38,8 @@ def unit_blocks(lines: DataFrame, roles: AccountRoles = DEFAULT_ROLES) -> DataFr
 
 def _text_cell(text: Column | str) -> Column:
     """A `<c>` element for a string; null gives a blank cell. What XML cannot hold is written as `_xHHHH_`."""
-
-    def encode(character: Column) -> Column:
-        return F.when(character.rlike(_NOT_IN_XML), F.format_string("_x%04X_", F.ascii(character))).otherwise(character)
-
     literal = F.regexp_replace(F.lit(text), "_(?=x[0-9A-Fa-f]{4})", "_x005F_")
-    encoded = F.array_join(F.transform(F.split(literal, ""), encode), "")
-    safe = escaped(F.when(literal.rlike(_NOT_IN_XML), encoded).otherwise(literal))
+    safe = escaped(with_escapes(literal, _NOT_IN_XML, "_x%04X_"))
     cell = fill('<c t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>', text=safe)
     return F.coalesce(cell, F.lit("<c/>"))
 
@@ -62,16 +55,10 @@ def _row(sheet: str, row_idx: Column | int, *cells: Column) -> Column:
 
 
 def _rows(source: DataFrame, *rows: Column) -> DataFrame:
-    return source.select("entity", "volume", F.inline(F.array(*rows)))
-
+    return source.select("entity", F.inline(F.array(*rows)))
 
-def _in_volumes(numbered: DataFrame, volume_rows: int) -> DataFrame:
-    """Split `position` into a `volume`, from 0, and the position within it."""
-    before = F.col("position") - 1
-    return numbered.withColumns({"volume": F.floor(before / volume_rows), "position": before % volume_rows + 1})
 
-
-def _top_rows(volumes: DataFrame, template: SheetTemplate) -> DataFrame:
+def _top_rows(headings: DataFrame, template: SheetTemplate) -> DataFrame:
     """The banners and headings of both sheets."""
     labels = [_text_cell(template.unit_heading), _text_cell(template.account_heading)]
     month_labels = F.transform("months", lambda month: _text_cell(F.date_format(month, SHEET_HEADING)))
@@ -84,7 +71,7 @@ def _top_rows(volumes: DataFrame, template: SheetTemplate) -> DataFrame:
         if heading_row > 1:
             rows.append(_row(sheet, 1, _text_cell(fill(f"{{entity}}: {subject} in thousands of US dollars"))))
         rows.append(_row(sheet, heading_row, *labels, amount_headings))
-    return _rows(volumes, *rows)
+    return _rows(headings, *rows)
 
 
 def workbook_rows(
@@ -92,9 +79,8 @@ def workbook_rows(
     budgets: DataFrame,
     template: SheetTemplate = DEFAULT_TEMPLATE,
     roles: AccountRoles = DEFAULT_ROLES,
-    volume_rows: int = VOLUME_ROWS,
 ) -> DataFrame:
-    """The `xml` of every row of every company's workbook, by `volume`, `sheet` and `row_idx`.
+    """The `xml` of every row of every company's workbook, by `sheet` and `row_idx`.
 
     Facts with a null or empty unit or account are left out, since the layout cannot tell them from blanks.
     """
@@ -110,8 +96,8 @@ def workbook_rows(
     headings = materialize(calendars(used_months), "calendars")
     position, unit, account = F.col("position"), F.col("business_unit"), _text_cell(F.col("account"))
 
-    blocks = _in_volumes(unit_blocks(lines, roles), volume_rows)
-    unit_label = _text_cell(F.when(position == 1, unit).otherwise(F.col("unit_label")))
+    blocks = unit_blocks(lines, roles)
+    unit_label = _text_cell(F.col("unit_label"))
     amounts = F.transform("months", lambda month: _number_cell(or_zero(F.col("amounts")[month])))
     pnl_rows = _rows(
         join_lookup(blocks, headings, ["entity"], spread_by=LINE),
@@ -119,9 +105,7 @@ def workbook_rows(
     )
 
     budgeted = join_lookup(budgets, headings.select("entity"), ["entity"], LINE, "left_semi")
-    plans = _in_volumes(number_rows(budgeted, ["entity"], ["business_unit", "account", "budget"]), volume_rows)
+    plans = number_rows(budgeted, ["entity"], ["business_unit", "account", "budget"])
     budget_cells = (_text_cell(unit), account, _number_cell(F.col("budget")))
     budget_rows = _rows(plans, _row(template.budget_sheet, template.budget_heading_row + position, *budget_cells))
-
-    volumes = blocks.select("entity", "volume").union(plans.select("entity", "volume")).distinct()
-    return _top_rows(volumes.join(headings, "entity"), template).union(pnl_rows).union(budget_rows)
+    return _top_rows(headings, template).union(pnl_rows).union(budget_rows)

@@ -15,8 +15,6 @@ from ledgerkit.operators.units import format_figures
 from ledgerkit.rendering import charts, marks
 from ledgerkit.rendering.content import SUBTITLE, TILES, UNDEFINED, UNIT_HEADINGS, ReportContent, Tile
 
-FRAGMENT_ORDER = ("section", "rank", "html")
-
 _STYLE = f"""
 @page {{ size: A4; margin: 14mm }}
 body {{ font: 13px/1.4 Helvetica, Arial, sans-serif; color: {marks.TEXT_COLOUR}; background: white;
@@ -48,10 +46,24 @@ def _tile(tile: Tile) -> str:
     return f"<div><dt>{tile.title}</dt> <dd>{figures}</dd></div>\n"
 
 
+def _svg_opening(frame: charts.Frame, height: float | str) -> str:
+    return f'<svg role="img" width="{frame.width}pt" viewBox="{frame.left} {frame.top} {frame.width} {height}">'
+
+
+def _elements(drawn: DataFrame) -> DataFrame:
+    return drawn.select("entity", F.col("layer").alias("rank"), marks.as_svg().alias("html"))
+
+
 def _chart(frame: charts.Frame, drawn: DataFrame) -> list[str | DataFrame]:
-    view = f"{frame.left} {frame.top} {frame.width} {frame.height}"
-    elements = drawn.select("entity", F.col("layer").alias("rank"), marks.as_svg().alias("html"))
-    return [f'<svg role="img" width="{frame.width}pt" viewBox="{view}">', elements, "</svg>\n"]
+    return [_svg_opening(frame, frame.height), _elements(drawn), "</svg>\n"]
+
+
+def _unit_chart(headlines: DataFrame, units: DataFrame) -> list[str | DataFrame]:
+    lines = charts.name_lines(units, F.col("business_unit"))
+    height = charts.UNIT_FRAME.height + F.zeroifnull("count") * charts.LINE_HEIGHT
+    opening = fill(_svg_opening(charts.UNIT_FRAME, "{height}"), height=height).alias("html")
+    sized = headlines.join(lines.groupBy("entity").count(), "entity", "left")
+    return [sized.select("entity", F.lit(0).alias("rank"), opening), _elements(charts.unit_chart(lines)), "</svg>\n"]
 
 
 def _table(title: str, first_heading: str, rows: DataFrame, name: Column, rank: Column) -> list[str | DataFrame]:
@@ -62,14 +74,14 @@ def _table(title: str, first_heading: str, rows: DataFrame, name: Column, rank:
 
 
 def page_fragments(content: ReportContent) -> DataFrame:
-    """The `html` fragments of every company's page, to be put together in `FRAGMENT_ORDER`."""
+    """The `html` fragments of every company's page, to be put together by `section` and `rank`."""
     headlines, pnl, units = content
     outline = [
         f"{_OPENING}<dl>{''.join(map(_tile, TILES))}</dl>\n",
         *_chart(charts.TREND_FRAME, charts.trend_chart(pnl)),
         *_table("Business units", "Business unit", units, escaped("business_unit"), F.col("position")),
         *_chart(charts.MARGIN_FRAME, charts.margin_chart(pnl)),
-        *_chart(charts.UNIT_FRAME, charts.unit_chart(units)),
+        *_unit_chart(headlines, units),
         *_table("Month by month", "Month", pnl, F.date_format("date", PICKER_LABEL), F.unix_date("date")),
         "</body></html>\n",
     ]
@@ -85,5 +97,5 @@ def page_fragments(content: ReportContent) -> DataFrame:
 
 
 def whole_pages(fragments: DataFrame) -> DataFrame:
-    """Each company's `page` as a single value, for callers that want pages in a table rather than in files."""
+    """Each company's `page` as a single value."""
     return fragments.groupBy("entity").agg(joined_in_order(F.col("html"), "section", "rank").alias("page"))

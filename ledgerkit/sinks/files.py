@@ -4,31 +4,13 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerkit.formats.tasks import Packer, deliver_files
+from ledgerkit.formats.tasks import DELIVERED, Packer, deliver_files
 from ledgerkit.paths import ClusterPath, subpath
 from ledgerkit.sinks.tables import Output
 
 
-def file_name(extension: str, volume: Column | int = 0) -> Column:
-    """The `file_name` for a row's `entity`: `acme.pdf`, and `acme+1.pdf` and so on for further volumes.
-
-    A company code that is not safe as a file name is simplified, and gets a digest that keeps it apart.
-    """
-    entity = F.col("entity")
-    readable = F.substring(F.regexp_replace(entity, "[^A-Za-z0-9]+", "-"), 1, 60)
-    is_safe = entity.rlike(r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z")
-    stem = F.when(is_safe, entity).otherwise(F.concat(readable, F.lit("~"), F.sha2(entity, 224)))
-    suffix = F.nullif(F.lit(volume), F.lit(0)).cast("string")
-    return F.concat(F.concat_ws("+", stem, suffix), F.lit(f".{extension}")).alias("file_name")
-
-
-def volume_of(name: Column | str) -> Column:
-    """The volume number in a `file_name`."""
-    return F.coalesce(F.regexp_extract(name, r"\+([0-9]+)\.", 1).try_cast("long"), F.lit(0))
-
-
 def files_folder(out: Output, name: str) -> str:
     """Where `write_files` puts the files that it lists in the table `name`."""
     return subpath(out.path(name), "files")
@@ -37,16 +19,16 @@ def files_folder(out: Output, name: str) -> str:
 def write_files(
     out: Output, name: str, parts: DataFrame, order: Sequence[Column | str], payload: Sequence[str], pack: Packer
 ) -> DataFrame:
-    """Write one file per `file_name` of `parts`, and return the stored list of `entity`, `file_name` and `size`.
+    """Write one file per `file_name` of `parts`; return the stored list of `entity`, `file_name`, `size`, `warning`.
 
-    A file's parts are sorted by `order` and streamed to `pack` as tuples of the `payload` columns. The
-    files lie inside the table that lists them, so they are replaced along with it, and its `_SUCCESS`
-    marker vouches for them.
+    A file's parts are sorted by `order` and streamed through `pack` as tuples of the `payload` columns; without
+    an `order`, each row is a whole file. The files lie inside the table that lists them, so they are replaced along
+    with it, and its `_SUCCESS` marker vouches for them.
     """
     folder = ClusterPath(out.spark, files_folder(out, name))
-    ordered = parts.repartition("file_name").sortWithinPartitions("file_name", *order)
+    ordered = parts.repartition("file_name").sortWithinPartitions("file_name", *order) if order else parts
     deliveries = ordered.select("entity", "file_name", *payload).mapInArrow(
-        partial(deliver_files, folder_uri=folder.uri(), pack=pack), "entity string, file_name string, size long"
+        partial(deliver_files, folder_uri=folder.uri(), pack=pack), from_arrow_schema(DELIVERED)
     )
     listed = out.write(name, deliveries)
     # Without any parts no task has run, but readers should still find an empty folder.

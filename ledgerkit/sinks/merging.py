@@ -1,11 +1,13 @@
 """Merging changes into a partitioned Parquet table, safely across stops and replays.
 
-Spark's dynamic partition overwrite replaces only the partitions that a batch touches, but it is not
-atomic: a stop can leave some replaced and one missing. So their new contents are staged first and a
-note marks them as pending. Publishing them can then be repeated until it has succeeded once.
+A merge reads and writes only the partitions that its changes fall in. Their new contents are written once, into
+the table's journal, and a note marks them as pending. Then each is swapped with the live partition by two renames,
+which can be repeated until all have succeeded. A merge deletes nothing: the partitions that it replaced stay in
+`<name>.journal/merges/<id>/replaced`, for as long as the folder's retention policy keeps them.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerkit.paths import ClusterPath, subpath
-from ledgerkit.schemas import INTEGER, conform
+from ledgerkit.schemas import TEXT, conform
 from ledgerkit.scratch import materialize, scratch_scope
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.tables import read_if_present
@@ -25,14 +27,21 @@ from ledgerkit.sources.tables import read_if_present
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 PARTITION = "part"
-DEFAULT_BUCKETS = 8
-# Partitions like `part=202501`, for tables whose changes cluster in recent months.
-BY_MONTH = "year(date) * 100 + month(date)"
+COMPANY_BUCKETS = 64
+MONTH_BUCKETS = 4
+_ROWS_PER_TASK = 2_000_000
 
 
-def by_company(buckets: int = DEFAULT_BUCKETS) -> str:
-    """A fixed number of partitions, each with all rows of some companies."""
-    return f"int(pmod(xxhash64(entity), {buckets:d}))"
+def by_company(buckets: int = COMPANY_BUCKETS) -> str:
+    """Partitions like `part=b7`: a fixed number of `buckets`, each with all rows of some companies."""
+    if buckets < 1:
+        raise ValueError(f"a table needs at least one bucket, not {buckets}")
+    return f"concat('b', pmod(xxhash64(entity), {buckets:d}))"
+
+
+def by_month(buckets: int = MONTH_BUCKETS) -> str:
+    """Partitions like `part=2025-01-b7`: each month split `by_company`, for changes that cluster in few months."""
+    return f"concat(date_format(date, 'yyyy-MM-'), {by_company(buckets)})"
 
 
 def without_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,21 +53,20 @@ def without_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Da
 class MergedTable:
     """The table `name` of an output folder, with its notes in `<name>.journal`. It takes one writer at a time.
 
-    `partition` is the SQL expression for a row's partition number, such as `BY_MONTH` or `by_company()`. It
-    must have few distinct values. Like the schema, it is fixed when the table is first written.
+    `partition` is the SQL expression for the name of a row's partition, `by_month()` or `by_company()`. Like the
+    schema, it is fixed when the table is first written.
     """
 
     def __init__(self, out: Output, name: str, schema: T.StructType, partition: str) -> None:
         usage = f"merged into; {schema.simpleString()} partitioned by {partition}"
         self._path, self._journal = out.claim(name, usage), out.claim(f"{name}.journal", usage)
         self._spark, self._schema, self._partition = out.spark, schema, F.expr(partition)
-        self._stored_schema = T.StructType([*schema, T.StructField(PARTITION, INTEGER)])
-        self._staged = subpath(self._journal, "staged")
+        self._stored_schema = T.StructType([*schema, T.StructField(PARTITION, TEXT)])
         self._pending = self._note("pending.json")
 
     def read(self) -> DataFrame:
         """The table's rows. A merge that is under way, or was cut short and not yet resumed, may show in part."""
-        return self._stored().drop(PARTITION)
+        return read_if_present(self._spark, self._path, self._stored_schema).drop(PARTITION)
 
     def merge(self, changes: DataFrame, combine: Combine, batch: str | None = None) -> None:
         """Replace the partitions that `changes` fall in by `combine(their rows, changes)`.
@@ -69,15 +77,11 @@ class MergedTable:
         self._publish_pending()
         if self._receipt(batch).exists():
             return
+        merge_id = uuid.uuid4().hex
         with scratch_scope():
-            changes = materialize(changes, "changes")
-            touched = self._distinct(changes, self._partition)
-            affected = self._stored().where(F.col(PARTITION).isin(touched)).drop(PARTITION)
-            merged = conform(combine(affected, changes), self._schema, "the merged table")
-            partitioned = merged.withColumn(PARTITION, self._partition).hint("rebalance", PARTITION)
-            partitioned.write.mode("overwrite").parquet(self._staged)
+            touched = self._stage(materialize(changes, "changes"), combine, self._merge_folder(merge_id, "staged"))
         draft = self._note("draft.json")
-        draft.write_text(json.dumps({"batch": batch, "partitions": touched}))
+        draft.write_text(json.dumps({"batch": batch, "id": merge_id, "partitions": touched}))
         draft.move_to(self._pending)
         self._publish_pending()
 
@@ -90,28 +94,45 @@ class MergedTable:
 
         self.merge(changes, replace)
 
+    def _stage(self, changes: DataFrame, combine: Combine, staged: str) -> list[str]:
+        """Write the new contents of the partitions that `changes` touch, and return their folder names."""
+        sizes = {f"{PARTITION}={name}": rows for name, rows in changes.groupBy(self._partition).count().collect()}
+        if not sizes:
+            return []
+        live = [subpath(self._path, name) for name in sizes if self._place(self._path, name).exists()]
+        affected = self._spark.read.schema(self._schema).parquet(*live)
+        merged = conform(combine(affected, changes), self._schema, "the merged table")
+
+        # Ranges keep a small partition in one file, and split a large one over tasks by the hash of its rows.
+        rows = sum(sizes.values()) + (affected.count() if live else 0)
+        tasks = max(math.ceil(rows / _ROWS_PER_TASK), min(len(sizes), self._spark.sparkContext.defaultParallelism))
+        row_hash = F.xxhash64(*merged.columns)
+        dealt = merged.withColumn(PARTITION, self._partition).repartitionByRange(tasks, PARTITION, row_hash)
+        dealt.write.partitionBy(PARTITION).parquet(staged)
+        for emptied in (name for name in sizes if not self._place(staged, name).exists()):
+            affected.limit(0).write.parquet(subpath(staged, emptied))
+        return sorted(sizes)
+
     def _publish_pending(self) -> None:
         if not self._pending.exists():
             return
         note = json.loads(self._pending.read_text())
-        staged = self._spark.read.schema(self._stored_schema).parquet(self._staged)
-        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(PARTITION).parquet(self._path)
-        # A dynamic overwrite passes over partitions for which it has no rows.
-        for emptied in set(note["partitions"]) - set(self._distinct(staged, F.col(PARTITION))):
-            nothing = staged.drop(PARTITION).limit(0)
-            nothing.write.mode("overwrite").parquet(subpath(self._path, f"{PARTITION}={emptied}"))
+        for name in note["partitions"]:
+            staged, live = self._place(self._merge_folder(note["id"], "staged"), name), self._place(self._path, name)
+            if staged.exists():
+                if live.exists():
+                    live.move_to(self._place(self._merge_folder(note["id"], "replaced"), name))
+                staged.move_to(live)
         self._pending.move_to(self._receipt(note["batch"]))
 
-    def _stored(self) -> DataFrame:
-        return read_if_present(self._spark, self._path, self._stored_schema)
+    def _merge_folder(self, merge_id: str, name: str) -> str:
+        return subpath(self._journal, "merges", merge_id, name)
+
+    def _place(self, folder: str, *names: str) -> ClusterPath:
+        return ClusterPath(self._spark, subpath(folder, *names))
 
     def _note(self, *names: str) -> ClusterPath:
-        return ClusterPath(self._spark, subpath(self._journal, *names))
+        return self._place(self._journal, *names)
 
     def _receipt(self, batch: str) -> ClusterPath:
         return self._note("applied", f"batch-{quote(batch, safe='')}.json")
-
-    @staticmethod
-    def _distinct(rows: DataFrame, partition: Column) -> list[int]:
-        return sorted(number for (number,) in rows.select(partition).distinct().collect())

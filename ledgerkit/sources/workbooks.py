@@ -3,23 +3,20 @@
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerkit.formats.tasks import decode_workbooks
+from ledgerkit.formats.tasks import LISTED, decode_workbooks, file_reader, list_files
+from ledgerkit.functions.file_names import entity_of
 from ledgerkit.operators.ordering import row_block
 from ledgerkit.operators.skew import join_lookup
 from ledgerkit.paths import ClusterPath
-from ledgerkit.schemas import LONG, TEXT, WORKBOOKS, conform, require_columns, table_schema
+from ledgerkit.schemas import LONG, TEXT, WORKBOOKS, conform, table_schema
 from ledgerkit.sources.tables import ANY_FILE_AGE, read_table, table_path
 
-# A file larger than this is unpacked by several tasks, each of which takes a share of its rows.
-SHARE_BYTES = 2**20
-_MAX_SHARES = 16
-
 _FILE_COLUMNS = ("workbook_id", "entity", "file_path", "saved_at")
-_SIZED_WORKBOOKS = table_schema(WORKBOOKS, size=LONG)
 _CELL = table_schema(col_idx=LONG, cell_type=TEXT, cell_text=TEXT)
 _DECODED = table_schema(damage=TEXT, sheet=TEXT, row_idx=LONG, cells=T.ArrayType(_CELL))
 _BINARY_FILE = table_schema(path=TEXT, modificationTime=T.TimestampType(), length=LONG, content=T.BinaryType())
@@ -30,22 +27,38 @@ def _as_workbooks(files: DataFrame) -> DataFrame:
     """A file's stem is its company. Saving a file again gives it a new id, so it counts as a new delivery."""
     described = files.select(
         F.xxhash64("path", "modificationTime", "length").alias("workbook_id"),
-        F.regexp_extract("path", r"([^/]*)\.[^./]*\z", 1).alias("entity"),
+        entity_of("path").alias("entity"),
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("saved_at"),
         "content",
-        F.col("length").alias("size"),
     )
-    return conform(described, _SIZED_WORKBOOKS, "workbooks")
+    return conform(described, WORKBOOKS, "workbooks")
+
+
+def _read_listed(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
+    """Spark's own reader passes over empty and hidden files in silence, so tasks list and read the folder."""
+    place = ClusterPath(spark, folder)
+    lister = partial(list_files, folder_uri=place.uri(), extension=".xlsx")
+    listed = spark.range(1, numPartitions=1).mapInArrow(lister, from_arrow_schema(LISTED)).where(wanted)
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    content = F.arrow_udf(file_reader(place.uri()), T.BinaryType())("name")
+    path = F.concat(F.lit(f"{place.qualified()}/"), "name")
+    files = listed.repartition(tasks, "name").select(path, "modified", "size", content)
+    return _as_workbooks(files.toDF(*_BINARY_FILE.names))
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The XLSX files in and below `folder`, in the schema of the workbooks table and with their `size`."""
-    return _as_workbooks(spark.read.format("binaryFile").options(**_XLSX_FILES).load(folder))
+    """Every XLSX file in and below `folder`, in the schema of the workbooks table. Contents are read only if used."""
+    return _read_listed(spark, folder, F.lit(True))
+
+
+def unwatched_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that `watch_workbook_folder` cannot see: empty ones, and those under a name starting `_` or `.`."""
+    return _read_listed(spark, folder, (F.col("size") == 0) | F.col("name").rlike("(^|/)[_.]"))
 
 
 def watch_workbook_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """`read_workbook_folder` as a stream. Spark picks up new paths only, so deliver each version to its own."""
+    """The XLSX files arriving in `folder`. Spark picks up new paths only, so deliver each version to its own."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxFileAge", ANY_FILE_AGE)
     return _as_workbooks(reader.options(maxFilesPerTrigger=files_per_batch, **_XLSX_FILES).load(folder))
 
@@ -54,7 +67,7 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks table of `data_dir` or, if it has none, the XLSX files in and below it."""
     if not ClusterPath(spark, table_path(data_dir, "workbooks")).exists():
         files = read_workbook_folder(spark, data_dir)
-        if files.drop("content").isEmpty():
+        if not ClusterPath(spark, data_dir).exists() or files.drop("content").isEmpty():
             raise FileNotFoundError(f"{data_dir} holds neither a workbooks table nor XLSX files")
         return files
     workbooks = read_table(spark, data_dir, "workbooks")
@@ -63,21 +76,6 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.repartition(cores, "workbook_id") if len(workbooks.inputFiles()) < cores else workbooks
 
 
-def _in_shares(workbooks: DataFrame) -> DataFrame:
-    """One row per `share` of a file. Only large files have several, and only they are shuffled."""
-    if "size" not in workbooks.columns:
-        workbooks = workbooks.withColumn("size", F.octet_length("content"))
-    files, size = conform(workbooks, _SIZED_WORKBOOKS, "workbooks"), F.col("size")
-    small = files.where(size.isNull() | (size <= SHARE_BYTES)).withColumns({"shares": F.lit(1), "share": F.lit(0)})
-    large = (
-        files.where(size > SHARE_BYTES)
-        .withColumn("shares", F.least(F.ceil(size / SHARE_BYTES), F.lit(_MAX_SHARES)))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartition(max(_MAX_SHARES, workbooks.sparkSession.sparkContext.defaultParallelism))
-    )
-    return large.unionByName(small).drop("size")
-
-
 def decode(workbooks: DataFrame, sheets: Collection[str] | None = None) -> DataFrame:
     """Unpack the files, or only their named `sheets`; other sheets are still checked for damage.
 
@@ -85,15 +83,14 @@ def decode(workbooks: DataFrame, sheets: Collection[str] | None = None) -> DataF
     empty ones leave a trace, sheets also have records without `row_idx`, and files records without `sheet`.
     Damage may come to light after rows have been read, so store the result and ask `file_states` about it.
     """
-    require_columns(workbooks, WORKBOOKS.names, "workbooks")
     schema = T.StructType([*(WORKBOOKS[name] for name in _FILE_COLUMNS), *_DECODED])
     wanted = None if sheets is None else frozenset(sheets)
-    return _in_shares(workbooks).mapInArrow(partial(decode_workbooks, sheets=wanted), schema)
+    return conform(workbooks, WORKBOOKS, "workbooks").mapInArrow(partial(decode_workbooks, sheets=wanted), schema)
 
 
 def file_states(decoded: DataFrame) -> DataFrame:
     """One row per `decoded` file, with the `damage` found in it, if any."""
-    return decoded.where(F.col("sheet").isNull()).groupBy(*_FILE_COLUMNS).agg(F.max("damage").alias("damage"))
+    return decoded.where(F.col("sheet").isNull()).select(*_FILE_COLUMNS, "damage")
 
 
 def cells_of(decoded: DataFrame) -> DataFrame:

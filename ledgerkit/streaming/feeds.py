@@ -22,18 +22,20 @@ def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: in
 def replay_table(data_dir: str, name: str, out: Output, batches: int = 3) -> DataFrame:
     """A stored input table as a stream of about `batches` batches, to start a streaming job from history.
 
-    A table with enough files is streamed where it lies. One with too few is first split, once per output
-    folder, so that a resumed job finds the files it has already seen.
+    A folder is streamed where it lies, so every run takes in the files that have been added since. A table that is
+    a single file cannot grow; it is split once per output folder, and is refused if it has been replaced since.
     """
     spark, folder = out.spark, table_path(data_dir, name)
-    table = read_table(spark, data_dir, name)
-    if len(table.inputFiles()) < batches:
-        folder = out.claim(f"{name}_inbox")
-        if not ClusterPath(spark, subpath(folder, "_SUCCESS")).exists():
+    table, source = read_table(spark, data_dir, name), ClusterPath(spark, folder)
+    version = source.file_version()
+    inbox = out.claim(f"{name}_inbox", f"a stream of {source.qualified()}, {version or 'a folder'}")
+    ClusterPath(spark, inbox).make_folder()
+    if version:
+        if not ClusterPath(spark, subpath(inbox, "_SUCCESS")).exists():
             rows_per_file = math.ceil(table.count() / batches)
-            table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        table = spark.read.schema(INPUTS[name]).parquet(folder)
-    return watch_table(spark, folder, name, math.ceil(len(table.inputFiles()) / batches))
+            table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+        folder, table = inbox, spark.read.schema(INPUTS[name]).parquet(inbox)
+    return watch_table(spark, folder, name, max(1, math.ceil(len(table.inputFiles()) / batches)))
 
 
 def start(writer: DataStreamWriter, out: Output, name: str, every: str | None) -> StreamingQuery:

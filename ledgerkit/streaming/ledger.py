@@ -22,7 +22,7 @@ from ledgerkit.schemas import (
     table_schema,
 )
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
-from ledgerkit.sinks.merging import BY_MONTH, DEFAULT_BUCKETS, MergedTable, by_company, without_keys
+from ledgerkit.sinks.merging import COMPANY_BUCKETS, MONTH_BUCKETS, MergedTable, by_company, by_month, without_keys
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.tables import read_if_present
 from ledgerkit.streaming.feeds import start, start_merging
@@ -62,20 +62,24 @@ def landed_totals(out: Output) -> DataFrame:
     )
 
 
-def pnl_table(out: Output) -> MergedTable:
+def pnl_table(out: Output, buckets: int = MONTH_BUCKETS) -> MergedTable:
     """The table that `track_pnl` keeps."""
-    return MergedTable(out, "pnl", MONTHLY_PNL, BY_MONTH)
+    return MergedTable(out, "pnl", MONTHLY_PNL, by_month(buckets))
 
 
 def track_pnl(
-    lines: DataFrame, out: Output, every: str | None = None, roles: AccountRoles = DEFAULT_ROLES
+    lines: DataFrame,
+    out: Output,
+    every: str | None = None,
+    roles: AccountRoles = DEFAULT_ROLES,
+    buckets: int = MONTH_BUCKETS,
 ) -> StreamingQuery:
     """Keep the monthly P&L current. The query's state is three sums per company and month."""
-    table, pnl = pnl_table(out), profit_and_loss(postings(lines), roles=roles)
+    table, pnl = pnl_table(out, buckets), profit_and_loss(postings(lines), roles=roles)
     return start_merging(pnl, lambda changed: table.upsert(changed, COMPANY_MONTH), out, "pnl", every)
 
 
-def standings_table(out: Output, buckets: int = DEFAULT_BUCKETS) -> MergedTable:
+def standings_table(out: Output, buckets: int = COMPANY_BUCKETS) -> MergedTable:
     """The table that `track_budget` keeps."""
     return MergedTable(out, "revenue_vs_budget", STANDINGS, by_company(buckets))
 
@@ -86,7 +90,7 @@ def track_budget(
     out: Output,
     every: str | None = None,
     roles: AccountRoles = DEFAULT_ROLES,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = COMPANY_BUCKETS,
 ) -> StreamingQuery:
     """Keep each company's year-to-date revenue against its budget current, for its latest year.
 

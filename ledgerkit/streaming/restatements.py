@@ -6,25 +6,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerkit.operators.restatements import as_overrides, in_force
 from ledgerkit.schemas import ACTUALS, FIGURE, LONG, table_schema
-from ledgerkit.sinks.merging import BY_MONTH, MergedTable
+from ledgerkit.sinks.merging import MONTH_BUCKETS, MergedTable, by_month
 from ledgerkit.sinks.tables import Output
 from ledgerkit.streaming.feeds import start_merging
 
 OVERRIDES = table_schema(ACTUALS, restatement_id=LONG)
 
 
-def overrides_table(out: Output) -> MergedTable:
+def overrides_table(out: Output, buckets: int = MONTH_BUCKETS) -> MergedTable:
     """The table that `track_overrides` keeps."""
-    return MergedTable(out, "overrides", OVERRIDES, BY_MONTH)
+    return MergedTable(out, "overrides", OVERRIDES, by_month(buckets))
 
 
-def track_overrides(restatements: DataFrame, out: Output, every: str | None = None) -> StreamingQuery:
+def track_overrides(
+    restatements: DataFrame, out: Output, every: str | None = None, buckets: int = MONTH_BUCKETS
+) -> StreamingQuery:
     """Keep the override in force for each figure, deleting those that are withdrawn.
 
     The query's state remembers every figure's winner, withdrawals included, so late and redelivered rows
     can neither replace a later word nor revive a figure.
     """
-    table = overrides_table(out)
+    table = overrides_table(out, buckets)
 
     def merge(winners: DataFrame) -> None:
         table.upsert(winners, FIGURE, delete_where=F.col("withdrawn"))

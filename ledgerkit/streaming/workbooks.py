@@ -1,6 +1,7 @@
 """The job on a stream of workbooks."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerkit.concurrency import side_by_side
@@ -9,8 +10,9 @@ from ledgerkit.operators.kpis import kpi_basis, kpi_values, latest
 from ledgerkit.operators.pnl import profit_and_loss
 from ledgerkit.operators.versions import VERSION, newest
 from ledgerkit.schemas import DATE, DOUBLE, LONG, MOMENT, TEXT, TOTAL, table_schema
+from ledgerkit.scratch import scratch_scope
 from ledgerkit.settings import DEFAULT_ROLES, DEFAULT_TEMPLATE, AccountRoles, SheetTemplate
-from ledgerkit.sinks.merging import DEFAULT_BUCKETS, MergedTable, by_company
+from ledgerkit.sinks.merging import COMPANY_BUCKETS, MergedTable, by_company
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.deliveries import current_versions
 from ledgerkit.streaming.feeds import start_merging
@@ -32,7 +34,7 @@ CURRENT_KPIS = table_schema(
 )
 
 
-def kpi_table(out: Output, buckets: int = DEFAULT_BUCKETS) -> MergedTable:
+def kpi_table(out: Output, buckets: int = COMPANY_BUCKETS) -> MergedTable:
     """The table that `track_kpis` keeps.
 
     A current file without facts has a row with a null `month`, which keeps older files from taking its place.
@@ -40,21 +42,33 @@ def kpi_table(out: Output, buckets: int = DEFAULT_BUCKETS) -> MergedTable:
     return MergedTable(out, "kpis", CURRENT_KPIS, by_company(buckets))
 
 
+def _once_each(arrived: DataFrame) -> DataFrame:
+    """The files without repeats. Their bytes are shuffled only if there are any, or to put idle cores to work."""
+    cores = arrived.sparkSession.sparkContext.defaultParallelism
+    ids = arrived.select("workbook_id", F.spark_partition_id().alias("split"))
+    rows, files, splits = ids.agg(F.count("*"), F.count_distinct("workbook_id"), F.count_distinct("split")).first()
+    if rows == files and splits >= min(cores, files):
+        return arrived
+    return arrived.repartition(max(cores, splits), "workbook_id").dropDuplicates(["workbook_id"])
+
+
 def track_kpis(
     workbooks: DataFrame,
     out: Output,
     every: str | None = None,
     template: SheetTemplate = DEFAULT_TEMPLATE,
     roles: AccountRoles = DEFAULT_ROLES,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = COMPANY_BUCKETS,
+    unwatched: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Keep the headline figures of each company's newest valid workbook, and list faulty files in `rejected`."""
+    """Keep the headline figures of each company's newest valid workbook, and list faulty files in `rejected`.
+
+    `unwatched` are files that the stream cannot see. They are looked at anew at the start and after every batch.
+    """
     table, quarantine = kpi_table(out, buckets), FileLog(out, "rejected")
-    cores = out.spark.sparkContext.defaultParallelism
 
     def merge(arrived: DataFrame) -> None:
-        once_each = arrived.repartition(cores, "workbook_id").dropDuplicates(["workbook_id"])
-        delivery = current_versions(once_each, template)
+        delivery = current_versions(arrived, template)
         basis = kpi_basis(profit_and_loss(delivery.facts(), roles=roles), delivery.budget(), roles=roles)
         results = delivery.accepted.select("entity", *VERSION).join(kpi_values(latest(basis)), "entity", "left")
         side_by_side(
@@ -63,4 +77,14 @@ def track_kpis(
             rejected=lambda: quarantine.add(delivery.rejected),
         )
 
-    return start_merging(workbooks, merge, out, "kpis", every)
+    def merge_unwatched() -> None:
+        if unwatched is not None and not unwatched.drop("content").isEmpty():
+            merge(quarantine.unlisted(unwatched))
+
+    def merge_batch(arrived: DataFrame) -> None:
+        merge(_once_each(arrived))
+        merge_unwatched()
+
+    with scratch_scope():
+        merge_unwatched()
+    return start_merging(workbooks, merge_batch, out, "kpis", every)

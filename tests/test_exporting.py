@@ -1,10 +1,14 @@
 """Exported workbooks pass the template's checks and load back to the facts they were made from."""
 
+import io
 from pathlib import Path
 
 import pytest
 
+from ledgerkit.formats.xlsx_reader import Workbook
+from ledgerkit.formats.xlsx_writer import LAST_ROW, pack_workbook
 from ledgerkit.jobs.exporting import export_ledger, exported_cells
+from ledgerkit.plans.workbooks import report_bundle
 from ledgerkit.sinks.files import files_folder
 from ledgerkit.sources.deliveries import all_versions
 from ledgerkit.sources.workbooks import read_workbook_folder
@@ -32,33 +36,37 @@ def test_names_amounts_and_budgets_come_back_exactly(spark, out):
     assert_same_rows(delivery.budget().drop("workbook_id", "row_idx"), budgets)
 
 
-def test_a_long_sheet_continues_in_volumes_that_each_stand_alone(spark, out):
-    labels = [(unit, account) for unit in "AB" for account in ("Revenue", "COGS", "G&A", "R&D")]
-    lines = [line("2024-01-01", number, account, unit) for number, (unit, account) in enumerate(labels)]
-    ledger = table(spark, "ledger", lines)
-    budgets = table(spark, "budgets", [("acme", "A", "Revenue", money(number)) for number in range(11)])
-    files = export_ledger(ledger, budgets, out, volume_rows=3)
+@pytest.mark.parametrize(("last", "warning"), [(LAST_ROW, None), (LAST_ROW + 1, "longer than spreadsheet programs open: P&L")])
+def test_a_long_sheet_stays_in_one_file_and_is_flagged_if_too_long(last, warning):
+    numbers, stream = range(last - 60_000, last + 1), io.BytesIO()
+    assert pack_workbook((("P&L", n, f'<row r="{n}"><c><v>1</v></c></row>') for n in numbers), stream) == warning
+    assert [number for number, _ in Workbook(stream.getvalue()).rows("P&L")] == list(numbers)
 
-    assert_same_rows(files.select("file_name"), [("acme.xlsx",), ("acme+1.xlsx",), ("acme+2.xlsx",), ("acme+3.xlsx",)])
-    delivery = load_back(out)
-    assert_same_rows(delivery.facts().select("business_unit", "account"), labels)
-    assert_same_rows(delivery.budget().select("budget"), budgets.select("budget"))
-    amounts = exported_cells(files, out, volume_rows=3).dropna(subset="amount").select("amount", "row_idx")
-    assert_same_rows(amounts, enumerate([5, 6, 7, 8, 10, 11, 12, 13]))
+
+def test_a_report_on_the_export_has_the_same_companies_and_figures(spark, out):
+    revenue = {"Müller AG": 10, "acme": 20, "acme+1": 30, "100%20": 40, "a.b*": 50}
+    ledger = table(spark, "ledger", [line("2024-01-01", amount, entity=code) for code, amount in revenue.items()])
+    export_ledger(ledger, table(spark, "budgets", []), out)
+    assert_same_rows(report_bundle(spark, files_folder(out, "workbooks")).select("entity", "revenue"), revenue.items())
+
+
+def test_a_code_too_long_for_a_file_name_fails_clearly(spark, out):
+    with pytest.raises(Exception, match="too long for a file name: xxx"):
+        export_ledger(table(spark, "ledger", [line("2024-01-01", 1, entity="x" * 300)]), table(spark, "budgets", []), out)
 
 
 def test_a_rerun_replaces_the_files_and_no_company_code_leaves_the_folder(spark, out):
-    budgets, codes = table(spark, "budgets", []), ["../up", "a/b", "a b", "_hidden", "", "東部", "x" * 300]
+    budgets, codes = table(spark, "budgets", []), ["../up", "a/b", "a b", "_hidden", "", "東部", "x" * 250]
     export_ledger(table(spark, "ledger", [line("2024-01-01", 1, entity="gone")]), budgets, out)
     files = export_ledger(table(spark, "ledger", [line("2024-01-01", 1, entity=code) for code in codes]), budgets, out)
 
     folder = Path(files_folder(out, "workbooks"))
     assert set(Path(out.folder).parent.rglob("*.xlsx")) == {folder / row.file_name for row in files.collect()}
-    assert_same_rows(exported_cells(files, out).select("entity").distinct(), [(code,) for code in codes])
+    assert_same_rows(exported_cells(out).select("entity").distinct(), [(code,) for code in codes])
 
 
 def test_reading_back_a_damaged_file_is_an_error(spark, out):
-    files = export_ledger(table(spark, "ledger", [line("2024-01-01", 1)]), table(spark, "budgets", []), out)
+    export_ledger(table(spark, "ledger", [line("2024-01-01", 1)]), table(spark, "budgets", []), out)
     Path(files_folder(out, "workbooks"), "acme.xlsx").write_text("made up for the test: not a workbook")
     with pytest.raises(Exception, match="acme.xlsx: BadZipFile"):
-        exported_cells(files, out).collect()
+        exported_cells(out).collect()

@@ -68,6 +68,11 @@ def test_who_gets_a_forecast_and_what_stands_beside_it(spark):
     assert_same_rows(forecasts, expected)
 
 
+def test_fourfold_growth_is_forecast_as_fourfold(spark):
+    pnl = profit_and_loss(table(spark, "facts", series(range(36), lambda t: 1e9 * 4 ** (t / 12))))
+    assert_same_rows(forecast_revenue(pnl, LAST).select("forecast"), [(1e9 * 4 ** (t / 12),) for t in range(36, 48)])
+
+
 def test_the_forecast_beats_the_budget_rule_without_looking_ahead(spark, samples, out):
     ledger = read_table(spark, str(samples / "sf0.01"), "ledger")
     forecasts = store_forecast(ledger, out, LAST).drop("actual")

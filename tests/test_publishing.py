@@ -8,9 +8,8 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from ledgerkit.formats.pdf_writer import PAGE_HEIGHT, PAGE_WIDTH, Mark, pack_document
+from ledgerkit.formats.pdf_writer import PAGE_HEIGHT, PAGE_WIDTH
 from ledgerkit.formats.tasks import deliver_files, pack_text
-from ledgerkit.jobs import publishing
 from ledgerkit.jobs.publishing import publish_documents, publish_pages
 from ledgerkit.operators.pnl import profit_and_loss
 from ledgerkit.rendering import charts
@@ -99,10 +98,15 @@ def test_a_page_shows_figures_and_names_literally(published_pages):
     ]
 
 
-def test_a_page_lists_every_unit_and_its_chart_sums_the_small_ones(published_pages):
+def test_a_page_lists_every_unit_and_its_chart_has_a_fully_named_bar_for_each(published_pages):
     page = Page(published_pages[0]["chain"].page)
     assert page.within("td")[::4] == [LONG_UNIT, *BRANCHES, "Jan 2024"]
-    assert {"62 other units", f"{sum(range(30, 92)):,}"} <= set(page.within("text"))
+    chart = published_pages[0]["chain"].page.split("<svg")[-1].partition("</svg>")[0]
+    labels = sorted((float(y), text) for y, text in re.findall(r'<text x="40.0" y="(.*?)".*?>(.*?)<', chart))
+    assert "".join(text for _, text in labels[1:]) == "".join([LONG_UNIT, *BRANCHES])
+    assert labels[-1][0] < float(re.search(r'viewBox="[^"]* (\S+?)">', chart)[1])
+    widths = sorted(map(float, re.findall('<rect .*? width="(.*?)"', chart)))
+    assert widths == pytest.approx([widths[-1] * revenue / 100 for revenue in range(30, 101)], abs=0.11)
 
 
 def pdf_pages(content):
@@ -116,14 +120,8 @@ def pdf_pages(content):
         stream = objects[int(re.search(rb"/Contents (\d+)", objects[int(page)])[1])]
         length = int(re.search(rb"/Length (\d+)", stream)[1])
         drawing = zlib.decompress(stream.partition(b"stream\n")[2][:length]).decode()
-        labels = []
-        for x, y, shown in re.findall(r"(\S+) (\S+) Td (.*?) ?ET", drawing):
-            runs = re.findall(r"/(\w+) \S+ Tf <(\w*)>", shown)
-            text = "".join(
-                bytes.fromhex(code).decode("utf-16-be" if font == "Wide" else "cp1252") for font, code in runs
-            )
-            labels.append((float(x), float(y), text))
-        pages.append(labels)
+        shown = re.findall(r"(\S+) (\S+) Td /\w+ \S+ Tf <(\w*)>", drawing)
+        pages.append([(float(x), float(y), bytes.fromhex(code).decode("cp1252")) for x, y, code in shown])
     return pages
 
 
@@ -139,7 +137,7 @@ def documents(spark, inputs, tmp_path_factory):
 def test_a_usual_report_is_one_page_with_three_charts(documents):
     assert {entity: len(pages) for entity, pages in documents.items()} == {"acme": 1, "chain": 3, "idle": 1}
     titles = {"Revenue and EBITDA, $ thousands", "EBITDA margin", "Revenue by business unit, $ thousands"}
-    assert {COMPANY, "February 2024", "$1,250k", "-10.0%", "東部", *titles} <= {text for *_, text in documents["acme"][0]}
+    assert {COMPANY, "February 2024", "$1,250k", "-10.0%", *titles} <= {text for *_, text in documents["acme"][0]}
 
 
 def test_a_long_unit_table_runs_on_without_losing_a_word(documents):
@@ -150,16 +148,17 @@ def test_a_long_unit_table_runs_on_without_losing_a_word(documents):
     assert "".join(names) == "".join([LONG_UNIT, *BRANCHES])
 
 
-def test_a_very_long_report_continues_in_further_files(inputs, out, monkeypatch):
-    monkeypatch.setattr(publishing, "VOLUME_PAGES", 2)
-    publish_documents(*inputs, out)
-    volumes = Path(files_folder(out, "documents")).glob("chain*")
-    assert {path.name: len(pdf_pages(path.read_bytes())) for path in volumes} == {"chain.pdf": 2, "chain+1.pdf": 1}
-
-
-def test_accents_that_the_font_lacks_give_way_to_their_letter():
-    mark = Mark(1, "label", 10, 10, 10, 10, "#000000", 8, "Cafe\u0301 Żywiec", "start", False)
-    assert pdf_pages(pack_document([mark])) == [[(10, PAGE_HEIGHT - 10, "Café Zywiec")]]
+def test_no_name_is_blank_or_silently_altered(spark, out):
+    names = {"western": "Café Müller", "polish": "Łódź", "cyrillic": "Север", "cjk": "東部事業🌱", "long": "Long" * 75}
+    files = [delivered(n, revenue_workbook({"Jan/24": 1}, name), code) for n, (code, name) in enumerate(names.items())]
+    companies = table(spark, "companies", [(code, f"{name} Ltd", None, None, None) for code, name in names.items()])
+    listed = publish_documents(current_versions(table(spark, "workbooks", files)), companies, out).collect()
+    assert {row.entity for row in listed if row.warning} == {"polish", "cyrillic", "cjk"}
+    for row in listed:
+        (page,) = pdf_pages(Path(files_folder(out, "documents"), row.file_name).read_bytes())
+        margin = "".join(text for x, _, text in page if x == 40)
+        unescaped = re.sub(r"<U\+(\w+)>", lambda match: chr(int(match[1], 16)), margin)
+        assert f"{names[row.entity]} Ltd" in unescaped and unescaped.endswith(names[row.entity])
 
 
 def test_a_lost_task_leaves_no_half_file_and_can_be_run_again(tmp_path):

@@ -78,3 +78,10 @@ def test_restatements_update_insert_and_delete_in_any_order(spark, out):
     actuals.restate(table(spark, "restatements", stragglers))
     actuals.restate(table(spark, "restatements", latest[:1]))
     assert_same_rows(actuals.read().select("value", "restatement_id"), [(1, None), (20, 5), (0, 7)])
+
+
+def test_reloading_one_company_leaves_the_others_unchanged(spark, out):
+    actuals = RestatedActuals(out, buckets=1)
+    actuals.load(table(spark, "ledger", [line("2024-01", 1, unit="Closed"), line("2024-01", 2, entity="other")]))
+    actuals.load(table(spark, "ledger", [line("2024-01", 3)]))
+    assert_same_rows(actuals.read().select("entity", "value"), [("acme", 3), ("other", 2)])

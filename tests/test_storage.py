@@ -13,8 +13,9 @@ from ledgerkit.jobs.loading import check_ledger, load_ledger
 from ledgerkit.jobs.reporting import report_from_ledger
 from ledgerkit.paths import ClusterPath
 from ledgerkit.schemas import ACTUALS, FIGURE, MOMENT, MissingColumnsError, conform, table_schema
-from ledgerkit.scratch import materialize, new_folder, scratch_scope
-from ledgerkit.sinks.merging import BY_MONTH, MergedTable, by_company
+from ledgerkit.scratch import materialize, new_folder, result_only, scratch_scope
+from ledgerkit.sinks import merging
+from ledgerkit.sinks.merging import MergedTable, by_company, by_month
 from ledgerkit.sinks.tables import Output
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.stops import stopping_at
@@ -85,6 +86,17 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert outside.count() == 3
 
 
+def test_only_the_result_of_a_build_is_kept(spark):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(3), "step"))
+        return steps[0].where("id > 0")
+
+    assert result_only(build, "result").count() == 2
+    assert not any(ClusterPath(spark, file).exists() for file in steps[0].inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
@@ -95,14 +107,14 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.fixture
 def stored(spark, out):
-    figures = MergedTable(out, "figures", ACTUALS, BY_MONTH)
+    figures = MergedTable(out, "figures", ACTUALS, by_month(1))
     rows = [fact("2024-01", 1), fact("2024-02", 2, unit=None), fact("2024-03", 3)]
     figures.upsert(table(spark, "facts", rows), FIGURE)
     return figures
 
 
 def test_an_upsert_rewrites_only_its_partitions_and_can_empty_one(spark, out, stored):
-    january = Path(out.path("figures"), "part=202401")
+    january = Path(out.path("figures"), "part=2024-01-b0")
     files_before = set(january.iterdir())
     changes = table(spark, "facts", [fact("2024-02", 20, unit=None), fact("2024-03", None), fact("2024-04", 4)])
     stored.upsert(changes, FIGURE, delete_where=F.col("value").isNull())
@@ -111,6 +123,25 @@ def test_an_upsert_rewrites_only_its_partitions_and_can_empty_one(spark, out, st
     assert_same_rows(spark.read.parquet(out.path("figures")).drop("part"), stored.read())
 
 
+def test_one_companys_change_is_written_once_and_leaves_other_buckets_alone(spark, out):
+    figures = MergedTable(out, "figures", ACTUALS, by_month(4))
+    figures.upsert(table(spark, "facts", [fact("2024-01", 1, entity=f"company-{n}") for n in range(40)]), FIGURE)
+    before = {file.name for file in Path(out.folder).rglob("*.parquet")}
+    live_before = set(Path(out.path("figures")).rglob("*.parquet"))
+
+    figures.upsert(table(spark, "facts", [fact("2024-01", 2, entity="company-7")]), FIGURE)
+    assert len([file for file in Path(out.folder).rglob("*.parquet") if file.name not in before]) == 1
+    assert len({file.parent for file in live_before if not file.exists()}) == 1
+    assert figures.read().agg(F.sum("value")).first()[0] == 41
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, out, monkeypatch):
+    monkeypatch.setattr(merging, "_ROWS_PER_TASK", 100)
+    figures = MergedTable(out, "figures", ACTUALS, by_company())
+    figures.upsert(table(spark, "facts", [fact("2024-01", 1, unit=str(n)) for n in range(400)]), FIGURE)
+    assert len(figures.read().inputFiles()) == 4
+
+
 def test_a_merged_table_cannot_be_replaced_or_partitioned_anew(spark, out, stored):
     with pytest.raises(FileExistsError):
         out.write("figures", spark.range(1))
@@ -123,14 +154,14 @@ def add_up(stored, changes):
     return stored.unionByName(changes).groupBy(*FIGURE).agg(F.sum("value").alias("value"))
 
 
-@pytest.mark.parametrize("move", [1, 2], ids=["before publishing", "while publishing"])
+@pytest.mark.parametrize("move", [1, 2, 3, 4, 6], ids=["unnoted", "noted", "amid a swap", "between swaps", "swapped"])
 def test_a_stopped_merge_is_applied_exactly_once(spark, out, stored, move):
     changes = table(spark, "facts", [fact("2024-01", 10), fact("2024-03", 10)])
     with stopping_at(ClusterPath, "move_to", call=move):
         stored.merge(changes, add_up, batch="march/1")
     if move == 2:
         # Made-up damage: the stop caught this partition in the middle of being replaced.
-        for file in Path(out.path("figures"), "part=202403").glob("*.parquet"):
+        for file in Path(out.path("figures"), "part=2024-03-b0").glob("*.parquet"):
             file.write_bytes(b"")
     for _ in range(2):
         stored.merge(changes, add_up, batch="march/1")

@@ -4,8 +4,9 @@ import os
 
 import pytest
 
+from ledgerkit.commands import watch_workbooks
 from ledgerkit.paths import ClusterPath
-from ledgerkit.plans.streams import stream_ledger_ingest
+from ledgerkit.plans import streams
 from ledgerkit.sinks.merging import MergedTable
 from ledgerkit.sources.workbooks import watch_workbook_folder
 from ledgerkit.streaming.feeds import await_all, replay_table, watch_table
@@ -14,7 +15,7 @@ from ledgerkit.streaming.restatements import overrides_table, track_overrides
 from ledgerkit.streaming.workbooks import kpi_table, track_kpis
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.stops import stopping_at
-from tests.support.tables import day, line, money, restatement, table, write_file
+from tests.support.tables import day, delivered, line, money, restatement, table, write_file, write_folder
 from tests.support.xlsx import revenue_workbook
 
 
@@ -44,7 +45,7 @@ def test_a_replay_takes_several_batches_and_a_second_run_adds_nothing(spark, out
     await_all(queries)
     assert [len(query.recentProgress) for query in queries] == [3, 3]
     first_run = rows_of(landed_totals(out))
-    assert_same_rows(stream_ledger_ingest(spark, awkward_dir, out.folder), first_run)
+    assert_same_rows(streams.stream_ledger_ingest(spark, awkward_dir, out.folder), first_run)
 
 
 def test_the_pnl_is_current_after_each_batch_and_after_a_stop(out, arrive):
@@ -101,3 +102,43 @@ def test_older_and_faulty_workbooks_never_displace_the_figures(spark, out, tmp_p
     catch_up()
     assert_same_rows(kpi_table(out).read().select("entity", "month", "revenue"), [("acme", day("2024-02"), 20)])
     assert_same_rows(spark.read.parquet(out.path("rejected")).select("verdict"), [("unreadable",)] * 2)
+
+
+def test_a_watched_folder_loses_neither_hidden_nor_empty_files(spark, out, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "_acme.xlsx").write_bytes(revenue_workbook({"Jan/24": 10}))
+    (tmp_path / "inbox" / "empty.xlsx").touch()
+    watch_workbooks(spark, str(tmp_path / "inbox"), out.folder)
+    assert_same_rows(kpi_table(out).read().select("entity", "revenue"), [("_acme", 10)])
+    assert_same_rows(spark.read.parquet(out.path("rejected")).select("entity", "verdict"), [("empty", "unreadable")])
+
+
+NEW_ROWS = {
+    "ledger": lambda n: line("2024-01-05", n, entity=f"company-{n}"),
+    "restatements": lambda n: restatement(n, "2024-01-05", n, "2024-02-01", entity=f"company-{n}"),
+    "workbooks": lambda n: delivered(n, revenue_workbook({"Jan/24": n}), f"company-{n}"),
+}
+
+
+@pytest.mark.parametrize(
+    ("query", "source", "amount"),
+    [
+        (streams.stream_ledger_ingest, "ledger", "total"),
+        (streams.stream_pnl_by_month, "ledger", "revenue"),
+        (streams.stream_revenue_vs_budget, "ledger", "ytd_revenue"),
+        (streams.stream_restatements, "restatements", "value"),
+        (streams.stream_workbook_refresh, "workbooks", "revenue"),
+    ],
+)
+def test_a_rerun_follows_a_source_that_grows(spark, out, tmp_path, query, source, amount):
+    data_dir = write_folder(tmp_path / "data", budgets=[])
+    for added in ([1], [2], [3, 4]):
+        for number in added:
+            write_file(tmp_path / "data" / f"{source}.parquet" / f"{number}.parquet", source, [NEW_ROWS[source](number)])
+        assert_same_rows(query(spark, data_dir, out.folder).select(amount), [(n + 1,) for n in range(added[-1])])
+
+
+def test_a_source_file_that_was_replaced_is_refused(out, tmp_path):
+    replay_table(write_folder(tmp_path, ledger=[line("2024-01", 1)]), "ledger", out)
+    with pytest.raises(FileExistsError, match="use another output folder"):
+        replay_table(write_folder(tmp_path, ledger=[line("2024-01", 1), line("2024-02", 2)]), "ledger", out)

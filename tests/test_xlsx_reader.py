@@ -8,10 +8,10 @@ import pytest
 from ledgerkit.formats import tasks
 from ledgerkit.formats.xlsx_reader import Workbook
 from ledgerkit.jobs.loading import scan_files
-from ledgerkit.sources import workbooks
+from ledgerkit.plans.workbooks import validate_workbooks
 from tests.support.comparing import assert_same_rows
 from tests.support.tables import delivered, table
-from tests.support.xlsx import ERROR, MAIN, Raw, xlsx
+from tests.support.xlsx import ERROR, MAIN, Raw, revenue_workbook, xlsx
 
 
 def read_cell(value, **options):
@@ -20,7 +20,7 @@ def read_cell(value, **options):
 
 
 def decode(content):
-    batch = pa.record_batch({"workbook_id": [1], "content": [content], "share": [0], "shares": [1]})
+    batch = pa.record_batch({"workbook_id": [1], "content": [content]})
     return pa.Table.from_batches(tasks.decode_workbooks([batch], None)).to_pylist()
 
 
@@ -85,21 +85,39 @@ def test_date_systems(serial, from_1904, expected):
     assert read_cell(Raw('s="1"', f"<v>{serial}</v>"), from_1904=from_1904) == expected
 
 
-@pytest.mark.parametrize("shares", [1, 4])
-def test_addresses_may_be_left_out(shares):
+def test_addresses_may_be_left_out():
     rows = (
         "<x:row><x:c/><x:c><x:v>1</x:v></x:c></x:row>"
         '<x:row><x:c r="AA7"><x:v>2</x:v></x:c><x:c><x:v>3</x:v></x:c></x:row>'
     )
     sheet = f'<x:worksheet xmlns:x="{MAIN}"><x:sheetData>{rows}</x:sheetData></x:worksheet>'
     expected = [(1, [(2, "number", "1")]), (7, [(27, "number", "2"), (28, "number", "3")])]
-    readers = [Workbook(xlsx({"Sheet": sheet}), share, shares) for share in range(shares)]
-    assert sorted(row for reader in readers for row in reader.rows("Sheet")) == expected
+    assert list(Workbook(xlsx({"Sheet": sheet})).rows("Sheet")) == expected
 
 
-@pytest.mark.parametrize("share_bytes", [10**9, 10_000], ids=["by one task", "in shares"])
-def test_a_long_file_comes_whole_or_not_at_all(spark, out, monkeypatch, share_bytes):
-    monkeypatch.setattr(workbooks, "SHARE_BYTES", share_bytes)
+def test_a_large_file_with_unusual_xml_gives_every_cell(spark, out):
+    chance = random.Random(0)
+    texts = [f"{chance.randbytes(100).hex()}</row>" for _ in range(12_000)]
+    rows = "".join(
+        f'<row r="{number}"><c t="inlineStr"><is><t><![CDATA[{text}]]></t></is></c></row{" " * (number % 2)}>'
+        for number, text in enumerate(texts, 1)
+    )
+    content = xlsx({"Long": f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'})
+    assert len(content) > 2**20
+    cells = scan_files(table(spark, "workbooks", [delivered(1, content)]), out)
+    assert_same_rows(cells.select("row_idx", "cell_text"), enumerate(texts, 1))
+
+
+def test_every_file_of_a_folder_gets_a_verdict(spark, tmp_path):
+    sound = revenue_workbook({"Jan/24": 1})
+    for name, content in {"empty.xlsx": b"", "_acme.xlsx": sound, ".old/a+b 100%.XLSX": sound, "a.txt": b""}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    verdicts = validate_workbooks(spark, str(tmp_path)).select("entity", "verdict")
+    assert_same_rows(verdicts, [("empty", "unreadable"), ("_acme", "ok"), ("a+b 100%", "ok")])
+
+
+def test_a_long_file_comes_whole_or_not_at_all(spark, out):
     rows = [[number] for number in range(1, 9001)]
     files = [
         delivered(1, xlsx({"Long": rows})),

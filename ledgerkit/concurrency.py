@@ -3,12 +3,13 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
-def side_by_side(spark: SparkSession, **steps: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+def side_by_side(spark: SparkSession, **steps: Callable[[], Any]) -> dict[str, Any]:
     """Submit `steps` as concurrent Spark jobs, so that the last tasks of one do not leave the cluster idle.
 
     All steps have ended when this returns or raises. They inherit the caller's job group and scratch scope.

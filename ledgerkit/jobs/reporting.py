@@ -1,20 +1,24 @@
 """The report tables, from spreadsheets or from the ledger, and the tables behind a dashboard."""
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.concurrency import side_by_side
-from ledgerkit.functions.months import PICKER_LABEL
+from ledgerkit.functions.months import PICKER_LABEL, REPORT_PERIOD
 from ledgerkit.jobs.loading import load_sheets
 from ledgerkit.operators.kpis import KPI_MEASURES, kpi_basis, kpi_values, latest
 from ledgerkit.operators.ledger import postings
-from ledgerkit.operators.periods import through_month
+from ledgerkit.operators.periods import available_months, through_month
 from ledgerkit.operators.pnl import waterfall
-from ledgerkit.operators.units import company_pnl, revenue_mix, unit_lines, unit_table
+from ledgerkit.operators.units import company_pnl, monthly_unit_tables, unit_lines, unit_table
 from ledgerkit.operators.variance import budget_bars
+from ledgerkit.rendering.content import with_company_name
 from ledgerkit.schemas import require_columns
+from ledgerkit.scratch import materialize
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
 from ledgerkit.sinks.tables import FORMATS, Output
 from ledgerkit.sources.deliveries import Delivery
@@ -59,27 +63,59 @@ def report_from_ledger(
     return _write_report(through_month(postings(ledger), as_of), budgets, out, roles, file_format)
 
 
-def prepare_dashboard(delivery: Delivery, out: Output, roles: AccountRoles = DEFAULT_ROLES) -> dict[str, DataFrame]:
+def _write_by_company(out: Output, name: str, table: DataFrame) -> DataFrame:
+    """Sorted files let a reader skip all but a few pages when it asks for one company."""
+    return out.write(name, table.sortWithinPartitions("entity"))
+
+
+def _month_views(delivery: Delivery, lines: DataFrame, companies: DataFrame, out: Output) -> dict[str, Callable]:
+    """The steps that write the tables of `prepare_month_views`."""
+    picker = with_company_name(available_months(lines), companies).withColumnRenamed("date", "month")
+    period = F.date_format("month", REPORT_PERIOD).alias("period")
+    picker = picker.select("entity", "company", "month", "month_label", period, *picker.columns[-3:])
+    return {
+        "months": lambda: _write_by_company(out, "months", picker),
+        "units": lambda: _write_by_company(out, "units", monthly_unit_tables(lines)),
+        "rejected": lambda: _write_by_company(out, "rejected", delivery.rejected),
+    }
+
+
+def prepare_month_views(
+    delivery: Delivery, companies: DataFrame, out: Output, roles: AccountRoles = DEFAULT_ROLES
+) -> dict[str, DataFrame]:
+    """Write and return the picker's `months` under the company's name, each one's ranked `units`, and `rejected`."""
+    return side_by_side(out.spark, **_month_views(delivery, unit_lines(delivery.facts(), roles), companies, out))
+
+
+def prepare_dashboard(
+    delivery: Delivery, companies: DataFrame, out: Output, roles: AccountRoles = DEFAULT_ROLES
+) -> dict[str, DataFrame]:
     """Write and return what a dashboard shows for every month, so that picking one is only a filter.
 
-    The tables are `kpis` (which also holds the trends), `waterfall`, `budget_bars`, `units`, the raw
-    `preview` of the P&L sheets, and `rejected`.
+    The tables are `kpis` (which also holds the trends), `waterfall`, `budget_bars`, the raw `preview` of the
+    P&L sheets, and those of `prepare_month_views`.
     """
-    loaded = side_by_side(out.spark, lines=lambda: unit_lines(delivery.facts(), roles), budget=delivery.budget)
-    pnl = company_pnl(loaded["lines"])
-    basis = kpi_basis(pnl, loaded["budget"], roles=roles)
-    month_label = F.date_format("month", PICKER_LABEL).alias("month_label")
+    loaded = side_by_side(
+        out.spark,
+        lines=lambda: unit_lines(delivery.facts(), roles),
+        budget=delivery.budget,
+        preview=delivery.preview,
+    )
 
-    def write(name: str, table: DataFrame) -> DataFrame:
-        # Sorted files let a reader skip all but a few pages when it asks for one company.
-        return out.write(name, table.sortWithinPartitions("entity"))
+    def headline_tables() -> dict[str, DataFrame]:
+        basis = materialize(kpi_basis(company_pnl(loaded["lines"]), loaded["budget"], roles=roles), "kpi-basis")
+        month_label = F.date_format("month", PICKER_LABEL).alias("month_label")
+        tables = {
+            "kpis": kpi_values(basis).select("entity", "month", month_label, *KPI_MEASURES),
+            "waterfall": waterfall(basis.withColumnRenamed("month", "date")),
+            "budget_bars": budget_bars(basis),
+        }
+        return side_by_side(out.spark, **{name: partial(_write_by_company, out, name, tables[name]) for name in tables})
 
-    return side_by_side(
+    written = side_by_side(
         out.spark,
-        kpis=lambda: write("kpis", kpi_values(basis).select("entity", "month", month_label, *KPI_MEASURES)),
-        waterfall=lambda: write("waterfall", waterfall(pnl)),
-        budget_bars=lambda: write("budget_bars", budget_bars(basis)),
-        units=lambda: write("units", revenue_mix(loaded["lines"])),
-        preview=lambda: write("preview", delivery.preview()),
-        rejected=lambda: write("rejected", delivery.rejected),
+        headlines=headline_tables,
+        preview=lambda: _write_by_company(out, "preview", loaded["preview"]),
+        **_month_views(delivery, loaded["lines"], companies, out),
     )
+    return written.pop("headlines") | written

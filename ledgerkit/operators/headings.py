@@ -13,6 +13,7 @@ from ledgerkit.functions.amounts import parse_amount
 from ledgerkit.functions.months import heading_month
 from ledgerkit.operators.ordering import row_block
 from ledgerkit.operators.skew import join_lookup
+from ledgerkit.scratch import materialize
 from ledgerkit.settings import DEFAULT_TEMPLATE, SheetTemplate
 
 OK = "ok"
@@ -51,7 +52,7 @@ def promote_header(
     )
     body = filled.where(F.col("row_idx") > _heading_row(template))
     field = field_name(F.col("heading"), template).alias("field")
-    return join_lookup(body, headings, column, spread_by=[row_block()], how="left").select(
+    return join_lookup(body, materialize(headings, "headings"), column, spread_by=[row_block()], how="left").select(
         *keys, "sheet", "row_idx", "col_idx", "heading", field, "cell_text"
     )
 

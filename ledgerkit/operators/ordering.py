@@ -1,5 +1,6 @@
 """Operations that depend on row order, for groups too large to be sorted by one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from ledgerkit.scratch import materialize
 
 BLOCK_ROWS = 8192
+# Groups that are known to have fewer rows than this are numbered by a plain window.
+WINDOW_ROWS = 1_000_000
 
 
 def row_block(block_rows: int = BLOCK_ROWS) -> Column:
@@ -73,6 +76,13 @@ def positions_from_ranges(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranges.join(shifts, [*keys, "sort_range"]).select(*columns, position)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add `position`: a `row_number` within non-null `keys` for which a large group is sorted by many tasks."""
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], largest_group: float = math.inf
+) -> DataFrame:
+    """Add `position`: a `row_number` within non-null `keys` for which a large group is sorted by many tasks.
+
+    A caller that has measured a bound on the `largest_group` saves the sort across tasks where none is large.
+    """
+    if largest_group < WINDOW_ROWS:
+        return rows.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
     return positions_from_ranges(materialize(sort_into_ranges(rows, [*keys, *order]), "sorted"), keys)

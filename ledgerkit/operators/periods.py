@@ -65,16 +65,20 @@ def _sieved(facts: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) -> Da
     return marked.where(has_bit("_companies", bit)).select(facts.columns)
 
 
-def in_latest_month(facts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """The facts of each company's own latest month. `spread_by` splits a large company over tasks.
+def in_months(facts: DataFrame, months: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """The facts of the one month per company in the stored table `months`. `spread_by` splits a large company.
 
     If there are too many companies to broadcast, the facts are sieved before they are shuffled. Few companies
     end in any one past month, so almost all of the history stays where it is.
     """
-    latest = materialize(latest_months(facts), "latest-months")
-    if fits_broadcast(latest):
-        return facts.join(F.broadcast(latest), list(COMPANY_MONTH), "left_semi")
-    return salted_join(_sieved(facts, latest, spread_by), latest, COMPANY_MONTH, spread_by, "left_semi")
+    if fits_broadcast(months):
+        return facts.join(F.broadcast(months), list(COMPANY_MONTH), "left_semi")
+    return salted_join(_sieved(facts, months, spread_by), months, COMPANY_MONTH, spread_by, "left_semi")
+
+
+def in_latest_month(facts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """The facts of each company's own latest month. `spread_by` splits a large company over tasks."""
+    return in_months(facts, materialize(latest_months(facts), "latest-months"), spread_by)
 
 
 def available_months(facts: DataFrame) -> DataFrame:

@@ -1,15 +1,32 @@
 """Checks that show what the reports skip, zero, count twice or probably got wrong."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.accounts import ebitda_effect, is_revenue
 from ledgerkit.functions.amounts import or_zero, total
+from ledgerkit.functions.bits import BIT_SET_SIZE, bit_set, has_bit
 from ledgerkit.schemas import COMPANY_MONTH, LEDGER, LINE, MOMENT, require_columns
+from ledgerkit.scratch import materialize
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
 
 # Each fault and the ledger column whose absence causes it.
 _GAPS = {"no_date": "posting_date", "no_account": "account", "no_unit": "business_unit", "no_amount": "amount"}
+# The bitmap of repeated rows has at most this many words of 8 bytes, which bounds its broadcast.
+_SIEVE_WORDS = 2**21
+
+
+def _suspect_lines(ledger: DataFrame) -> DataFrame:
+    """All lines that lack a field or are repeated, and few others. Only row hashes are shuffled to find them."""
+    hashed = ledger.select(*LEDGER.names, F.xxhash64(*LEDGER.names).alias("_hash"))
+    word, bit = F.pmod("_hash", F.lit(_SIEVE_WORDS)), F.pmod(F.shiftright("_hash", 32), F.lit(BIT_SET_SIZE))
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    sieve = materialize(repeated.groupBy(word.alias("_word")).agg(bit_set(bit).alias("_repeated")), "repeats")
+    marked = hashed.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    return marked.where(reduce(or_, map(F.isnull, _GAPS.values()), has_bit("_repeated", bit)))
 
 
 def faulty_lines(ledger: DataFrame) -> DataFrame:
@@ -18,7 +35,8 @@ def faulty_lines(ledger: DataFrame) -> DataFrame:
     faults = [F.when(F.col(column).isNull(), fault) for fault, column in _GAPS.items()]
     faults.append(F.when(F.col("copies") > 1, "repeated"))
     return (
-        ledger.groupBy(*LEDGER.names)
+        _suspect_lines(ledger)
+        .groupBy(*LEDGER.names)
         .agg(F.count("*").alias("copies"))
         .where(F.coalesce(*faults).isNotNull())
         .withColumn("reasons", F.array_compact(F.array(*faults)))
@@ -49,18 +67,23 @@ def unit_gaps(facts: DataFrame, roles: AccountRoles = DEFAULT_ROLES) -> DataFram
 
 
 def source_differences(reported: DataFrame, booked: DataFrame, roles: AccountRoles = DEFAULT_ROLES) -> DataFrame:
-    """The months of the `reported` facts whose revenue or EBITDA is not what the `booked` facts add up to."""
+    """The months of the `reported` facts whose revenue or EBITDA is not what the `booked` facts add up to.
+
+    A gap is the reported less the booked figure. `booked_rows` tells a month without postings from one that nets to 0.
+    """
     entries = reported.select(*COMPANY_MONTH, "account", F.col("value").alias("reported")).unionByName(
-        booked.select(*COMPANY_MONTH, "account", F.col("value").alias("booked")), allowMissingColumns=True
+        booked.select(*COMPANY_MONTH, "account", or_zero("value").alias("booked")), allowMissingColumns=True
     )
     sources = ("reported", "booked")
     months = entries.groupBy(*COMPANY_MONTH).agg(
         F.count("reported").alias("reported_facts"),
         *[total(source, is_revenue(roles)).alias(f"{source}_revenue") for source in sources],
         *[total(ebitda_effect(F.col(source), roles)).alias(f"{source}_ebitda") for source in sources],
+        F.count("booked").alias("booked_rows"),
     )
-    differs = "reported_revenue <> booked_revenue OR reported_ebitda <> booked_ebitda"
-    return months.where(F.col("reported_facts") > 0).where(differs).drop("reported_facts")
+    gaps = {f"{name}_gap": F.col(f"reported_{name}") - F.col(f"booked_{name}") for name in ("revenue", "ebitda")}
+    compared = months.where(F.col("reported_facts") > 0).drop("reported_facts").withColumns(gaps)
+    return compared.where((F.col("revenue_gap") != 0) | (F.col("ebitda_gap") != 0))
 
 
 def late_posting_impact(

@@ -4,7 +4,7 @@ Facts without a unit count for the company but are no unit of their own. Nothing
 company has few units.
 """
 
-import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ledgerkit.functions.accounts import PNL_LINES
 from ledgerkit.functions.display import format_money, format_percent
 from ledgerkit.functions.ratios import Ratio, margin
-from ledgerkit.operators.ordering import first_per, number_rows
-from ledgerkit.operators.periods import in_month
+from ledgerkit.operators.ordering import number_rows
+from ledgerkit.operators.periods import in_months
 from ledgerkit.operators.pnl import complete_statement, line_totals, summed
 from ledgerkit.operators.skew import with_group_summary
 from ledgerkit.schemas import COMPANY_MONTH, UNIT, UNIT_MONTH
@@ -38,19 +38,30 @@ def company_pnl(lines: DataFrame) -> DataFrame:
     return complete_statement(lines.groupBy(*COMPANY_MONTH).agg(*summed()))
 
 
-def unit_table(lines: DataFrame, month: dt.date | None = None, ascending: bool = False) -> DataFrame:
-    """Each unit's figures in `month`, by default in its company's latest, from `unit_lines`.
+def _ranked(units: DataFrame, largest_month: int | None, ascending: bool = False) -> DataFrame:
+    order = [F.asc("revenue") if ascending else F.desc("revenue"), "business_unit"]
+    return number_rows(units, COMPANY_MONTH, order, largest_month or 0)
+
+
+def _latest_units(rows: DataFrame, to_lines: Callable[[DataFrame], DataFrame], ascending: bool) -> DataFrame:
+    """The month is picked first, so that only its rows are summed and ranked."""
+    latest = materialize(rows.groupBy("entity").agg(F.max("date").alias("date"), F.count("*").alias("rows")), "latest")
+    lines = to_lines(in_months(with_unit(rows), latest.drop("rows"), ["business_unit"]))
+    ranked = _ranked(lines, latest.agg(F.max("rows")).first()[0], ascending)
+    return complete_statement(ranked).select(*UNIT_MONTH, *UNIT_MEASURES, "position")
+
+
+def unit_table(lines: DataFrame, ascending: bool = False) -> DataFrame:
+    """Each unit's figures in its company's latest month, from `unit_lines`. For another month, filter those first.
 
     `position` ranks a company's units by revenue, largest first unless `ascending`; ties go by name.
     """
-    last_seen = first_per(in_month(lines, month) if month else lines, UNIT, [F.desc("date")])
-    by_revenue = F.asc("revenue") if ascending else F.desc("revenue")
-    # The wanted rows sort first, so dropping the others afterwards leaves no gaps in the positions.
-    order = [F.desc("date"), F.isnull("business_unit"), by_revenue, "business_unit"]
-    ranked = number_rows(last_seen, ["entity"], order)
-    dated = with_group_summary(ranked, ["entity"], ["business_unit"], latest=F.max("date"))
-    current = with_unit(dated.where(F.col("date") == F.col("latest")))
-    return complete_statement(current).select(*UNIT_MONTH, *UNIT_MEASURES, "position")
+    return _latest_units(lines, lambda current: current, ascending)
+
+
+def unit_table_of_facts(facts: DataFrame, ascending: bool = False, roles: AccountRoles = DEFAULT_ROLES) -> DataFrame:
+    """The `unit_table` straight from facts, without summing the months before the latest."""
+    return _latest_units(facts, lambda current: line_totals(current, UNIT_MONTH, roles), ascending)
 
 
 def format_figures(table: DataFrame) -> DataFrame:
@@ -71,6 +82,11 @@ def revenue_mix(lines: DataFrame) -> DataFrame:
     return complete_statement(units).select(*UNIT_MONTH, *UNIT_MEASURES, share.alias("revenue_share"))
 
 
+def monthly_unit_tables(lines: DataFrame) -> DataFrame:
+    """The `revenue_mix` of `unit_lines`, with each unit's `position` in every month as in a `unit_table`."""
+    return _ranked(revenue_mix(lines), lines.groupBy(*COMPANY_MONTH).count().agg(F.max("count")).first()[0])
+
+
 def ebitda_bridge(lines: DataFrame) -> DataFrame:
     """The change in EBITDA since the company's previous present month, by unit and line, from `unit_lines`.
 

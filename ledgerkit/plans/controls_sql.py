@@ -36,8 +36,10 @@ reported AS (
     FROM ({TIDY_SHEET_CELLS_SQL}) GROUP BY entity, date
 )
 SELECT entity, date, reported_revenue, coalesce(revenue, 0) AS booked_revenue,
-    reported_ebitda, coalesce(ebitda, 0) AS booked_ebitda
+    reported_ebitda, coalesce(ebitda, 0) AS booked_ebitda, coalesce(lines, 0) AS booked_rows,
+    reported_revenue - booked_revenue AS revenue_gap, reported_ebitda - booked_ebitda AS ebitda_gap
 FROM reported LEFT JOIN pnl USING (entity, date)
+LEFT JOIN (SELECT entity, date, count(*) AS lines FROM facts GROUP BY ALL) USING (entity, date)
 WHERE reported_revenue <> booked_revenue OR reported_ebitda <> booked_ebitda
 """
 

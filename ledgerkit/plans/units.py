@@ -8,15 +8,14 @@ from ledgerkit.operators import units
 from ledgerkit.operators.kpis import kpi_values
 from ledgerkit.operators.periods import in_month
 from ledgerkit.operators.pivots import pivot_accounts
-from ledgerkit.operators.pnl import line_totals
 from ledgerkit.plans.shared import unit_basis
-from ledgerkit.schemas import UNIT, UNIT_MONTH, with_doubles
+from ledgerkit.schemas import UNIT, with_doubles
 from ledgerkit.sources.tables import read_postings
 
 
 def _unit_table(spark: SparkSession, data_dir: str, month: dt.date | None, ascending: bool = False) -> DataFrame:
     facts = read_postings(spark, data_dir)
-    return units.unit_table(line_totals(in_month(facts, month) if month else facts, UNIT_MONTH), ascending=ascending)
+    return units.unit_table_of_facts(in_month(facts, month) if month else facts, ascending)
 
 
 def pnl_by_unit(spark: SparkSession, data_dir: str, month: dt.date | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ from ledgerkit.jobs.reporting import prepare_dashboard, report_from_sheets
 from ledgerkit.operators.sheets import zeroed_amounts
 from ledgerkit.operators.versions import changed_figures
 from ledgerkit.schemas import with_doubles
-from ledgerkit.scratch import scratch_scope
+from ledgerkit.scratch import result_only, scratch_scope
+from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.deliveries import all_versions, current_versions
 from ledgerkit.sources.tables import read_register
@@ -26,7 +27,7 @@ def scan_workbooks(
 
 def validate_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The verdict on every delivered file, and which is each company's current one. Rejections are stored."""
-    verdicts = validate_files(read_workbooks(spark, data_dir), Output(spark, out_dir))
+    verdicts = result_only(lambda: validate_files(read_workbooks(spark, data_dir), Output(spark, out_dir)), "verdicts")
     return verdicts.select("workbook_id", "entity", "verdict", "is_current")
 
 
@@ -46,37 +47,50 @@ def load_budget(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def workbook_amounts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of each company's current workbook that are read as zero, for its controller to fix."""
-    return zeroed_amounts(current_versions(read_workbooks(spark, data_dir)).typed_facts())
+    workbooks = read_workbooks(spark, data_dir)
+    return result_only(lambda: zeroed_amounts(current_versions(workbooks).typed_facts()), "zeroed-amounts")
 
 
 def workbook_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that controllers added, removed or changed from one valid workbook to the next."""
-    delivery = all_versions(read_workbooks(spark, data_dir))
-    return with_doubles(changed_figures(delivery.facts(), delivery.accepted))
 
+    def changes() -> DataFrame:
+        delivery = all_versions(read_workbooks(spark, data_dir))
+        return changed_figures(delivery.facts(), delivery.accepted)
 
-def report_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return with_doubles(result_only(changes, "changed-figures"))
+
+
+def report_bundle(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, roles: AccountRoles = DEFAULT_ROLES
+) -> DataFrame:
     """Store actuals, budget, monthly P&L, unit P&L and headline figures from the workbooks; return the last."""
     with scratch_scope():
         delivery = current_versions(read_workbooks(spark, data_dir))
-        return with_doubles(report_from_sheets(delivery, Output(spark, out_dir))["kpis"])
+        return with_doubles(report_from_sheets(delivery, Output(spark, out_dir), roles)["kpis"])
 
 
-def dashboard_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dashboard_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, roles: AccountRoles = DEFAULT_ROLES
+) -> DataFrame:
     """Store everything a dashboard shows for every company and month, and return the headline figures."""
     with scratch_scope():
-        delivery = current_versions(read_workbooks(spark, data_dir))
-        return with_doubles(prepare_dashboard(delivery, Output(spark, out_dir))["kpis"])
+        delivery, companies = current_versions(read_workbooks(spark, data_dir)), read_register(spark, data_dir)
+        return with_doubles(prepare_dashboard(delivery, companies, Output(spark, out_dir), roles)["kpis"])
 
 
-def management_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def management_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, roles: AccountRoles = DEFAULT_ROLES
+) -> DataFrame:
     """Write every company's monthly report as an HTML page, and return its figures as text with the page."""
-    delivery = current_versions(read_workbooks(spark, data_dir))
-    return publish_pages(delivery, read_register(spark, data_dir), Output(spark, out_dir))
+    workbooks, companies, out = read_workbooks(spark, data_dir), read_register(spark, data_dir), Output(spark, out_dir)
+    return result_only(lambda: publish_pages(current_versions(workbooks), companies, out, roles), "reports")
 
 
-def report_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def report_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, roles: AccountRoles = DEFAULT_ROLES
+) -> DataFrame:
     """Write every company's monthly report as an A4 PDF with three charts, and return the list of files."""
     with scratch_scope():
         delivery = current_versions(read_workbooks(spark, data_dir))
-        return publish_documents(delivery, read_register(spark, data_dir), Output(spark, out_dir))
+        return publish_documents(delivery, read_register(spark, data_dir), Output(spark, out_dir), roles)

@@ -35,6 +35,9 @@ class BudgetRule:
     def __post_init__(self) -> None:
         if self.months < 1:
             raise ValueError(f"a budget needs at least one month to go on, not {self.months}")
+        for factor in (Decimal(str(self.revenue_factor)), Decimal(str(self.cost_factor))):
+            if not factor.is_finite() or abs(factor) >= 1000 or factor != round(factor, 7):
+                raise ValueError(f"a factor must be below 1000 with at most seven decimals, unlike {factor}")
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerkit.operators import skew
+from ledgerkit.operators import ordering, skew
 from ledgerkit.session import open_session
 from ledgerkit.sinks.tables import Output
 from tests.support.awkward import write_awkward_tables
@@ -47,6 +47,7 @@ def out(spark: SparkSession, tmp_path: Path) -> Output:
 def as_on_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small inputs take the paths that large ones do: no broadcasts, and partitions that stay apart."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(ordering, "WINDOW_ROWS", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",

@@ -70,3 +70,17 @@ def test_watching_a_ledger_inbox(run, tmp_path):
     read = run("watch_ledger {}/inbox {}/out --budgets-path {}/budgets.parquet")
     assert read("out/ledger").count() == read("out/pnl").count() == 2
     assert_same_rows(read("out/revenue_vs_budget").select("rev_vs_budget"), [(0.5,)])
+
+
+def test_a_report_takes_other_account_roles(run, tmp_path):
+    write_folder(tmp_path, ledger=[*LINES, line("2024-02-05", 70, "Turnover"), line("2024-02", 5, "COGS")], budgets=[])
+    read = run('ledger_report {} {}/report --roles {{"revenue":["Turnover"]}}')
+    assert_same_rows(read("report/kpis").select("revenue", "ebitda"), [(70, 65)])
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["report_bundle", "inbox", "--roles", '{"revenue": "Turnover"}'])
+
+
+def test_a_budget_factor_is_never_rounded(run, tmp_path):
+    write_folder(tmp_path, ledger=LINES)
+    with pytest.raises(ValueError, match="at most seven decimals"):
+        run("budget_from_actuals {} --cost-factor 0.12345678")

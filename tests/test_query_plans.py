@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from ledgerkit.operators import ordering, skew
+from ledgerkit.operators.quality import faulty_lines
 from ledgerkit.plans import budgets, controls, kpis, models, portfolio, sheets, statements, units
+from ledgerkit.sources.tables import read_table
+from ledgerkit.sources.workbooks import decode
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -65,3 +69,21 @@ def test_period_filters_reach_the_scan(plan_of):
 
 def test_the_monthly_top_ten_is_cut_before_its_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(budgets.budget_miss_ranking))
+
+
+def test_workbook_contents_are_scanned_once(plan_of):
+    plan = steps(plan_of(lambda spark, data_dir: decode(read_table(spark, data_dir, "workbooks"))))
+    assert (plan.count("Scan"), plan.count("Exchange")) == (1, 0)
+
+
+def test_units_are_cut_to_one_month_before_they_are_summed_and_ranked(plan_of, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 2**20)
+    monkeypatch.setattr(ordering, "WINDOW_ROWS", 10**6)
+    plan = steps(plan_of(units.pnl_by_unit))
+    assert (plan.count("Scan"), plan.count("Exchange")) == (2, 2)
+    assert plan.index("BroadcastHashJoin") < plan.index("HashAggregate")
+
+
+def test_only_suspect_lines_are_shuffled_whole(plan_of):
+    plan = steps(plan_of(lambda spark, data_dir: faulty_lines(read_table(spark, data_dir, "ledger"))))
+    assert "Filter" in plan[plan.index("BroadcastHashJoin") : plan.index("Exchange")]

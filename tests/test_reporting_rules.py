@@ -81,7 +81,8 @@ def test_rows_without_a_unit_choose_the_month_but_are_no_unit(spark):
     facts = [fact("2024-01", 5, unit="B"), fact("2024-01", 5, unit="A"), fact("2024-02", 7, unit=None)]
     lines = unit_lines(table(spark, "facts", facts))
     assert unit_table(lines).isEmpty()
-    assert_same_rows(unit_table(lines, day("2024-01")).select("business_unit", "position"), [("A", 1), ("B", 2)])
+    january = unit_table(lines.where("date = DATE '2024-01-01'"))
+    assert_same_rows(january.select("business_unit", "position"), [("A", 1), ("B", 2)])
 
 
 def test_the_bridge_covers_units_that_start_and_stop(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerkit.jobs.ledger_refresh import RestatedActuals, add_bookings
 from ledgerkit.jobs.reporting import report_from_ledger
 from ledgerkit.models.account_names import RoleModel
+from ledgerkit.operators.vintages import known_on
 from ledgerkit.schemas import BUDGETS, conform
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
 from ledgerkit.sinks.merging import COMPANY_BUCKETS, MONTH_BUCKETS
@@ -52,6 +53,11 @@ def restate(spark: SparkSession, restatements_path: str, out_dir: str, buckets:
     return actuals.read()
 
 
+def figures_known_on(spark: SparkSession, out_dir: str, day: dt.date) -> DataFrame:
+    """Look up the monthly figures of a past day's refresh in the table that `pnl_versions` has stored."""
+    return known_on(spark.read.parquet(Output(spark, out_dir).path("versions")), day)
+
+
 def classify_accounts(spark: SparkSession, accounts_path: str, model_path: str) -> DataFrame:
     """Suggest a role for each `account` of a table, with a model that `suggest_account_roles` has saved."""
     names = spark.read.parquet(accounts_path).select("account").dropna().distinct()
@@ -96,4 +102,13 @@ def watch_workbooks(
     await_all([track_kpis(arriving, Output(spark, out_dir), every, roles=roles, buckets=buckets, unwatched=unwatched)])
 
 
-COMMANDS = (ledger_report, book, restate, classify_accounts, watch_ledger, watch_restatements, watch_workbooks)
+COMMANDS = (
+    ledger_report,
+    book,
+    restate,
+    figures_known_on,
+    classify_accounts,
+    watch_ledger,
+    watch_restatements,
+    watch_workbooks,
+)

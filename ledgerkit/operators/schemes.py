@@ -1,32 +1,41 @@
 """Account roles kept as data, for portfolios whose companies name their accounts differently."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.accounts import PNL_LINES
+from ledgerkit.functions.accounts import PNL_LINES, account_role
 from ledgerkit.functions.amounts import total
 from ledgerkit.operators.pnl import complete_statement, conditional_totals
 from ledgerkit.operators.skew import join_lookup
 from ledgerkit.schemas import COMPANY_MONTH
+from ledgerkit.settings import AccountRoles
 
 DEFAULT_SCHEME = "standard"
 
 
-def _with_roles(accounts: DataFrame, companies: DataFrame, role_schemes: DataFrame) -> DataFrame:
-    """Add the company's `scheme` and the `account_role` that the account has in it, if any."""
-    registered = join_lookup(accounts, companies.select("entity", "scheme"), ["entity"], ["account"], "left")
+def with_roles(rows: DataFrame, companies: DataFrame, roles: DataFrame | AccountRoles) -> DataFrame:
+    """Add the company's `scheme` and the `account_role`, if any: by that scheme in a table, or the same for all."""
+    registered = join_lookup(rows, companies.select("entity", "scheme"), ["entity"], rows.columns, "left")
     schemed = registered.withColumn("scheme", F.coalesce("scheme", F.lit(DEFAULT_SCHEME)))
-    return join_lookup(schemed, role_schemes, ["scheme", "account"], ["entity"], "left")
+    if isinstance(roles, AccountRoles):
+        return schemed.withColumn("account_role", account_role(roles))
+    return join_lookup(schemed, roles, ["scheme", "account"], rows.columns, "left")
 
 
-def pnl_by_scheme(facts: DataFrame, companies: DataFrame, role_schemes: DataFrame) -> DataFrame:
-    """The monthly P&L of each company under its own scheme, with what reaches no line as `unmapped`."""
-    accounts = facts.groupBy(*COMPANY_MONTH, "account").agg(total("value").alias("value"))
+def scheme_lines(facts: DataFrame, by: Sequence[str], companies: DataFrame, roles: DataFrame | AccountRoles) -> DataFrame:
+    """Line totals per group under each company's `scheme`, with what reaches no line as `unmapped`."""
+    accounts = facts.groupBy(*by, "account").agg(total("value").alias("value"))
     role = F.col("account_role")
     conditions = {line: role == line for line in PNL_LINES}
     conditions["unmapped"] = role.isNull() | ~role.isin(*PNL_LINES)
-    classified = _with_roles(accounts, companies, role_schemes)
-    return complete_statement(classified.groupBy(*COMPANY_MONTH, "scheme").agg(*conditional_totals(conditions)))
+    return with_roles(accounts, companies, roles).groupBy(*by, "scheme").agg(*conditional_totals(conditions))
+
+
+def pnl_by_scheme(facts: DataFrame, companies: DataFrame, role_schemes: DataFrame) -> DataFrame:
+    """The monthly P&L of each company under its own scheme."""
+    return complete_statement(scheme_lines(facts, COMPANY_MONTH, companies, role_schemes))
 
 
 def _spelling() -> Column:
@@ -42,7 +51,7 @@ def unmapped_accounts(facts: DataFrame, companies: DataFrame, role_schemes: Data
         F.min("date").alias("first_month"),
         F.max("date").alias("last_month"),
     )
-    unmapped = _with_roles(accounts, companies, role_schemes).where(F.col("account_role").isNull())
+    unmapped = with_roles(accounts, companies, role_schemes).where(F.col("account_role").isNull())
     spellings = role_schemes.groupBy("scheme", _spelling().alias("spelling")).agg(
         F.min("account").alias("likely_account")
     )

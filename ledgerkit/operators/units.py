@@ -15,7 +15,7 @@ from ledgerkit.functions.ratios import Ratio, margin
 from ledgerkit.operators.ordering import number_rows
 from ledgerkit.operators.periods import in_months
 from ledgerkit.operators.pnl import complete_statement, line_totals, summed
-from ledgerkit.operators.skew import with_group_summary
+from ledgerkit.operators.skew import join_lookup, with_group_summary
 from ledgerkit.schemas import COMPANY_MONTH, UNIT, UNIT_MONTH
 from ledgerkit.scratch import materialize
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
@@ -87,6 +87,15 @@ def monthly_unit_tables(lines: DataFrame) -> DataFrame:
     return _ranked(revenue_mix(lines), lines.groupBy(*COMPANY_MONTH).count().agg(F.max("count")).first()[0])
 
 
+def month_views(picker: DataFrame, tables: DataFrame) -> DataFrame:
+    """Each stored `picker` month with its rows of the `monthly_unit_tables`, or once with nulls if it has none."""
+    keys, figures = ["entity", "month"], ["business_unit", "position", *UNIT_MEASURES]
+    units = tables.select("entity", F.col("date").alias("month"), *figures)
+    without_units = picker.join(units.where("position = 1"), keys, "left_anti")
+    views = join_lookup(units, picker, keys, ["position"]).unionByName(without_units, allowMissingColumns=True)
+    return views.select(*picker.columns, *figures)
+
+
 def ebitda_bridge(lines: DataFrame) -> DataFrame:
     """The change in EBITDA since the company's previous present month, by unit and line, from `unit_lines`.
 

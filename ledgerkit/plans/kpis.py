@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.operators import growth
 from ledgerkit.operators.budgeting import draft_budget
+from ledgerkit.operators.fiscal import fiscal_standings
 from ledgerkit.operators.kpis import kpi_basis, kpi_texts, kpi_values, latest
 from ledgerkit.operators.ledger import monthly_figures
 from ledgerkit.operators.pnl import profit_and_loss
@@ -35,6 +36,12 @@ def restated_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(kpi_values(kpi_basis(pnl, read_table(spark, data_dir, "budgets"))))
 
 
+def fiscal_year_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-to-date totals and budget variance in each company's own fiscal year, against that year's budget."""
+    calendars, budgets = (read_table(spark, data_dir, name) for name in ("fiscal_calendars", "fiscal_budgets"))
+    return with_doubles(fiscal_standings(profit_and_loss(read_postings(spark, data_dir)), calendars, budgets))
+
+
 def format_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of `kpi_history` as display text, with sign classes."""
     return kpi_texts(company_basis(spark, data_dir))

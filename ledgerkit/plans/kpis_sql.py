@@ -98,3 +98,19 @@ pnl AS (SELECT entity, date, {STATEMENT} FROM facts GROUP BY entity, date),
 {basis(budgets="drafted")}
 SELECT entity, {KPI_COLUMNS} FROM basis
 """
+
+FISCAL_YEAR_KPIS_SQL = f"""
+WITH {FROM_LEDGER},
+periods AS (
+    SELECT *, (12 + month(date) - if(first_month BETWEEN 1 AND 12, first_month, 1)) % 12 + 1 AS fiscal_period,
+        year(date + to_months(CAST(12 - fiscal_period AS INTEGER))) AS fiscal_year
+    FROM pnl LEFT JOIN fiscal_calendars USING (entity)
+),
+planned AS (SELECT entity, fiscal_year, sum(budget) AS budget FROM fiscal_budgets WHERE account = 'Revenue' GROUP BY ALL)
+SELECT entity, date AS month, fiscal_year, fiscal_period, count(*) OVER so_far AS months_present, revenue, ebitda,
+    sum(revenue) OVER so_far AS ytd_revenue, sum(ebitda) OVER so_far AS ytd_ebitda,
+    coalesce(budget, 0) AS annual_budget, annual_budget * months_present / 12 AS prorated_budget,
+    ytd_revenue / nullif(prorated_budget, 0) - 1 AS rev_vs_budget
+FROM periods LEFT JOIN planned USING (entity, fiscal_year)
+WINDOW so_far AS (PARTITION BY entity, fiscal_year ORDER BY date)
+"""

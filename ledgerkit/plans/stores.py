@@ -17,6 +17,7 @@ from ledgerkit.jobs.ledger_refresh import RestatedActuals, add_bookings
 from ledgerkit.jobs.loading import load_ledger
 from ledgerkit.jobs.reporting import report_from_ledger
 from ledgerkit.jobs.workbook_refresh import extend_history, refresh_current_actuals
+from ledgerkit.operators import vintages
 from ledgerkit.operators.restatements import as_overrides, impact, in_force
 from ledgerkit.schemas import COMPANY_MONTH, MOMENT, with_doubles
 from ledgerkit.scratch import scratch_scope
@@ -111,3 +112,12 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How controllers' overrides move each company's monthly revenue and EBITDA."""
     overrides = in_force(as_overrides(read_table(spark, data_dir, "restatements")))
     return with_doubles(impact(read_postings(spark, data_dir), overrides))
+
+
+def pnl_versions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, known_on: dt.date | None = None
+) -> DataFrame:
+    """Store every version of each month's revenue and EBITDA; return them all, or those `known_on` one day."""
+    overrides = as_overrides(read_table(spark, data_dir, "restatements"))
+    stored = Output(spark, out_dir).write("versions", vintages.pnl_versions(read_postings(spark, data_dir), overrides))
+    return with_doubles(vintages.known_on(stored, known_on) if known_on else stored)

@@ -58,3 +58,29 @@ SELECT entity, date, {revenue("booked")} AS revenue_before, {revenue()} AS reven
     {ebitda("booked")} AS ebitda_before, {ebitda()} AS ebitda_after, count(restatement_id) AS figures_restated
 FROM restated GROUP BY entity, date HAVING figures_restated > 0
 """
+
+# Every month is summed anew for each day that brought news of it.
+PNL_VERSIONS_SQL = f"""
+WITH {FROM_LEDGER},
+news AS (
+    SELECT entity, date, business_unit, account, booked_at AS moment, value AS booked FROM facts
+    UNION ALL BY NAME
+    SELECT entity, CAST(date_trunc('month', for_month) AS DATE) AS date, business_unit, account, issued_at AS moment,
+        restatement_id, if(withdrawn, 0, coalesce(amount, 0)) AS restated
+    FROM restatements
+),
+days AS (SELECT DISTINCT entity, date, CAST(moment AS DATE) AS valid_from FROM news),
+known AS (
+    SELECT entity, date, valid_from, business_unit, account,
+        coalesce(arg_max(restated, (moment, restatement_id)), sum(booked)) AS value
+    FROM days JOIN news USING (entity, date) WHERE CAST(moment AS DATE) <= valid_from GROUP BY ALL
+),
+changed AS (
+    FROM (SELECT entity, date, valid_from, {revenue()} AS revenue, {ebitda()} AS ebitda FROM known GROUP BY ALL)
+    WINDOW history AS (PARTITION BY entity, date ORDER BY valid_from)
+    QUALIFY revenue <> lag(revenue, 1, 0) OVER history OR ebitda <> lag(ebitda, 1, 0) OVER history
+)
+SELECT entity, date, row_number() OVER history AS version, valid_from, lead(valid_from) OVER history AS valid_to,
+    revenue, ebitda
+FROM changed WINDOW history AS (PARTITION BY entity, date ORDER BY valid_from)
+"""

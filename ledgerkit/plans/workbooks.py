@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.jobs.loading import load_sheets, scan_files, validate_files
 from ledgerkit.jobs.publishing import publish_documents, publish_pages
-from ledgerkit.jobs.reporting import prepare_dashboard, report_from_sheets
+from ledgerkit.jobs.reporting import prepare_dashboard, prepare_month_views, report_from_sheets
+from ledgerkit.jobs.scheme_reporting import report_by_scheme
 from ledgerkit.operators.sheets import zeroed_amounts
+from ledgerkit.operators.units import month_views
 from ledgerkit.operators.versions import changed_figures
 from ledgerkit.schemas import with_doubles
 from ledgerkit.scratch import result_only, scratch_scope
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.deliveries import all_versions, current_versions
-from ledgerkit.sources.tables import read_register
+from ledgerkit.sources.tables import read_register, read_roles
 from ledgerkit.sources.workbooks import read_workbooks
 
 
@@ -79,6 +81,26 @@ def dashboard_tables(
         return with_doubles(prepare_dashboard(delivery, companies, Output(spark, out_dir), roles)["kpis"])
 
 
+def dashboard_month_views(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, roles: AccountRoles = DEFAULT_ROLES
+) -> DataFrame:
+    """Store and return what picking any month needs: the company's title, the picker's steps and the ranked units."""
+    with scratch_scope():
+        delivery, companies = current_versions(read_workbooks(spark, data_dir)), read_register(spark, data_dir)
+        tables = prepare_month_views(delivery, companies, Output(spark, out_dir), roles)
+    return with_doubles(month_views(tables["months"], tables["units"]))
+
+
+def role_scheme_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, roles: AccountRoles | None = None
+) -> DataFrame:
+    """Store all report tables and pages with each company under its own account names, or all under `roles`."""
+    with scratch_scope():
+        delivery, companies = current_versions(read_workbooks(spark, data_dir)), read_register(spark, data_dir)
+        tables = report_by_scheme(delivery, companies, Output(spark, out_dir), roles or read_roles(spark, data_dir))
+    return with_doubles(tables["kpis"])
+
+
 def management_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, roles: AccountRoles = DEFAULT_ROLES
 ) -> DataFrame:

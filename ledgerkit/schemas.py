@@ -56,6 +56,8 @@ RESTATEMENTS = table_schema(
 COMPANIES = table_schema(entity=TEXT, company_name=TEXT, parent_entity=TEXT, sector=TEXT, scheme=TEXT)
 ROLE_SCHEMES = table_schema(scheme=TEXT, account=TEXT, account_role=TEXT)
 ACCOUNT_LABELS = table_schema(label_id=LONG, entity=TEXT, account=TEXT, account_role=TEXT, opened_at=MOMENT)
+FISCAL_CALENDARS = table_schema(entity=TEXT, first_month=LONG)
+FISCAL_BUDGETS = table_schema(BUDGETS, fiscal_year=LONG)
 
 INPUTS = {
     "ledger": LEDGER,
@@ -66,6 +68,8 @@ INPUTS = {
     "companies": COMPANIES,
     "role_schemes": ROLE_SCHEMES,
     "account_labels": ACCOUNT_LABELS,
+    "fiscal_calendars": FISCAL_CALENDARS,
+    "fiscal_budgets": FISCAL_BUDGETS,
 }
 
 # Tidy facts, the form every source is brought into. `date` is the first day of a month.

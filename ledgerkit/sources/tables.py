@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from ledgerkit.operators.ledger import postings
 from ledgerkit.paths import ClusterPath, subpath
 from ledgerkit.schemas import COMPANIES, INPUTS, conform
+from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
 
 # By default a file stream passes over files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
@@ -35,6 +36,12 @@ def read_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_if_present(spark, table_path(data_dir, "companies"), COMPANIES)
 
 
+def read_roles(spark: SparkSession, data_dir: str) -> DataFrame | AccountRoles:
+    """The table of role schemes or, if there is none, the default roles."""
+    has_schemes = ClusterPath(spark, table_path(data_dir, "role_schemes")).exists()
+    return read_table(spark, data_dir, "role_schemes") if has_schemes else DEFAULT_ROLES
+
+
 def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of `data_dir` as tidy facts, one per usable journal line."""
     return postings(read_table(spark, data_dir, "ledger"))

@@ -210,6 +210,8 @@ def write_awkward_tables(folder: Path) -> str:
             ("trading", "Turnover", "revenue"),
             ("trading", "G&A", "cogs"),
         ],
+        fiscal_calendars=[("big", 4), ("Big", 12), ("steady", 13), ("rare", None), ("loop-a", 1), ("unposted", 7)],
+        fiscal_budgets=[(*row, chance.choice([None, 2023, 2024, 2025])) for row in _budgets(chance) * 3],
         account_labels=[
             (1, "big", "Sales", "revenue", dt.datetime(2024, 1, 1)),
             (2, "big", "", None, dt.datetime(2024, 1, 1)),

@@ -7,9 +7,10 @@ rotating adverts and comments, nor any on a host with few pages; that goes by it
 Pages are parsed twice, once to count and once to extract, so that only hashes are shuffled for the count.
 """
 
-from collections.abc import Collection, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
-from itertools import accumulate, compress
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,40 +43,60 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(host, F.lit(""))
 
 
-def _covered(page: Outline, subtrees: Iterable[Subtree]) -> list[bool]:
-    """Which of the page's blocks lie in any of `subtrees`."""
-    changes = [0] * (len(page.blocks) + 1)
-    for subtree in subtrees:
-        changes[subtree.start] += 1
-        changes[subtree.stop] -= 1
-    return [depth > 0 for depth in accumulate(changes[:-1])]
-
-
-def _content(page: Outline, deleted: list[Subtree]) -> list[bool]:
-    """Which blocks are left of the article, or else of the page, without `deleted` and the marked furniture."""
-    marked = {role: [x for x in page.subtrees if x.role == role] for role in {x.role for x in page.subtrees} if role}
-    articles, mains = marked.get("article", []), marked.get("main", [])
-    deleted = deleted + marked.get("furniture", [])
-    is_deleted = _covered(page, deleted)
-    for containers in (articles, mains):
-        inside = [within and not gone for within, gone in zip(_covered(page, containers), is_deleted, strict=True)]
-        if any(inside):
-            # The article's own header holds its title, and some sites wrap the whole page in a form.
-            before = [0, *accumulate(inside)]
-            deleted += [x for x in marked.get("form", []) if before[x.stop] - before[x.start] < before[-1]]
-            break
-    else:
-        inside = [True] * len(page.blocks)
-        chars, links = ([0, *accumulate(sizes)] for sizes in (map(len, page.blocks), page.link_chars))
-        prose = [0, *accumulate(n < _MENU_LINK_SHARE * len(x) for x, n in zip(*page[:2], strict=True))]
-        deleted += marked.get("header", []) + marked.get("form", [])
-        deleted += [
-            x
-            for x in page.subtrees
-            if links[x.stop] - links[x.start] >= _MENU_LINK_SHARE * (chars[x.stop] - chars[x.start])
-            and prose[x.stop] - prose[x.start] < min(2, max(1, prose[-1]))
-        ]
-    return [within and not gone for within, gone in zip(inside, _covered(page, deleted), strict=True)]
+def _blocks_in(subtrees: Iterable[Subtree]) -> set[int]:
+    """The numbers of the text blocks in any of `subtrees`, however deeply those nest."""
+    blocks, reached = set(), 0
+    for start, stop in sorted((x.start, x.stop) for x in subtrees):
+        blocks.update(range(max(start, reached), stop))
+        reached = max(reached, stop)
+    return blocks
+
+
+def _subtree_sums(per_block: Iterable[int]) -> Callable[[Subtree], int]:
+    before = [0, *accumulate(per_block)]
+    return lambda subtree: before[subtree.stop] - before[subtree.start]
+
+
+def _count_in_subtree(page: Outline, blocks: set[int]) -> Callable[[Subtree], int]:
+    return _subtree_sums(number in blocks for number in range(len(page.blocks)))
+
+
+def _chars(page: Outline, blocks: set[int]) -> int:
+    return sum(len(page.blocks[number]) for number in blocks)
+
+
+def _menus(page: Outline) -> list[Subtree]:
+    """The elements that are mostly links, with at most a caption that is not the page's only prose."""
+    is_prose = [links < _MENU_LINK_SHARE * len(text) for text, links in zip(page.blocks, page.link_chars, strict=True)]
+    chars, links, prose = map(_subtree_sums, (map(len, page.blocks), page.link_chars, is_prose))
+    captions = int(sum(is_prose) > 1)
+    return [x for x in page.subtrees if links(x) >= _MENU_LINK_SHARE * chars(x) and prose(x) <= captions]
+
+
+def _content(page: Outline, template: list[Subtree]) -> set[int]:
+    """The blocks that are left of the article, or else of the page, without `template` and marked furniture."""
+    marked = defaultdict(list)
+    for subtree in page.subtrees:
+        marked[subtree.role].append(subtree)
+    articles, mains = _blocks_in(marked["article"]), _blocks_in(marked["main"])
+    titles = _blocks_in(x for x in page.subtrees if x.tag == "h1")
+    # A class such as `sidebar-left` may be on what wraps the article, and some sites wrap it in a form.
+    holds_title, holds_main = _count_in_subtree(page, articles & titles), _count_in_subtree(page, mains)
+    by_name = [x for x in marked["named furniture"] if not (holds_title(x) or 0 < len(mains) == holds_main(x))]
+    gone = _blocks_in([*template, *marked["furniture"], *by_name])
+    if kept := articles - gone or mains - gone:
+        holds_kept = _count_in_subtree(page, kept)
+        return kept - _blocks_in(form for form in marked["form"] if holds_kept(form) < len(kept))
+
+    gone |= _blocks_in([*marked["header"], *marked["form"], *_menus(page)])
+    rest = set(range(len(page.blocks))) - gone
+    named = rest & (_blocks_in(marked["named content"]) | titles)
+    has_most_text = 2 * _chars(page, named - titles) > _chars(page, rest - titles)
+    return named if has_most_text else rest
+
+
+def _texts(page: Outline, blocks: set[int]) -> list[str]:
+    return [page.blocks[number] for number in sorted(blocks)]
 
 
 def _census(markup: pa.Array) -> tuple[list, list, list]:
@@ -83,9 +104,8 @@ def _census(markup: pa.Array) -> tuple[list, list, list]:
     identities, within, beside = [], [], []
     for page in map(outline, strings(markup)):
         content = _content(page, [])
-        before = [0, *accumulate(content)]
-        in_content = {x.digest for x in page.subtrees if before[x.stop] > before[x.start]}
-        identities.append(text_digest(list(compress(page.blocks, content))))
+        in_content = {x.digest for x in filter(_count_in_subtree(page, content), page.subtrees)}
+        identities.append(text_digest(_texts(page, content)))
         within.append(sorted(in_content))
         beside.append(sorted({x.digest for x in page.subtrees} - in_content))
     return identities, within, beside
@@ -125,13 +145,11 @@ def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
 
 
 def _main_text(page: Outline, in_content: Collection[int], beside_content: Collection[int]) -> dict:
-    before = [0, *accumulate(_content(page, []))]
-    template = [
-        x for x in page.subtrees if x.digest in (in_content if before[x.stop] > before[x.start] else beside_content)
-    ]
+    holds_content = _count_in_subtree(page, _content(page, []))
+    template = [x for x in page.subtrees if x.digest in (in_content if holds_content(x) else beside_content)]
     return {
-        "text": " ".join(compress(page.blocks, _content(page, template))),
-        "template_chars": sum(map(len, compress(page.blocks, _covered(page, template)))),
+        "text": " ".join(_texts(page, _content(page, template))),
+        "template_chars": _chars(page, _blocks_in(template)),
     }
 
 

@@ -46,6 +46,7 @@ _FURNITURE_WORDS = frozenset(
     "share sidebar signup social sponsor sponsored subscribe topbar".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 # Class names such as `has-sidebar` or `tag-social` describe an element instead of naming it.
 _DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 
@@ -55,7 +56,8 @@ class Subtree:
     """An element with the text blocks `start` to `stop` of its page."""
 
     tag: str
-    # What its markup says that it is: "furniture", "header", "form", "article", "main" or nothing.
+    # What its tag or role says that it is: "furniture", "header", "form", "article" or "main". Or what only its
+    # class or id suggests: "named furniture" or "named content".
     role: str | None
     start: int
     stop: int = 0
@@ -95,10 +97,12 @@ def _role(tag: str, markup: str) -> str | None:
     if tag == "main" or role == "main":
         return "main"
     if words & _FURNITURE_WORDS:
-        return "furniture"
+        return "furniture" if tag in _INLINE else "named furniture"
     if "header" in words and not words & _ARTICLE_WORDS:
         return "header"
-    return "article" if role == "article" else own
+    if role == "article":
+        return "article"
+    return own or ("named content" if words & _CONTENT_WORDS else None)
 
 
 class _Builder:

@@ -18,11 +18,11 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ledgerkit.formats.tasks import file_system
 from ledgerkit.llm.frames import SLICE_BYTES, bounded_sample, slices, whole_text
 from ledgerkit.operators.skew import join_lookup
 from ledgerkit.paths import ClusterPath, subpath
@@ -102,14 +102,10 @@ def _dictionary(pages: DataFrame, date: str, sample_pages: int, size: int) -> by
     return zstandard.train_dictionary(min(size, sum(map(len, records)) // 10), records, k=512, d=8).as_bytes()
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _write_partition(
     batches: Iterable[pa.RecordBatch], folder_uri: str, dictionary: bytes, date: str, archive_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    system, folder = _file_system(folder_uri)
+    system, folder = file_system(folder_uri)
     system.create_dir(folder)
     compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
     captures = (_Capture(**row) for batch in batches for run in slices(batch["html"]) for row in batch[run].to_pylist())
@@ -214,7 +210,7 @@ def _parsed(record: bytes) -> dict:
 
 
 def _read_partition(batches: Iterable[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
-    system, folder = _file_system(folder_uri)
+    system, folder = file_system(folder_uri)
     rows, held = [], 0
     for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
         with system.open_input_stream(posixpath.join(folder, name), compression=None, buffer_size=2**20) as stream:

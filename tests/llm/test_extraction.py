@@ -18,6 +18,9 @@ SINGLE_PAGES = {
     "<div class='has-sidebar'><p class='lead'>Body<span class='ad'>Buy</span><div class='cookieNotice'>OK": "Body",
     "<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><p>See <a href=/b>this</a> for more": "See this for more",
     "<form><article><p>Body<p hidden>No<p style='display: none'>No<p><a href=/>Link</a></article></form>": "Body Link",
+    "<div class='sidebar-left'><article><h1>Title</h1><p>Body</article><div class='sidebar'>More": "Title Body",
+    "<div>Hello</div><h1>Title</h1><div class='entry-content'><p>The whole body</div><div>Bye": "Title The whole body",
+    "<div class='post-date'>May</div><p>A body that no class names": "May A body that no class names",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<a b='" * 20_000: "deep",
     "<p>" + "word " * 200_000: " ".join(["word"] * 200_000),
 }

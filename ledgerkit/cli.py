@@ -57,18 +57,19 @@ def _describe(parser: argparse.ArgumentParser, function: Callable) -> None:
     parser.set_defaults(function=function)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ledgerkit", description="Management reporting on Apache Spark.")
+def build_parser(functions: Sequence[Callable] | None = None) -> argparse.ArgumentParser:
+    """A subcommand for each of `functions`, by default the reporting commands and named queries."""
+    parser = argparse.ArgumentParser(prog="ledgerkit", description="Run one job or query on Apache Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for function in (*COMMANDS, *named_queries().values()):
+    for function in functions or (*COMMANDS, *named_queries().values()):
         text = inspect.getdoc(function)
         _describe(subcommands.add_parser(function.__name__, help=text.splitlines()[0], description=text), function)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, functions: Sequence[Callable] | None = None) -> None:
     """Run one subcommand. Its result is saved if asked for; otherwise the first rows are shown."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(functions).parse_args(argv))
     function = arguments.pop("function")
     folder, file_format = arguments.pop("save", None), arguments.pop("save_format", None)
     spark = open_session()

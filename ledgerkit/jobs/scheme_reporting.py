@@ -33,7 +33,9 @@ def report_by_scheme(
     loaded = load_sheets(delivery, out)
     lines = materialize(scheme_lines(loaded["actuals"], UNIT_MONTH, companies, roles), "unit-lines")
     pnl = complete_statement(lines.groupBy(*COMPANY_MONTH, "scheme").agg(*summed(_TOTALS)))
-    tables = side_by_side(out.spark, pnl=lambda: out.write("pnl", pnl), units=lambda: out.write("units", unit_table(lines)))
+    tables = side_by_side(
+        out.spark, pnl=lambda: out.write("pnl", pnl), units=lambda: out.write("units", unit_table(lines))
+    )
 
     budget = with_roles(loaded["budget"], companies, roles).withColumn("account", F.col("account_role"))
     basis = materialize(latest(kpi_basis(tables["pnl"], budget, roles=_BY_ROLE)), "kpi-basis")

@@ -10,12 +10,13 @@ _COMPANY_YEAR = ("entity", "fiscal_year")
 
 
 def with_fiscal_periods(months: DataFrame, calendars: DataFrame) -> DataFrame:
-    """Add `fiscal_year` and `fiscal_period` to company-months. Without a valid `first_month`, years start in January."""
+    """Add `fiscal_year` and `fiscal_period` to company-months. An invalid `first_month` means January."""
     stated, month = F.col("first_month"), F.month("date")
     first = F.when(stated.between(1, 12), stated).otherwise(1)
     ends_next_year = (first > 1) & (month >= first)
-    fiscal = {"fiscal_year": F.year("date") + ends_next_year.cast("long"), "fiscal_period": F.pmod(month - first, 12) + 1}
-    return months.join(calendars, "entity", "left").withColumns(fiscal).drop("first_month")
+    year, period = F.year("date") + ends_next_year.cast("long"), F.pmod(month - first, 12) + 1
+    dated = months.join(calendars, "entity", "left").withColumns({"fiscal_year": year, "fiscal_period": period})
+    return dated.drop("first_month")
 
 
 def fiscal_standings(
@@ -34,4 +35,5 @@ def fiscal_standings(
         F.sum("revenue").over(so_far).alias("ytd_revenue"),
         F.sum("ebitda").over(so_far).alias("ytd_ebitda"),
     )
-    return with_variance(with_annual_budget(totals, budgets, _COMPANY_YEAR, roles).select(*totals.columns, "annual_budget"))
+    standings = with_annual_budget(totals, budgets, _COMPANY_YEAR, roles)
+    return with_variance(standings.select(*totals.columns, "annual_budget"))

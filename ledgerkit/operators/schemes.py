@@ -24,7 +24,9 @@ def with_roles(rows: DataFrame, companies: DataFrame, roles: DataFrame | Account
     return join_lookup(schemed, roles, ["scheme", "account"], rows.columns, "left")
 
 
-def scheme_lines(facts: DataFrame, by: Sequence[str], companies: DataFrame, roles: DataFrame | AccountRoles) -> DataFrame:
+def scheme_lines(
+    facts: DataFrame, by: Sequence[str], companies: DataFrame, roles: DataFrame | AccountRoles
+) -> DataFrame:
     """Line totals per group under each company's `scheme`, with what reaches no line as `unmapped`."""
     accounts = facts.groupBy(*by, "account").agg(total("value").alias("value"))
     role = F.col("account_role")

@@ -106,7 +106,9 @@ periods AS (
         year(date + to_months(CAST(12 - fiscal_period AS INTEGER))) AS fiscal_year
     FROM pnl LEFT JOIN fiscal_calendars USING (entity)
 ),
-planned AS (SELECT entity, fiscal_year, sum(budget) AS budget FROM fiscal_budgets WHERE account = 'Revenue' GROUP BY ALL)
+planned AS (
+    SELECT entity, fiscal_year, sum(budget) AS budget FROM fiscal_budgets WHERE account = 'Revenue' GROUP BY ALL
+)
 SELECT entity, date AS month, fiscal_year, fiscal_period, count(*) OVER so_far AS months_present, revenue, ebitda,
     sum(revenue) OVER so_far AS ytd_revenue, sum(ebitda) OVER so_far AS ytd_ebitda,
     coalesce(budget, 0) AS annual_budget, annual_budget * months_present / 12 AS prorated_budget,

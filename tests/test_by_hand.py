@@ -138,8 +138,9 @@ OPTIONS = {"month_spine": {"last": JUN, "months": 2}, "pivot_unit_account": {"mo
 @pytest.fixture(scope="module")
 def run(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("by-hand")
-    wide = {"entity": ["acme"] * 2, "row_idx": [9, 5], "business_unit": [None, "Retail"], "account": ["COGS", "Revenue"]}
-    pq.write_table(pa.table(wide | {"jan_25": ["4", "3"], "dec_24": ["2", "1"]}), folder / "wide_pnl.parquet")
+    wide = {"entity": ["acme"] * 2, "row_idx": [9, 5], "business_unit": [None, "Retail"]}
+    wide |= {"account": ["COGS", "Revenue"], "jan_25": ["4", "3"], "dec_24": ["2", "1"]}
+    pq.write_table(pa.table(wide), folder / "wide_pnl.parquet")
     standard = {"Revenue": "revenue", "COGS": "cogs", "G&A": "opex", "R&D": "opex"}
     write_folder(
         folder,

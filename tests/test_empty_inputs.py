@@ -17,9 +17,12 @@ def empty_dir(awkward_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("query", named_queries().values())
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", named_queries())
+def test_empty_tables_give_no_rows_but_the_documented_columns_and_types(spark, empty_dir, name):
+    result = named_queries()[name](spark, empty_dir)
+    listing = (Path(__file__).parents[1] / "docs" / "columns.md").read_text()
+    assert f"| `{name}` | {', '.join(f'{column} {kind}' for column, kind in result.dtypes)} |" in listing.splitlines()
+    assert result.collect() == []
 
 
 def test_a_mistyped_inbox_does_not_replace_the_report_by_an_empty_one(spark, tmp_path):

@@ -36,7 +36,9 @@ def test_names_amounts_and_budgets_come_back_exactly(spark, out):
     assert_same_rows(delivery.budget().drop("workbook_id", "row_idx"), budgets)
 
 
-@pytest.mark.parametrize(("last", "warning"), [(LAST_ROW, None), (LAST_ROW + 1, "longer than spreadsheet programs open: P&L")])
+@pytest.mark.parametrize(
+    ("last", "warning"), [(LAST_ROW, None), (LAST_ROW + 1, "longer than spreadsheet programs open: P&L")]
+)
 def test_a_long_sheet_stays_in_one_file_and_is_flagged_if_too_long(last, warning):
     numbers, stream = range(last - 60_000, last + 1), io.BytesIO()
     assert pack_workbook((("P&L", n, f'<row r="{n}"><c><v>1</v></c></row>') for n in numbers), stream) == warning
@@ -51,8 +53,9 @@ def test_a_report_on_the_export_has_the_same_companies_and_figures(spark, out):
 
 
 def test_a_code_too_long_for_a_file_name_fails_clearly(spark, out):
+    ledger = table(spark, "ledger", [line("2024-01-01", 1, entity="x" * 300)])
     with pytest.raises(Exception, match="too long for a file name: xxx"):
-        export_ledger(table(spark, "ledger", [line("2024-01-01", 1, entity="x" * 300)]), table(spark, "budgets", []), out)
+        export_ledger(ledger, table(spark, "budgets", []), out)
 
 
 def test_a_rerun_replaces_the_files_and_no_company_code_leaves_the_folder(spark, out):

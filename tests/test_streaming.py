@@ -133,8 +133,8 @@ NEW_ROWS = {
 def test_a_rerun_follows_a_source_that_grows(spark, out, tmp_path, query, source, amount):
     data_dir = write_folder(tmp_path / "data", budgets=[])
     for added in ([1], [2], [3, 4]):
-        for number in added:
-            write_file(tmp_path / "data" / f"{source}.parquet" / f"{number}.parquet", source, [NEW_ROWS[source](number)])
+        for n in added:
+            write_file(tmp_path / "data" / f"{source}.parquet" / f"{n}.parquet", source, [NEW_ROWS[source](n)])
         assert_same_rows(query(spark, data_dir, out.folder).select(amount), [(n + 1,) for n in range(added[-1])])
 
 

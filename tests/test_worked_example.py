@@ -51,7 +51,8 @@ def report(spark, delivery, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def dashboard(spark, delivery, tmp_path_factory):
-    return prepare_dashboard(delivery, table(spark, "companies", []), Output(spark, tmp_path_factory.mktemp("dashboard")))
+    out = Output(spark, tmp_path_factory.mktemp("dashboard"))
+    return prepare_dashboard(delivery, table(spark, "companies", []), out)
 
 
 def in_february(rows):

@@ -113,9 +113,9 @@ def _findings(texts: pa.Array, model: Tagger) -> Iterator[tuple[str, list[Span],
         yield text, certain, _reconciled(text, certain, tagged.get(row, []))
 
 
-def _span_columns(texts: pa.Array, model: Tagger) -> Iterable:
-    rows = ([[(KINDS[x.kind], x.start, x.end) for x in spans] for spans in both] for _, *both in _findings(texts, model))
-    return zip(*rows, strict=True)
+def _span_columns(texts: pa.Array, model: Tagger) -> list[list[list[tuple]]]:
+    _, *columns = zip(*_findings(texts, model), strict=True)
+    return [[[(KINDS[x.kind], x.start, x.end) for x in spans] for spans in column] for column in columns]
 
 
 def _redacted(texts: pa.Array, model: Tagger) -> list[list[str]]:

@@ -68,7 +68,8 @@ def planted_examples(docs: DataFrame, count: int = 12_000, text: str = "text") -
     """`count` short labelled texts, as `text` and `spans`, built on excerpts of at most as many of `docs`."""
     whole = whole_text(text)
     excerpt = F.substring(whole, (F.pmod(F.xxhash64(whole), F.length(whole) + 1)).cast("int"), EXAMPLE_CHARS)
-    excerpts = [row.excerpt for row in bounded_sample(docs.select(excerpt.alias("excerpt")), ["excerpt"], count)] or [""]
+    sample = bounded_sample(docs.select(excerpt.alias("excerpt")), ["excerpt"], count)
+    excerpts = [row.excerpt for row in sample] or [""]
     random = Random(0)
     examples = [_example(excerpts[number % len(excerpts)], random) for number in range(count)]
     return docs.sparkSession.createDataFrame(examples, f"text string, spans {SPANS}")

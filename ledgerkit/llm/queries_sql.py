@@ -28,8 +28,8 @@ with recursive worded as (
     ) as words
     from documents
 ), shingles as (
-    select distinct doc_id, unnest([array_to_string(words[i : i + 4], ' ') for i in range(1, greatest(len(words) - 3, 2))])
-        as shingle
+    select distinct doc_id,
+        unnest([array_to_string(words[i : i + 4], ' ') for i in range(1, greatest(len(words) - 3, 2))]) as shingle
     from worded where len(words) > 0
 ), sizes as (select doc_id, count(*) as n from shingles group by doc_id),
 overlap as (

@@ -43,7 +43,8 @@ def documents(spark: SparkSession, texts: Iterable[str | None], *clashing: str)
     """The texts numbered from 0, with further columns of the `clashing` names and one with an awkward name."""
     names = [*clashing, "a.b c"]
     schema = ", ".join(["doc_id long, text string, lang string", *(f"`{name}` string" for name in names)])
-    return spark.createDataFrame([(number, text, "en", *names) for number, text in enumerate(texts)], schema).coalesce(3)
+    rows = [(number, text, "en", *names) for number, text in enumerate(texts)]
+    return spark.createDataFrame(rows, schema).coalesce(3)
 
 
 def words(text: str | None) -> list[str]:

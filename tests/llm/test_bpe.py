@@ -32,7 +32,7 @@ def test_the_automaton_accepts_exactly_what_merging_produces(seed):
     automaton = TokenAutomaton(len(spelling), merges)
     for tokens in itertools.product(range(len(spelling)), repeat=3):
         states = [automaton.START, *(automaton.target[token] for token in tokens[:-1])]
-        accepted = all(automaton.is_usable[x] and automaton.has_arc(at, x) for at, x in zip(states, tokens, strict=True))
+        accepted = all(automaton.is_usable[token] for token in tokens) and all(map(automaton.has_arc, states, tokens))
         assert accepted == (merged_one_by_one(sum((spelling[token] for token in tokens), ()), merges) == tokens)
 
 

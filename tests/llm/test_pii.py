@@ -80,7 +80,8 @@ def test_decoding_finds_the_best_of_all_paths():
 
 def test_certain_spans_equal_plain_matching():
     random = Random(0)
-    bits = ["a", "b.c", "@", ".", "-", " ", "+", "(", "é", "٣", "1", "0", "255", "256", "1.2.3", "555 0100", "4111" + "1" * 12]
+    bits = ["a", "b.c", "@", ".", "-", " ", "+", "(", "é", "٣"]
+    bits += ["1", "0", "255", "256", "1.2.3", "555 0100", "4111" + "1" * 12]
     for text in ("".join(random.choices(bits, k=12)) for _ in range(20_000)):
         assert certain_spans(text) == matched_plainly(text), text
     assert certain_spans("a" * 10**6 + " @ " + "1" * 10**6 + ".1.1.1") == []
@@ -88,7 +89,7 @@ def test_certain_spans_equal_plain_matching():
 
 def test_the_tagger_adds_what_patterns_miss_and_spares_look_alikes(spark, model):
     texts = {
-        "Call me on (415) 555-0134 or write to jo.doe@example.org today": "Call me on [PHONE] or write to [EMAIL] today",
+        "Call me on (415) 555-0134 or mail jo.doe@example.org today": "Call me on [PHONE] or mail [EMAIL] today",
         "😀 My card is 4111 1111 1111 1112 and my host 192.0.2.17 now": "😀 My card is [CARD] and my host [IP] now",
         **{text: text for text in ["Version 2.0.1 came out on 2024-03-15 and costs $12.50, up 15% since 2019."]},
         **{text: text or "" for text in ODD_TEXTS},

@@ -26,10 +26,9 @@ def measured_plainly(text):
 def labelled(spark, groups):
     """Made-up documents and labels: for each language, label and count, texts with that mark after every word."""
     random = Random(0)
-    rows = [
-        (f"{mark} ".join(prose(random, 30)), lang, quality) for lang, quality, count, mark in groups for _ in range(count)
-    ]
-    table = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, lang string, quality int")
+    kinds = [(lang, quality, mark) for lang, quality, count, mark in groups for _ in range(count)]
+    rows = [(n, f"{mark} ".join(prose(random, 30)), lang, quality) for n, (lang, quality, mark) in enumerate(kinds)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
     return with_text_measures(table), table.select("doc_id", "quality")
 
 

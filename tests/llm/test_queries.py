@@ -7,7 +7,10 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from ledgerkit.cli import main
 from ledgerkit.llm import queries, queries_sql
+from ledgerkit.llm.__main__ import QUERIES
+from ledgerkit.scratch import materialize
 from ledgerkit.sources.tables import read_table
 from tests.llm.support import documents, library_tokenizer, prose
 
@@ -71,7 +74,27 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir):
     assert [row.sequence_id for row in rows] == [0, 0]
 
 
-def test_stages_keep_the_columns_and_accept_an_empty_table(spark, data_dir):
+def stage_results(spark, docs, data_dir):
+    return [docs := materialize(stage(spark, docs, data_dir), name) for name, stage in corpus_pipeline.STAGES]
+
+
+def test_stages_on_nulls_repeats_long_texts_and_clashing_names(spark, data_dir):
+    long = " ".join(prose(Random(1), 50_000))
+    rows = [(1, long, None, None, "x"), (1, long, None, None, "x"), (None, PERSONAL, "en", 7, None), (2, "", "", 0, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long, document string")
+    docs = docs.selectExpr("*", "document kept", "document n_words", "document length", "document `a.b`")
+    *cleaned, packed = stage_results(spark, docs, data_dir)
+    assert [(result.columns, result.count()) for result in cleaned] == [(docs.columns, count) for count in (3, 2, 2)]
+    assert cleaned[-1].where("doc_id = 1").first() == (1, long, None, len(long), *"xxxxx")
+    n_tokens = len(library_tokenizer(queries.WORD_TOKENIZER).encode(long))
+    assert sum(row.length for row in packed.where("doc_id = 1").collect()) == n_tokens + 1
+
+
+def test_stages_accept_an_empty_table(spark, data_dir):
     docs = read_table(spark, data_dir, "documents").limit(0)
-    *cleaned, packed = (stage(spark, docs, data_dir) for _, stage in corpus_pipeline.STAGES)
-    assert all(result.columns == docs.columns and result.isEmpty() for result in cleaned) and packed.isEmpty()
+    assert all(result.isEmpty() for result in stage_results(spark, docs, data_dir))
+
+
+def test_the_command_line_saves_a_result(spark, data_dir, tmp_path):
+    main(["token_budgets", data_dir, "--limit", "2", "--save", str(tmp_path)], QUERIES)
+    assert spark.read.parquet(str(tmp_path / "token_budgets")).where("over_limit").count() == 4

@@ -15,7 +15,8 @@ def test_links_equal_a_comparison_of_all_pairs(spark, as_on_a_cluster, dims, blo
     centres = random.normal(size=(40, dims))
     near_the_threshold = centres.repeat(10, axis=0) + random.normal(size=(400, dims)) * 0.35
     hot_group = centres[0] + random.normal(size=(200, dims)) * 0.001
-    vectors = random.permutation(np.vstack([near_the_threshold, hot_group, centres[1:4].repeat(30, axis=0), centres * 7]))
+    copies = centres[1:4].repeat(30, axis=0)
+    vectors = random.permutation(np.vstack([near_the_threshold, hot_group, copies, centres * 7]))
 
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= 0.9
@@ -29,7 +30,8 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
     unusable = [None, [], [0.0, 0.0, 0.0], [1.0, None, 0.0], [math.nan, 1.0, 0.0], [math.inf, 1.0, 0.0]] * 2
     extreme = [[-1e300, -1e300, 0.0], [-1e-300, -1e-300, 0.0]]
     rows = list(enumerate([[3.0, 1.0, 0.0], [3.0, 0.0, 1.0], *extreme, [3.0, 1.0], *unusable]))
-    table = spark.createDataFrame([*rows, rows[0], (None, [3.0, 1.0, 0.0])], SCHEMA).selectExpr("*", "0 id", "0 n_links")
+    table = spark.createDataFrame([*rows, rows[0], (None, [3.0, 1.0, 0.0])], SCHEMA)
+    table = table.selectExpr("*", "0 id", "0 n_links")
     linked = [(0, 1, 0, True), (1, 1, 0, False), (2, 1, 2, True), (3, 1, 2, False)]
     assert sorted(similar_vector_groups(table).collect()) == linked + [(n, 0, n, True) for n in range(4, len(rows))]
     assert similar_vector_groups(table.limit(0)).isEmpty()

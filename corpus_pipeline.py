@@ -1,13 +1,14 @@
 """From raw documents to a plan for training sequences: filter, deduplicate, redact and pack.
 
-Every stage takes the session, the documents that the stage before it kept, and the data folder. Nulls, empty
-texts, repeated rows and empty tables are handled as the operators describe, and further columns are carried
-through unchanged up to the packing.
+Every stage takes the session, the documents that the stage before it kept, and the data folder. In all of them,
+a text of any length is handled whole and an empty table stays empty. Further columns, whatever their names, are
+carried through unchanged up to the packing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.cli import main
 from ledgerkit.llm.near_duplicates import drop_near_duplicates
 from ledgerkit.llm.pii import redact, train_tagger
 from ledgerkit.llm.pii_examples import planted_examples
@@ -18,23 +19,35 @@ from ledgerkit.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, whose cutoffs are calibrated on the folder's `labels`."""
+    """The documents that pass the quality rules, whose cutoffs are calibrated on the folder's `labels`.
+
+    Null and empty texts go. A null `lang` is a stratum of its own; rows that repeat or have no id are judged too.
+    """
     measured = with_text_measures(docs.select(F.struct("*").alias("document"), "doc_id", "lang", "text"))
     return judge_quality(measured, read_table(spark, data_dir, "labels")).where("kept").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates.
+
+    Of rows with the same id, one stays. Rows without id or without words are like no other, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with marks in place of personal data and `n_chars` brought up to date."""
+    """All documents, with marks in place of personal data and `n_chars` brought up to date.
+
+    A null text becomes empty. No row is added or dropped.
+    """
     return redact(docs, train_tagger(planted_examples(docs))).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The sequence and offset of every piece of the tokenized documents."""
+    """The sequence and offset of every piece of the tokenized documents.
+
+    A null or empty text is one separator token. Rows that repeat or have no id are packed like any other.
+    """
     return packing_plan(docs)
 
 
@@ -52,3 +65,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main(functions=[run])

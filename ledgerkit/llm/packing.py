@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerkit.llm.arrays import binary_array, list_array, offsets_of
-from ledgerkit.llm.frames import PerWorker, whole_text, with_computed
+from ledgerkit.llm.frames import SLICE_BYTES, PerWorker, whole_text, with_computed
 from ledgerkit.llm.vocabulary import ChunkMap, read_tokenizer
 from ledgerkit.operators.ordering import sort_into_ranges
 from ledgerkit.scratch import materialize, result_only
 
 _ID_BYTES = 4
+# Many chunks are encoded as one text with this between them. No chunk holds it, as it has a cut inside.
+_CHUNK_END = "\x7f "
 # A pass opens this share of the sequences that are sure to be needed, and keeps the smaller pieces to fill them.
 _OPENED_SHARE = 0.7
 # The last pass opens sequences for all that is left, once that adds no more than this share to their number.
@@ -41,11 +43,13 @@ def _chunk_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.add_special_tokens([_CHUNK_END])
 
     def encoded(chunks: list[str]) -> pa.ListArray:
-        encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
-        return list_array(np.array(encoding.ids, np.uint32), offsets_of(lengths))
+        (encoding,) = tokenizer.encode_batch_fast([_CHUNK_END.join([*chunks, ""])], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.flatnonzero(ids == tokenizer.token_to_id(_CHUNK_END))
+        return list_array(np.delete(ids, ends), offsets_of(np.diff(ends, prepend=-1) - 1))
 
     return ChunkMap(encoded)
 
@@ -64,7 +68,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, sep
         ids, offsets = np.insert(ids, offsets[1:], separator_id).astype("<u4"), offsets + np.arange(len(offsets))
         return np.diff(offsets), binary_array(ids, offsets)
 
-    tokens = with_computed(docs.select("doc_id", "text"), whole_text("text"), tokenized, "n long, ids binary")
+    docs = docs.select("doc_id", "text")
+    tokens = with_computed(docs, whole_text("text"), tokenized, "n long, ids binary", 2 * SLICE_BYTES)
     start = F.col("start")
     starts = F.posexplode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(capacity))).alias("piece", "start")
     return tokens.select("doc_id", starts, "n", "ids").select(

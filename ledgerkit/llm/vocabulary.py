@@ -3,6 +3,7 @@
 import json
 import os
 import re
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -18,6 +19,8 @@ from ledgerkit.paths import ClusterPath
 # The rules by which the supported tokenizers cut a text into words: the byte-level default, or this pattern.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WIDE_SPACES = [space.encode() for space in map(chr, range(0x80, 0x3001)) if space.isspace()]
+# After a letter these always start a new word, and nothing that follows can combine with them.
+_PUNCTUATION = b'!"#$%&()*+,-./:;?]'
 _NEW_CHUNK_BYTES = 2**18
 
 
@@ -48,6 +51,7 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
     steps = _steps(parts["normalizer"], "normalizers") + _steps(parts["pre_tokenizer"], "pretokenizers")
     options = [parts["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     options += [x[name] for x in parts["added_tokens"] for name in ("single_word", "lstrip", "rstrip", "normalized")]
+    options += [len(_chunk_starts(*binary_parts(pa.array([x["content"]])))) > 2 for x in parts["added_tokens"]]
     is_byte_bpe = parts["model"]["type"] == "BPE" and steps and steps[-1]["type"] == "ByteLevel"
     n_splits = sum(step["type"] == "Split" or step.get("use_regex", False) for step in steps)
     if not is_byte_bpe or n_splits != 1 or any(options) or not all(map(_is_supported, steps)):
@@ -83,10 +87,13 @@ class Vocabulary:
 
 
 def _chunk_starts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Where texts start, and where ASCII white space follows something else. No token spans such a place."""
-    is_space = (data == 32) | ((data >= 9) & (data <= 13))
+    """Where texts start, white space follows something else, or punctuation a letter. No token spans such a place."""
+    # A cut lies between a byte that may come before a kind of cut and one that may come after the same kind.
+    before, after = np.zeros((2, 256), np.uint8)
+    before[33:], after[list(string.whitespace.encode())] = 0b01, 0b01
+    before[list(string.ascii_letters.encode())], after[list(_PUNCTUATION)] = 0b11, 0b10
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[1:-1] = is_space[1:] & (data[:-1] > 32)
+    is_start[1:-1] = before[data[:-1]] & after[data[1:]]
     after_wide = np.flatnonzero(is_start[1:] & (data >= 0x80)) + 1
     endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
     is_start[after_wide[np.isin(endings, [int.from_bytes(space[-2:]) for space in _WIDE_SPACES])]] = False
@@ -97,7 +104,7 @@ def _chunk_starts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 class ChunkMap:
     """Applies `compute`, which gives a list of numbers for each chunk, to texts by joining their chunks' lists.
 
-    A chunk is a word with the white space before it. Results are remembered in Arrow arrays of at most
+    A chunk is mostly one word with the white space before it. Results are remembered in Arrow arrays of at most
     about `memory_bytes`, so Python only sees chunks that are new to the worker.
     """
 

@@ -4,7 +4,7 @@ Each pass does for all pieces at once what best-fit-decreasing does for one:
 
 1. Waiting pieces and open gaps are range-sorted together, largest first.
 2. A sweep down that order stacks up the gaps, and each piece takes the top one: its successor, the smallest gap
-   that it fits. The stack's height at any row is a prefix sum, so every range knows its own stretch of the sweep.
+   that it fits. The stack's height at any row is a prefix sum, so every range knows its own part of the sweep.
 3. Pieces that want the same gap are served by rank, each one level further down the stack. A shuffle by level
    brings each piece next to its gap.
 4. The largest pieces that found no gap open new sequences, and a shuffle by sequence updates offsets and gaps.
@@ -93,6 +93,8 @@ class _Run:
     # The height of the stack before the run, and the lowest that it gets afterwards.
     height: int = 0
     floor: int = 0
+    # How often the stack has been empty before. No piece takes a gap from an earlier stretch.
+    stretch: int = 0
     # How many pieces one of these gaps can take, or how many of these pieces go into a new sequence.
     per_row: int = 1
     # Pieces without a gap fill `free_places` in the sequence before `next_sequence`, and then open further ones.
@@ -106,9 +108,10 @@ class _Run:
 
 def _sweep(runs: list[_Run]) -> None:
     """Fill in the stack heights. A gap that holds any waiting piece several times is stacked that many times."""
-    largest, height = max(run.size for run in runs if not run.is_gap), 0
+    largest, height, stretch = max(run.size for run in runs if not run.is_gap), 0, 0
     for run in runs:
-        run.height, run.per_row = height, max(1, run.size // largest)
+        stretch += height == 0
+        run.height, run.stretch, run.per_row = height, stretch, max(1, run.size // largest)
         height = height + run.rows * run.per_row if run.is_gap else max(0, height - run.rows)
     for run in reversed(runs):
         run.floor, height = height, min(height, run.height)
@@ -144,12 +147,12 @@ def _one_pass(ordered: DataFrame, runs: list[_Run], capacity: int, opened: int)
     rank = F.col("sort_index") - F.col("first_index")
 
     top = height + (rank + 1) * per_row
-    levels = F.sequence(F.greatest(top - per_row, "floor") + 1, top)
+    levels = F.when(is_gap, F.sequence(F.greatest(top - per_row, "floor") + 1, top)).otherwise(F.array(height - rank))
     stacked = rows.where(F.when(is_gap, top > F.col("floor")).otherwise(rank < height)).select(
-        key, size, is_gap, F.explode(F.when(is_gap, levels).otherwise(F.array(height - rank))).alias("level")
+        key, size, is_gap, "stretch", F.explode(levels).alias("level")
     )
     # Gaps and pieces take turns on a level, at most once for each size.
-    gap_before = F.lag(key).over(Window.partitionBy("level").orderBy(size.desc(), is_gap.desc()))
+    gap_before = F.lag(key).over(Window.partitionBy("stretch", "level").orderBy(size.desc(), is_gap.desc()))
     matched = stacked.select(key, size, is_gap, gap_before.alias("sequence_id")).where(~is_gap)
 
     beyond = rank - height - F.col("free_places")

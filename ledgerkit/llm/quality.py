@@ -41,7 +41,8 @@ RULES = (
     Rule("symbols", "n_symbols / n_words", 1.0, 0.1),
     Rule("capitals", "n_capital_words / n_words", 1.0, 0.3),
     Rule("duplicate_lines", "n_dup_lines / n_lines", 1.0, 0.3),
-    Rule("few_distinct_words", "ln(n_distinct_words) / ln(n_words)", 0.4, 0.75),
+    # A vocabulary grows ever more slowly, so a book is held to no more than a text of 1,000 words.
+    Rule("few_distinct_words", "ln(n_distinct_words) / ln(least(n_words, 1000))", 0.4, 0.75),
     Rule("long_words", "word_chars / n_words", 30.0, 10.0),
     Rule("short_words", "word_chars / n_words", 1.0, 3.0),
 )

@@ -4,6 +4,7 @@ The tagger reads every character. A text is cut into overlapping windows, each w
 their spans are then reconciled over the whole text. Spans that strict patterns prove are always kept.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -25,6 +26,7 @@ WINDOW_CHARS = 1024
 # Windows overlap by twice this, and each is trusted only up to the middle of an overlap.
 MARGIN_CHARS = 48
 _CHARS_AT_ONCE = 2**21
+_IN_EVERY_KIND = re.compile("[0-9@]")
 # What a tagged span adds to a certain one counts if it has this many letters or digits.
 _MIN_REMAINDER = 4
 
@@ -94,11 +96,11 @@ def _merged(spans: Iterable[Span]) -> list[Span]:
 
 
 def _reconciled(text: str, certain: list[Span], tagged: list[Span]) -> list[Span]:
-    """The `certain` spans, and whatever the `tagged` ones cover beyond them."""
+    """The `certain` spans, and whatever plausible `tagged` ones cover beyond them."""
     spans, is_new = list(certain), np.ones(len(text) if tagged else 0, np.int8)
     for span in certain:
         is_new[span.start : span.end] = 0
-    for span in _merged(tagged):
+    for span in _merged(x for x in tagged if _IN_EVERY_KIND.search(text, x.start, x.end)):
         edges = span.start + np.flatnonzero(np.diff(is_new[span.start : span.end], prepend=0, append=0))
         for start, end in edges.reshape(-1, 2).tolist():
             if sum(map(str.isalnum, text[start:end])) >= _MIN_REMAINDER:

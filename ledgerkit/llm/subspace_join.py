@@ -51,12 +51,12 @@ def _grid_points(vectors: pa.ListArray, rotation: np.ndarray) -> np.ndarray:
     return np.rint(matrix / np.linalg.norm(matrix, axis=1, keepdims=True) @ rotation * _SCALE)
 
 
-def _blocks(sample: np.ndarray, threshold: float, block_dims: int, halvings: int) -> list[_Block]:
+def _blocks(sample: np.ndarray, threshold: float, n_blocks: int, halvings: int) -> list[_Block]:
     dims = sample.shape[1]
     budget = (_SCALE * math.sqrt(2 - 2 * threshold) + math.sqrt(dims) + 1) ** 2
-    blocks = []
-    for start in range(0, dims, block_dims):
-        columns = sample[:, start : start + block_dims].T
+    blocks, width = [], math.ceil(dims / n_blocks)
+    for start in range(0, dims, width):
+        columns = sample[:, start : start + width].T
         slabs = [2 ** len(range(axis, halvings, len(columns))) for axis in range(len(columns))]
         cuts = [np.unique(np.ceil(np.quantile(x, np.arange(1, n) / n))) for x, n in zip(columns, slabs, strict=True)]
         blocks.append(_Block(slice(start, start + len(columns)), math.ceil(budget * len(columns) / dims), cuts))
@@ -129,13 +129,13 @@ def _links_in_tile(tile: Tile, blocks: list[_Block], threshold: float) -> pa.Tab
     return pa.table({"id": ids[linked], "root": ids[roots], "n_links": n_links[linked].astype(np.int64)})
 
 
-def _range_join(vectors: DataFrame, count: int, threshold: float, block_dims: int, cell_rows: int) -> DataFrame:
+def _range_join(vectors: DataFrame, count: int, threshold: float, n_blocks: int, cell_rows: int) -> DataFrame:
     """The links among `count` distinct vectors of one length."""
     sample = pa.array([row.embedding for row in bounded_sample(vectors, ["id"], _GRID_SAMPLE)])
     dims = len(sample[0])
     rotation = np.linalg.qr(np.random.default_rng(0).standard_normal((dims, dims))).Q
     halvings = max(2, math.ceil(math.log2(count / cell_rows)))
-    blocks = _blocks(_grid_points(sample, rotation), threshold, block_dims, halvings)
+    blocks = _blocks(_grid_points(sample, rotation), threshold, n_blocks, halvings)
 
     place = partial(_placed, rotation=rotation, blocks=blocks)
     schema = "point binary, cells array<struct<group: long, is_primary: boolean>>"
@@ -145,7 +145,7 @@ def _range_join(vectors: DataFrame, count: int, threshold: float, block_dims: in
     return compare_in_tiles(visits, F.lit(1), 2 * cell_rows, compare, _LINKS)
 
 
-def _groups(embeddings: DataFrame, threshold: float, block_dims: int, cell_rows: int) -> DataFrame:
+def _groups(embeddings: DataFrame, threshold: float, n_blocks: int, cell_rows: int) -> DataFrame:
     embedding, vec_id = F.col("embedding"), F.col("vec_id").cast("long")
     is_finite = F.forall(embedding, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.when(is_finite & F.exists(embedding, lambda x: x != 0), embedding)
@@ -159,7 +159,7 @@ def _groups(embeddings: DataFrame, threshold: float, block_dims: int, cell_rows:
     members = members.withColumns({"id": F.coalesce("id", vec_id), "copies": F.coalesce("copies", F.lit(1))})
     distinct = members.where(F.col("id") == vec_id).select("id", "copies", embedding).dropna()
     joins = [
-        _range_join(distinct.where(F.size(embedding) == dims), count, threshold, block_dims, cell_rows)
+        _range_join(distinct.where(F.size(embedding) == dims), count, threshold, n_blocks, cell_rows)
         for dims, count in distinct.groupBy(F.size(embedding)).count().where("count > 1").collect()
     ]
     no_links = distinct.select("id", F.col("id").alias("root"), F.col("copies").alias("n_links")).limit(0)
@@ -178,16 +178,17 @@ def _groups(embeddings: DataFrame, threshold: float, block_dims: int, cell_rows:
 
 
 def similar_vector_groups(
-    embeddings: DataFrame, threshold: float = 0.9, block_dims: int = 8, cell_rows: int = 8192
+    embeddings: DataFrame, threshold: float = 0.9, n_blocks: int = 8, cell_rows: int = 8192
 ) -> DataFrame:
     """For each `vec_id`, `n_links` to other vectors, `component_id` (the smallest id they lead to), and `kept`.
 
     Vectors are linked if the cosine of their `embedding` is at least `threshold`; no link is missed. A vector that
     is null, empty or zero, or holds a null or non-finite number, links with nothing, and nor do vectors of different
     lengths. Rows with one id count once, with the smallest usable vector, and rows without id are left out. Other
-    columns are ignored, and no rows give no rows. A grid cell holds about `cell_rows` vectors.
+    columns are ignored, and no rows give no rows.
 
-    The grid saves most when the threshold is high or the data has few effective dimensions. On evenly spread
-    vectors at 0.9, block comparisons still grow with the square of their number.
+    Each of the `n_blocks` has a grid of cells with about `cell_rows` vectors, and a vector is copied to the cells in
+    its range. The grid saves most when the threshold is high or the data has few effective dimensions. On evenly
+    spread vectors at 0.9, block comparisons still grow with the square of their number.
     """
-    return result_only(partial(_groups, embeddings, threshold, block_dims, cell_rows), "groups")
+    return result_only(partial(_groups, embeddings, threshold, n_blocks, cell_rows), "groups")

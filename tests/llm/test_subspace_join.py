@@ -9,8 +9,8 @@ from tests.llm.support import smallest_reachable
 SCHEMA = "vec_id long, embedding array<double>"
 
 
-@pytest.mark.parametrize(("dims", "block_dims"), [(64, 8), (10, 4)])
-def test_links_equal_a_comparison_of_all_pairs(spark, as_on_a_cluster, dims, block_dims):
+@pytest.mark.parametrize(("dims", "n_blocks"), [(64, 8), (10, 3)])
+def test_links_equal_a_comparison_of_all_pairs(spark, as_on_a_cluster, dims, n_blocks):
     random = np.random.default_rng(0)
     centres = random.normal(size=(40, dims))
     near_the_threshold = centres.repeat(10, axis=0) + random.normal(size=(400, dims)) * 0.35
@@ -22,7 +22,7 @@ def test_links_equal_a_comparison_of_all_pairs(spark, as_on_a_cluster, dims, blo
     linked = units @ units.T >= 0.9
     roots = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
-    found = similar_vector_groups(table, block_dims=block_dims, cell_rows=60)
+    found = similar_vector_groups(table, n_blocks=n_blocks, cell_rows=60)
     assert sorted(found.collect()) == [(n, linked[n].sum() - 1, root, n == root) for n, root in roots.items()]
 
 

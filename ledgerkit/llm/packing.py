@@ -133,9 +133,12 @@ def _sequences_to_open(runs: list[_Run], capacity: int, opened: int, for_all: in
     needed = math.ceil(excess / capacity)
     if for_all <= needed + _TOLERANCE * (opened + needed):
         return for_all
-    # Pieces too long to share a sequence with each other go first, so that all others can try their gaps.
-    alone = sum(run.unmatched for run in runs if 2 * run.size > capacity)
-    return alone or math.ceil(_OPENED_SHARE * needed)
+    # The longest pieces, which all go equally often into a sequence, come first. If that is only once or twice,
+    # they leave wide gaps, and all others wait to try those.
+    waiting = [run for run in runs if run.unmatched]
+    fewest = waiting[0].per_row
+    for_longest = math.ceil(sum(run.unmatched for run in waiting if run.per_row == fewest) / fewest)
+    return for_longest if fewest <= 2 else max(min(for_longest, needed), math.ceil(_OPENED_SHARE * needed))
 
 
 def _one_pass(ordered: DataFrame, runs: list[_Run], capacity: int, opened: int) -> DataFrame:

@@ -45,12 +45,13 @@ def test_each_piece_takes_the_tightest_gap_that_a_larger_one_has_left(spark):
     "lengths",
     [
         [min(512, 1 + int(Random(seed).lognormvariate(4.3, 1))) for seed in range(5000)],
-        [*[300] * 40, *[1] * 9000, *[512] * 100],
+        [*[300] * 40, 200, *[1] * 9000, *[512] * 100],
         [*[100] * 3000, *range(1, 513)],
+        [Random(seed).randint(62, 187) for seed in range(3000)],
         [7],
         [],
     ],
-    ids=["long tail", "dust", "one hot length", "one", "none"],
+    ids=["long tail", "dust", "one hot length", "no short ones", "one", "none"],
 )
 def test_about_as_few_sequences_as_sequential_best_fit(spark, as_on_a_cluster, lengths):
     assert len(packed(spark, lengths, 512)) <= 1.005 * sequential_best_fit(lengths, 512)

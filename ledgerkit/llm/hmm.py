@@ -5,6 +5,7 @@ a long sequence are first reduced to transfer matrices, whose products give the
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -40,17 +41,19 @@ class _Segments(NamedTuple):
 
 
 def _steps(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    return [symbols[starts[:n] + step] for step, n in enumerate(still_running(lengths))]
+    return [symbols.take(starts[:n] + step) for step, n in enumerate(still_running(lengths))]
 
 
 def _transfers(model: Hmm, steps: list[np.ndarray], count: int) -> np.ndarray:
     """Up to a factor, `[j, i, s]` is the probability of segment `s` followed by state `j`, if it starts in `i`."""
     states = len(model.start)
-    transfers = np.repeat(np.eye(states)[:, :, None], count, axis=2)
-    for symbols in steps:
-        running = transfers[:, :, : len(symbols)]
-        weights = model.emission.take(symbols, axis=1) / running[:, 0].sum(axis=0)
-        running[:] = (model.transition.T @ (running * weights[:, None]).reshape(states, -1)).reshape(running.shape)
+    transfers = np.repeat(np.eye(states, dtype=model.start.dtype)[:, :, None], count, axis=2)
+    running = transfers.copy()
+    for symbols, following in pairwise([*steps, ()]):
+        running *= (model.emission.take(symbols, axis=1) / running[:, 0].sum(axis=0))[:, None]
+        running = (model.transition.T @ running.reshape(states, -1)).reshape(running.shape)
+        if (n := len(following)) < len(symbols):
+            transfers[:, :, n : len(symbols)], running = running[:, :, n:], running[:, :, :n].copy()
     return transfers
 
 
@@ -101,7 +104,7 @@ def expected_counts(model: Hmm, symbols: np.ndarray, offsets: np.ndarray, segmen
     """How often each start, transition and emission is expected to be used by the sequences."""
     segments = _segments(model, symbols, offsets, segment)
     bounds = offsets_of([*map(len, segments.steps)])
-    posteriors = np.empty((len(model.start), len(symbols)))
+    posteriors = np.empty((len(model.start), len(symbols)), model.start.dtype)
     for start, (belief, _) in zip(bounds, _forward(model, segments), strict=False):
         posteriors[:, start : start + belief.shape[1]] = belief
 

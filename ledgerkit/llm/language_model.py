@@ -32,7 +32,6 @@ _ENDING_CHARS = 3
 # The other words are joined by a shuffle, in which none can be frequent.
 _COMMON_SHARE = 2**-20
 _COMMON_WORD_BYTES = 32
-_SYMBOL_BYTES_AT_ONCE = 2 * 2**20
 
 
 @dataclass(frozen=True)
@@ -87,7 +86,7 @@ def _lexicon(vocabulary: DataFrame, size: ModelSize) -> tuple[_Lexicon, np.ndarr
     tokens, distinct, seen = totals.T
 
     is_common = (F.col("seen") >= _COMMON_SHARE * int(seen.sum())) & (F.octet_length("word") <= _COMMON_WORD_BYTES)
-    common = vocabulary.where(is_common).drop("seen").toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    common = vocabulary.where(is_common).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     words, counts = common["word"].combine_chunks().cast(pa.string()), common["count"].to_numpy()
     own = counts[counts >= size.min_count][: size.words]
     left = _word_classes(words[: len(own)], size.classes)
@@ -115,7 +114,9 @@ def _encoded(texts: pa.Array, shared: Broadcast) -> tuple:
 def _expect_partition(batches: Iterable[pa.RecordBatch], model: Hmm) -> Iterator[pa.RecordBatch]:
     """The partition's expected counts: a column per state, and a row for its start, each successor and symbol."""
     totals = np.zeros_like(np.column_stack(model))
-    for symbols in (batch[0][run] for batch in batches for run in slices(batch[0], _SYMBOL_BYTES_AT_ONCE)):
+    # Counts need no more than single precision, which takes half the time. Scores are computed in double.
+    model = Hmm(*(probabilities.astype(np.float32) for probabilities in model))
+    for symbols in (batch[0][run] for batch in batches for run in slices(batch[0])):
         totals += np.column_stack(expected_counts(model, *binary_parts(symbols, np.uint16)))
     used = np.flatnonzero(totals.any(axis=0))
     yield pa.record_batch([used, *totals[:, used]], ["event", *(f"state_{state}" for state in range(len(totals)))])
@@ -159,7 +160,7 @@ def _scores(docs: DataFrame, held_out: Column, size: ModelSize) -> DataFrame:
     def likelihoods(symbols: pa.Array) -> list[np.ndarray]:
         return [log10_likelihoods(per_count, *binary_parts(symbols, np.uint16))]
 
-    scored = with_computed(encoded, F.col("symbols"), likelihoods, "likelihood double", _SYMBOL_BYTES_AT_ONCE)
+    scored = with_computed(encoded, F.col("symbols"), likelihoods, "likelihood double")
     count = F.col("count")
     rare = encoded.select("row", F.explode("rare").alias("word")).join(vocabulary, "word").groupBy("row")
     rare = rare.agg(F.count_if(count > 0).alias("rare_known"), F.sum(F.log10(count + _SMOOTHING)).alias("rare_logs"))

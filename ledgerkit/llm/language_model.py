@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ _ENDING_CHARS = 3
 # Counts of words that make up at least this share of all tokens are broadcast, which bounds their number.
 # The other words are joined by a shuffle, in which none can be frequent.
 _COMMON_SHARE = 2**-20
-_COMMON_WORD_BYTES = 32
+# A longer word is known by its 128-bit hash, which bounds the size of every word too.
+_WORD_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,9 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens of `texts`, all tokens as indexes of those, and the offsets of each text's."""
     words, counts = lower_words(texts)
     distinct = pa.concat_arrays([words.dictionary.cast(pa.string()), pa.array([END])])
+    is_long = pc.greater(pc.binary_length(distinct), _WORD_BYTES)
+    hashes = [f" {xxhash.xxh3_128_hexdigest(word.encode())}" for word in strings(distinct.filter(is_long))]
+    distinct = pc.replace_with_mask(distinct, is_long, pa.array(hashes, pa.string()))
     return distinct, np.insert(words.indices.to_numpy(), np.cumsum(counts), len(distinct) - 1), offsets_of(counts + 1)
 
 
@@ -85,7 +90,7 @@ def _lexicon(vocabulary: DataFrame, size: ModelSize) -> tuple[_Lexicon, np.ndarr
         totals[number] = sums
     tokens, distinct, seen = totals.T
 
-    is_common = (F.col("seen") >= _COMMON_SHARE * int(seen.sum())) & (F.octet_length("word") <= _COMMON_WORD_BYTES)
+    is_common = F.col("seen") >= _COMMON_SHARE * int(seen.sum())
     common = vocabulary.where(is_common).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     words, counts = common["word"].combine_chunks().cast(pa.string()), common["count"].to_numpy()
     own = counts[counts >= size.min_count][: size.words]

@@ -75,7 +75,7 @@ class PerWorker(Generic[Built]):
 
 
 class Stored(NamedTuple):
-    """A materialized table and its number of rows, which tell whether its numbers may be broadcast."""
+    """A table of numbers that is cheap to read, and a counted bound on its rows, which says if it may be broadcast."""
 
     table: DataFrame
     rows: int

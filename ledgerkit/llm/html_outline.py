@@ -173,7 +173,7 @@ class _Builder:
 
 def outline(page: str) -> Outline:
     """Decode character references, collapse white space and leave out what a browser does not show as text."""
-    builder, position = _Builder(), int(page.startswith("﻿"))
+    builder, position = _Builder(), int(page.startswith("\ufeff"))
     while match := _MARKUP.search(page, position):
         if match.start() > position:
             builder.text(page[position : match.start()])

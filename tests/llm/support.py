@@ -16,9 +16,9 @@ ODD_TEXTS = [None, "", " \t\r\n", "one", "Two  WORDS", "É é\xa0nbsp\x1cfs", "
 # Bits of text around which tokenizers normalize, split or merge in unusual ways.
 _TRICKY = (
     *("a", "e", "r", "l", "s", "the", "tion", "'", "'re", "'ll", "!", "!!!", "1", "23", "</w>", ">", "=", "\x00"),
-    *(" ", "  ", "\n", "\t", "\xa0", " ", "\x1c", "\x85", "​", "é", "日本", "😀", "İ", "Σ", "Å"),
-    *("́", "̣", "̸", "J̌", "ᄀ", "ᅡ", "ᆨ", "क़", "ཱི"),
-    *("<|endoftext|>", "<|startoftext|>", "<|end"),
+    *(" ", "  ", "\n", "\t", "\xa0", "\u2003", "\x1c", "\x85", "\u200b", "é", "日本", "😀", "İ", "Σ", "\u212b"),
+    *("\u0301", "\u0323", "\u0338", "J\u030c", "\u1100", "\u1161", "\u11a8", "क\u093c", "\u0f71\u0f72"),
+    *("<|endoftext|>", "<|startoftext|>", "<|end", ".", "),", "\u0958", "\u0344", "\u3000"),
 )
 
 

@@ -12,7 +12,8 @@ def counts(tokenizer, texts):
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_every_prefix_has_the_count_of_encoding_it_afresh(spark, samples, name):
-    texts = [*tricky_texts(2000), "a" * 200, " " * 50 + "x", "é" * 60, *(x[:300] for x in sample_texts(samples)[:20])]
+    texts = [*tricky_texts(2000), "a" * 200, " " * 50 + "x", "e\u0301" * 60]
+    texts += [text[:300] for text in sample_texts(samples)[:20]]
     tokenizer = library_tokenizer(name)
     for row in with_prefix_counts(documents(spark, texts), tokenizer_file(name)).collect():
         assert row.prefix_tokens == counts(tokenizer, [row.text[:n] for n in range(len(row.text) + 1)]), row.text

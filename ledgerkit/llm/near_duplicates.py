@@ -71,8 +71,9 @@ def _candidate_sets(docs: DataFrame, stars: Stored, shingle_words: int) -> DataF
         hashes, offsets = shingle_sets(texts, shingle_words)
         return [list_array(hashes.view(np.int64), offsets)]
 
-    ids = Stored(stars.table.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")), 2 * stars.rows)
-    sets = with_computed(ids.onto(docs, "doc_id", how="left_semi"), whole_text("text"), hashed, "shingles array<long>")
+    ids = stars.table.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct()
+    candidates = Stored(ids, 2 * stars.rows).onto(docs, "doc_id", how="left_semi")
+    sets = with_computed(candidates, whole_text("text"), hashed, "shingles array<long>")
     keyed = sets.select("doc_id", "shingles", F.size("shingles").alias("n"), F.xxhash64("shingles").alias("set_key"))
     return materialize(first_per(keyed, ["doc_id", "set_key"], ["n"]), "sets")
 

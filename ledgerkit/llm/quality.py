@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.llm.frames import store, whole_text
 from ledgerkit.operators.skew import join_lookup
-from ledgerkit.scratch import materialize, result_only
+from ledgerkit.scratch import materialize
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -171,20 +171,25 @@ def binomial_cdf(successes: Column, trials: Column, probability: float) -> Colum
     return F.exp(F.aggregate(counts, F.struct(none.alias("term"), none.alias("total")), add_term).total)
 
 
-def calibrate(measured: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
-    """One row per certified `stratum`: its `level`, each rule's `cutoffs`, and the holdout's evidence.
+def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that have a label, with `is_good` if any of their labels says so.
 
-    `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. A document counts once, as good if any of its
-    labels says so; null labels and documents that fail the base rules do not count. A stratum with too few good
-    documents for the guarantee gets no row. Of equally accurate levels, the most lenient is chosen.
+    `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. A label with a null in either is none.
     """
     verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
-    verdicts = store(verdicts.agg(F.bool_or(F.col("quality").cast("int") == 1).alias("is_good")), "labels")
-    labelled = _graded(verdicts.select("doc_id").onto(measured, "doc_id", how="left_semi"), control)
-    once = labelled.where(~F.col("base_failed")).groupBy("doc_id", "stratum").agg(F.min("rejected_from").alias("level"))
-    holdout = verdicts.onto(once, "doc_id")
-    is_good = F.col("is_good")
-    counts = holdout.groupBy("stratum", "level")
+    verdicts = verdicts.agg(F.bool_or(F.col("quality").cast("int") == 1).alias("is_good"))
+    return store(verdicts, "labels").onto(docs.drop("is_good"), "doc_id")
+
+
+def calibrate(holdout: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
+    """From `labelled` documents `with_text_measures`, each certified `stratum`'s `level`, `cutoffs` and evidence.
+
+    A repeated document counts once, and one that fails the base rules not at all. A stratum with too few good
+    documents for the guarantee gets no row. Of equally accurate levels, the most lenient is chosen.
+    """
+    graded, is_good = _graded(holdout, control).where(~F.col("base_failed")), F.col("is_good")
+    once_each = graded.groupBy("doc_id", "stratum", is_good).agg(F.min("rejected_from").alias("level"))
+    counts = once_each.groupBy("stratum", "level")
     counts = materialize(counts.agg(F.count_if(is_good).alias("good"), F.count_if(~is_good).alias("bad")), "holdout")
     strata = counts.select("stratum").distinct()
     error_probability = (1 - control.confidence) / max(1, strata.count())
@@ -209,22 +214,21 @@ def calibrate(measured: DataFrame, labels: DataFrame, control: RiskControl = Ris
     fewest_mistakes = whole.orderBy(F.col("good_rejected") - F.col("bad_rejected"), "level")
     tightness = F.col("level") / control.levels
     cutoffs = [(rule.lenient + (rule.strict - rule.lenient) * tightness).alias(rule.name) for rule in control.rules]
-    return (
+    chosen = (
         tested.where(F.col("p_value") <= error_probability)
         .withColumns({"rank": F.row_number().over(fewest_mistakes), "cutoffs": F.struct(*cutoffs)})
         .where("rank = 1")
-        .drop("rank")
     )
+    return materialize(chosen.drop("rank"), "cutoffs")
 
 
-def judge_quality(measured: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
+def judge_quality(measured: DataFrame, certified: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
     """Add `stratum`, `kept` and `failed_rule` ("base", a rule's name or null) to documents `with_text_measures`.
 
-    A stratum that cannot be certified is held to the base rules only. A null text has no words and fails those,
+    A stratum that `calibrate` has not `certified` is held to the base rules only. A null text fails those,
     a null in a stratum column makes a stratum of its own, and a signal exactly at its cutoff passes. Every row is
     judged, repeated or without id; other columns are kept unless a result has their name, and no rows give no rows.
     """
-    certified = result_only(partial(calibrate, measured, labels, control), "cutoffs")
     levels = certified.select("stratum", F.col("level").alias("_level"))
     graded = join_lookup(_graded(measured.drop("_level"), control), levels, ["stratum"], ["doc_id"], "left")
     is_rejected = F.col("rejected_from") <= F.col("_level")

@@ -12,7 +12,7 @@ from ledgerkit.llm.packing import best_fit, token_pieces
 from ledgerkit.llm.pii import find_personal_data, train_tagger
 from ledgerkit.llm.pii_examples import planted_examples
 from ledgerkit.llm.pii_patterns import KINDS
-from ledgerkit.llm.quality import judge_quality, with_text_measures
+from ledgerkit.llm.quality import calibrate, judge_quality, labelled, with_text_measures
 from ledgerkit.llm.subspace_join import similar_vector_groups
 from ledgerkit.llm.token_counts import longest_prefix_within, total_tokens, with_prefix_counts
 from ledgerkit.llm.vocabulary import tokenizer_file
@@ -27,7 +27,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text measures, and whether the rules, calibrated on the labelled ones, keep it."""
     measured = with_text_measures(read_table(spark, data_dir, "documents").select("doc_id", "lang", "text"))
-    judged = judge_quality(materialize(measured.drop("text"), "measures"), read_table(spark, data_dir, "labels"))
+    measured = materialize(measured.drop("text"), "measures")
+    judged = judge_quality(measured, calibrate(labelled(measured, read_table(spark, data_dir, "labels"))))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *measures, "base_failed", "kept", "failed_rule")
 

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.quality import RiskControl, binomial_cdf, calibrate, judge_quality, with_text_measures
+from ledgerkit.llm.quality import RiskControl, binomial_cdf, calibrate, judge_quality, labelled, with_text_measures
 from ledgerkit.sources.tables import read_table
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_texts, words
 
@@ -23,13 +23,13 @@ def measured_plainly(text):
     return len(tokens), sum(map(len, tokens)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
-def labelled(spark, groups):
-    """Made-up documents and labels: for each language, label and count, texts with that mark after every word."""
+def made_up_holdout(spark, groups):
+    """Measured and labelled documents: for each language, label and count, texts with that mark after every word."""
     random = Random(0)
     kinds = [(lang, quality, mark) for lang, quality, count, mark in groups for _ in range(count)]
     rows = [(n, f"{mark} ".join(prose(random, 30)), lang, quality) for n, (lang, quality, mark) in enumerate(kinds)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
-    return with_text_measures(table), table.select("doc_id", "quality")
+    return with_text_measures(labelled(table, table.union(table)))
 
 
 def test_measures_equal_a_plain_count(spark, samples):
@@ -48,22 +48,23 @@ def test_the_binomial_tail_is_exact(spark, k, n):
 
 def test_a_stratum_is_only_held_to_cutoffs_that_its_own_labels_certify(spark):
     groups = [("en", 1, 150, ""), (None, 1, 150, ""), ("few", 1, 10, ""), ("code", 1, 100, ""), ("code", 1, 50, "&&")]
-    measured, labels = labelled(spark, groups + [(lang, 0, 60, "###") for lang in ("en", None, "few", "code")])
-    rejected = judge_quality(measured, labels).where("not kept").groupBy("lang", "quality", "failed_rule").count()
-    assert set(rejected.collect()) == {("en", 0, "symbols", 60), (None, 0, "symbols", 60)}
+    holdout = made_up_holdout(spark, groups + [(lang, 0, 60, "###") for lang in ("en", None, "few", "code")])
+    rejected = judge_quality(holdout, calibrate(holdout)).where("not kept").groupBy("lang", "quality", "failed_rule")
+    assert set(rejected.count().collect()) == {("en", 0, "symbols", 60), (None, 0, "symbols", 60)}
 
 
 def test_more_strata_need_more_evidence_and_repeats_add_none(spark):
     # No mistake in 50 has a p-value of 0.077: below the 0.1 that one stratum may use, but not below half of it.
-    measured, labels = labelled(spark, [("en", 1, 50, ""), ("de", 1, 50, "")])
-    assert calibrate(measured.where("lang = 'en'"), labels).first().p_value == pytest.approx(0.95**50)
-    assert calibrate(measured.union(measured), labels.union(labels)).isEmpty()
-    assert calibrate(measured, labels, RiskControl(strata=())).first().n_good == 100
+    holdout = made_up_holdout(spark, [("en", 1, 50, ""), ("de", 1, 50, "")])
+    assert calibrate(holdout.where("lang = 'en'")).first().p_value == pytest.approx(0.95**50)
+    assert calibrate(holdout.union(holdout)).isEmpty()
+    assert calibrate(holdout, RiskControl(strata=())).first().n_good == 100
 
 
 def test_unseen_labels_confirm_the_guarantee(spark, samples, as_on_a_cluster):
     docs, labels = (read_table(spark, str(samples / "sf0.1"), name) for name in ("documents", "labels"))
-    judged = judge_quality(with_text_measures(docs.join(labels, "doc_id")), labels.where("doc_id % 2 = 0"))
+    cutoffs = calibrate(with_text_measures(labelled(docs, labels.where("doc_id % 2 = 0"))))
+    judged = judge_quality(with_text_measures(docs.join(labels, "doc_id")), cutoffs)
     unseen = judged.where("doc_id % 2 = 1 and not base_failed").groupBy("quality")
     kept = dict(unseen.agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.05
@@ -74,6 +75,7 @@ def test_without_labels_only_the_base_rules_apply(spark):
     docs = documents(spark, [*ODD_TEXTS, "### ".join(prose(Random(0), 20))], "kept", "stratum", "level", "is_good")
     docs = docs.union(docs.withColumn("doc_id", F.lit(None)))
     labels = spark.createDataFrame([(None, 1), (3, None)], "doc_id long, quality int")
-    verdicts = judge_quality(with_text_measures(docs), labels).select("kept", "failed_rule")
+    cutoffs = calibrate(with_text_measures(labelled(docs, labels)))
+    verdicts = judge_quality(with_text_measures(docs), cutoffs).select("kept", "failed_rule")
     assert Counter(verdicts.collect()) == {(False, "base"): 2 * len(ODD_TEXTS), (True, None): 2}
-    assert judge_quality(with_text_measures(docs.limit(0)), labels.limit(0)).isEmpty()
+    assert judge_quality(with_text_measures(docs.limit(0)), cutoffs).isEmpty()

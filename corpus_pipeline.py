@@ -12,7 +12,7 @@ from ledgerkit.cli import main
 from ledgerkit.llm.near_duplicates import drop_near_duplicates
 from ledgerkit.llm.pii import redact, train_tagger
 from ledgerkit.llm.pii_examples import planted_examples
-from ledgerkit.llm.quality import judge_quality, with_text_measures
+from ledgerkit.llm.quality import calibrate, judge_quality, labelled, with_text_measures
 from ledgerkit.llm.queries import packing_plan
 from ledgerkit.scratch import materialize
 from ledgerkit.sources.tables import read_table
@@ -23,8 +23,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Null and empty texts go. A null `lang` is a stratum of its own; rows that repeat or have no id are judged too.
     """
-    measured = with_text_measures(docs.select(F.struct("*").alias("document"), "doc_id", "lang", "text"))
-    return judge_quality(measured, read_table(spark, data_dir, "labels")).where("kept").select("document.*")
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", "lang", "text")
+    cutoffs = calibrate(with_text_measures(labelled(rows, read_table(spark, data_dir, "labels"))))
+    return judge_quality(with_text_measures(rows), cutoffs).where("kept").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

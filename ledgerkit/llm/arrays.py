@@ -1,6 +1,7 @@
 """Small NumPy and Arrow helpers for tasks, which hold ragged data as flat values plus row offsets."""
 
 from collections.abc import Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,11 @@ def places_in_rows(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
-def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive runs of rows whose sizes add up to at most `limit`. A larger row is a run of its own."""
-    offsets, start = offsets_of(sizes), 0
-    while start < len(sizes):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1)
-        yield slice(start, stop)
-        start = stop
+def even_runs(sizes: np.ndarray, about: int) -> Iterator[slice]:
+    """Consecutive runs of whole rows with equal total sizes, as near to `about` as that allows."""
+    offsets = offsets_of(sizes)
+    cuts = np.linspace(0, offsets[-1], max(1, round(offsets[-1] / about)), endpoint=False)
+    return starmap(slice, pairwise(sorted({*np.searchsorted(offsets, cuts).tolist(), len(sizes)})))
 
 
 def still_running(lengths: np.ndarray) -> list[int]:

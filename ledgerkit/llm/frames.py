@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from ledgerkit.llm.arrays import runs_within
+from ledgerkit.llm.arrays import even_runs
 from ledgerkit.operators import skew
 from ledgerkit.scratch import materialize
 
@@ -18,6 +18,7 @@ Built = TypeVar("Built")
 
 # Tasks work on about this much input at a time, whatever the session's Arrow batch size is.
 SLICE_BYTES = 4 * 2**20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A short row counts as this much more, for what is computed per row rather than per byte.
 _ROW_BYTES = 256
 # What a row of a hash table takes on top of eight bytes for each of its numbers.
@@ -32,7 +33,16 @@ def whole_text(column: str) -> Column:
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts, byte strings or lists that hold about `limit` bytes or elements."""
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    return runs_within(sizes.fill_null(0).to_numpy() + _ROW_BYTES, limit)
+    return even_runs(sizes.fill_null(0).to_numpy() + _ROW_BYTES, limit)
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session sets its own limit, send Python two slices at a time.
+
+    With Spark's default, the copies of a batch of texts take some 200 MB per task outside the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 2 * SLICE_BYTES)
 
 
 def with_computed(
@@ -46,6 +56,7 @@ def with_computed(
 
     They replace columns of the same names. Only `source` is sent to Python.
     """
+    use_small_batches(rows.sparkSession)
     fields = T.DataType.fromDDL(schema)
     struct = to_arrow_type(fields)
 
@@ -54,6 +65,8 @@ def with_computed(
             for run in slices(batch, slice_bytes):
                 columns = zip(compute(batch[run]), struct, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(x, field.type) for x, field in columns], fields=struct)
+        # The worker lives on, perhaps to run another operator.
+        pa.default_memory_pool().release_unused()
 
     result = F.arrow_udf(computed, fields)(source)
     return rows.withColumns({name: result[name] for name in fields.names})

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.arrays import binary_array, binary_parts, list_array, lower_words, offsets_of, strings
-from ledgerkit.llm.frames import slices, whole_text, with_computed
+from ledgerkit.llm.frames import slices, use_small_batches, whole_text, with_computed
 from ledgerkit.llm.hmm import Hmm, expected_counts, log10_likelihoods
 from ledgerkit.scratch import materialize, result_only
 
@@ -192,4 +192,5 @@ def score_documents(docs: DataFrame, held_out: Column, size: ModelSize = ModelSi
     """
     if size.words + size.classes > 2**16:
         raise ValueError("a model has at most 65,536 symbols")
+    use_small_batches(docs.sparkSession)
     return result_only(partial(_scores, docs, held_out, size), "scores")

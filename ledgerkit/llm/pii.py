@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.arrays import binary_parts, offsets_of, places_in_rows, runs_within, strings
+from ledgerkit.llm.arrays import binary_parts, even_runs, offsets_of, places_in_rows, strings
 from ledgerkit.llm.frames import bounded_sample, whole_text, with_computed
 from ledgerkit.llm.pii_patterns import KINDS, Span, certain_spans
 from ledgerkit.llm.tagger import Tagger, character_classes, decode, fit
@@ -25,7 +25,7 @@ EXAMPLE_CHARS = 80
 WINDOW_CHARS = 1024
 # Windows overlap by twice this, and each is trusted only up to the middle of an overlap.
 MARGIN_CHARS = 48
-_CHARS_AT_ONCE = 2**21
+_CHARS_AT_ONCE = 2**20
 _IN_EVERY_KIND = re.compile("[0-9@]")
 # What a tagged span adds to a certain one counts if it has this many letters or digits.
 _MIN_REMAINDER = 4
@@ -76,7 +76,7 @@ def _window_spans(model: Tagger, texts: pa.Array) -> dict[int, list[Span]]:
     places, by_length = offsets_of(chars)[rows] + starts, np.argsort(-lengths, kind="stable")
 
     found = defaultdict(list)
-    for windows in (by_length[run] for run in runs_within(lengths[by_length], _CHARS_AT_ONCE)):
+    for windows in (by_length[run] for run in even_runs(lengths[by_length], _CHARS_AT_ONCE)):
         for index, tags in decode(model, classes, places[windows], lengths[windows]).items():
             window = windows[index]
             spans = _tagged_spans(tags, int(starts[window]))

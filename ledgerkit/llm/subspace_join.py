@@ -139,7 +139,8 @@ def _range_join(vectors: DataFrame, count: int, threshold: float, n_blocks: int,
 
     place = partial(_placed, rotation=rotation, blocks=blocks)
     schema = "point binary, cells array<struct<group: long, is_primary: boolean>>"
-    placed = materialize(with_computed(vectors, F.col("embedding"), place, schema, SLICE_BYTES >> halvings), "placed")
+    at_once = max(1, SLICE_BYTES >> halvings)
+    placed = materialize(with_computed(vectors, F.col("embedding"), place, schema, at_once), "placed")
     visits = placed.select("id", "copies", "embedding", "point", F.inline("cells"))
     compare = partial(_links_in_tile, blocks=blocks, threshold=threshold)
     return compare_in_tiles(visits, F.lit(1), 2 * cell_rows, compare, _LINKS)

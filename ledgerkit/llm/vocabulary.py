@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ledgerkit.llm.arrays import binary_array, binary_parts, list_parts, runs_within, strings
+from ledgerkit.llm.arrays import binary_array, binary_parts, even_runs, list_parts, strings
 from ledgerkit.paths import ClusterPath
 
 # The rules by which the supported tokenizers cut a text into words: the byte-level default, or this pattern.
@@ -21,7 +21,7 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WIDE_SPACES = [space.encode() for space in map(chr, range(0x80, 0x3001)) if space.isspace()]
 # After a letter these always start a new word, and nothing that follows can combine with them.
 _PUNCTUATION = b'!"#$%&()*+,-./:;?]'
-_NEW_CHUNK_BYTES = 2**18
+_NEW_CHUNK_BYTES = 2**17
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -121,7 +121,7 @@ class ChunkMap:
         hits = places.drop_null().to_numpy()
         misses = np.delete(np.arange(len(distinct)), hits)
         unseen = distinct.take(misses)
-        runs = runs_within(pc.binary_length(unseen).to_numpy(), _NEW_CHUNK_BYTES)
+        runs = even_runs(pc.binary_length(unseen).to_numpy(), _NEW_CHUNK_BYTES)
         new = [self._computed(unseen[run]) for run in runs]
         found = pa.concat_tables([self._known.filter(places.is_valid()), *new])
         self._known = found if self._known.nbytes > self._memory_bytes else pa.concat_tables([self._known, *new])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerkit.formats.tasks import file_system
-from ledgerkit.llm.frames import SLICE_BYTES, bounded_sample, slices, whole_text
+from ledgerkit.llm.frames import SLICE_BYTES, bounded_sample, slices, use_small_batches, whole_text
 from ledgerkit.operators.skew import join_lookup
 from ledgerkit.paths import ClusterPath, subpath
 from ledgerkit.scratch import materialize, scratch_scope
@@ -145,6 +145,7 @@ def write_archives(
     type as the row. A page without id is never referred to. Other columns are ignored, and no pages give no archives.
     """
     spark = pages.sparkSession
+    use_small_batches(spark)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     page_id = F.col("page_id")
     pages = pages.select(page_id.cast("long"), whole_text("url").alias("url"), whole_text("html").alias("html"))

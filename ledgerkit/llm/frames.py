@@ -61,12 +61,13 @@ def with_computed(
     struct = to_arrow_type(fields)
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers outlive their tasks. With one allocator for Arrow and NumPy, what a slice used can be handed back.
+        pa.set_memory_pool(pa.system_memory_pool())
         for batch in batches:
             for run in slices(batch, slice_bytes):
                 columns = zip(compute(batch[run]), struct, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(x, field.type) for x, field in columns], fields=struct)
-        # The worker lives on, perhaps to run another operator.
-        pa.default_memory_pool().release_unused()
+                pa.system_memory_pool().release_unused()
 
     result = F.arrow_udf(computed, fields)(source)
     return rows.withColumns({name: result[name] for name in fields.names})

@@ -14,8 +14,8 @@ _MEDIA_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 # Spreadsheet programs show no row beyond this one.
 LAST_ROW = 1_048_576
-# A part of more pieces than this may outgrow plain ZIP, which cannot be known when it is streamed.
-_PLAIN_ZIP_PIECES = 50_000
+# A part is held back up to this size. A longer one is streamed, and may outgrow plain ZIP, so it gets ZIP64.
+_HELD_BYTES = 32 * 2**20
 
 
 def pack_workbook(rows: Iterable[tuple[str, int, str]], stream: BinaryIO) -> str | None:
@@ -39,11 +39,13 @@ def pack_workbook(rows: Iterable[tuple[str, int, str]], stream: BinaryIO) -> str
 
 
 def _add(archive: zipfile.ZipFile, part: str, pieces: Iterable[str]) -> None:
-    rest = iter(pieces)
-    first = list(itertools.islice(rest, _PLAIN_ZIP_PIECES))
-    target = archive.open(part, "w", force_zip64=len(first) == _PLAIN_ZIP_PIECES)
-    with io.TextIOWrapper(target, encoding="utf-8", newline="") as stream:
-        stream.writelines(itertools.chain([_DECLARATION], first, rest))
+    rest, held = map(str.encode, pieces), bytearray(_DECLARATION.encode())
+    for piece in rest:
+        held += piece
+        if len(held) > _HELD_BYTES:
+            break
+    with io.BufferedWriter(archive.open(part, "w", force_zip64=len(held) > _HELD_BYTES)) as stream:
+        stream.writelines(itertools.chain([held], rest))
 
 
 def _links(kind: str, targets: list[str]) -> str:

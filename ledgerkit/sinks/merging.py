@@ -2,13 +2,14 @@
 
 A merge reads and writes only the partitions that its changes fall in. Their new contents are written once, into
 the table's journal, and a note marks them as pending. Then each is swapped with the live partition by two renames,
-which can be repeated until all have succeeded. A merge deletes nothing: the partitions that it replaced stay in
-`<name>.journal/merges/<id>/replaced`, for as long as the folder's retention policy keeps them.
+which can be repeated until all have succeeded. The partitions that a merge replaced stay in
+`<name>.journal/merges/<id>/replaced` for as many further merges as the table's retention says.
 """
 
 import json
 import math
 import uuid
+from collections import deque
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
@@ -29,6 +30,8 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 PARTITION = "part"
 COMPANY_BUCKETS = 64
 MONTH_BUCKETS = 4
+RETENTION_SETTING = "spark.ledgerkit.retainedMerges"
+_RETAINED_MERGES = 10
 _ROWS_PER_TASK = 2_000_000
 
 
@@ -55,14 +58,27 @@ class MergedTable:
 
     `partition` is the SQL expression for the name of a row's partition, `by_month()` or `by_company()`. Like the
     schema, it is fixed when the table is first written.
+
+    What the last `retained_merges` merges replaced is kept; by default the session's `RETENTION_SETTING` says how
+    many. Older versions are removed if this instance wrote them, so a stream's journal stops growing. Those that it
+    found in place, at most one for each partition, are left to the folder's owner.
     """
 
-    def __init__(self, out: Output, name: str, schema: T.StructType, partition: str) -> None:
+    def __init__(
+        self, out: Output, name: str, schema: T.StructType, partition: str, retained_merges: int | None = None
+    ) -> None:
+        if retained_merges is None:
+            retained_merges = int(out.spark.conf.get(RETENTION_SETTING, str(_RETAINED_MERGES)))
+        if retained_merges < 0:
+            raise ValueError(f"cannot retain {retained_merges} merges")
         usage = f"merged into; {schema.simpleString()} partitioned by {partition}"
         self._path, self._journal = out.claim(name, usage), out.claim(f"{name}.journal", usage)
         self._spark, self._schema, self._partition = out.spark, schema, F.expr(partition)
         self._stored_schema = T.StructType([*schema, T.StructField(PARTITION, TEXT)])
         self._pending = self._note("pending.json")
+        self._retained_merges = retained_merges
+        self._own_partitions: set[str] = set()
+        self._own_versions: deque[list[ClusterPath]] = deque()
 
     def read(self) -> DataFrame:
         """The table's rows. A merge that is under way, or was cut short and not yet resumed, may show in part."""
@@ -84,6 +100,7 @@ class MergedTable:
         draft.write_text(json.dumps({"batch": batch, "id": merge_id, "partitions": touched}))
         draft.move_to(self._pending)
         self._publish_pending()
+        self._apply_retention(merge_id, touched)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], delete_where: Column | None = None) -> None:
         """Insert `changes` or replace the rows with their `keys`; those matching `delete_where` only delete."""
@@ -125,8 +142,18 @@ class MergedTable:
                 staged.move_to(live)
         self._pending.move_to(self._receipt(note["batch"]))
 
-    def _merge_folder(self, merge_id: str, name: str) -> str:
-        return subpath(self._journal, "merges", merge_id, name)
+    def _apply_retention(self, merge_id: str, touched: Sequence[str]) -> None:
+        replaced = {name: self._place(self._merge_folder(merge_id, "replaced"), name) for name in touched}
+        own = [replaced.pop(name) for name in self._own_partitions.intersection(touched)]
+        holds_older_data = any(version.exists() for version in replaced.values())
+        self._own_versions.append(own if holds_older_data else [self._place(self._merge_folder(merge_id))])
+        self._own_partitions.update(touched)
+        while len(self._own_versions) > self._retained_merges:
+            for version in self._own_versions.popleft():
+                version.remove()
+
+    def _merge_folder(self, merge_id: str, *names: str) -> str:
+        return subpath(self._journal, "merges", merge_id, *names)
 
     def _place(self, folder: str, *names: str) -> ClusterPath:
         return ClusterPath(self._spark, subpath(folder, *names))

@@ -166,3 +166,13 @@ def test_a_stopped_merge_is_applied_exactly_once(spark, out, stored, move):
     for _ in range(2):
         stored.merge(changes, add_up, batch="march/1")
     assert_same_rows(stored.read().select("value"), [(11,), (2,), (13,)])
+
+
+@pytest.mark.parametrize("retained", [0, 2])
+def test_retention_bounds_the_journal_and_spares_what_another_writer_left(spark, out, stored, retained):
+    figures = MergedTable(out, "figures", ACTUALS, by_month(1), retained_merges=retained)
+    for value in (10, 20, 30, 40):
+        figures.upsert(table(spark, "facts", [fact("2024-01", value)]), FIGURE)
+    versions = spark.read.parquet(*map(str, Path(out.path("figures.journal")).rglob("*.parquet")))
+    assert_same_rows(versions.select("value"), [(1,), *[(20,), (30,)][:retained]])
+    assert_same_rows(figures.read().select("value"), [(40,), (2,), (3,)])

@@ -1,24 +1,27 @@
 """Commands for daily operation, beside the named queries: each acts on one delivery or follows an inbox."""
 
 import datetime as dt
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.jobs.ledger_refresh import RestatedActuals, add_bookings
+from ledgerkit.jobs.releasing import publish_release, release_summary
 from ledgerkit.jobs.reporting import report_from_ledger
 from ledgerkit.models.account_names import RoleModel
 from ledgerkit.operators.vintages import known_on
 from ledgerkit.schemas import BUDGETS, conform
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
 from ledgerkit.sinks.merging import COMPANY_BUCKETS, MONTH_BUCKETS
+from ledgerkit.sinks.releases import Releases
 from ledgerkit.sinks.tables import Output
-from ledgerkit.sources.tables import read_table
-from ledgerkit.sources.workbooks import unwatched_workbooks, watch_workbook_folder
+from ledgerkit.sources.tables import read_register, read_table
+from ledgerkit.sources.workbooks import read_workbooks, unwatched_workbooks, watch_workbook_folder
 from ledgerkit.streaming.feeds import await_all, watch_table
 from ledgerkit.streaming.ledger import land_lines, track_budget, track_pnl
 from ledgerkit.streaming.restatements import track_overrides
-from ledgerkit.streaming.workbooks import track_kpis
+from ledgerkit.streaming.workbooks import SWEEP_SECONDS, track_kpis
 
 
 def ledger_report(
@@ -34,6 +37,28 @@ def ledger_report(
     return report_from_ledger(ledger, budgets, Output(spark, out_dir), file_format, as_of, roles)["kpis"]
 
 
+def release(
+    spark: SparkSession, data_dir: str, out_dir: str, number: int | None = None, roles: AccountRoles = DEFAULT_ROLES
+) -> DataFrame:
+    """Publish report tables, dashboard tables and PDFs as the next release, unless no input has changed."""
+    workbooks, companies = read_workbooks(spark, data_dir), read_register(spark, data_dir)
+    return release_summary(publish_release(workbooks, companies, Output(spark, out_dir), number, roles))
+
+
+def list_releases(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The releases that an output folder still holds, with their folders and tables."""
+    releases = Releases(Output(spark, out_dir))
+    stored = [entry for entry in map(releases.get, releases.numbers()) if entry.is_intact()]
+    rows = [(entry.number, entry is stored[-1], entry.published_at, entry.folder, [*entry.tables]) for entry in stored]
+    columns = "release_no long, is_live boolean, published_at string, folder string, tables array<string>"
+    return spark.createDataFrame(rows, columns)
+
+
+def released_table(spark: SparkSession, out_dir: str, table: str, number: int | None = None) -> DataFrame:
+    """Read one table of an output folder's live release, or of the release with that `number`."""
+    return Releases(Output(spark, out_dir)).get(number).read(table)
+
+
 def book(
     spark: SparkSession,
     lines_path: str,
@@ -96,14 +121,19 @@ def watch_workbooks(
     every: str | None = None,
     roles: AccountRoles = DEFAULT_ROLES,
     buckets: int = COMPANY_BUCKETS,
+    sweep_seconds: float = SWEEP_SECONDS,
 ) -> None:
     """Keep each company's headline figures current from the XLSX files arriving in a folder."""
-    arriving, unwatched = watch_workbook_folder(spark, inbox), unwatched_workbooks(spark, inbox)
-    await_all([track_kpis(arriving, Output(spark, out_dir), every, roles=roles, buckets=buckets, unwatched=unwatched)])
+    arriving, out = watch_workbook_folder(spark, inbox), Output(spark, out_dir)
+    sweep = {"unwatched": partial(unwatched_workbooks, spark, inbox), "sweep_seconds": sweep_seconds}
+    await_all([track_kpis(arriving, out, every, roles=roles, buckets=buckets, **sweep)])
 
 
 COMMANDS = (
     ledger_report,
+    release,
+    list_releases,
+    released_table,
     book,
     restate,
     figures_known_on,

@@ -1,15 +1,14 @@
-"""The task functions that list, read, unpack and write the files of one partition."""
+"""The task functions that unpack and write the files of one partition."""
 
 import itertools
 import posixpath
-import re
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 
+from ledgerkit.formats.folders import file_system
 from ledgerkit.formats.xlsx_reader import DAMAGE, Workbook
 
 # Writes a file's parts to a stream, and returns what its recipient should be warned of, if anything.
@@ -18,46 +17,10 @@ Packer = Callable[[Iterable[tuple], BinaryIO], str | None]
 _CELL = pa.struct({"col_idx": pa.int64(), "cell_type": pa.string(), "cell_text": pa.string()})
 _RECORD = pa.struct({"damage": pa.string(), "sheet": pa.string(), "row_idx": pa.int64(), "cells": pa.list_(_CELL)})
 _RECORDS_PER_BATCH = 4096
-_CONTENT_BYTES_PER_BATCH = 16 * 2**20
-LISTED = pa.schema({"name": pa.string(), "modified": pa.timestamp("us", "UTC"), "size": pa.int64()})
+NO_FILE_NAME = "not written: the company code is too long for a file name"
 DELIVERED = pa.schema({"entity": pa.string(), "file_name": pa.string(), "size": pa.int64(), "warning": pa.string()})
 
 
-def file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the path in it for a URI as Hadoop writes it."""
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
-def list_files(_batches: Iterable[pa.RecordBatch], folder_uri: str, extension: str) -> Iterator[pa.RecordBatch]:
-    """Every file with `extension` in and below a folder, hidden and empty ones too, by its `name` from there."""
-    system, folder = file_system(folder_uri)
-    files = (
-        {"name": posixpath.relpath(file.path, folder), "modified": file.mtime_ns // 10**6 * 1000, "size": file.size}
-        for file in system.get_file_info(fs.FileSelector(folder, recursive=True))
-        if file.is_file and file.path.lower().endswith(extension)
-    )
-    while chunk := list(itertools.islice(files, _RECORDS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, LISTED)
-
-
-def file_reader(folder_uri: str) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
-    """The Arrow function that gives the content for each name of `list_files`."""
-
-    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        system, folder = file_system(folder_uri)
-        for names in batches:
-            contents, held = [], 0
-            for number, name in enumerate(names.to_pylist(), 1):
-                with system.open_input_stream(posixpath.join(folder, name), compression=None) as stream:
-                    contents.append(stream.read())
-                held += len(contents[-1])
-                if held >= _CONTENT_BYTES_PER_BATCH or number == len(names):
-                    yield pa.array(contents, pa.binary())
-                    contents, held = [], 0
-
-    return read_files
-
-
 def _records(content: bytes | None, sheets: Collection[str] | None) -> Iterator[tuple]:
     """A record for each wanted sheet and each of its rows, and a last one that says whether damage was found."""
     damage = None
@@ -95,13 +58,16 @@ def deliver_files(batches: Iterable[pa.RecordBatch], folder_uri: str, pack: Pack
     """Write and list a file for each run of rows that start with the same `entity` and `file_name`.
 
     A file is written under a hidden name and then moved into place, so a lost or repeated task never
-    leaves half a file for a reader to find.
+    leaves half a file for a reader to find. A company without a `file_name` is only listed, with the reason.
     """
     system, folder = file_system(folder_uri)
     system.create_dir(folder)
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
     written = []
     for (entity, name), parts in itertools.groupby(rows, key=lambda row: row[:2]):
+        if name is None:
+            written.append({"entity": entity, "warning": NO_FILE_NAME})
+            continue
         draft = posixpath.join(folder, f".{uuid.uuid4().hex}")
         with system.open_output_stream(draft, buffer_size=2**16) as stream:
             warning = pack((part[2:] for part in parts), stream)

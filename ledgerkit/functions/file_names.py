@@ -4,23 +4,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MAX_NAME_BYTES = 255
+# What some file system cannot hold in a name, and the percent sign that escapes it.
+_UNSAFE = r'[\x00-\x1f\x7f/\\:*?"<>|%]'
+_UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
+
+
+def _escaped(character: Column) -> Column:
+    return F.when(character.rlike(_UNSAFE), F.concat(F.lit("%"), F.hex(character))).otherwise(character)
 
 
 def file_name(extension: str) -> Column:
-    """The `file_name` for a row's `entity`, percent-encoded where needed: `acme.pdf`, `M%C3%BCller%20AG.pdf`.
+    """The `file_name` for a row's `entity`, like `Müller AG.pdf`; null if it has more bytes than a name can hold.
 
-    A code whose name no file system can hold fails the job.
+    Only what a name cannot hold, or would be hidden by, is percent-encoded: `a%2Fb.pdf`, `%5Fdraft.pdf`.
     """
-    stem = F.url_encode("entity")
-    for pattern, escape in {r"\+": "%20", r"\*": "%2A", r"\A\.": "%2E", r"\A_": "%5F"}.items():
+    entity = F.col("entity")
+    characters = F.regexp_extract_all(entity, F.lit("(?s)."), 0)
+    stem = F.when(entity.rlike(_UNSAFE), F.array_join(F.transform(characters, _escaped), "")).otherwise(entity)
+    for pattern, escape in {r"\A\.": "%2E", r"\A_": "%5F"}.items():
         stem = F.regexp_replace(stem, pattern, escape)
     name = F.concat(stem, F.lit(f".{extension}"))
-    refusal = F.raise_error(F.concat(F.lit("this company code is too long for a file name: "), "entity"))
-    return F.when(F.length(name) > _MAX_NAME_BYTES, refusal).otherwise(name).alias("file_name")
+    return F.when(F.octet_length(name) <= _MAX_NAME_BYTES, name).alias("file_name")
 
 
 def entity_of(path: Column | str) -> Column:
     """The company that a file is named after. A stem that is not validly encoded, like `100%`, stays as it is."""
     stem = F.regexp_extract(path, r"([^/]*)\.[^./]*\z", 1)
-    decoded = F.try_url_decode(F.replace(stem, F.lit("+"), F.lit("%2B")))
-    return F.when(~decoded.contains("\N{REPLACEMENT CHARACTER}"), decoded).otherwise(stem)
+    is_valid = ~F.try_url_decode(F.replace(stem, F.lit(_UNDECODABLE), F.lit("?"))).contains(_UNDECODABLE)
+    return F.when(is_valid, F.try_url_decode(F.replace(stem, F.lit("+"), F.lit("%2B")))).otherwise(stem)

@@ -9,7 +9,7 @@ from ledgerkit.operators.ledger import postings
 from ledgerkit.rendering.spreadsheet import workbook_rows
 from ledgerkit.schemas import BUDGETS, require_columns
 from ledgerkit.settings import DEFAULT_ROLES, DEFAULT_TEMPLATE, AccountRoles, SheetTemplate
-from ledgerkit.sinks.files import files_folder, write_files
+from ledgerkit.sinks.files import files_folder, require_file_access, write_files
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.workbooks import decode, read_workbook_folder
 
@@ -26,6 +26,7 @@ def export_ledger(
     A file holds all rows of its company. If that is more than spreadsheet programs open, its `warning` says so.
     """
     require_columns(budgets, BUDGETS.names, "budgets")
+    require_file_access(out)
     parts = workbook_rows(postings(ledger), budgets, template, roles).select("*", file_name("xlsx"))
     order = [F.col("sheet") == template.budget_sheet, "row_idx"]
     return write_files(out, "workbooks", parts, order, ["sheet", "row_idx", "xml"], pack_workbook)

@@ -14,13 +14,14 @@ from ledgerkit.rendering.paper import document_marks
 from ledgerkit.rendering.web import page_fragments, whole_pages
 from ledgerkit.scratch import materialize
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
-from ledgerkit.sinks.files import write_files
+from ledgerkit.sinks.files import require_file_access, write_files
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.deliveries import Delivery
 
 
 def _content(delivery: Delivery, companies: DataFrame, out: Output, roles: AccountRoles) -> ReportContent:
     """Compute what the reports say, and list the spreadsheets that were `rejected`."""
+    require_file_access(out)
     loaded = side_by_side(
         out.spark,
         lines=lambda: unit_lines(delivery.facts(), roles),
@@ -45,6 +46,12 @@ def write_pages(content: ReportContent, out: Output) -> DataFrame:
     return pages
 
 
+def write_documents(content: ReportContent, out: Output) -> DataFrame:
+    """Write `documents/files/<entity>.pdf` for every company of `content`, and return the list of files."""
+    marks = document_marks(content).select("*", file_name("pdf"))
+    return write_files(out, "documents", marks, ["page", *DRAWING_ORDER], Mark._fields, pack_document)
+
+
 def publish_pages(
     delivery: Delivery, companies: DataFrame, out: Output, roles: AccountRoles = DEFAULT_ROLES
 ) -> DataFrame:
@@ -60,5 +67,4 @@ def publish_documents(
 
     A file whose names have characters outside Western European scripts is listed with a `warning`.
     """
-    marks = document_marks(_content(delivery, companies, out, roles)).select("*", file_name("pdf"))
-    return write_files(out, "documents", marks, ["page", *DRAWING_ORDER], Mark._fields, pack_document)
+    return write_documents(_content(delivery, companies, out, roles), out)

@@ -20,15 +20,15 @@ from ledgerkit.rendering.content import with_company_name
 from ledgerkit.schemas import require_columns
 from ledgerkit.scratch import materialize
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
-from ledgerkit.sinks.tables import FORMATS, Output
+from ledgerkit.sinks.releases import Releases
+from ledgerkit.sinks.tables import Output, require_format
 from ledgerkit.sources.deliveries import Delivery
 
 
-def _write_report(
-    facts: DataFrame, budgets: DataFrame, out: Output, roles: AccountRoles, file_format: str
+def write_statements(
+    lines: DataFrame, budgets: DataFrame, out: Output, roles: AccountRoles, file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
-    """Write `pnl`, `units` and `kpis`, reading the facts only once."""
-    lines = unit_lines(facts, roles)
+    """Write and return `pnl`, `units` and `kpis`, from `unit_lines`."""
     pnl = company_pnl(lines)
     kpis = kpi_values(latest(kpi_basis(pnl, budgets, roles=roles)))
     return side_by_side(
@@ -42,7 +42,7 @@ def _write_report(
 def report_from_sheets(delivery: Delivery, out: Output, roles: AccountRoles = DEFAULT_ROLES) -> dict[str, DataFrame]:
     """Write and return `actuals`, `budget`, `rejected`, the monthly `pnl`, and the latest `units` and `kpis`."""
     loaded = load_sheets(delivery, out)
-    return loaded | _write_report(loaded["actuals"], loaded["budget"], out, roles, "parquet")
+    return loaded | write_statements(unit_lines(loaded["actuals"], roles), loaded["budget"], out, roles)
 
 
 def report_from_ledger(
@@ -53,14 +53,15 @@ def report_from_ledger(
     as_of: dt.date | None = None,
     roles: AccountRoles = DEFAULT_ROLES,
 ) -> dict[str, DataFrame]:
-    """Write and return `pnl`, `units` and `kpis` as Parquet or CSV, counting only months through `as_of`.
+    """Publish and return `pnl`, `units` and `kpis` as Parquet or CSV, counting only months through `as_of`.
 
-    Inputs are checked first, so a call that is refused leaves the previous report in place.
+    The tables replace the previous report together. A call that is refused or fails leaves that one in place.
     """
-    if file_format not in FORMATS:
-        raise ValueError(f"unknown format {file_format!r}; choose from {FORMATS}")
+    require_format(file_format)
     require_columns(budgets, ["entity", "account", "budget"], "budgets")
-    return _write_report(through_month(postings(ledger), as_of), budgets, out, roles, file_format)
+    facts = through_month(postings(ledger), as_of)
+    with Releases(out).replacing("the ledger report") as draft:
+        return write_statements(unit_lines(facts, roles), budgets, draft, roles, file_format)
 
 
 def _write_by_company(out: Output, name: str, table: DataFrame) -> DataFrame:
@@ -95,15 +96,17 @@ def prepare_dashboard(
     The tables are `kpis` (which also holds the trends), `waterfall`, `budget_bars`, the raw `preview` of the
     P&L sheets, and those of `prepare_month_views`.
     """
-    loaded = side_by_side(
-        out.spark,
-        lines=lambda: unit_lines(delivery.facts(), roles),
-        budget=delivery.budget,
-        preview=delivery.preview,
-    )
+    loaded = side_by_side(out.spark, lines=lambda: unit_lines(delivery.facts(), roles), budget=delivery.budget)
+    return write_dashboard(delivery, loaded["lines"], loaded["budget"], companies, out, roles)
+
+
+def write_dashboard(
+    delivery: Delivery, lines: DataFrame, budget: DataFrame, companies: DataFrame, out: Output, roles: AccountRoles
+) -> dict[str, DataFrame]:
+    """The tables of `prepare_dashboard`, from the `unit_lines` and the `budget` of a delivery."""
 
     def headline_tables() -> dict[str, DataFrame]:
-        basis = materialize(kpi_basis(company_pnl(loaded["lines"]), loaded["budget"], roles=roles), "kpi-basis")
+        basis = materialize(kpi_basis(company_pnl(lines), budget, roles=roles), "kpi-basis")
         month_label = F.date_format("month", PICKER_LABEL).alias("month_label")
         tables = {
             "kpis": kpi_values(basis).select("entity", "month", month_label, *KPI_MEASURES),
@@ -115,7 +118,7 @@ def prepare_dashboard(
     written = side_by_side(
         out.spark,
         headlines=headline_tables,
-        preview=lambda: _write_by_company(out, "preview", loaded["preview"]),
-        **_month_views(delivery, loaded["lines"], companies, out),
+        preview=lambda: _write_by_company(out, "preview", delivery.preview()),
+        **_month_views(delivery, lines, companies, out),
     )
     return written.pop("headlines") | written

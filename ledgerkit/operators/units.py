@@ -96,6 +96,35 @@ def month_views(picker: DataFrame, tables: DataFrame) -> DataFrame:
     return views.select(*picker.columns, *figures)
 
 
+def allocate_unassigned(lines: DataFrame) -> DataFrame:
+    """Spread what was booked without a unit over the month's units, from `unit_lines`, so that they add up.
+
+    Units share by their positive revenue, or equally if none has any. A month without units keeps one row, with a
+    null unit, that takes it all.
+    """
+    is_unit, cost, positive = F.col("business_unit").isNotNull(), F.col("cogs") + F.col("opex"), F.col("positive")
+    weight = F.when(is_unit & (F.col("revenue") > 0), F.col("revenue")).otherwise(0)
+    pooled = with_group_summary(
+        lines.withColumn("cost", cost),
+        COMPANY_MONTH,
+        ["business_unit"],
+        units=F.count("business_unit"),
+        positive=F.sum(weight),
+        pooled_revenue=F.sum(F.when(is_unit, 0).otherwise(F.col("revenue"))),
+        pooled_cost=F.sum(F.when(is_unit, 0).otherwise(F.col("cost"))),
+    )
+    share = F.when(positive > 0, Ratio(weight, positive).fraction()).otherwise(1 / F.greatest("units", F.lit(1)))
+    own = {name: F.when(is_unit, F.col(name)).otherwise(0) for name in ("revenue", "cost")}
+    loaded = own["revenue"] - own["cost"] + share * (F.col("pooled_revenue") - F.col("pooled_cost"))
+    return pooled.where(is_unit | (F.col("units") == 0)).select(
+        *UNIT_MONTH,
+        *(amount.alias(name) for name, amount in own.items()),
+        share.alias("share"),
+        *((share * F.col(f"pooled_{name}")).alias(f"allocated_{name}") for name in own),
+        loaded.alias("loaded_ebitda"),
+    )
+
+
 def ebitda_bridge(lines: DataFrame) -> DataFrame:
     """The change in EBITDA since the company's previous present month, by unit and line, from `unit_lines`.
 

@@ -2,25 +2,41 @@
 
 import os
 import posixpath
+import string
+from collections.abc import Iterator
+from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+from ledgerkit.formats.folders import Entry, probe
+
+
+class UnreachableError(OSError):
+    """Spark's readers and writers can open a folder, but Python tasks cannot."""
+
 
 def subpath(folder: str | os.PathLike, *names: str) -> str:
     """A path below `folder`, which may be local or a URI."""
     return posixpath.join(os.fspath(folder), *names)
 
 
+def _ascii(uri: str) -> str:
+    """Java's own encoding would also compose accents, and so name another folder."""
+    return quote(uri, safe=string.punctuation)
+
+
 class ClusterPath:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
         """The absolute, percent-encoded URI, which means the same on every executor."""
-        return self._system.makeQualified(self._path).toUri().toASCIIString()
+        return _ascii(self._system.makeQualified(self._path).toUri().toString())
 
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark's file readers report it."""
@@ -39,14 +55,33 @@ class ClusterPath:
         """Create the folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)
 
-    def read_text(self) -> str:
-        """The whole of a small UTF-8 file."""
-        stream = self._system.open(self._path)
+    def mount_target(self) -> tuple[str, str]:
+        """The URI at which the nearest existing folder of the path really lies, and the encoded rest of the path."""
+        whole = existing = self._system.makeQualified(self._path)
+        while not self._system.exists(existing) and not existing.isRoot():
+            existing = existing.getParent()
+        rest = whole.toUri().getRawPath().removeprefix(existing.toUri().getRawPath()).lstrip("/")
+        return _ascii(self._system.resolvePath(existing).toUri().toString()), _ascii(rest)
+
+    def children(self, name: str = "") -> Iterator[Entry]:
+        """What lies directly in the folder, or in its subfolder `name`, fetched page by page."""
+        listing = self._system.listStatusIterator(self._below(name))
+        while listing.hasNext():
+            child = listing.next()
+            yield Entry(child.getPath().getName(), child.isDirectory(), child.getModificationTime(), child.getLen())
+
+    def read_bytes(self, name: str = "") -> bytes:
+        """The whole of the file, or of the file `name` below the folder."""
+        stream = self._system.open(self._below(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The whole of a small UTF-8 file."""
+        return self.read_bytes().decode()
+
     def write_text(self, text: str) -> None:
         """Create or replace a small UTF-8 file."""
         stream = self._system.create(self._path, True)
@@ -68,3 +103,19 @@ class ClusterPath:
     def remove_at_exit(self) -> None:
         """Like `remove`, but when the application ends."""
         self._system.deleteOnExit(self._path)
+
+    def _below(self, name: str) -> object:
+        return self._new_path(subpath(self._path.toString(), name)) if name else self._path
+
+
+def task_uri(spark: SparkSession, folder: str) -> str:
+    """The URI under which Python tasks can open or make `folder`, with mounts such as `viewfs` resolved.
+
+    Tasks do not have the session's Hadoop settings, so for all but plain files one of them is asked to try.
+    """
+    existing, rest = ClusterPath(spark, folder).mount_target()
+    if not existing.startswith("file:"):
+        trial = spark.range(1, numPartitions=1).mapInArrow(partial(probe, uri=existing), "problem string")
+        if problem := trial.first().problem:
+            raise UnreachableError(f"Python tasks cannot open {folder} ({problem}); use a folder that PyArrow can open")
+    return subpath(existing, rest) if rest else existing

@@ -1,6 +1,8 @@
 """Starting points that named queries of several modules share."""
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,10 @@ from ledgerkit.operators.periods import through_month
 from ledgerkit.operators.pnl import profit_and_loss
 from ledgerkit.operators.units import with_unit
 from ledgerkit.schemas import UNIT, UNIT_MONTH
+from ledgerkit.scratch import scratch_scope
+from ledgerkit.sinks.files import require_file_access
+from ledgerkit.sinks.releases import Draft, Releases
+from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.tables import read_postings, read_table
 
 
@@ -22,3 +28,13 @@ def unit_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact amounts behind every unit's headline figures, from its own postings and its own budget."""
     pnl = profit_and_loss(with_unit(read_postings(spark, data_dir)), UNIT_MONTH)
     return kpi_basis(pnl, read_table(spark, data_dir, "budgets"), UNIT)
+
+
+@contextmanager
+def refreshing(spark: SparkSession, out_dir: str | None, job: str, with_files: bool = False) -> Iterator[Draft]:
+    """What the block writes replaces the `job`'s previous output as a whole. Its intermediate tables are removed."""
+    out = Output(spark, out_dir)
+    if with_files:
+        require_file_access(out)
+    with scratch_scope(), Releases(out).replacing(job) as draft:
+        yield draft

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.jobs.reporting import report_from_sheets
 from ledgerkit.operators import headings, wide
+from ledgerkit.plans.shared import refreshing
 from ledgerkit.schemas import with_doubles
-from ledgerkit.scratch import scratch_scope
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.deliveries import cell_exports
 from ledgerkit.sources.tables import read_table
@@ -30,9 +30,9 @@ def tidy_sheet_cells(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def sheet_cells_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store all report tables for the companies that send cell exports, and return their headline figures."""
-    with scratch_scope():
+    with refreshing(spark, out_dir, "the cell export report") as out:
         delivery = cell_exports(read_table(spark, data_dir, "sheet_cells"))
-        return with_doubles(report_from_sheets(delivery, Output(spark, out_dir))["kpis"])
+        return with_doubles(report_from_sheets(delivery, out)["kpis"])
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:

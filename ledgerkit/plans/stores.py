@@ -19,6 +19,7 @@ from ledgerkit.jobs.reporting import report_from_ledger
 from ledgerkit.jobs.workbook_refresh import extend_history, refresh_current_actuals
 from ledgerkit.operators import vintages
 from ledgerkit.operators.restatements import as_overrides, impact, in_force
+from ledgerkit.plans.shared import refreshing
 from ledgerkit.schemas import COMPANY_MONTH, MOMENT, with_doubles
 from ledgerkit.scratch import scratch_scope
 from ledgerkit.sinks.merging import COMPANY_BUCKETS, MONTH_BUCKETS
@@ -45,9 +46,8 @@ def write_report(
 
 def export_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each company's ledger and budget as an XLSX workbook, and return the P&L cells as read back."""
-    with scratch_scope():
+    with refreshing(spark, out_dir, "the workbook export", with_files=True) as out:
         ledger, budgets = read_table(spark, data_dir, "ledger"), read_table(spark, data_dir, "budgets")
-        out = Output(spark, out_dir)
         export_ledger(ledger, budgets, out)
     return exported_cells(out)
 

@@ -43,6 +43,11 @@ def unit_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(units.revenue_mix(units.unit_lines(read_postings(spark, data_dir))))
 
 
+def allocate_unassigned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's share of what was booked without a unit, so that the units' EBITDA adds up to the company's."""
+    return with_doubles(units.allocate_unassigned(units.unit_lines(read_postings(spark, data_dir))))
+
+
 def ebitda_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's change in EBITDA from month to month, explained by unit and P&L line."""
     return with_doubles(units.ebitda_bridge(units.unit_lines(read_postings(spark, data_dir))))

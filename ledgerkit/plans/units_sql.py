@@ -43,6 +43,27 @@ SELECT entity, date, business_unit, revenue, ebitda, ebitda_margin,
 FROM unit_pnl WHERE business_unit IS NOT NULL
 """
 
+ALLOCATE_UNASSIGNED_SQL = f"""
+WITH {FROM_LEDGER},
+lines AS (SELECT entity, date, business_unit, revenue, cogs + opex AS cost FROM unit_pnl),
+receivers AS (
+    FROM lines WHERE business_unit IS NOT NULL
+    UNION ALL
+    SELECT entity, date, NULL, 0, 0 FROM lines GROUP BY entity, date HAVING count(business_unit) = 0
+),
+shares AS (
+    SELECT *, coalesce(
+        greatest(revenue, 0) / nullif(sum(greatest(revenue, 0)) OVER company_month, 0), 1 / count(*) OVER company_month
+    ) AS share
+    FROM receivers WINDOW company_month AS (PARTITION BY entity, date)
+)
+SELECT shares.*,
+    share * coalesce(pool.revenue, 0) AS allocated_revenue,
+    share * coalesce(pool.cost, 0) AS allocated_cost,
+    shares.revenue - shares.cost + (allocated_revenue - allocated_cost) AS loaded_ebitda
+FROM shares LEFT JOIN (FROM lines WHERE business_unit IS NULL) AS pool USING (entity, date)
+"""
+
 EBITDA_BRIDGE_SQL = f"""
 WITH {FROM_LEDGER},
 steps AS (

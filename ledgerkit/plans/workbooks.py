@@ -1,17 +1,21 @@
 """Hand-kept XLSX files: reading, checking and reporting on them."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerkit.jobs.loading import load_sheets, scan_files, validate_files
 from ledgerkit.jobs.publishing import publish_documents, publish_pages
+from ledgerkit.jobs.releasing import publish_release, release_history
 from ledgerkit.jobs.reporting import prepare_dashboard, prepare_month_views, report_from_sheets
 from ledgerkit.jobs.scheme_reporting import report_by_scheme
 from ledgerkit.operators.sheets import zeroed_amounts
 from ledgerkit.operators.units import month_views
 from ledgerkit.operators.versions import changed_figures
-from ledgerkit.schemas import with_doubles
+from ledgerkit.plans.shared import refreshing
+from ledgerkit.schemas import MOMENT, with_doubles
 from ledgerkit.scratch import result_only, scratch_scope
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
 from ledgerkit.sinks.tables import Output
@@ -67,27 +71,27 @@ def report_bundle(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, roles: AccountRoles = DEFAULT_ROLES
 ) -> DataFrame:
     """Store actuals, budget, monthly P&L, unit P&L and headline figures from the workbooks; return the last."""
-    with scratch_scope():
+    with refreshing(spark, out_dir, "the workbook report") as out:
         delivery = current_versions(read_workbooks(spark, data_dir))
-        return with_doubles(report_from_sheets(delivery, Output(spark, out_dir), roles)["kpis"])
+        return with_doubles(report_from_sheets(delivery, out, roles)["kpis"])
 
 
 def dashboard_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, roles: AccountRoles = DEFAULT_ROLES
 ) -> DataFrame:
     """Store everything a dashboard shows for every company and month, and return the headline figures."""
-    with scratch_scope():
+    with refreshing(spark, out_dir, "the dashboard") as out:
         delivery, companies = current_versions(read_workbooks(spark, data_dir)), read_register(spark, data_dir)
-        return with_doubles(prepare_dashboard(delivery, companies, Output(spark, out_dir), roles)["kpis"])
+        return with_doubles(prepare_dashboard(delivery, companies, out, roles)["kpis"])
 
 
 def dashboard_month_views(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, roles: AccountRoles = DEFAULT_ROLES
 ) -> DataFrame:
     """Store and return what picking any month needs: the company's title, the picker's steps and the ranked units."""
-    with scratch_scope():
+    with refreshing(spark, out_dir, "the month views") as out:
         delivery, companies = current_versions(read_workbooks(spark, data_dir)), read_register(spark, data_dir)
-        tables = prepare_month_views(delivery, companies, Output(spark, out_dir), roles)
+        tables = prepare_month_views(delivery, companies, out, roles)
     return with_doubles(month_views(tables["months"], tables["units"]))
 
 
@@ -95,9 +99,9 @@ def role_scheme_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, roles: AccountRoles | None = None
 ) -> DataFrame:
     """Store all report tables and pages with each company under its own account names, or all under `roles`."""
-    with scratch_scope():
+    with refreshing(spark, out_dir, "the report by scheme", with_files=True) as out:
         delivery, companies = current_versions(read_workbooks(spark, data_dir)), read_register(spark, data_dir)
-        tables = report_by_scheme(delivery, companies, Output(spark, out_dir), roles or read_roles(spark, data_dir))
+        tables = report_by_scheme(delivery, companies, out, roles or read_roles(spark, data_dir))
     return with_doubles(tables["kpis"])
 
 
@@ -105,14 +109,35 @@ def management_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, roles: AccountRoles = DEFAULT_ROLES
 ) -> DataFrame:
     """Write every company's monthly report as an HTML page, and return its figures as text with the page."""
-    workbooks, companies, out = read_workbooks(spark, data_dir), read_register(spark, data_dir), Output(spark, out_dir)
-    return result_only(lambda: publish_pages(current_versions(workbooks), companies, out, roles), "reports")
+    with refreshing(spark, out_dir, "the report pages", with_files=True) as out:
+        delivery, companies = current_versions(read_workbooks(spark, data_dir)), read_register(spark, data_dir)
+        return out.write("reports", publish_pages(delivery, companies, out, roles))
 
 
 def report_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, roles: AccountRoles = DEFAULT_ROLES
 ) -> DataFrame:
     """Write every company's monthly report as an A4 PDF with three charts, and return the list of files."""
-    with scratch_scope():
+    with refreshing(spark, out_dir, "the report documents", with_files=True) as out:
         delivery = current_versions(read_workbooks(spark, data_dir))
-        return publish_documents(delivery, read_register(spark, data_dir), Output(spark, out_dir), roles)
+        return publish_documents(delivery, read_register(spark, data_dir), out, roles)
+
+
+def publish_report_releases(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoffs: Sequence[dt.date] = (dt.date(2025, 9, 10),),
+    roles: AccountRoles = DEFAULT_ROLES,
+) -> DataFrame:
+    """Publish tables, dashboard and PDFs as one release per cutoff day, and one from all files; compare them.
+
+    A cutoff's release is made from the files saved before that day. Run again, this adds only what is missing.
+    """
+    out = Output(spark, out_dir)
+    with scratch_scope():
+        workbooks, companies = read_workbooks(spark, data_dir), read_register(spark, data_dir)
+        earlier = [workbooks.where(F.col("saved_at") < F.lit(day).cast(MOMENT)) for day in sorted(cutoffs)]
+        for number, files in enumerate([*earlier, workbooks], 1):
+            publish_release(files, companies, out, number, roles)
+    return with_doubles(release_history(out))

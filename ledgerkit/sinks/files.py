@@ -7,11 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerkit.formats.tasks import DELIVERED, Packer, deliver_files
-from ledgerkit.paths import ClusterPath, subpath
+from ledgerkit.paths import ClusterPath, subpath, task_uri
+from ledgerkit.sinks.releases import Release
 from ledgerkit.sinks.tables import Output
 
 
-def files_folder(out: Output, name: str) -> str:
+def require_file_access(out: Output) -> None:
+    """Refuse a folder that tasks cannot write files to, before anything is computed or replaced."""
+    task_uri(out.spark, out.folder)
+
+
+def files_folder(out: Output | Release, name: str) -> str:
     """Where `write_files` puts the files that it lists in the table `name`."""
     return subpath(out.path(name), "files")
 
@@ -23,14 +29,14 @@ def write_files(
 
     A file's parts are sorted by `order` and streamed through `pack` as tuples of the `payload` columns; without
     an `order`, each row is a whole file. The files lie inside the table that lists them, so they are replaced along
-    with it, and its `_SUCCESS` marker vouches for them.
+    with it, and its `_SUCCESS` marker vouches for them. A null `file_name` is listed with a `warning` and no size.
     """
-    folder = ClusterPath(out.spark, files_folder(out, name))
-    ordered = parts.repartition("file_name").sortWithinPartitions("file_name", *order) if order else parts
+    folder = files_folder(out, name)
+    ordered = parts.repartition("entity").sortWithinPartitions("entity", *order) if order else parts
     deliveries = ordered.select("entity", "file_name", *payload).mapInArrow(
-        partial(deliver_files, folder_uri=folder.uri(), pack=pack), from_arrow_schema(DELIVERED)
+        partial(deliver_files, folder_uri=task_uri(out.spark, folder), pack=pack), from_arrow_schema(DELIVERED)
     )
     listed = out.write(name, deliveries)
     # Without any parts no task has run, but readers should still find an empty folder.
-    folder.make_folder()
+    ClusterPath(out.spark, folder).make_folder()
     return listed

@@ -4,6 +4,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ledgerkit.paths import ClusterPath, subpath
 from ledgerkit.scratch import new_folder
@@ -20,6 +21,12 @@ _CSV_DIALECT = {
 }
 
 
+def require_format(file_format: str) -> None:
+    """Refuse a format that tables cannot be written in."""
+    if file_format not in FORMATS:
+        raise ValueError(f"unknown format {file_format!r}; choose from {FORMATS}")
+
+
 class Output:
     """A folder with one subfolder per table. Writing a table replaces that table and touches nothing else.
 
@@ -50,14 +57,16 @@ class Output:
 
     def write(self, name: str, table: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Store `table` under `name` and return it as read back, so later steps do not compute it again."""
-        path = self.claim(name)
-        writer, reader = table.write.mode("overwrite"), self.spark.read.schema(table.schema)
+        require_format(file_format)
+        options = _CSV_DIALECT if file_format == "csv" else {}
+        table.write.save(self.claim(name), file_format, "overwrite", **options)
+        return self.read(name, table.schema, file_format)
+
+    def read(self, name: str, schema: T.StructType, file_format: str = "parquet") -> DataFrame:
+        """The table that was written under `name`."""
+        reader = self.spark.read.schema(schema)
         if file_format == "parquet":
-            writer.parquet(path)
-            return reader.parquet(path)
-        if file_format == "csv":
-            writer.options(**_CSV_DIALECT).csv(path)
-            # The reader puts `nullValue` into unquoted empty fields and then takes every field equal to it
-            # for null. With the default, an empty string, it would lose the empty names too.
-            return reader.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex).csv(path)
-        raise ValueError(f"unknown format {file_format!r}; choose from {FORMATS}")
+            return reader.parquet(self.path(name))
+        # The reader puts `nullValue` into unquoted empty fields and then takes every field equal to it
+        # for null. With the default, an empty string, it would lose the empty names too.
+        return reader.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex).csv(self.path(name))

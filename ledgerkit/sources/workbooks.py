@@ -3,24 +3,23 @@
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerkit.formats.tasks import LISTED, decode_workbooks, file_reader, list_files
+from ledgerkit.formats.tasks import decode_workbooks
 from ledgerkit.functions.file_names import entity_of
 from ledgerkit.operators.ordering import row_block
 from ledgerkit.operators.skew import join_lookup
 from ledgerkit.paths import ClusterPath
 from ledgerkit.schemas import LONG, TEXT, WORKBOOKS, conform, table_schema
-from ledgerkit.sources.tables import ANY_FILE_AGE, read_table, table_path
+from ledgerkit.sources.folders import FileTree
+from ledgerkit.sources.tables import read_table, table_path
 
 _FILE_COLUMNS = ("workbook_id", "entity", "file_path", "saved_at")
 _CELL = table_schema(col_idx=LONG, cell_type=TEXT, cell_text=TEXT)
 _DECODED = table_schema(damage=TEXT, sheet=TEXT, row_idx=LONG, cells=T.ArrayType(_CELL))
-_BINARY_FILE = table_schema(path=TEXT, modificationTime=T.TimestampType(), length=LONG, content=T.BinaryType())
-_XLSX_FILES = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
+_EXTENSION = ".xlsx"
 
 
 def _as_workbooks(files: DataFrame) -> DataFrame:
@@ -35,39 +34,26 @@ def _as_workbooks(files: DataFrame) -> DataFrame:
     return conform(described, WORKBOOKS, "workbooks")
 
 
-def _read_listed(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
-    """Spark's own reader passes over empty and hidden files in silence, so tasks list and read the folder."""
-    place = ClusterPath(spark, folder)
-    lister = partial(list_files, folder_uri=place.uri(), extension=".xlsx")
-    listed = spark.range(1, numPartitions=1).mapInArrow(lister, from_arrow_schema(LISTED)).where(wanted)
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    content = F.arrow_udf(file_reader(place.uri()), T.BinaryType())("name")
-    path = F.concat(F.lit(f"{place.qualified()}/"), "name")
-    files = listed.repartition(tasks, "name").select(path, "modified", "size", content)
-    return _as_workbooks(files.toDF(*_BINARY_FILE.names))
-
-
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every XLSX file in and below `folder`, in the schema of the workbooks table. Contents are read only if used."""
-    return _read_listed(spark, folder, F.lit(True))
+    """Every XLSX file in and below `folder`, empty and hidden ones too, in the schema of the workbooks table."""
+    return _as_workbooks(FileTree(spark, folder, _EXTENSION).read())
 
 
 def unwatched_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that `watch_workbook_folder` cannot see: empty ones, and those under a name starting `_` or `.`."""
-    return _read_listed(spark, folder, (F.col("size") == 0) | F.col("name").rlike("(^|/)[_.]"))
+    """The files now in `folder` that `watch_workbook_folder` cannot see, such as empty and hidden ones."""
+    return _as_workbooks(FileTree(spark, folder, _EXTENSION).skipped())
 
 
 def watch_workbook_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The XLSX files arriving in `folder`. Spark picks up new paths only, so deliver each version to its own."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxFileAge", ANY_FILE_AGE)
-    return _as_workbooks(reader.options(maxFilesPerTrigger=files_per_batch, **_XLSX_FILES).load(folder))
+    return _as_workbooks(FileTree(spark, folder, _EXTENSION).watch(files_per_batch))
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks table of `data_dir` or, if it has none, the XLSX files in and below it."""
     if not ClusterPath(spark, table_path(data_dir, "workbooks")).exists():
         files = read_workbook_folder(spark, data_dir)
-        if not ClusterPath(spark, data_dir).exists() or files.drop("content").isEmpty():
+        if files.drop("content").isEmpty():
             raise FileNotFoundError(f"{data_dir} holds neither a workbooks table nor XLSX files")
         return files
     workbooks = read_table(spark, data_dir, "workbooks")

@@ -1,5 +1,8 @@
 """The job on a stream of workbooks."""
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,13 +13,14 @@ from ledgerkit.operators.kpis import kpi_basis, kpi_values, latest
 from ledgerkit.operators.pnl import profit_and_loss
 from ledgerkit.operators.versions import VERSION, newest
 from ledgerkit.schemas import DATE, DOUBLE, LONG, MOMENT, TEXT, TOTAL, table_schema
-from ledgerkit.scratch import scratch_scope
+from ledgerkit.scratch import materialize, scratch_scope
 from ledgerkit.settings import DEFAULT_ROLES, DEFAULT_TEMPLATE, AccountRoles, SheetTemplate
 from ledgerkit.sinks.merging import COMPANY_BUCKETS, MergedTable, by_company
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.deliveries import current_versions
 from ledgerkit.streaming.feeds import start_merging
 
+SWEEP_SECONDS = 900.0
 CURRENT_KPIS = table_schema(
     entity=TEXT,
     workbook_id=LONG,
@@ -59,11 +63,13 @@ def track_kpis(
     template: SheetTemplate = DEFAULT_TEMPLATE,
     roles: AccountRoles = DEFAULT_ROLES,
     buckets: int = COMPANY_BUCKETS,
-    unwatched: DataFrame | None = None,
+    unwatched: Callable[[], DataFrame] | None = None,
+    sweep_seconds: float = SWEEP_SECONDS,
 ) -> StreamingQuery:
     """Keep the headline figures of each company's newest valid workbook, and list faulty files in `rejected`.
 
-    `unwatched` are files that the stream cannot see. They are looked at anew at the start and after every batch.
+    `unwatched` finds the files that the stream cannot see. It is called at the start, and after a batch if
+    `sweep_seconds` have passed since.
     """
     table, quarantine = kpi_table(out, buckets), FileLog(out, "rejected")
 
@@ -77,9 +83,16 @@ def track_kpis(
             rejected=lambda: quarantine.add(delivery.rejected),
         )
 
+    next_sweep = time.monotonic()
+
     def merge_unwatched() -> None:
-        if unwatched is not None and not unwatched.drop("content").isEmpty():
-            merge(quarantine.unlisted(unwatched))
+        nonlocal next_sweep
+        if unwatched is None or time.monotonic() < next_sweep:
+            return
+        found = materialize(unwatched(), "unwatched")
+        if not found.isEmpty():
+            merge(quarantine.unlisted(found))
+        next_sweep = time.monotonic() + sweep_seconds
 
     def merge_batch(arrived: DataFrame) -> None:
         merge(_once_each(arrived))

@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -43,6 +44,15 @@ def out(spark: SparkSession, tmp_path: Path) -> Output:
     return Output(spark, tmp_path / "monthly output")
 
 
+@pytest.fixture
+def mounted(spark: SparkSession, tmp_path: Path) -> str:
+    """The test's folder under an address that only the session's Hadoop settings explain."""
+    store, settings = f"store-{uuid.uuid4().hex}", spark._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mount.links.as.symlinks", "false")
+    settings.set(f"fs.viewfs.mounttable.{store}.link./data", tmp_path.as_uri())
+    return f"viewfs://{store}/data"
+
+
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small inputs take the paths that large ones do: no broadcasts, and partitions that stay apart."""

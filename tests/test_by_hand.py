@@ -1,5 +1,7 @@
 """A few made-up rows, with every answer worked out by hand from what the query is for."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +9,8 @@ import pytest
 from ledgerkit import AccountRoles
 from ledgerkit.commands import figures_known_on
 from ledgerkit.plans.catalog import named_queries
+from ledgerkit.sinks.files import files_folder
+from ledgerkit.sinks.releases import Releases
 from tests.support.comparing import assert_same_rows
 from tests.support.tables import day, delivered, line, money, restatement, write_folder
 from tests.support.xlsx import revenue_workbook, template_sheets, xlsx
@@ -31,7 +35,50 @@ BETA_SHEETS = template_sheets(
     [["North", "Turnover", 120], ["North", "Revenue", 999]],
 )
 
+DEC_FIGURES = [("acme", DEC, "Retail", "Revenue", 80, 1)]
+JAN_FIGURES = [("acme", JAN, "Retail", *figure, 1) for figure in [("Revenue", 100), ("COGS", 40), ("g & a", 10)]]
+MAR_FIGURES = [
+    ("acme", MAR, "Retail", "Revenue", 150, 1),
+    ("acme", MAR, "Online", "Revenue", 50, 1),
+    ("acme", MAR, None, "R&D", 20, 1),
+]
+STANDARD_TOTALS = {
+    ("acme", DEC): (80, 0, 0, 0, 0),
+    ("acme", JAN): (100, 40, 0, 0, 0),
+    ("acme", MAR): (200, 0, 0, 0, 20),
+    ("beta", JUN): (0, 0, 0, 0, 0),
+}
+
 ANSWERS = {
+    "filter_month": JAN_FIGURES,
+    "filter_as_of": DEC_FIGURES + JAN_FIGURES,
+    "filter_ytd": JAN_FIGURES + MAR_FIGURES,
+    "filter_account": [("acme", "Retail", "Revenue", 2400)],
+    "trend_series": [("acme", DEC, 80, 80, 1), ("acme", JAN, 100, 60, 0.6), ("acme", MAR, 200, 180, 0.9)],
+    "margins": [("acme", 2024, 1, 1), ("acme", 2025, 260 / 300, 0.8), ("beta", 2025, None, None)],
+    "format_unit_table": [
+        ("acme", MAR, "Retail", "$150k", "$150k", "100.0%", 1),
+        ("acme", MAR, "Online", "$50k", "$50k", "100.0%", 2),
+        ("beta", JUN, "Retail", "$0k", "$0k", None, 1),
+    ],
+    "calendar_parts": [
+        ("acme", day("2024-12-31"), DEC, 1, 2024, day("2023-12")),
+        *(("acme", day(f"2025-01-{number}"), JAN, 1, 2025, day("2024-01")) for number in (10, 11, 12)),
+        *(("acme", day(f"2025-03-0{number}"), MAR, 1, 2025, day("2024-03")) for number in (1, 2, 3)),
+        ("beta", day("2025-06-30"), JUN, 1, 2025, day("2024-06")),
+    ],
+    "fill_missing_accounts": [
+        (*company_month, account, total)
+        for company_month, totals in STANDARD_TOTALS.items()
+        for account, total in zip(["Revenue", "COGS", "Sales & Marketing", "G&A", "R&D"], totals, strict=True)
+    ],
+    "blank_repeated_labels": [
+        ("acme", "Online", "Revenue", 1, "Online"),
+        ("acme", "Retail", "Revenue", 3, "Retail"),
+        ("acme", "Retail", "COGS", 4, None),
+        ("acme", "Retail", "g & a", 5, None),
+        ("beta", "Retail", "Turnover", 1, "Retail"),
+    ],
     "month_spine": [("beta", day("2025-05"), "May/25", False), ("beta", JUN, "Jun/25", True)],
     "available_months": [
         ("acme", DEC, "Dec 2024", DEC, JAN, False),
@@ -133,6 +180,7 @@ ANSWERS = {
     ],
 }
 OPTIONS = {"month_spine": {"last": JUN, "months": 2}, "pivot_unit_account": {"month": MAR}}
+OPTIONS |= {"filter_month": {"month": JAN}, "filter_as_of": {"as_of": JAN}}
 
 
 @pytest.fixture(scope="module")
@@ -178,7 +226,54 @@ def test_the_figures_of_a_past_day_come_from_the_stored_versions(spark, run, out
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_roles_given_once_hold_for_all_companies_and_reach_their_pages(run, tmp_path):
-    kpis = run("role_scheme_report", out_dir=tmp_path, roles=AccountRoles(revenue=("Turnover", "Revenue")))
+def test_roles_given_once_hold_for_all_companies_and_reach_their_pages(run, out):
+    kpis = run("role_scheme_report", out_dir=out.folder, roles=AccountRoles(revenue=("Turnover", "Revenue")))
     assert_same_rows(kpis.select("entity", "revenue", "unmapped"), [("acme", 7, 0), ("beta", 33, 6)])
-    assert "<b>$33k</b>" in (tmp_path / "pages" / "files" / "beta.html").read_text()
+    assert "<b>$33k</b>" in Path(files_folder(Releases(out).get(), "pages"), "beta.html").read_text()
+
+
+def test_a_cell_export_is_tidied_and_reported(spark, tmp_path):
+    sheets = {
+        ("P&L", 4): [["Business Unit", "Account", "Dec/24", "Jan/25"], ["Retail", "Revenue", "80", "100"]],
+        ("P&L", 7): [[None, "COGS", "n/a", "40"], ["Subtotal", None, "80", "60"]],
+        ("Budget FY", 3): [["Business Unit", "Account", "Full-Year Budget"], ["Retail", "Revenue", "960"]],
+    }
+    cells = [
+        ("acme", sheet, row_idx, col_idx, "text", text)
+        for (sheet, first), rows in sheets.items()
+        for row_idx, row in enumerate(rows, first)
+        for col_idx, text in enumerate(row, 1)
+    ]
+    data_dir, queries = write_folder(tmp_path, sheet_cells=cells), named_queries()
+    facts = [(5, DEC, "Revenue", 80), (5, JAN, "Revenue", 100), (7, DEC, "COGS", 0), (7, JAN, "COGS", 40)]
+    expected = [("acme", row_idx, month, "Retail", account, value) for row_idx, month, account, value in facts]
+    assert_same_rows(queries["tidy_sheet_cells"](spark, data_dir), expected)
+    kpis = ("acme", JAN, 100, 60, 0.6, 0.6, 0.25, None, 100, 60, 0.25)
+    assert_same_rows(queries["sheet_cells_report"](spark, data_dir), [kpis])
+
+
+def test_the_audit_lists_the_cells_that_become_zero(spark, tmp_path):
+    wide = {"entity": ["acme"] * 3, "row_idx": [5, 6, 7], "business_unit": ["Retail", None, None]}
+    wide |= {"account": ["Revenue", "COGS", None], "dec_24": ["0", None, "x"], "jan_25": ["1,234", " 7 ", None]}
+    pq.write_table(pa.table(wide), tmp_path / "wide_pnl.parquet")
+    expected = [("acme", 5, JAN, "Revenue", "1,234", "not_a_number"), ("acme", 6, DEC, "COGS", None, "blank")]
+    assert_same_rows(named_queries()["coerced_amounts_audit"](spark, str(tmp_path)), expected)
+
+
+def test_unassigned_amounts_go_by_revenue_or_equally_or_stay_where_there_is_no_unit(spark, tmp_path):
+    booked = {
+        "2025-01": [(300, "Revenue", "A"), (100, "Revenue", ""), (-50, "Revenue", "C"), (10, "COGS", "A")],
+        "2025-02": [(-5, "Revenue", "A"), (9, "Interest", "B")],
+        "2025-03": [],
+    }
+    unassigned = [(8, "Revenue", None), (40, "G&A", None)]
+    ledger = [line(month, *posting) for month, postings in booked.items() for posting in postings + unassigned]
+    expected = [
+        ("acme", JAN, "A", 300, 10, 0.75, 6, 30, 266),
+        ("acme", JAN, "", 100, 0, 0.25, 2, 10, 92),
+        ("acme", JAN, "C", -50, 0, 0, 0, 0, -50),
+        ("acme", FEB, "A", -5, 0, 0.5, 4, 20, -21),
+        ("acme", FEB, "B", 0, 0, 0.5, 4, 20, -16),
+        ("acme", MAR, None, 0, 0, 1, 8, 40, -32),
+    ]
+    assert_same_rows(named_queries()["allocate_unassigned"](spark, write_folder(tmp_path, ledger=ledger)), expected)

@@ -51,7 +51,7 @@ def test_a_query_is_shown_or_saved(run, tmp_path, capsys):
     write_folder(tmp_path, ledger=LINES, budgets=BUDGETS)
     run("ledger_report {} {}/report --file-format csv --as-of 2024-01")
     assert "2024-01-01" in capsys.readouterr().out
-    assert list((tmp_path / "report" / "units").glob("*.csv"))
+    assert list((tmp_path / "report").glob("releases/*/units/*.csv"))
     read = run("pnl_by_unit {} --month 2024-01 --save {}/saved")
     assert_same_rows(read("saved/pnl_by_unit").select("revenue"), [(10,)])
 
@@ -74,8 +74,9 @@ def test_watching_a_ledger_inbox(run, tmp_path):
 
 def test_a_report_takes_other_account_roles(run, tmp_path):
     write_folder(tmp_path, ledger=[*LINES, line("2024-02-05", 70, "Turnover"), line("2024-02", 5, "COGS")], budgets=[])
-    read = run('ledger_report {} {}/report --roles {{"revenue":["Turnover"]}}')
-    assert_same_rows(read("report/kpis").select("revenue", "ebitda"), [(70, 65)])
+    run('ledger_report {} {}/report --roles {{"revenue":["Turnover"]}}')
+    read = run("released_table {}/report kpis --save {}/saved")
+    assert_same_rows(read("saved/released_table").select("revenue", "ebitda"), [(70, 65)])
     with pytest.raises(SystemExit):
         build_parser().parse_args(["report_bundle", "inbox", "--roles", '{"revenue": "Turnover"}'])
 

@@ -1,10 +1,12 @@
 """Exported workbooks pass the template's checks and load back to the facts they were made from."""
 
 import io
+import zipfile
 from pathlib import Path
 
 import pytest
 
+from ledgerkit.formats.tasks import NO_FILE_NAME
 from ledgerkit.formats.xlsx_reader import Workbook
 from ledgerkit.formats.xlsx_writer import LAST_ROW, pack_workbook
 from ledgerkit.jobs.exporting import export_ledger, exported_cells
@@ -52,14 +54,25 @@ def test_a_report_on_the_export_has_the_same_companies_and_figures(spark, out):
     assert_same_rows(report_bundle(spark, files_folder(out, "workbooks")).select("entity", "revenue"), revenue.items())
 
 
-def test_a_code_too_long_for_a_file_name_fails_clearly(spark, out):
-    ledger = table(spark, "ledger", [line("2024-01-01", 1, entity="x" * 300)])
-    with pytest.raises(Exception, match="too long for a file name: xxx"):
-        export_ledger(ledger, table(spark, "budgets", []), out)
+@pytest.mark.parametrize(("rows", "letters", "is_zip64"), [(60_000, 1, False), (3, 12 * 2**20, True)])
+def test_the_zip_form_follows_a_sheets_bytes_and_not_its_rows(rows, letters, is_zip64):
+    stream, xml = io.BytesIO(), f"<row><c><v>{'1' * letters}</v></c></row>"
+    pack_workbook((("P&L", number, xml) for number in range(1, rows + 1)), stream)
+    version_needed = stream.getvalue()[4]
+    assert (version_needed == zipfile.ZIP64_VERSION) == is_zip64
+    assert sum(1 for _ in Workbook(stream.getvalue()).rows("P&L")) == rows
+
+
+def test_a_code_too_long_for_a_file_name_is_listed_and_stops_nobody(spark, out):
+    ledger = table(spark, "ledger", [line("2024-01-01", 1, entity=code) for code in ("x" * 300, "y" * 300, "acme")])
+    files = export_ledger(ledger, table(spark, "budgets", []), out).select("entity", "file_name", "warning")
+    unwritten = [(letter * 300, None, NO_FILE_NAME) for letter in "xy"]
+    assert_same_rows(files, [("acme", "acme.xlsx", None), *unwritten])
 
 
 def test_a_rerun_replaces_the_files_and_no_company_code_leaves_the_folder(spark, out):
     budgets, codes = table(spark, "budgets", []), ["../up", "a/b", "a b", "_hidden", "", "東部", "x" * 250]
+    codes += ["東" * 80, "a:b\\c\n\x00", "50%+\N{REPLACEMENT CHARACTER}", "🌱?", "e\u0301", "[a]{b}#c=d"]
     export_ledger(table(spark, "ledger", [line("2024-01-01", 1, entity="gone")]), budgets, out)
     files = export_ledger(table(spark, "ledger", [line("2024-01-01", 1, entity=code) for code in codes]), budgets, out)
 

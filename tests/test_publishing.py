@@ -1,7 +1,6 @@
 """The finished reports: what the pages and the PDF files show, and that they are well-formed."""
 
 import re
-import zlib
 from html.parser import HTMLParser
 from pathlib import Path
 
@@ -9,13 +8,14 @@ import pyarrow as pa
 import pytest
 
 from ledgerkit.formats.pdf_writer import PAGE_HEIGHT, PAGE_WIDTH
-from ledgerkit.formats.tasks import deliver_files, pack_text
+from ledgerkit.formats.tasks import NO_FILE_NAME, deliver_files, pack_text
 from ledgerkit.jobs.publishing import publish_documents, publish_pages
 from ledgerkit.operators.pnl import profit_and_loss
 from ledgerkit.rendering import charts
 from ledgerkit.sinks.files import files_folder
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.deliveries import current_versions
+from tests.support.pdf import pdf_pages
 from tests.support.tables import delivered, fact, table
 from tests.support.xlsx import revenue_workbook, template_sheets, xlsx
 
@@ -109,22 +109,6 @@ def test_a_page_lists_every_unit_and_its_chart_has_a_fully_named_bar_for_each(pu
     assert widths == pytest.approx([widths[-1] * revenue / 100 for revenue in range(30, 101)], abs=0.11)
 
 
-def pdf_pages(content):
-    """The labels on each page as `(x, y, text)`, reached through the file's table of offsets."""
-    table_start = int(re.fullmatch(rb"%PDF-.*startxref\n(\d+)\n%%EOF\n", content, re.S)[1])
-    offsets = [int(offset) for offset in re.findall(rb"(\d{10}) 00000 n \n", content[table_start:])]
-    objects = {number: content[at:].removeprefix(b"%d 0 obj\n" % number) for number, at in enumerate(offsets, 1)}
-    assert content[table_start:].startswith(b"xref") and all(body.startswith(b"<<") for body in objects.values())
-    pages = []
-    for page in re.findall(rb"(\d+) 0 R", re.search(rb"/Kids \[(.*?)\]", objects[2])[1]):
-        stream = objects[int(re.search(rb"/Contents (\d+)", objects[int(page)])[1])]
-        length = int(re.search(rb"/Length (\d+)", stream)[1])
-        drawing = zlib.decompress(stream.partition(b"stream\n")[2][:length]).decode()
-        shown = re.findall(r"(\S+) (\S+) Td /\w+ \S+ Tf <(\w*)>", drawing)
-        pages.append([(float(x), float(y), bytes.fromhex(code).decode("cp1252")) for x, y, code in shown])
-    return pages
-
-
 @pytest.fixture(scope="module")
 def documents(spark, inputs, tmp_path_factory):
     out = Output(spark, tmp_path_factory.mktemp("documents"))
@@ -161,6 +145,16 @@ def test_no_name_is_blank_or_silently_altered(spark, out):
         assert f"{names[row.entity]} Ltd" in unescaped and unescaped.endswith(names[row.entity])
 
 
+@pytest.mark.parametrize(("publish", "name"), [(publish_pages, "pages"), (publish_documents, "documents")])
+def test_a_long_code_gets_its_file_and_an_impossible_one_stops_nobody(spark, out, publish, name):
+    codes = ["acme", "東" * 80, "東" * 90, "x" * 300]
+    files = [delivered(number, revenue_workbook({"Jan/24": 1}), code) for number, code in enumerate(codes)]
+    assert publish(current_versions(table(spark, "workbooks", files)), table(spark, "companies", []), out).count() == 4
+    assert {path.stem for path in Path(files_folder(out, name)).iterdir()} == set(codes[:2])
+    unwritten = spark.read.parquet(out.path(name)).where("file_name is null").select("entity", "warning")
+    assert dict(unwritten.collect()) == dict.fromkeys(codes[2:], NO_FILE_NAME)
+
+
 def test_a_lost_task_leaves_no_half_file_and_can_be_run_again(tmp_path):
     def parts(lost):
         yield pa.record_batch({"entity": ["a", "b"], "file_name": ["a.html", "b.html"], "html": ["whole", "first "]})

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerkit.formats.tasks import file_system
+from ledgerkit.formats.folders import file_system
 from ledgerkit.llm.frames import SLICE_BYTES, bounded_sample, slices, use_small_batches, whole_text
 from ledgerkit.operators.skew import join_lookup
-from ledgerkit.paths import ClusterPath, subpath
+from ledgerkit.paths import subpath, task_uri
 from ledgerkit.scratch import materialize, scratch_scope
 
 # Values that the WARC 1.1 standard and its Zstandard annex fix.
@@ -152,7 +152,7 @@ def write_archives(
     digest = F.when(F.octet_length("html") >= min_revisit_bytes, F.unhex(F.sha2("html", 256)))
     write = partial(
         _write_partition,
-        folder_uri=ClusterPath(spark, subpath(folder, "files")).uri(),
+        folder_uri=task_uri(spark, subpath(folder, "files")),
         dictionary=_dictionary(pages, date, sample_pages, dictionary_bytes),
         date=date,
         archive_bytes=archive_bytes,
@@ -232,5 +232,5 @@ def read_archives(spark: SparkSession, folder: str, task_bytes: int = 128 * 2**2
     """
     listing = spark.read.schema(from_arrow_schema(_LISTING)).parquet(folder)
     tasks = max(spark.sparkContext.defaultParallelism, (listing.agg(F.sum("size")).first()[0] or 0) // task_bytes)
-    read = partial(_read_partition, folder_uri=ClusterPath(spark, subpath(folder, "files")).uri())
+    read = partial(_read_partition, folder_uri=task_uri(spark, subpath(folder, "files")))
     return listing.select("file_name").repartition(tasks).mapInArrow(read, from_arrow_schema(_RECORDS))

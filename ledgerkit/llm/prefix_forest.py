@@ -2,11 +2,14 @@
 
 Mostly a prefix is normalized and split like the start of the whole chunk, so a chunk is a single path. Where
 that fails, as after the `e` of a decomposed `é` or the `'r` of `we're`, a short branch holds what is seen instead.
+No branch is long: of a prefix that ends deep in a run of combining marks, the forest holds only the stem up to the
+first mark, and `mark_runs` counts on from there.
 """
 
 import re
 import unicodedata
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
@@ -20,6 +23,29 @@ from ledgerkit.llm.vocabulary import Vocabulary
 _UNSTABLE = re.compile(r"'|.\s", re.DOTALL)
 # It then moves by less than the longest contraction, such as 'll.
 _REACH = 3
+# A letter absorbs at most three marks, so one of the first four of a class stays and shields all later ones.
+_MARKS_PER_CLASS = 4
+# The marks of the lowest and of the highest combining class.
+_FIRST_MARK, _LAST_MARK = "\u0334", "\u0345"
+
+
+class _Prefix(NamedTuple):
+    """A normalized prefix: `length` characters of the whole normalized chunk, then `rest`, then a run of marks."""
+
+    length: int
+    rest: str = ""
+    marks: str = ""
+    surplus: str = ""
+
+
+class MarkedPrefix(NamedTuple):
+    """The prefix with this `number` goes on after its node, in a run of combining marks."""
+
+    number: int
+    # The run's first few marks of each class, normalized. The node ends with the very first.
+    marks: str
+    # What the prefix's last character adds to the run beyond those.
+    surplus: str
 
 
 class PrefixForest(NamedTuple):
@@ -32,22 +58,53 @@ class PrefixForest(NamedTuple):
     in_word: np.ndarray
     # For each character of the chunks, the node of the prefix that ends with it.
     prefix_nodes: np.ndarray
+    mark_runs: list[list[MarkedPrefix]]
+
+
+def _is_sorted_as_mark(character: str, normalize: Callable[[str], str]) -> bool:
+    """Python may know marks that are too new for the tokenizer, which then treats them like letters."""
+    pairs = (character + _FIRST_MARK, _LAST_MARK + character)
+    return bool(unicodedata.combining(character)) and any(normalize(pair) != pair for pair in pairs)
+
 
+def _normalized_prefixes(chunk: str, normal: str, normalize: Callable[[str], str]) -> Iterator[_Prefix]:
+    """Each prefix of `chunk`, which is `normal` once normalized as a whole.
 
-def _normalized_prefixes(chunk: str, normal: str, normalize: Callable[[str], str]) -> Iterator[tuple[int, str]]:
-    """Each prefix of `chunk` once normalized: a number of characters of `normal`, and what follows them."""
+    Only the last `cluster` of a letter and its marks is normalized anew, and it keeps no more marks of a class
+    than can affect the letter. So the work for a prefix does not grow with the run that it ends in.
+    """
     alone = {character: normalize(character) for character in set(chunk)}
     if "".join(map(alone.get, chunk)) == normal:
-        yield from ((length, "") for length in accumulate(len(alone[character]) for character in chunk))
+        yield from map(_Prefix, accumulate(len(alone[character]) for character in chunk))
         return
-    settled, cluster, seen = 0, "", ""
+    sorted_marks = {character for character in alone if _is_sorted_as_mark(alone[character][0], normalize)}
+    settled, cluster, seen, per_class, n_surplus = 0, "", "", Counter(), 0
     for character in chunk:
-        extended = normalize(cluster + character)
-        if extended == seen + alone[character] and not unicodedata.combining(alone[character][0]):
-            settled, cluster, seen = settled + len(seen), character, alone[character]
-        elif extended != seen:
-            cluster, seen = cluster + character, extended
-        yield (settled + len(seen), "") if normal.startswith(seen, settled) else (settled, seen)
+        held, surplus = character, ""
+        if character in sorted_marks:
+            held = ""
+            for mark in alone[character]:
+                per_class[combining_class := unicodedata.combining(mark)] += 1
+                if per_class[combining_class] > _MARKS_PER_CLASS:
+                    surplus += mark
+                else:
+                    held += mark
+            n_surplus += len(surplus)
+        if held:
+            extended = normalize(cluster + held)
+            if character not in sorted_marks and extended == seen + alone[character]:
+                settled += len(seen) + n_surplus
+                cluster, seen, per_class, n_surplus = character, alone[character], Counter(), 0
+            elif extended != seen:
+                cluster, seen = cluster + held, extended
+            stem = _stem(seen) if per_class.total() > _MARKS_PER_CLASS else seen
+            head = (settled + len(stem), "") if normal.startswith(stem, settled) else (settled, stem)
+        yield _Prefix(*head, seen[len(stem) - 1 :] if per_class.total() > _MARKS_PER_CLASS else "", surplus)
+
+
+def _stem(cluster: str) -> str:
+    """A normalized cluster up to its first mark. All further marks continue the word that this one is in."""
+    return cluster[: next(end for end, character in enumerate(cluster, 1) if unicodedata.combining(character))]
 
 
 class _Strands:
@@ -60,6 +117,8 @@ class _Strands:
         self.links: list[int] = []
         self.words: list[int] = []
         self.continuations: list[int] = []
+        self.prefix_ends: list[int] = []
+        self.mark_runs: list[list[MarkedPrefix]] = []
 
     def add(self, text: str, parent: int = 0, root: int = 0) -> int:
         """Add a strand below `parent`, which is in the strand after `root`; return the place before its start."""
@@ -72,33 +131,42 @@ class _Strands:
             self.size += len(text)
         return start - 1
 
-    def prefix_ends(self, prefixes: Iterator[tuple[int, str]], normal: str, root: int) -> Iterator[int]:
-        """The last character of each of the `prefixes` of the strand `normal`, adding branches where needed."""
+    def add_prefixes(self, prefixes: Iterator[_Prefix], normal: str, root: int) -> None:
+        """Note the last character of each of the `prefixes` of the strand `normal`, and the marks that follow it."""
         word_starts = [0, *(begin for _, (begin, _) in self._split(normal))]
-        for length, rest in prefixes:
-            anchor = max(0, length - _REACH)
-            if not rest and not _UNSTABLE.search(normal, anchor, length):
-                yield root + length
-                continue
-            word_start = word_starts[bisect_right(word_starts, anchor) - 1]
-            # Deep inside a word, two of its characters are enough to tell how it goes on.
-            fork = word_start if anchor - word_start < _REACH else anchor - 1
-            if fork != word_start:
-                self.continuations.append(self.size)
-            self.add(normal[fork:length] + rest, *((root + fork, root) if fork else ()))
-            yield self.size - 1
+        previous = _Prefix(-1)
+        for prefix in prefixes:
+            if prefix.marks:
+                if not previous.marks:
+                    self.mark_runs.append([])
+                self.mark_runs[-1].append(MarkedPrefix(len(self.prefix_ends), prefix.marks, prefix.surplus))
+            is_known = prefix[:2] == previous[:2]
+            self.prefix_ends.append(self.prefix_ends[-1] if is_known else self._end(prefix, normal, root, word_starts))
+            previous = prefix
+
+    def _end(self, prefix: _Prefix, normal: str, root: int, word_starts: list[int]) -> int:
+        anchor = max(0, prefix.length - _REACH)
+        if not prefix.rest and not _UNSTABLE.search(normal, anchor, prefix.length):
+            return root + prefix.length
+        word_start = word_starts[bisect_right(word_starts, anchor) - 1]
+        # Deep inside a word, two of its characters are enough to tell how it goes on.
+        fork = word_start if anchor - word_start < _REACH else anchor - 1
+        if fork != word_start:
+            self.continuations.append(self.size)
+        self.add(normal[fork : prefix.length] + prefix.rest, *((root + fork, root) if fork else ()))
+        return self.size - 1
 
 
 def prefix_forest(chunks: list[str], vocabulary: Vocabulary) -> PrefixForest:
     """The forest of `chunks`, in which special strings count as ordinary text."""
-    strands, prefix_ends = _Strands(vocabulary), []
+    strands = _Strands(vocabulary)
     for chunk in chunks:
         normal = vocabulary.normalize(chunk)
         root = strands.add(normal)
         if len(normal) == len(chunk) and not _UNSTABLE.search(chunk) and unicodedata.is_normalized("NFC", chunk):
-            prefix_ends += range(root + 1, strands.size)
+            strands.prefix_ends += range(root + 1, strands.size)
         else:
-            prefix_ends += strands.prefix_ends(_normalized_prefixes(chunk, normal, vocabulary.normalize), normal, root)
+            strands.add_prefixes(_normalized_prefixes(chunk, normal, vocabulary.normalize), normal, root)
 
     byte = np.frombuffer("".join(strands.texts).encode(), np.uint8)
     first_byte = np.append(np.flatnonzero(byte & 0xC0 != 0x80), len(byte))
@@ -114,4 +182,5 @@ def prefix_forest(chunks: list[str], vocabulary: Vocabulary) -> PrefixForest:
     begins[word_starts], ends[word_ends] = 1, 1
     in_word = np.cumsum(begins - ends)[:-1] > 0
     begins[first_byte[strands.continuations]] = 0
-    return PrefixForest(byte, parent, depth, begins[:-1] > 0, in_word, last_byte[prefix_ends])
+    prefix_nodes = last_byte[strands.prefix_ends]
+    return PrefixForest(byte, parent, depth, begins[:-1] > 0, in_word, prefix_nodes, strands.mark_runs)

@@ -7,6 +7,7 @@ array lookups.
 """
 
 from collections import defaultdict
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 from ledgerkit.llm.arrays import list_array, offsets_of
 from ledgerkit.llm.automaton import TokenAutomaton
 from ledgerkit.llm.frames import PerWorker, whole_text, with_computed
+from ledgerkit.llm.mark_runs import MarkRunCounter, Opening
 from ledgerkit.llm.prefix_forest import PrefixForest, prefix_forest
 from ledgerkit.llm.vocabulary import ChunkMap, Vocabulary, byte_letters, read_tokenizer
 
 # The two rows of the table: a prefix whose word goes on, and a prefix that is the whole text.
 _GOES_ON, _ENDS = 0, 1
 # With fewer prefixes of one length than this, a plain loop is faster than array operations.
-_ARRAY_WIDTH = 16
+_ARRAY_WIDTH = 96
 
 
 class _EndingTrie(NamedTuple):
@@ -34,16 +36,26 @@ class _EndingTrie(NamedTuple):
     token: np.ndarray
 
 
-def _ending_trie(vocabulary: Vocabulary, is_usable: list[bool]) -> _EndingTrie:
-    """Node `_GOES_ON` is the root for tokens inside a word, and `_ENDS` the root for those that may end one."""
-    byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+def _spellings(vocabulary: Vocabulary, is_usable: list[bool]) -> list[dict[bytes, int]]:
+    """For each row of the table, its tokens by their bytes: those inside a word, and those that may end one."""
+    byte_of, word_end = {letter: byte for byte, letter in enumerate(byte_letters())}, vocabulary.word_end
+    rows: list[dict[bytes, int]] = [{}, {}]
+    for label, token in vocabulary.ids.items():
+        for row in [int(label.endswith(word_end))] if word_end else [_GOES_ON, _ENDS]:
+            if is_usable[token]:
+                rows[row][bytes(map(byte_of.get, label.removesuffix(word_end)))] = token
+    return rows
+
+
+def _ending_trie(spellings: list[dict[bytes, int]]) -> _EndingTrie:
+    """Each row of the table has the root of its number."""
     edges: dict[int, dict[int, int]] = defaultdict(dict)
     tokens = [-1, -1]
-    for label, token in vocabulary.ids.items():
-        roots = [int(label.endswith(vocabulary.word_end))] if vocabulary.word_end else [_GOES_ON, _ENDS]
-        for node in roots if is_usable[token] else ():
-            for letter in reversed(label.removesuffix(vocabulary.word_end)):
-                node = edges[node].setdefault(byte_of[letter], len(tokens))
+    for root, row in enumerate(spellings):
+        for spelt, token in row.items():
+            node = root
+            for byte in reversed(spelt):
+                node = edges[node].setdefault(byte, len(tokens))
                 if node == len(tokens):
                     tokens.append(-1)
             tokens[node] = token
@@ -54,61 +66,109 @@ def _ending_trie(vocabulary: Vocabulary, is_usable: list[bool]) -> _EndingTrie:
     return _EndingTrie(base, np.array(children, np.int32), np.array(tokens))
 
 
+class _Table(NamedTuple):
+    """The dynamic programme's arrays, by node of a forest."""
+
+    counts: np.ndarray
+    # The last token if the word goes on.
+    last_token: np.ndarray
+    # The automaton's state before the node's byte, and the count before it, if a token starts there.
+    states: np.ndarray
+    before: np.ndarray
+
+
 class _PrefixCounter:
     """A worker's tables, and the counts of the chunks that it has seen."""
 
     def __init__(self, definition: str) -> None:
         self._vocabulary = vocabulary = Vocabulary(definition)
-        automaton = TokenAutomaton(max(vocabulary.ids.values()) + 1, vocabulary.merges)
-        self._trie = _ending_trie(vocabulary, automaton.is_usable)
+        self._automaton = automaton = TokenAutomaton(max(vocabulary.ids.values()) + 1, vocabulary.merges)
+        self._trie = _ending_trie(_spellings(vocabulary, automaton.is_usable))
         self._missing = np.frombuffer(automaton.missing, np.uint8)
         self._target = np.array(automaton.target)
         self._column_byte = np.array(automaton.column_byte)
         self._column_bit = np.array(automaton.column_bit, np.uint8)
         self._chunks = ChunkMap(self._steps)
 
-    def _look_back(self, forest: PrefixForest, states: np.ndarray, node: np.ndarray, first: np.ndarray) -> tuple:
-        """Extend candidates for the last token back to the byte `first`: their trie nodes, and which are it."""
-        node = self._trie.children[self._trie.base[node] + forest.byte[first]]
-        token = self._trie.token[node]
-        no_arc = self._missing[states[first] + self._column_byte[token]] & self._column_bit[token]
-        return node, (token >= 0) & (no_arc == 0)
+    @cached_property
+    def _mark_runs(self) -> MarkRunCounter:
+        return MarkRunCounter(*_spellings(self._vocabulary, self._automaton.is_usable), self._automaton)
 
     def _last_tokens(self, forest: PrefixForest, states: np.ndarray, ends: np.ndarray, root: int) -> np.ndarray:
         """The last token of each of the prefixes `ends`, and the node of that token's first byte."""
         found = np.empty((2, len(ends)), np.int64)
         waiting, nodes, firsts = np.arange(len(ends)), np.full(len(ends), root), ends
-        while len(waiting) >= _ARRAY_WIDTH:
-            nodes, fits = self._look_back(forest, states, nodes, firsts)
+        while len(waiting):
+            nodes = self._trie.children[self._trie.base[nodes] + forest.byte[firsts]]
+            tokens = self._trie.token[nodes]
+            no_arc = self._missing[states[firsts] + self._column_byte[tokens]] & self._column_bit[tokens]
+            fits = (tokens >= 0) & (no_arc == 0)
             hit, missed = np.flatnonzero(fits), np.flatnonzero(~fits)
-            found[0, waiting[hit]], found[1, waiting[hit]] = self._trie.token[nodes[hit]], firsts[hit]
+            found[0, waiting[hit]], found[1, waiting[hit]] = tokens[hit], firsts[hit]
             waiting, nodes, firsts = waiting[missed], nodes[missed], forest.parent[firsts[missed]]
-        for index, node, first in zip(waiting, nodes, firsts, strict=True):
-            node, fits = self._look_back(forest, states, node, first)
-            while not fits:
-                first = forest.parent[first]
-                node, fits = self._look_back(forest, states, node, first)
-            found[:, index] = self._trie.token[node], first
         return found
 
+    def _fill_level(self, forest: PrefixForest, table: _Table, level: np.ndarray) -> None:
+        """Fill in many nodes of one depth at once."""
+        counts, last_token, states, before = table
+        parents, in_word = forest.parent[level], forest.in_word[level]
+        continues = in_word & ~forest.starts_word[level]
+        states[level] = np.where(continues, self._target[last_token[parents]], TokenAutomaton.START)
+        counts[_ENDS, level] = before[level] = counts[np.where(continues, _GOES_ON, _ENDS), parents]
+        level = level[in_word]
+        for row in (_ENDS, _GOES_ON):
+            last_token[level], firsts = self._last_tokens(forest, states, level, row)
+            counts[row, level] = before[firsts] + 1
+
+    def _fill_in_turn(self, forest: PrefixForest, table: _Table, nodes: np.ndarray) -> None:
+        """Fill in nodes one by one, by the same rule. This is for the far ends of a few very long chunks."""
+        counts, last_token, states, before = map(memoryview, table)
+        byte, parent, _, starts_word, in_word = map(memoryview, forest[:5])
+        base, children, token_at = map(memoryview, self._trie)
+        target, has_arc = self._automaton.target, self._automaton.has_arc
+        for node in memoryview(nodes):
+            above, continues = parent[node], in_word[node] and not starts_word[node]
+            states[node] = target[last_token[above]] if continues else TokenAutomaton.START
+            counts[_ENDS, node] = before[node] = counts[_GOES_ON if continues else _ENDS, above]
+            for row in (_ENDS, _GOES_ON) if in_word[node] else ():
+                first, place = node, children[base[row] + byte[node]]
+                while (token := token_at[place]) < 0 or not has_arc(states[first], token):
+                    first = parent[first]
+                    place = children[base[place] + byte[first]]
+                last_token[node], counts[row, node] = token, before[first] + 1
+
+    def _table(self, forest: PrefixForest) -> _Table:
+        last_token, before = np.zeros((2, len(forest.byte)), np.int32)
+        table = _Table(np.zeros((2, len(before)), np.int32), last_token, np.zeros(len(before), np.int64), before)
+        by_depth, widths = np.argsort(forest.depth, kind="stable"), np.bincount(forest.depth)
+        bounds, done = offsets_of(widths), 0
+        for depth in np.flatnonzero(widths >= _ARRAY_WIDTH):
+            self._fill_in_turn(forest, table, by_depth[done : bounds[depth]])
+            done = bounds[depth + 1]
+            self._fill_level(forest, table, by_depth[bounds[depth] : done])
+        self._fill_in_turn(forest, table, by_depth[done:])
+        return table
+
     def _counts(self, forest: PrefixForest) -> np.ndarray:
-        """The token count at every node, filled in for all prefixes of one length at a time."""
-        counts = np.zeros((2, len(forest.byte)), np.int32)
-        # The automaton's state before each byte, and the count before it, if a token starts there.
-        states, before = np.zeros((2, len(forest.byte)), np.int64)
-        last_token = np.zeros(len(forest.byte), np.int64)
-        by_depth, bounds = np.argsort(forest.depth, kind="stable"), offsets_of(np.bincount(forest.depth))
-        for start, stop in zip(bounds[:-1], bounds[1:], strict=True):
-            level = by_depth[start:stop]
-            parents, in_word = forest.parent[level], forest.in_word[level]
-            continues = in_word & ~forest.starts_word[level]
-            states[level] = np.where(continues, self._target[last_token[parents]], TokenAutomaton.START)
-            counts[_ENDS, level] = before[level] = counts[np.where(continues, _GOES_ON, _ENDS), parents]
-            level = level[in_word]
-            for row in (_ENDS, _GOES_ON):
-                last_token[level], firsts = self._last_tokens(forest, states, level, row)
-                counts[row, level] = before[firsts] + 1
-        return counts[_ENDS]
+        """The token count of each prefix."""
+        table = self._table(forest)
+
+        @lru_cache(1)
+        def openings(node: int) -> list[Opening]:
+            found, spelt = [], b""
+            while len(spelt) < self._mark_runs.longest_token:
+                spelt = bytes([forest.byte[node]]) + spelt
+                found.insert(0, (spelt, int(table.states[node]), int(table.before[node])))
+                if forest.starts_word[node]:
+                    break
+                node = forest.parent[node]
+            return found
+
+        counts = table.counts[_ENDS, forest.prefix_nodes]
+        for run in forest.mark_runs:
+            prefixes = ((openings(forest.prefix_nodes[number]), marks, surplus) for number, marks, surplus in run)
+            counts[[prefix.number for prefix in run]] = list(self._mark_runs.counts(prefixes))
+        return counts
 
     def _steps(self, chunks: list[str]) -> pa.ListArray:
         """By how much each character changes its chunk's count. A longer prefix may have fewer tokens."""
@@ -122,7 +182,7 @@ class _PrefixCounter:
             if rest:
                 parts.append(rest)
         forest = prefix_forest(parts, self._vocabulary)
-        counts, bounds = self._counts(forest)[forest.prefix_nodes], offsets_of([*map(len, parts)])
+        counts, bounds = self._counts(forest), offsets_of([*map(len, parts)])
         steps = np.diff(counts, prepend=0).astype(np.int16)
         steps[bounds[:-1]] = counts[bounds[:-1]]
         # A special string is ordinary text until its last character turns it into a single token.
@@ -143,7 +203,8 @@ def with_prefix_counts(docs: DataFrame, tokenizer_path: str, text: str = "text")
 
     Special strings in a text count as their tokens, and none is added. A null or empty text gives `[0]`.
     Rows are handled one by one, so repeated rows stay and an empty table stays empty; other columns are kept,
-    except one of the same name. Time is linear in a text's length, however long its words are.
+    except one of the same name. Time and memory are linear in a text's length, however long its words or its runs
+    of combining marks are.
     """
     counter = PerWorker(docs.sparkSession, _PrefixCounter, read_tokenizer(docs.sparkSession, tokenizer_path))
     return with_computed(docs, whole_text(text), lambda texts: [counter.get()(texts)], "prefix_tokens array<int>")

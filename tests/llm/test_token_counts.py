@@ -1,10 +1,22 @@
+import os
+import time
+import tracemalloc
+import unicodedata
+from pathlib import Path
+from random import Random
+
+import pyarrow as pa
 import pytest
 
+from ledgerkit.llm import token_counts
 from ledgerkit.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from ledgerkit.llm.token_counts import longest_prefix_within, tokens_in_prefix, total_tokens, with_prefix_counts
 from ledgerkit.llm.vocabulary import tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, library_tokenizer, sample_texts, tricky_texts
 
+ACCENTS = [chr(code) for code in range(0x300, 0x370) if unicodedata.combining(chr(code))]
+ALL_MARKS = [chr(code) for code in range(0x1F000) if unicodedata.combining(unicodedata.normalize("NFD", chr(code))[0])]
+
 
 def counts(tokenizer, texts):
     return [len(encoding) for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -19,6 +31,53 @@ def test_every_prefix_has_the_count_of_encoding_it_afresh(spark, samples, name):
         assert row.prefix_tokens == counts(tokenizer, [row.text[:n] for n in range(len(row.text) + 1)]), row.text
 
 
+@pytest.fixture(scope="module", params=[WORD_TOKENIZER, BYTE_TOKENIZER])
+def in_one_task(request):
+    counter = token_counts._PrefixCounter(Path(os.environ["TOKENIZER_DIR"], request.param).read_text())
+    return lambda texts: counter(pa.array(texts)), library_tokenizer(request.param)
+
+
+def test_every_prefix_inside_runs_of_marks(in_one_task):
+    count_prefixes, tokenizer = in_one_task
+    random, texts = Random(0), []
+    letters = ["", "  ", "x's", *"aEéệİαᾅ!' =1क\u0958لก\u1100"]
+    palettes = [ACCENTS, ALL_MARKS, "\u0301\u0323", "\u0e38\u0e48"]
+    palettes += ["\u0313\u0301\u0345\u0344", "\u064e\u064f\u0650\u0651"]
+    for marks in palettes * 40:
+        clusters = (random.choice(letters) + "".join(random.choices(marks, k=random.randrange(30))) for _ in range(3))
+        texts.append("".join(clusters) + random.choice(["", "<|endoftext|>", "s"]))
+    for text, found in zip(texts, count_prefixes(texts).to_pylist(), strict=True):
+        assert found == counts(tokenizer, [text[:n] for n in range(len(text) + 1)]), ascii(text)
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "e" + "\u0301\u0323" * 25_000,
+        "a" + "".join(Random(0).choices(ACCENTS, k=50_000)),
+        "".join(map(chr, Random(0).choices(range(0x4E00, 0x9FA0), k=350_000))),
+    ],
+    ids=["100 KB of two marks", "100 KB of mixed marks", "1 MB without spaces"],
+)
+def test_huge_words_take_seconds(in_one_task, text):
+    count_prefixes, tokenizer = in_one_task
+    started = time.process_time()
+    (found,) = count_prefixes([text])
+    assert time.process_time() - started < 30
+    lengths = [len(text) // 3, len(text)]
+    assert [found[n].as_py() for n in lengths] == counts(tokenizer, [text[:n] for n in lengths])
+
+
+def test_memory_is_linear_in_a_run_of_marks(in_one_task):
+    count_prefixes, _ = in_one_task
+    count_prefixes(["o" + "\u0301\u0323" * 9])
+    tracemalloc.start()
+    count_prefixes(["o" + "\u0301\u0323" * 5000])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * 2**20
+
+
 def test_totals_of_odd_and_repeated_texts(spark, samples):
     texts = [*ODD_TEXTS, "one", "x" * 5000, *sample_texts(samples)]
     counted = with_prefix_counts(documents(spark, texts, "prefix_tokens"), tokenizer_file(WORD_TOKENIZER))

@@ -1,16 +1,22 @@
 """The main text of web pages, by removing each site's template.
 
-Element subtrees are hashed and counted per host, and those that recur across many of the host's pages are
-deleted, whatever their markup calls them. Counting cannot find furniture that changes from page to page, such as
-rotating adverts and comments, nor any on a host with few pages; that goes by its markup afterwards.
+Every element subtree is hashed in two ways, and the hashes are counted per host:
+
+- By its text. What recurs word for word on most of a host's pages is deleted, wherever it stands.
+- By its slot, which is its shape and its place in the page. That finds the menus, adverts and comments whose words
+  change from page to page. The story has a recurring slot too, so a slot is deleted only if on most of its pages it
+  lies beside the bulk of the prose. The same holds for texts that recur on a smaller part of the site.
+
+This needs no help from tags or class names. They are read afterwards, for what counting cannot know: the furniture
+of hosts with few pages, and elements that occur only here and there. On a host with many pages, even a class name
+is believed only if it is counted on several of them.
 
 Pages are parsed twice, once to count and once to extract, so that only hashes are shuffled for the count.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,158 +24,142 @@ from pyspark.sql import functions as F
 
 from ledgerkit.llm.arrays import strings
 from ledgerkit.llm.frames import slices, whole_text, with_computed
-from ledgerkit.llm.html_outline import Outline, Subtree, outline, text_digest
+from ledgerkit.llm.html_outline import Outline, outline, text_digest
+from ledgerkit.llm.page_layout import Layout, blocks_in
 from ledgerkit.operators.skew import join_lookup
 from ledgerkit.scratch import materialize, result_only
 
-# An element outside any article is a menu if this share of its text is in links.
-_MENU_LINK_SHARE = 0.6
-
 
 @dataclass(frozen=True)
 class TemplateRule:
-    """On how many of a host's distinct pages a subtree must recur to be part of its template."""
+    """On how many of a host's distinct pages a subtree must recur to be part of its template. Bounds are inclusive."""
 
     min_pages: int = 5
-    # Articles quote and copy each other, so what could be part of one must be on most pages.
+    # Stories quote and copy each other, so a text that could be part of one must be on most pages.
     share_in_content: float = 0.6
-    # Beside the article, the template of a small section of the site counts too.
+    # Beside the story, the template of a small section of the site counts too.
     share_beside_content: float = 0.02
+    # It must be beside the story this many times as often as in it.
+    beside_odds: int = 2
+    # From this many pages on, a class or id name counts only if it recurs.
+    pages_to_judge_names: int = 20
 
 
-def host_of(url: Column | str) -> Column:
-    """The host of a URL in lower case, without user and port; null if it has none."""
-    host = F.regexp_extract(F.lower(url), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)", 1)
-    return F.nullif(host, F.lit(""))
-
-
-def _blocks_in(subtrees: Iterable[Subtree]) -> set[int]:
-    """The numbers of the text blocks in any of `subtrees`, however deeply those nest."""
-    blocks, reached = set(), 0
-    for start, stop in sorted((x.start, x.stop) for x in subtrees):
-        blocks.update(range(max(start, reached), stop))
-        reached = max(reached, stop)
-    return blocks
-
-
-def _subtree_sums(per_block: Iterable[int]) -> Callable[[Subtree], int]:
-    before = [0, *accumulate(per_block)]
-    return lambda subtree: before[subtree.stop] - before[subtree.start]
-
+class Census(NamedTuple):
+    """A page's distinct hashes, by what they stand for and whether they were found in its story or beside it."""
 
-def _count_in_subtree(page: Outline, blocks: set[int]) -> Callable[[Subtree], int]:
-    return _subtree_sums(number in blocks for number in range(len(page.blocks)))
+    texts_within: list[int]
+    texts_beside: list[int]
+    slots_within: list[int]
+    slots_beside: list[int]
+    names: list[int]
 
 
-def _chars(page: Outline, blocks: set[int]) -> int:
-    return sum(len(page.blocks[number]) for number in blocks)
+class _Template(NamedTuple):
+    everywhere: set[int] | None
+    beside_story: set[int] | None
+    trusted_names: set[int] | None
 
 
-def _menus(page: Outline) -> list[Subtree]:
-    """The elements that are mostly links, with at most a caption that is not the page's only prose."""
-    is_prose = [links < _MENU_LINK_SHARE * len(text) for text, links in zip(page.blocks, page.link_chars, strict=True)]
-    chars, links, prose = map(_subtree_sums, (map(len, page.blocks), page.link_chars, is_prose))
-    captions = int(sum(is_prose) > 1)
-    return [x for x in page.subtrees if links(x) >= _MENU_LINK_SHARE * chars(x) and prose(x) <= captions]
-
-
-def _content(page: Outline, template: list[Subtree]) -> set[int]:
-    """The blocks that are left of the article, or else of the page, without `template` and marked furniture."""
-    marked = defaultdict(list)
-    for subtree in page.subtrees:
-        marked[subtree.role].append(subtree)
-    articles, mains = _blocks_in(marked["article"]), _blocks_in(marked["main"])
-    titles = _blocks_in(x for x in page.subtrees if x.tag == "h1")
-    # A class such as `sidebar-left` may be on what wraps the article, and some sites wrap it in a form.
-    holds_title, holds_main = _count_in_subtree(page, articles & titles), _count_in_subtree(page, mains)
-    by_name = [x for x in marked["named furniture"] if not (holds_title(x) or 0 < len(mains) == holds_main(x))]
-    gone = _blocks_in([*template, *marked["furniture"], *by_name])
-    if kept := articles - gone or mains - gone:
-        holds_kept = _count_in_subtree(page, kept)
-        return kept - _blocks_in(form for form in marked["form"] if holds_kept(form) < len(kept))
-
-    gone |= _blocks_in([*marked["header"], *marked["form"], *_menus(page)])
-    rest = set(range(len(page.blocks))) - gone
-    named = rest & (_blocks_in(marked["named content"]) | titles)
-    has_most_text = 2 * _chars(page, named - titles) > _chars(page, rest - titles)
-    return named if has_most_text else rest
+def host_of(url: Column | str) -> Column:
+    """The host of a URL in lower case, without user and port; null if it has none."""
+    host = F.regexp_extract(F.lower(url), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)", 1)
+    return F.nullif(host, F.lit(""))
 
 
 def _texts(page: Outline, blocks: set[int]) -> list[str]:
     return [page.blocks[number] for number in sorted(blocks)]
 
 
-def _census(markup: pa.Array) -> tuple[list, list, list]:
-    """For each page, a hash of its content and the hashes of its subtrees in and beside that."""
-    identities, within, beside = [], [], []
-    for page in map(outline, strings(markup)):
-        content = _content(page, [])
-        in_content = {x.digest for x in filter(_count_in_subtree(page, content), page.subtrees)}
-        identities.append(text_digest(_texts(page, content)))
-        within.append(sorted(in_content))
-        beside.append(sorted({x.digest for x in page.subtrees} - in_content))
-    return identities, within, beside
+def page_census(markup: str) -> tuple[int, Census]:
+    """A hash of what the page alone shows to be its content, and the hashes of its subtrees."""
+    page = outline(markup)
+    layout = Layout(page)
+    story = layout.story(layout.furniture)
+    within = list(filter(layout.count_in(story.blocks), page.subtrees))
+    texts, slots = {x.digest for x in within}, {x.slot for x in within}
+    other_texts, other_slots = {x.digest for x in page.subtrees} - texts, {x.slot for x in page.subtrees} - slots
+    hashes = texts, other_texts, slots, other_slots, {x.name for x in page.subtrees if x.hint}
+    return text_digest(_texts(page, layout.cleaned(story, set()))), Census(*map(sorted, hashes))
+
+
+def _census_columns(markup: pa.Array) -> list[tuple]:
+    return list(zip(*map(page_census, strings(markup)), strict=True))
 
 
 def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """For each `host` with a template, the hashes of its subtrees found `in_content` and `beside_content`.
+    """For each `host` with enough pages, the hashes to delete `everywhere` and `beside_story`, and its `trusted_names`.
 
-    Pages with the same content count once, so that copies of an article do not make it a template. The shares
+    Pages with the same content count once, so that copies of a story do not make it a template. The shares
     bound a host's lists by a multiple of its mean number of subtrees per page, however many pages it has.
     """
     hosted = pages.select(host_of(whole_text("url")).alias("host"), "html").where("host is not null")
-    hashed = with_computed(hosted, whole_text("html"), _census, "identity long, within array<long>, beside array<long>")
-    distinct = hashed.groupBy("host", "identity").agg(F.min(F.struct("within", "beside")).alias("subtrees"))
-    distinct = materialize(distinct.select("host", "subtrees.*"), "subtrees")
+    schema = f"identity long, census struct<{', '.join(f'{name}: array<long>' for name in Census._fields)}>"
+    hashed = with_computed(hosted, whole_text("html"), _census_columns, schema)
+    distinct = materialize(hashed.groupBy("host", "identity").agg(F.min("census").alias("census")), "subtrees")
     hosts = distinct.groupBy("host").agg(F.count("*").alias("host_pages"))
     hosts = materialize(hosts.where(F.col("host_pages") >= rule.min_pages), "hosts")
 
+    def described(name: str) -> Column:
+        kind, _, zone = name.partition("_")
+        hashes = F.col("census")[name].alias("hashes")
+        return F.struct(F.lit(kind).alias("kind"), F.lit(zone == "beside").alias("is_beside"), hashes)
+
+    kind, on_pages, beside, host_pages = map(F.col, ("kind", "pages", "beside", "host_pages"))
     recurring = (
-        distinct.select("host", F.posexplode(F.array("within", "beside")).alias("zone", "digests"))
-        .select("host", (F.col("zone") == 0).alias("is_content"), F.explode("digests").alias("digest"))
-        .groupBy("host", "is_content", "digest")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= rule.min_pages)
+        distinct.select("host", F.inline(F.array(*map(described, Census._fields))))
+        .select("host", "kind", "is_beside", F.explode("hashes").alias("hash"))
+        .groupBy("host", "kind", "hash")
+        .agg(F.count("*").alias("pages"), F.count_if("is_beside").alias("beside"))
+        .where(on_pages >= F.when(kind == "names", 2).otherwise(rule.min_pages))
+    )
+    lists = _Template(
+        everywhere=(kind == "texts") & (on_pages / host_pages >= rule.share_in_content),
+        beside_story=beside >= rule.beside_odds * (on_pages - beside),
+        trusted_names=kind == "names",
     )
-    is_content = F.col("is_content")
-    share = F.when(is_content, rule.share_in_content).otherwise(rule.share_beside_content)
-    return (
-        join_lookup(recurring, hosts, ["host"], ["digest"])
-        .where(F.col("pages") >= share * F.col("host_pages"))
-        .groupBy("host")
-        .agg(
-            F.collect_list(F.when(is_content, F.col("digest"))).alias("in_content"),
-            F.collect_list(F.when(~is_content, F.col("digest"))).alias("beside_content"),
-        )
+    with_hosts = join_lookup(recurring, hosts, ["host"], ["hash"])
+    frequent = with_hosts.where(on_pages / host_pages >= rule.share_beside_content)
+    templates = frequent.groupBy("host").agg(
+        *(F.collect_list(F.when(belongs, F.col("hash"))).alias(name) for name, belongs in lists._asdict().items())
     )
+    names = F.when(host_pages >= rule.pages_to_judge_names, F.coalesce("trusted_names", F.array()))
+    return hosts.join(templates, "host", "left").withColumn("trusted_names", names).drop("host_pages")
 
 
-def _main_text(page: Outline, in_content: Collection[int], beside_content: Collection[int]) -> dict:
-    holds_content = _count_in_subtree(page, _content(page, []))
-    template = [x for x in page.subtrees if x.digest in (in_content if holds_content(x) else beside_content)]
-    return {
-        "text": " ".join(_texts(page, _content(page, template))),
-        "template_chars": _chars(page, _blocks_in(template)),
-    }
+def _main_text(page: Outline, template: _Template) -> dict:
+    layout, beside = Layout(page, template.trusted_names), template.beside_story or ()
+    deleted = blocks_in(x for x in page.subtrees if x.digest in (template.everywhere or ()))
+    recurring = [x for x in page.subtrees if x.digest in beside or x.slot in beside]
+    # If the recurring slots hold all the prose, this page has its story where most of the host's pages have none.
+    known, usual = deleted | layout.furniture, blocks_in(recurring)
+    story = layout.story(known | usual if layout.has_prose(known | usual) else known)
+    in_story = layout.count_in(story.blocks)
+    deleted |= blocks_in(x for x in recurring if not in_story(x))
+    kept = layout.cleaned(story, deleted)
+    chars = [sum(map(len, texts)) for texts in (page.blocks, _texts(page, deleted), _texts(page, kept))]
+    return {"text": " ".join(_texts(page, kept)), "template_chars": chars[1], "markup_chars": chars[0] - sum(chars[1:])}
 
 
 def _extract_partition(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
     for part in (batch[run] for batch in batches for run in slices(batch["html"])):
-        templates = (strings(part[name]) for name in ("in_content", "beside_content"))
         found = [
-            _main_text(outline(markup), *(() if digests is None else set(digests.tolist()) for digests in template))
-            for markup, *template in zip(strings(part["html"]), *templates, strict=True)
+            _main_text(outline(markup), _Template(*(None if x is None else set(x.tolist()) for x in lists)))
+            for markup, *lists in zip(*(strings(part[name]) for name in ("html", *_Template._fields)), strict=True)
         ]
         texts = pa.RecordBatch.from_pylist(found)
         yield pa.record_batch([part["page_id"], part["url"], *texts.columns], ["page_id", "url", *texts.schema.names])
 
 
 def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """For each row's `page_id`, `url` and `html`, the article as `text`, and the `template_chars` that were deleted.
+    """For each row's `page_id`, `url` and `html`, the story as `text`, with its blocks joined by one space.
+
+    `template_chars` were deleted because they recur on the host, and `markup_chars` after that for their markup.
 
-    The article's blocks are joined by one space. Null html, and a page with nothing but template and furniture,
-    give an empty text. A page without a host has no template. Repeated rows each get their result, other columns
-    are ignored, and no pages give no rows. Time is linear in a page's length, however deeply it nests.
+    Null html, and a page with nothing but template and furniture, give an empty text. A page without a host has no
+    template. A count exactly at a bound of `rule` makes a template, and where two elements have equal shares of
+    the prose, neither is taken for the story alone. Repeated rows each get their result, other columns are ignored,
+    and no pages give no rows. Time is linear in a page's length, however deeply it nests.
     """
     templates = result_only(lambda: site_templates(pages, rule), "templates")
     hosted = pages.select(
@@ -179,5 +169,5 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
         host_of(whole_text("url")).alias("host"),
     )
     return join_lookup(hosted, templates, ["host"], ["page_id"], "left").mapInArrow(
-        _extract_partition, "page_id long, url string, text string, template_chars long"
+        _extract_partition, "page_id long, url string, text string, template_chars long, markup_chars long"
     )

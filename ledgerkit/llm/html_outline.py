@@ -2,8 +2,9 @@
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from functools import lru_cache
 from typing import NamedTuple
 
 import xxhash
@@ -33,37 +34,57 @@ _CLOSED_BY = {
     "tr": {"tr"},
 }
 
-# Elements, roles and words of class names that pages use for what surrounds an article.
+# Elements, roles and words of class names that pages use for what surrounds a story.
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
+_ROLES_OF_TAGS = {"article": "article", "form": "form", "h1": "title", "header": "header", "main": "main"}
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sidebar signup social sponsor sponsored subscribe topbar".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor "
+    "subscribe topbar".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
+# Words that only say where or how something is shown. A name with another word, like `share-price`, may be a subject.
+_LAYOUT_WORDS = _CONTENT_WORDS | frozenset(
+    "area articles bar block body bottom box button buttons col container form global icons inline inner item left "
+    "links list page panel posts primary reader right section site slot stories text thread top unit user widget "
+    "wrap wrapper".split()
+)
 # Class names such as `has-sidebar` or `tag-social` describe an element instead of naming it.
 _DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False, repr=False)
 class Subtree:
     """An element with the text blocks `start` to `stop` of its page."""
 
     tag: str
-    # What its tag or role says that it is: "furniture", "header", "form", "article" or "main". Or what only its
-    # class or id suggests: "named furniture" or "named content".
-    role: str | None
-    start: int
+    start: int = 0
+    # What its tag or its ARIA role says that it is: "furniture", "header", "form", "article", "main" or "title".
+    role: str | None = None
+    # What its class or id suggests: "named furniture", a mere "furniture word", "header" or "named content".
+    hint: str | None = None
+    # A hash of the name that gave the hint.
+    name: int = 0
+    # Its first class without digits, which tells it from its siblings whatever that class means.
+    label: str = ""
     stop: int = 0
     # A hash of its parent's tag, and of the tags and texts below it. Attributes are left out.
     digest: int = 0
+    # A hash of the kinds of elements below it, regardless of their texts, their order and their number.
+    shape: int = 0
+    # A hash of the way to it from the root, and one of that place and its shape together.
+    place: int = 0
+    slot: int = 0
     parts: list[str] = field(default_factory=list)
+    # The nearest block-level elements below it that hold text.
+    children: list["Subtree"] = field(default_factory=list)
 
 
 class Outline(NamedTuple):
@@ -72,6 +93,7 @@ class Outline(NamedTuple):
     blocks: list[str]
     link_chars: list[int]
     subtrees: list[Subtree]
+    root: Subtree
 
 
 def text_digest(parts: list[str]) -> int:
@@ -79,36 +101,60 @@ def text_digest(parts: list[str]) -> int:
     return xxhash.xxh3_64_intdigest("\0".join(parts).encode()) - 2**63
 
 
-def _role(tag: str, markup: str) -> str | None:
-    if tag in _FURNITURE_TAGS:
-        return "furniture"
-    own = tag if tag in ("article", "form", "header", "main") else None
+def _hint(name: str) -> tuple[int, str | None, str]:
+    """How much one class or id says, what it says, and its words."""
+    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
+    hints = {
+        "named furniture": words & _FURNITURE_WORDS and not words - _FURNITURE_WORDS - _LAYOUT_WORDS,
+        "header": "header" in words and not words & _ARTICLE_WORDS,
+        "furniture word": words & _FURNITURE_WORDS,
+        "named content": words & _CONTENT_WORDS,
+    }
+    fitting = ((rank, hint) for rank, hint in enumerate(hints) if hints[hint] and not words & _DESCRIBING_WORDS)
+    return *next(fitting, (len(hints), None)), " ".join(sorted(words))
+
+
+@lru_cache(4096)
+def _named(classes: str, identifier: str) -> tuple[str | None, int, str]:
+    _, hint, words = min(map(_hint, [*classes.split(), identifier]))
+    return hint, text_digest([words]), re.sub("[0-9]+", "", "".join(classes.split()[:1]))
+
+
+def _described(tag: str, markup: str) -> tuple:
+    """An element's role and, if it is a block with attributes, its hint, name and label."""
+    own = "furniture" if tag in _FURNITURE_TAGS else _ROLES_OF_TAGS.get(tag)
     if not markup or (tag == "a" and markup.count("=") == 1):
-        return own
+        return (own,)
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
     role, style = attributes.get("role", "").lower(), attributes.get("style", "").lower().replace(" ", "")
     if role in _FURNITURE_ROLES or "hidden" in attributes or "display:none" in style:
-        return "furniture"
-    words = set()
-    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        parts = [part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
-        if _DESCRIBING_WORDS.isdisjoint(parts):
-            words.update(parts)
-    if tag == "main" or role == "main":
-        return "main"
-    if words & _FURNITURE_WORDS:
-        return "furniture" if tag in _INLINE else "named furniture"
-    if "header" in words and not words & _ARTICLE_WORDS:
-        return "header"
-    if role == "article":
-        return "article"
-    return own or ("named content" if words & _CONTENT_WORDS else None)
+        own = "furniture"
+    elif role in ("article", "main") and own != "furniture":
+        own = role
+    classes = attributes.get("class", "")
+    if tag in _INLINE:
+        # No word of a class takes text out of a sentence, unless the class does nothing but call it an advert.
+        return ("furniture" if classes in _ADVERT_WORDS else own,)
+    return own, *_named(classes, attributes.get("id", ""))
+
+
+def _assign_slots(parent: Subtree) -> None:
+    """Among its likes, an element is the first, the second, a later one or the last, however many there are."""
+    likes = defaultdict(list)
+    for child in parent.children:
+        likes[child.shape].append(child)
+    for series in likes.values():
+        for number, child in enumerate(series):
+            rank = "last" if 0 < number == len(series) - 1 else min(number, 2)
+            child.place = text_digest([f"{parent.place} {rank} {child.tag}", child.label])
+            child.slot = child.place ^ child.shape
 
 
 class _Builder:
     def __init__(self) -> None:
-        self.outline = Outline([], [], [])
-        self._open = [Subtree("", None, 0)]
+        self.outline = Outline([], [], [], Subtree(""))
+        self._open = [self.outline.root]
+        self._open_blocks = [self.outline.root]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -133,12 +179,16 @@ class _Builder:
             self._muted -= element.role == "furniture"
         else:
             self._end_block()
+            self._open_blocks.pop()
         self._open_tags[self._open.pop().tag] -= 1
         if element.parts:
             element.stop = len(self.outline.blocks)
             element.digest = text_digest([self._open[-1].tag, element.tag, *element.parts])
             self._open[-1].parts.append(str(element.digest))
             if element.tag not in _INLINE:
+                shapes = sorted({str(child.shape) for child in element.children})
+                element.shape = text_digest([element.tag, element.label, *shapes])
+                self._open_blocks[-1].children.append(element)
                 self.outline.subtrees.append(element)
         return element.tag
 
@@ -153,9 +203,12 @@ class _Builder:
             self.close("p")
             while tag in _CLOSED_BY.get(self._open[-1].tag, ()):
                 self._close_innermost()
-        self._open.append(Subtree(tag, _role(tag, markup), len(self.outline.blocks)))
+        self._open.append(Subtree(tag, len(self.outline.blocks), *_described(tag, markup)))
         self._open_tags[tag] += 1
-        self._muted += tag in _INLINE and self._open[-1].role == "furniture"
+        if tag in _INLINE:
+            self._muted += self._open[-1].role == "furniture"
+        else:
+            self._open_blocks.append(self._open[-1])
 
     def close(self, tag: str) -> None:
         if self._open_tags.get(tag):
@@ -168,6 +221,10 @@ class _Builder:
         self._end_block()
         while len(self._open) > 1:
             self._close_innermost()
+        self.outline.root.stop = len(self.outline.blocks)
+        for parent in (self.outline.root, *reversed(self.outline.subtrees)):
+            if parent.children:
+                _assign_slots(parent)
         return self.outline
 
 

@@ -1,10 +1,14 @@
 """All pages here are made up for the tests."""
 
 import html
+import itertools
 import re
+from collections import Counter, defaultdict
 
-from ledgerkit.llm.extraction import extract_main_text, host_of
-from ledgerkit.sources.tables import read_table
+import pyarrow.parquet as pq
+import pytest
+
+from ledgerkit.llm.extraction import Census, TemplateRule, extract_main_text, host_of, page_census, site_templates
 
 SINGLE_PAGES = {
     None: "",
@@ -21,15 +25,33 @@ SINGLE_PAGES = {
     "<div class='sidebar-left'><article><h1>Title</h1><p>Body</article><div class='sidebar'>More": "Title Body",
     "<div>Hello</div><h1>Title</h1><div class='entry-content'><p>The whole body</div><div>Bye": "Title The whole body",
     "<div class='post-date'>May</div><p>A body that no class names": "May A body that no class names",
+    "<main><header><h1>Title</h1></header><p>Lead<article><p>Body</article><div>Far longer remarks": "Title Lead Body",
+    "<article><h1>Title</h1><p>Body<div class='ad-slot'>Buy</div></article><div id=comments><p>Long talk": "Title Body",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<a b='" * 20_000: "deep",
     "<p>" + "word " * 200_000: " ".join(["word"] * 200_000),
 }
+# Markup that resembles furniture, but holds the story or a part of it.
+MISLEADING_PAGES = {
+    "<article><h1>Title</h1><p>Body<section id='related-work'><p>Earlier</section></article>": "Title Body Earlier",
+    "<article><h1>Title</h1><p>Body<section id='Social_Security'><p>Pensions</section>": "Title Body Pensions",
+    "<p>Shares closed at <span class='share-price'>$41</span> today.": "Shares closed at $41 today.",
+    "<h1>Title</h1><article class='post comments-open'>Body": "Title Body",
+    "<div class='layout-sidebar'><h1>Title</h1><p>Body</div>": "Title Body",
+    "<div class='sidebar'><h1>Title</h1><p>Body</div>": "Title Body",
+    "<form><h1>Title</h1><p>Body</form>": "Title Body",
+    "<main><h1>Title</h1><p>Story told at some length<article>Teaser": "Title Story told at some length",
+    "<main><p>Story told at some length</main><article>Teaser</article>": "Story told at some length",
+    "<main><h1>Title</h1><article>Body": "Title Body",
+}
 
 
-def texts_of(spark, pages):
+def table_of(spark, pages):
     rows = [(number, url, markup, "clash", "clash") for number, (url, markup) in enumerate(pages)]
-    table = spark.createDataFrame(rows, "page_id long, url string, html string, text string, host string")
-    return [row.text for row in extract_main_text(table).orderBy("page_id").collect()]
+    return spark.createDataFrame(rows, "page_id long, url string, html string, text string, host string")
+
+
+def texts_of(spark, pages, rule=TemplateRule()):
+    return [row.text for row in extract_main_text(table_of(spark, pages), rule).orderBy("page_id").collect()]
 
 
 def test_a_page_on_its_own_goes_by_its_markup(spark):
@@ -37,6 +59,29 @@ def test_a_page_on_its_own_goes_by_its_markup(spark):
     assert texts_of(spark, []) == []
 
 
+def test_no_story_is_lost_to_its_markup_alone_or_on_a_large_host(spark):
+    def numbered(text, number):
+        return re.sub(r"(?<![_'])\b([A-Z][a-z]+)", rf"\g<1>{number}", text)
+
+    pages = {(None, page): text for page, text in MISLEADING_PAGES.items()}
+    for host, (page, text) in enumerate(MISLEADING_PAGES.items()):
+        pages |= {(f"//{host}.example", numbered(page, n)): numbered(text, n) for n in range(25)}
+    assert texts_of(spark, pages) == list(pages.values())
+
+
+def test_on_a_large_host_a_name_counts_only_if_it_recurs(spark):
+    def page(number, name):
+        return f"<article><h1>Title {number}</h1><p>Body {number}<div id={name}>Extra {number}</div></article>"
+
+    pages = [("//a.example", page(number, "comments" if number else "cookies")) for number in range(20)]
+    assert texts_of(spark, pages)[:2] == ["Title 0 Body 0 Extra 0", "Title 1 Body 1"]
+
+
+def test_a_story_is_found_beside_a_longer_notice_that_never_changes(spark):
+    pages = [("//a.example", f"<div><p>Story {n}<p>More {n}</div><div>{'Terms apply. ' * 50}</div>") for n in range(5)]
+    assert texts_of(spark, pages) == [f"Story {n} More {n}" for n in range(5)]
+
+
 def test_unmarked_subtrees_go_where_they_recur_on_their_host(spark, as_on_a_cluster):
     def page(story, quote=""):
         return f"<div id=x{story}><p>Welcome</p><p>friends</div><div><p>Story {story}<p>{quote}</p><p>Follow us</div>"
@@ -54,10 +99,47 @@ def test_hosts(spark):
     assert dict(table.select("url", host_of("url")).collect()) == urls
 
 
-def test_the_sample_articles_come_out_whole(spark, samples):
-    pages = read_table(spark, str(samples / "sf0.1"), "pages")
-    rows = extract_main_text(pages).join(pages, "page_id").collect()
-    for row in rows:
-        article = re.search("<article>(.*)</article>", row.html, re.DOTALL)[1]
-        assert row.text == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-    assert any(row.template_chars for row in rows)
+@pytest.fixture(scope="module")
+def sample_pages(samples):
+    return [(page["url"], page["html"]) for page in pq.read_table(samples / "sf0.1" / "pages.parquet").to_pylist()]
+
+
+def article_of(markup):
+    article = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
+def unmarked(markup):
+    return re.sub(r"<(/?)(?:article|nav|footer|h1|ul|li|div)\b[^>]*>", r"<\1div>", markup)
+
+
+def test_the_sample_articles_come_out_whole_and_counting_removes_all_else(spark, sample_pages):
+    rows = extract_main_text(table_of(spark, sample_pages)).orderBy("page_id").collect()
+    assert [row.text for row in rows] == [article_of(markup) for _, markup in sample_pages]
+    assert all(row.template_chars and not row.markup_chars for row in rows)
+
+
+def test_without_telling_tags_and_classes_only_the_counts_find_the_articles(spark, sample_pages):
+    pages, articles = [(url, unmarked(x)) for url, x in sample_pages], [article_of(x) for _, x in sample_pages]
+    assert texts_of(spark, pages) == articles
+    uncounted = texts_of(spark, pages, TemplateRule(min_pages=len(pages)))
+    assert not any(text == article for text, article in zip(uncounted, articles, strict=True))
+
+
+def test_templates_equal_a_plain_count(spark, sample_pages, as_on_a_cluster):
+    pages, hosts, expected = sample_pages[:600] + sample_pages[:100], defaultdict(dict), {}
+    for url, markup in pages:
+        identity, census = page_census(markup)
+        known = hosts[url.split("/")[2]]
+        known[identity] = min(census, known.get(identity, census))
+    for host, censuses in ((host, list(known.values())) for host, known in hosts.items() if len(known) >= 5):
+        counts = Census(*(Counter(itertools.chain(*lists)) for lists in zip(*censuses, strict=True)))
+        texts, slots = counts.texts_within + counts.texts_beside, counts.slots_within + counts.slots_beside
+        beside, least = counts.texts_beside + counts.slots_beside, 0.02 * len(censuses)
+        expected[host] = [
+            {x for x, n in texts.items() if n >= 5 and n / len(censuses) >= 0.6},
+            {x for x, n in (texts + slots).items() if n >= max(5, least) and 3 * beside[x] >= 2 * n},
+            {x for x, n in counts.names.items() if n >= max(2, least)} if len(censuses) >= 20 else None,
+        ]
+    found = site_templates(table_of(spark, pages)).collect()
+    assert {host: [None if x is None else set(x) for x in lists] for host, *lists in found} == expected

@@ -6,7 +6,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.quality import RiskControl, binomial_cdf, calibrate, judge_quality, labelled, with_text_measures
+from ledgerkit.llm.quality import (
+    RiskControl,
+    Rule,
+    binomial_cdf,
+    calibrate,
+    judge_quality,
+    labelled,
+    labelled_measures,
+    with_text_measures,
+)
 from ledgerkit.sources.tables import read_table
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_texts, words
 
@@ -53,6 +62,38 @@ def test_a_stratum_is_only_held_to_cutoffs_that_its_own_labels_certify(spark):
     assert set(rejected.count().collect()) == {("en", 0, "symbols", 60), (None, 0, "symbols", 60)}
 
 
+def calibrated_plainly(symbol_counts, error_probability):
+    """The best certified level of four, at which 32 words may hold 24, 16, 8 and 0 symbols."""
+    good, bad = symbol_counts
+    mistakes = {}
+    for level in (1, 2, 3, 4):
+        lost, caught = (sum(count > 32 - 8 * level for count in counts) for counts in (good, bad))
+        p_value = sum(math.comb(len(good), k) * 0.05**k * 0.95 ** (len(good) - k) for k in range(lost + 1))
+        if p_value <= error_probability:
+            mistakes[level] = lost + len(bad) - caught
+    return min(mistakes, key=mistakes.get, default=None)
+
+
+def test_levels_and_verdicts_equal_a_plain_calibration_with_ties_at_the_cutoffs(spark):
+    strata = {
+        "at the cutoff": ([8] * 150, [8, 9, 17] * 5),
+        "equally good levels": ([3] * 150, [25] * 9),
+        "a few are lost": ([2] * 198 + [16, 17], [12] * 20),
+        "too many are lost": ([2] * 130 + [12] * 20, [12, 20] * 30),
+        "too few labels": ([0] * 40, [30] * 9),
+    }
+    random, control = Random(0), RiskControl(rules=(Rule("symbols", "n_symbols / n_words", 1.0, 0.0),), levels=4)
+    kinds = [(lang, 1 - bad, n) for lang, counts in strata.items() for bad in (0, 1) for n in counts[bad]]
+    rows = [(number, " ".join(prose(random, 32)) + "#" * kind[2], *kind) for number, kind in enumerate(kinds)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int, symbols int")
+    cutoffs = calibrate(labelled_measures(docs, docs), control)
+    levels = {lang: calibrated_plainly(counts, 0.1 / len(strata)) for lang, counts in strata.items()}
+    assert list(levels.values()) == [3, 1, 3, 2, None]
+    assert {row.stratum[2:-2]: row.level for row in cutoffs.collect()} == {x: n for x, n in levels.items() if n}
+    for row in judge_quality(with_text_measures(docs), cutoffs, control).collect():
+        assert row.kept == (row.symbols <= 32 - 8 * (levels[row.lang] or 0))
+
+
 def test_more_strata_need_more_evidence_and_repeats_add_none(spark):
     # No mistake in 50 has a p-value of 0.077: below the 0.1 that one stratum may use, but not below half of it.
     holdout = made_up_holdout(spark, [("en", 1, 50, ""), ("de", 1, 50, "")])

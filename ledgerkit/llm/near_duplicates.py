@@ -4,12 +4,14 @@
 2. A representative's signature is cut into bands, and equal bands share a bucket.
 3. Each member of a bucket gets an edge to the bucket's smallest id, so `n` members give `n - 1` candidates.
 4. Candidates are confirmed on their full sets, and the links are joined into components.
-5. Two members may be alike though their centre is not. Stars that still span several components are therefore
-   searched exactly, so that the stars lose no link that the buckets held.
+5. Two members may be alike though their centre is not. The members of stars that still span several components
+   therefore go through one `set_search`, so that the stars lose no link that the buckets held.
+
+Texts are never shuffled: those that are needed again are fetched where they lie.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,20 +19,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.arrays import list_array, list_parts
-from ledgerkit.llm.components import connected_components, spanning_links
+from ledgerkit.llm.arrays import list_array
+from ledgerkit.llm.components import connected_components
+from ledgerkit.llm.fetching import rows_with, rows_without
 from ledgerkit.llm.frames import Stored, store, whole_text, with_computed
 from ledgerkit.llm.minhash import band_keys, shingle_sets, signatures
-from ledgerkit.llm.tiles import Tile, compare_in_tiles
+from ledgerkit.llm.set_search import links_between_components, unsettled
 from ledgerkit.operators.ordering import first_per
 from ledgerkit.scratch import materialize, result_only
 
 # A centre's set is copied once for about this many of its edges.
 _EDGES_PER_COPY = 64
-# A shard holds up to a million shingles, and no more than 512 documents.
-_SHARD_SHINGLES = 2**20
-_DOCUMENT_WEIGHT = 2**11
-_SHINGLES_PER_PRODUCT = 4096
 
 
 @dataclass(frozen=True)
@@ -72,10 +71,11 @@ def _candidate_sets(docs: DataFrame, stars: Stored, shingle_words: int) -> DataF
         return [list_array(hashes.view(np.int64), offsets)]
 
     ids = stars.table.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct()
-    candidates = Stored(ids, 2 * stars.rows).onto(docs, "doc_id", how="left_semi")
+    candidates = rows_with(docs, Stored(ids, 2 * stars.rows))
     sets = with_computed(candidates, whole_text("text"), hashed, "shingles array<long>")
     keyed = sets.select("doc_id", "shingles", F.size("shingles").alias("n"), F.xxhash64("shingles").alias("set_key"))
-    return materialize(first_per(keyed, ["doc_id", "set_key"], ["n"]), "sets")
+    once_each = first_per(keyed, ["doc_id", "set_key"], ["n"]).drop("set_key")
+    return materialize(once_each.withColumn("id", F.monotonically_increasing_id()), "sets")
 
 
 def _confirmed_edges(stars: Stored, sets: DataFrame, percent: int) -> DataFrame:
@@ -88,48 +88,10 @@ def _confirmed_edges(stars: Stored, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _unsettled_members(stars: Stored, components: Stored) -> Stored:
-    """The members of stars that span several components. Those outside the star's largest are primary."""
+    """The `doc_id` and `component` of the members of stars that span several components, once each."""
     roots = components.select(F.col("node").alias("doc_id"), "root").onto(stars.table, "doc_id", how="left")
-    members = roots.select("doc_id", "centre", F.coalesce("root", "doc_id").alias("component"))
-    spans = members.groupBy("centre", "component").count().groupBy("centre")
-    spans = spans.agg(F.count("*").alias("parts"), F.max(F.struct("count", "component")).component.alias("largest"))
-    members = store(spans.where("parts > 1"), "unsettled").onto(members, "centre", spread_by="doc_id")
-    is_primary = (F.col("component") != F.col("largest")).alias("is_primary")
-    return store(members.select("doc_id", "component", F.col("centre").alias("group"), is_primary), "members")
-
-
-def _able_to_link(sets: DataFrame, percent: int) -> DataFrame:
-    """Those of `sets` that share enough of their shingles with the others to link with any.
-
-    This empties the huge buckets of documents that have nothing in common but a licence or a menu.
-    """
-    shingles = sets.select("set_key", "n", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    owners = shingles.agg(F.count("*").alias("owners"), F.min("set_key").alias("set_key"), F.min("n").alias("n"))
-    private = owners.where("owners = 1").groupBy("set_key", "n").count()
-    hopeless = private.where(100 * F.col("count") > (100 - percent) * F.col("n").cast("long"))
-    return store(hopeless.select("set_key"), "hopeless").onto(sets, "set_key", how="left_anti")
-
-
-def _links_in_tile(tile: Tile, percent: int) -> pa.Table:
-    """Exact overlaps as a product of incidence matrices, over the shingles that occur more than once."""
-    hashes, offsets = list_parts(tile.rows["shingles"].chunk(0))
-    sizes, order = np.diff(offsets), np.argsort(hashes, kind="stable")
-    hashes, rows = hashes[order], np.repeat(np.arange(len(sizes)), sizes)[order]
-    is_first = np.append(True, hashes[1:] != hashes[:-1])
-    is_shared = ~(is_first & np.append(is_first[1:], True))
-    rows, columns = rows[is_shared], np.cumsum(is_first[is_shared]) - 1
-
-    shared = np.zeros((tile.n_left, len(sizes) - tile.first_right))
-    n_columns = columns.max(initial=-1) + 1
-    for first in range(0, n_columns, _SHINGLES_PER_PRODUCT):
-        part = slice(*np.searchsorted(columns, [first, first + _SHINGLES_PER_PRODUCT]))
-        incidence = np.zeros((len(sizes), min(_SHINGLES_PER_PRODUCT, n_columns - first)), np.float32)
-        incidence[rows[part], columns[part] - first] = 1
-        shared += incidence[: tile.n_left] @ incidence[tile.first_right :].T
-    both_sizes = sizes[: tile.n_left, None] + sizes[tile.first_right :]
-    left, right = np.nonzero((100 + percent) * shared >= percent * both_sizes)
-    component = tile.rows["component"].to_numpy()
-    return pa.table(spanning_links(component[left], component[tile.first_right + right]), ["node", "root"])
+    members = unsettled(roots.selectExpr("doc_id as id", "centre as group", "coalesce(root, doc_id) as component"))
+    return store(members.table.selectExpr("id as doc_id", "component").distinct(), "members")
 
 
 def _links(docs: DataFrame, representatives: DataFrame, similarity: Similarity) -> DataFrame:
@@ -140,11 +102,8 @@ def _links(docs: DataFrame, representatives: DataFrame, similarity: Similarity)
     members = _unsettled_members(stars, components)
     if not members.rows:
         return components.table
-    sets = _able_to_link(members.select("doc_id").onto(sets, "doc_id", how="left_semi"), similarity.percent)
-    rows = members.onto(sets, "doc_id").withColumnRenamed("doc_id", "id").drop("set_key")
-    compare = partial(_links_in_tile, percent=similarity.percent)
-    found = compare_in_tiles(rows, F.col("n") + _DOCUMENT_WEIGHT, _SHARD_SHINGLES, compare, "node long, root long")
-    return components.table.union(found)
+    found = links_between_components(members.onto(sets, "doc_id").drop("doc_id"), similarity.percent)
+    return reduce(DataFrame.union, found, components.table)
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -181,9 +140,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The document with the smallest id of each of the `near_duplicate_groups`, once, with all its columns."""
     verdicts = near_duplicate_groups(docs, similarity).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
     exceptions = store(verdicts.where("not kept or count > 1"), "exceptions")
-    rows = docs.select("doc_id", F.struct("*").alias("document"))
-    kept = exceptions.select("doc_id").onto(rows, "doc_id", how="left_anti")
+    kept = rows_without(docs, exceptions.select("doc_id"))
     repeated = Stored(exceptions.table.where("kept").select("doc_id"), exceptions.rows)
-    if not repeated.table.isEmpty():
-        kept = kept.union(repeated.onto(rows, "doc_id", how="left_semi").dropDuplicates(["doc_id"]))
-    return kept.select("document.*")
+    return kept if repeated.table.isEmpty() else kept.union(rows_with(docs, repeated).dropDuplicates(["doc_id"]))

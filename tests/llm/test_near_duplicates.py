@@ -1,10 +1,12 @@
 import itertools
+import uuid
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerkit.llm import near_duplicates
+from ledgerkit.llm import set_search
 from ledgerkit.llm.components import connected_components
 from ledgerkit.llm.minhash import shingle_sets, signatures
 from ledgerkit.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -13,8 +15,9 @@ from tests.llm.support import ODD_TEXTS, documents, lower_words, prose, smallest
 
 def compared_in_all_pairs(texts):
     sets = [{tuple(x[n : n + 5]) for n in range(max(len(x) - 4, bool(x)))} for x in map(lower_words, texts)]
+    sets = [set(map(hash, shingles)) for shingles in sets]
     pairs = itertools.combinations(enumerate(sets), 2)
-    links = [(a, b) for (a, x), (b, y) in pairs if x and 100 * len(x & y) >= 75 * len(x | y)]
+    links = [(a, b) for (a, x), (b, y) in pairs if x and 175 * len(x & y) >= 75 * (len(x) + len(y))]
     return [(n, len(sets[n]), root, n == root) for n, root in smallest_reachable(range(len(texts)), links).items()]
 
 
@@ -34,7 +37,8 @@ def test_signatures_agree_as_often_as_the_sets_overlap(n_words):
 
 
 def test_groups_equal_a_comparison_of_all_pairs(spark, as_on_a_cluster, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_SHARD_SHINGLES", 2**16)
+    monkeypatch.setattr(set_search, "_SHARD_SHINGLES", 2**16)
+    monkeypatch.setattr(set_search, "_FIRST_HUBS", 32)
     random = Random(0)
     original, passage, story, exact = (prose(random, n) for n in (100, 60, 400, 12))
     texts = [edited(random, original, random.randint(0, 4)) for _ in range(200)]
@@ -46,6 +50,22 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, as_on_a_cluster, monkeypa
     assert sorted(groups.collect()) == compared_in_all_pairs(texts)
 
 
+def test_a_family_of_edited_copies_takes_few_comparisons_and_none_twice(spark, tmp_path, monkeypatch):
+    overlaps = set_search._overlaps
+
+    def recorded(sets, left, right):
+        np.save(tmp_path / uuid.uuid4().hex, np.sort(sets["id"].to_numpy()[[left, right]].T))
+        return overlaps(sets, left, right)
+
+    monkeypatch.setattr(set_search, "_overlaps", recorded)
+    random = Random(0)
+    original = prose(random, 200)
+    texts = [edited(random, original, random.randint(1, 6)) for _ in range(2000)]
+    assert sorted(near_duplicate_groups(documents(spark, texts)).collect()) == compared_in_all_pairs(texts)
+    pairs = np.concatenate([np.load(file) for file in tmp_path.iterdir()])
+    assert len(np.unique(pairs, axis=0)) == len(pairs) < 0.1 * 2000 * 1999 / 2
+
+
 def test_members_are_linked_though_their_centre_is_unlike_them(spark):
     # With a single band of one value, most of these share one bucket, whose centre is the bare passage.
     random = Random(3)

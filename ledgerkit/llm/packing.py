@@ -30,7 +30,7 @@ from ledgerkit.llm.vocabulary import ChunkMap, read_tokenizer
 from ledgerkit.operators.ordering import sort_into_ranges
 from ledgerkit.scratch import materialize, result_only
 
-_ID_BYTES = 4
+ID_BYTES = 4
 # Many chunks are encoded as one text with this between them. No chunk holds it, as it has a cut inside.
 _CHUNK_END = "\x7f "
 # A pass opens this share of the sequences that are sure to be needed, and keeps the smaller pieces to fill them.
@@ -76,7 +76,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, sep
         "piece",
         start,
         F.least(F.col("n") - start, F.lit(capacity)).alias("length"),
-        F.substring("ids", start * _ID_BYTES + 1, capacity * _ID_BYTES).alias("token_ids"),
+        F.substring("ids", start * ID_BYTES + 1, capacity * ID_BYTES).alias("token_ids"),
     )
 
 
@@ -208,8 +208,16 @@ def best_fit(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     return keyed.join(placements, "key").select("piece.*", "sequence_id", "offset")
 
 
-def training_sequences(placed: DataFrame) -> DataFrame:
-    """One row per `sequence_id` of `best_fit` token pieces, with their `token_ids` joined in order."""
+def training_sequences(placed: DataFrame, *carried: str) -> DataFrame:
+    """One row per `sequence_id` of `best_fit` token pieces, with its `length` and their `token_ids` joined in order.
+
+    `pieces` lists each one's `offset`, `length`, `doc_id` and `piece`, from which a trainer can mask attention
+    between documents. Repeated pieces and those without id all stay. Other columns are dropped, except the `carried`
+    ones, which must be the same for a whole sequence. No pieces give no rows.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "token_ids"))).token_ids
-    joined = F.aggregate(in_order, F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
-    return placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), joined.alias("token_ids"))
+    return placed.groupBy(*carried, "sequence_id").agg(
+        F.sum("length").alias("length"),
+        F.aggregate(in_order, F.lit(b""), lambda so_far, piece: F.concat(so_far, piece)).alias("token_ids"),
+        F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece"))).alias("pieces"),
+    )

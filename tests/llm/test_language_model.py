@@ -53,6 +53,41 @@ def test_base_scores_are_exact_and_the_model_beats_them_on_held_out_text(spark,
     assert sum(row.score - 0.98 * row.base_score for row in rows if row.held_out) > 0
 
 
+def forward_and_backward(model, symbols):
+    forward, backward = [model.start * model.emission[:, symbols[0]]], [np.ones(len(model.start))]
+    for ahead, behind in zip(symbols[1:], symbols[:0:-1], strict=True):
+        forward.append(forward[-1] @ model.transition * model.emission[:, ahead])
+        backward.insert(0, model.transition @ (model.emission[:, behind] * backward[0]))
+    return np.array(forward), np.array(backward)
+
+
+def test_scores_equal_baum_welch_in_one_process(spark):
+    random = Random(0)
+    texts = [random.choices("abcd", [9, 5, 0.3, 0.3], k=random.randint(0, 12)) + [END] for _ in range(60)]
+    counts = Counter(itertools.chain(*texts[10:]))
+    # The three most frequent tokens are symbols 1 to 3. All others, an unknown one included, share class 0.
+    own = {word: symbol for symbol, (word, _) in enumerate(counts.most_common(3), 1)}
+    sequences = [[own.get(word, 0) for word in text] for text in texts]
+    symbol_counts = np.bincount(np.concatenate(sequences[10:]))
+    tilt = np.random.default_rng(0).gamma(1.0, size=(2, 4))
+    model = Hmm(np.ones(2), 1 + 40 * np.eye(2), symbol_counts * tilt).normalized(0.25)
+    for _ in range(SMALL.passes):
+        start, transition, emission = map(np.zeros_like, model)
+        for symbols in sequences[10:]:
+            forward, backward = forward_and_backward(model, symbols)
+            forward /= forward[-1].sum()
+            start += forward[0] * backward[0]
+            transition += model.transition * (forward[:-1].T @ (backward * model.emission[:, symbols].T)[1:])
+            np.add.at(emission.T, symbols, forward * backward)
+        model = Hmm(start, transition, emission).normalized(0.25)
+
+    in_class = symbol_counts[0] + 0.5 * (len(counts) - len(own) + 1)
+    shares = [math.prod((counts[word] + 0.5) / in_class for word in text if word not in own) for text in texts]
+    expected = np.log10([forward_and_backward(model, symbols)[0][-1].sum() for symbols in sequences]) + np.log10(shares)
+    scored = score_documents(documents(spark, map(" ".join, texts)), F.col("doc_id") < 10, SMALL)
+    assert [row.score for row in scored.orderBy("doc_id").collect()] == pytest.approx(expected, rel=1e-5)
+
+
 def test_a_single_state_is_a_distribution_over_the_words(spark):
     random, vocabulary = Random(0), list("abcdef")
     texts = ["", *vocabulary, "unseen", *(" ".join(random.choices(vocabulary, k=9)) for _ in range(20))]

@@ -63,8 +63,13 @@ def strings(texts: pa.Array) -> list:
 
 
 def lower_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words of `texts`, split at ASCII white space and with A-Z in lower case, and how many each text has."""
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    """The `split_words` of `texts`, with A-Z in lower case."""
+    return split_words(pc.ascii_lower(texts))
+
+
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of `texts`, split at ASCII white space, and how many each text has."""
+    trimmed = pc.ascii_trim_whitespace(texts)
     has_words = pc.binary_length(trimmed).to_numpy() > 0
     words = pc.ascii_split_whitespace(trimmed.filter(has_words))
     counts = np.zeros(len(texts), np.int64)

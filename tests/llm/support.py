@@ -62,3 +62,19 @@ def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) ->
             groups[a] |= groups[b]
             groups.update(dict.fromkeys(groups[b], groups[a]))
     return {id_: min(group) for id_, group in groups.items()}
+
+
+def runs_by_definition(sequence: list, min_length: int, min_repeats: int) -> list[tuple[int, int, int]]:
+    """Each run as start, length and smallest period, by trying every period at every place."""
+    periods = {}
+    for period in range(1, len(sequence) // min_repeats + 1):
+        agreements = bytes(a == b for a, b in zip(sequence, sequence[period:], strict=False))
+        for match in re.finditer(b"\x01+", agreements):
+            if len(match[0]) + period >= max(min_length, min_repeats * period):
+                periods.setdefault((match.start(), len(match[0]) + period), period)
+    return sorted(((*span, period) for span, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(sequence: list[str], runs: Iterable[tuple[int, int, int]]) -> str:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(sequence) if place not in dropped)

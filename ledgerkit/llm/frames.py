@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
+from string import ascii_lowercase, ascii_uppercase
 from typing import Generic, NamedTuple, TypeVar
 
 import pyarrow as pa
@@ -30,6 +31,11 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """A short text with A-Z, and nothing else, in lower case."""
+    return F.when(text.rlike("[A-Z]"), F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(text)
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts, byte strings or lists that hold about `limit` bytes or elements."""
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)

@@ -1,10 +1,12 @@
-"""From raw documents to a plan for training sequences: filter, deduplicate, redact and pack.
+"""From raw documents to training sequences: filter, deduplicate, redact and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. In all of them,
 a text of any length is handled whole and an empty table stays empty. Further columns, whatever their names, are
-carried through unchanged up to the packing.
+carried through unchanged up to the packing. The filtering stages decide on ids, and shuffle no text.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,12 @@ from ledgerkit.cli import main
 from ledgerkit.llm.near_duplicates import drop_near_duplicates
 from ledgerkit.llm.pii import redact, train_tagger
 from ledgerkit.llm.pii_examples import planted_examples
-from ledgerkit.llm.quality import calibrate, judge_quality, labelled, with_text_measures
+from ledgerkit.llm.quality import calibrate, judge_quality, labelled_measures, with_text_measures
 from ledgerkit.llm.queries import packing_plan
-from ledgerkit.scratch import materialize
+from ledgerkit.llm.shards import write_token_shards
+from ledgerkit.scratch import result_only
+from ledgerkit.sinks.releases import Releases
+from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.tables import read_table
 
 
@@ -23,8 +28,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Null and empty texts go. A null `lang` is a stratum of its own; rows that repeat or have no id are judged too.
     """
+    cutoffs = calibrate(labelled_measures(docs.select("doc_id", "lang", "text"), read_table(spark, data_dir, "labels")))
     rows = docs.select(F.struct("*").alias("document"), "doc_id", "lang", "text")
-    cutoffs = calibrate(with_text_measures(labelled(rows, read_table(spark, data_dir, "labels"))))
     return judge_quality(with_text_measures(rows), cutoffs).where("kept").select("document.*")
 
 
@@ -44,12 +49,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return redact(docs, train_tagger(planted_examples(docs))).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str, with_tokens: bool = False) -> DataFrame:
     """The sequence and offset of every piece of the tokenized documents.
 
     A null or empty text is one separator token. Rows that repeat or have no id are packed like any other.
     """
-    return packing_plan(docs)
+    return packing_plan(docs, with_tokens=with_tokens)
 
 
 STAGES = [
@@ -60,12 +65,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, writing each result as Parquet for the next stage to read."""
+def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`, writing each result as Parquet for the next stage to read.
+
+    Returns the place of every piece. With `out_dir`, the cleaned `documents`, the token `sequences` and the index of
+    their `shards` are published there together, in place of those of an earlier run.
+    """
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name)
-    return docs
+    *cleaning, (last_name, pack) = STAGES
+    for name, stage in cleaning:
+        docs = result_only(partial(stage, spark, docs, data_dir), name)
+    pieces = result_only(partial(pack, spark, docs, data_dir, with_tokens=bool(out_dir)), last_name)
+    if out_dir:
+        with Releases(Output(spark, out_dir)).replacing("the training corpus") as release:
+            release.write("documents", docs)
+            write_token_shards(pieces, release)
+    return pieces.drop("token_ids")
 
 
 if __name__ == "__main__":

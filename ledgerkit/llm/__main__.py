@@ -14,6 +14,9 @@ QUERIES = (
     queries.token_budgets,
     queries.duplicate_documents,
     queries.duplicate_embeddings,
+    queries.url_verdicts,
+    queries.repeated_runs,
+    queries.word_variants,
 )
 
 if __name__ == "__main__":

@@ -9,12 +9,15 @@ from ledgerkit.llm.frames import whole_text
 from ledgerkit.llm.language_model import score_documents
 from ledgerkit.llm.near_duplicates import near_duplicate_groups
 from ledgerkit.llm.packing import best_fit, token_pieces
+from ledgerkit.llm.periodic_runs import strongest_run, with_periodic_runs
 from ledgerkit.llm.pii import find_personal_data, train_tagger
 from ledgerkit.llm.pii_examples import planted_examples
 from ledgerkit.llm.pii_patterns import KINDS
 from ledgerkit.llm.quality import calibrate, judge_quality, labelled, with_text_measures
+from ledgerkit.llm.spelling import VariantRule, letter_words, spelling_variants
 from ledgerkit.llm.subspace_join import similar_vector_groups
 from ledgerkit.llm.token_counts import longest_prefix_within, total_tokens, with_prefix_counts
+from ledgerkit.llm.url_filter import judge_urls, train_url_model
 from ledgerkit.llm.vocabulary import tokenizer_file
 from ledgerkit.llm.warc import read_archives, write_archives
 from ledgerkit.scratch import materialize, new_folder
@@ -57,10 +60,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece of `docs` in sequences of 4,096 tokens, with a checksum instead of its tokens."""
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None, with_tokens: bool = False) -> DataFrame:
+    """The place of each piece of `docs` in sequences of 4,096 tokens, with a checksum of its tokens."""
     pieces = token_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
-    return best_fit(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+    return best_fit(pieces if with_tokens else pieces.drop("token_ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -71,7 +75,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article, without its site's template."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
-    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "template_chars")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "template_chars", "markup_chars")
 
 
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -112,3 +117,23 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's number of close neighbours, its group, and whether it is the one to keep."""
     return similar_vector_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, labels_path: str, rules_path: str | None = None) -> DataFrame:
+    """Whether each page's address is allowed: by a table of rules, or else by a model of a table of labelled ones."""
+    no_rules = spark.createDataFrame([], "host string, path string, verdict string")
+    rules = spark.read.parquet(rules_path) if rules_path else no_rules
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rules, train_url_model(spark.read.parquet(labels_path)))
+
+
+def repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's runs of repeating words, the strongest of them, and its text with all of them collapsed."""
+    found = with_periodic_runs(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "runs", strongest_run().alias("strongest"), "collapsed")
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each longer word of the documents, with the far more common word of which it is likely a misspelling."""
+    docs, rule = read_table(spark, data_dir, "documents"), VariantRule()
+    return spelling_variants(letter_words(docs, rule.min_letters), rule)

@@ -1,16 +1,20 @@
 import hashlib
+import re
 import zlib
 from random import Random
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from ledgerkit.cli import main
 from ledgerkit.llm import queries, queries_sql
 from ledgerkit.llm.__main__ import QUERIES
-from ledgerkit.scratch import materialize
+from ledgerkit.llm.shards import pieces_of
+from ledgerkit.scratch import materialize, scratch_scope
+from ledgerkit.sinks.releases import Releases
 from ledgerkit.sources.tables import read_table
 from tests.llm.support import documents, library_tokenizer, prose
 
@@ -65,14 +69,50 @@ def test_digests_and_counts(spark, data_dir):
     assert first(queries.quality_verdicts).kept
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir):
+def test_every_stage_of_the_pipeline_takes_effect_and_its_data_is_saved(spark, data_dir, out):
     survivors = {0: PERSONAL.replace("jo@example.org", "[EMAIL]").replace("192.0.2.1", "[IP]"), 3: TEXTS[3]}
     tokenizer = library_tokenizer(queries.WORD_TOKENIZER)
     checksums = {n: zlib.crc32(np.array([*tokenizer.encode(text).ids, 1], "<u4")) for n, text in survivors.items()}
-    rows = corpus_pipeline.run(spark, data_dir).collect()
+    with scratch_scope():
+        rows = corpus_pipeline.run(spark, data_dir, out.folder).collect()
     assert {row.doc_id: row.ids_crc32 for row in rows} == checksums
     assert [row.sequence_id for row in rows] == [0, 0]
 
+    saved = Releases(out).get()
+    assert dict(saved.read("documents").select("doc_id", "text").collect()) == survivors
+    assert dict(pieces_of(saved.read("sequences")).select("doc_id", "ids_crc32").collect()) == checksums
+    assert saved.read("shards").first().n_tokens == sum(row.length for row in rows)
+
+
+def exchanged_columns(step):
+    """The columns, nested ones too, that a physical plan shuffles or broadcasts."""
+    if step.nodeName() == "AdaptiveSparkPlan":
+        step = step.executedPlan()
+    own = re.findall(r"(\w+):", step.schema().catalogString()) if step.nodeName().endswith("Exchange") else ()
+    return set(own).union(*(exchanged_columns(step.children().apply(n)) for n in range(step.children().size())))
+
+
+def test_the_filtering_stages_exchange_no_text_even_if_no_lookup_fits(spark, data_dir, as_on_a_cluster, monkeypatch):
+    exchanged, write = set(), DataFrameWriter.parquet
+
+    def inspected(writer, path):
+        exchanged.update(exchanged_columns(writer._df._jdf.queryExecution().executedPlan()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", inspected)
+    docs = read_table(spark, data_dir, "documents")
+    for name, stage in corpus_pipeline.STAGES[:2]:
+        docs = materialize(stage(spark, docs, data_dir), name)
+    assert sorted(row.doc_id for row in docs.collect()) == [0, 3]
+    assert {"doc_id", "shingles"} <= exchanged and "text" not in exchanged
+
+
+def test_runs_and_variants_of_a_whole_table(spark, data_dir):
+    looping = queries.repeated_runs(spark, data_dir).where("strongest is not null")
+    assert looping.collect() == [(2, 50, [(0, 50, 1)], (0, 50, 1), "spam")]
+    variants = queries.word_variants(spark, data_dir)
+    assert variants.where("word = 'example'").first() == ("example", None, "example", 2, 0, None)
+
 
 def stage_results(spark, docs, data_dir):
     return [docs := materialize(stage(spark, docs, data_dir), name) for name, stage in corpus_pipeline.STAGES]

@@ -4,7 +4,6 @@ The tagger reads every character. A text is cut into overlapping windows, each w
 their spans are then reconciled over the whole text. Spans that strict patterns prove are always kept.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -18,20 +17,18 @@ from pyspark.sql import functions as F
 from ledgerkit.llm.arrays import binary_parts, even_runs, offsets_of, places_in_rows, strings
 from ledgerkit.llm.frames import bounded_sample, whole_text, with_computed
 from ledgerkit.llm.pii_patterns import KINDS, Span, certain_spans
-from ledgerkit.llm.tagger import Tagger, character_classes, decode, fit
+from ledgerkit.llm.tagger import Tagger, decode, fit, symbols_of
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
-EXAMPLE_CHARS = 80
+EXAMPLE_CHARS = 64
+MAX_EXAMPLES = 30_000
 WINDOW_CHARS = 1024
 # Windows overlap by twice this, and each is trusted only up to the middle of an overlap.
 MARGIN_CHARS = 48
 _CHARS_AT_ONCE = 2**20
-_IN_EVERY_KIND = re.compile("[0-9@]")
-# What a tagged span adds to a certain one counts if it has this many letters or digits.
-_MIN_REMAINDER = 4
 
 
-def train_tagger(labelled: DataFrame, max_examples: int = 12_000, steps: int = 600) -> Tagger:
+def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, steps: int = 2000) -> Tagger:
     """Fit a tagger to at most `max_examples` stretches of `EXAMPLE_CHARS` characters of labelled texts.
 
     `labelled` has `text`, and `spans` with `kind`, `start` and `end` in code points. Incomplete spans and those of
@@ -45,7 +42,7 @@ def train_tagger(labelled: DataFrame, max_examples: int = 12_000, steps: int = 6
         offset,
     )
     examples = bounded_sample(stretches.toDF("text", "spans", "offset"), ["text"], max_examples)
-    tags = np.zeros((len(examples), EXAMPLE_CHARS), np.int64)
+    tags = np.zeros((len(examples), EXAMPLE_CHARS), np.int16)
     for row, example in zip(tags, examples, strict=True):
         for span in example.spans or ():
             covered = row[max(span.start - example.offset, 0) : span.end - example.offset]
@@ -54,7 +51,7 @@ def train_tagger(labelled: DataFrame, max_examples: int = 12_000, steps: int = 6
     if not tags.any():
         raise ValueError("there are no labelled spans to learn from")
     padded = "".join(example.text.ljust(EXAMPLE_CHARS) for example in examples).encode()
-    return fit(character_classes(np.frombuffer(padded, np.uint8)).reshape(tags.shape).T, tags.T, len(KINDS), steps)
+    return fit(symbols_of(np.frombuffer(padded, np.uint8)).reshape(tags.shape).T, tags.T, len(KINDS), steps)
 
 
 def _tagged_spans(tags: np.ndarray, offset: int) -> Iterator[Span]:
@@ -67,7 +64,7 @@ def _tagged_spans(tags: np.ndarray, offset: int) -> Iterator[Span]:
 
 def _window_spans(model: Tagger, texts: pa.Array) -> dict[int, list[Span]]:
     """By row, the spans of all windows that reach into the part of the text which their window is trusted with."""
-    classes, chars = character_classes(binary_parts(texts)[0]), pc.utf8_length(texts).to_numpy()
+    symbols, chars = symbols_of(binary_parts(texts)[0]), pc.utf8_length(texts).to_numpy()
     stride = WINDOW_CHARS - 2 * MARGIN_CHARS
     counts = -(-chars // stride)
     rows, trusted = np.repeat(np.arange(len(chars)), counts), places_in_rows(counts) * stride
@@ -77,7 +74,7 @@ def _window_spans(model: Tagger, texts: pa.Array) -> dict[int, list[Span]]:
 
     found = defaultdict(list)
     for windows in (by_length[run] for run in even_runs(lengths[by_length], _CHARS_AT_ONCE)):
-        for index, tags in decode(model, classes, places[windows], lengths[windows]).items():
+        for index, tags in decode(model, symbols, places[windows], lengths[windows]).items():
             window = windows[index]
             spans = _tagged_spans(tags, int(starts[window]))
             found[rows[window]] += (x for x in spans if x.end > trusted[window] and x.start < trusted[window] + stride)
@@ -85,10 +82,10 @@ def _window_spans(model: Tagger, texts: pa.Array) -> dict[int, list[Span]]:
 
 
 def _merged(spans: Iterable[Span]) -> list[Span]:
-    """Overlapping spans as one, of the kind of the longest."""
+    """Spans that overlap or touch as one, of the kind of the longest."""
     merged: list[Span] = []
     for span in sorted(spans):
-        if merged and span.start < merged[-1].end:
+        if merged and span.start <= merged[-1].end:
             last = merged.pop()
             span = Span(last.start, max(last, span, key=lambda x: x.end - x.start).kind, max(last.end, span.end))
         merged.append(span)
@@ -96,15 +93,13 @@ def _merged(spans: Iterable[Span]) -> list[Span]:
 
 
 def _reconciled(text: str, certain: list[Span], tagged: list[Span]) -> list[Span]:
-    """The `certain` spans, and whatever plausible `tagged` ones cover beyond them."""
+    """The `certain` spans, and all that the `tagged` ones cover beyond them."""
     spans, is_new = list(certain), np.ones(len(text) if tagged else 0, np.int8)
     for span in certain:
         is_new[span.start : span.end] = 0
-    for span in _merged(x for x in tagged if _IN_EVERY_KIND.search(text, x.start, x.end)):
+    for span in _merged(tagged):
         edges = span.start + np.flatnonzero(np.diff(is_new[span.start : span.end], prepend=0, append=0))
-        for start, end in edges.reshape(-1, 2).tolist():
-            if sum(map(str.isalnum, text[start:end])) >= _MIN_REMAINDER:
-                spans.append(Span(start, span.kind, end))
+        spans += (Span(start, span.kind, end) for start, end in edges.reshape(-1, 2).tolist())
     return sorted(spans)
 
 
@@ -135,6 +130,7 @@ def find_personal_data(docs: DataFrame, model: Tagger, text: str = "text") -> Da
     """Add `certain_spans`, which strict patterns prove, and `spans`, which are those and what the tagger adds.
 
     A span has a `kind`, and `start` and `end` in code points; spans are ordered by start and then as in `KINDS`.
+    No tagged span is left out, however short; of one that overlaps a certain span, the rest is listed beside that.
     A null or empty text has none, and a text of any length is read whole. Rows are handled one by one, so repeated
     rows stay and an empty table stays empty. Other columns are kept, except those of the same names.
     """

@@ -1,75 +1,202 @@
 """Labelled spans for a corpus that has none: excerpts of its own text, with made-up personal data written in.
 
 The values include forms that the strict patterns miss, such as national phone numbers and mistyped card numbers.
-Harmless look-alikes are written in too, without a label, so that the tagger learns to leave them alone.
+Harmless look-alikes are written in too, without a label, so that the tagger learns to leave them alone. Either may
+follow a word that announces it, and some forms are told apart by that word alone.
 """
 
+import itertools
 import re
 import string
+from collections.abc import Sequence
+from functools import cache
 from random import Random
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerkit.llm.frames import bounded_sample, whole_text
-from ledgerkit.llm.pii import EXAMPLE_CHARS, SPANS
-from ledgerkit.llm.pii_patterns import KINDS
-
-# In these forms, `#` is a digit, `n` a number below 256, `w` a word, `W` a capitalized word, `x` hexadecimal digits.
-_FORMS = {
-    "email": ("w@w.com", "w.w@w.org", "w.n@w#.w.com", "w_wn@w-w.edu", "W.W@w.co.uk", "w+w@w.w.de", "wéw.n@w.fr"),
-    "ip": ("n.n.n.n",),
-    "card": ("#" * 16, "#" * 16, "#" * 15, "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
-    "phone": (
-        *("+# (###) ###-####", "+# (###) ###-####", "+## ## #### ####", "+###########", "+#-###-###-####"),
-        *("(###) ###-####", "###-###-####", "###.###.####"),
+from ledgerkit.llm.pii import EXAMPLE_CHARS, MAX_EXAMPLES, SPANS
+
+# Groupings of digits that are no harmless example: those of North American phone numbers and of IP addresses.
+_PERSONAL_LOOK = r"^(#.)?###[^#]###[^#]####$|#\.(#{1,3}\.){2}#"
+
+
+class Topic(NamedTuple):
+    """Values of one `kind`, or harmless ones. Forms and cues are separated by `|`, and `weight` is how often."""
+
+    kind: str | None
+    weight: int
+    cues: str
+    forms: str
+    forms_after_cue: str = ""
+
+
+def _groupings(first: str, digits: range, sizes: Sequence[int], separators: str, but_not: str = "$^") -> str:
+    """Every form that starts with `first` and has that many `digits`, in up to five groups of these `sizes`."""
+    groupings = (x for n in range(2, 6) for x in itertools.product(sizes, repeat=n) if sum(x) in digits)
+    forms = (mark.join("#" * size for size in grouping) for grouping in groupings for mark in separators)
+    fitting = (form for form in forms if form.startswith("#" * len(first)) and not re.search(but_not, form))
+    return "|".join(first + form[len(first) :] for form in fitting)
+
+
+# In a form, `#` is a digit, `D` one from 1, `C` the first of a card, `n` a number below 256, `N` one from 256,
+# `Y` a year, `M` a month, `T` a day, `w` a word, `W` a capitalized one, `U` one in any script, `h` hex digits,
+# `R` one character many times, and `~` a word of the corpus.
+TOPICS = (
+    Topic(
+        "email",
+        5,
+        "mail|Email:|write to|from|contact",
+        "w@w.com|w.w@w.org|w.n@w#.w.com|~.n@w#.w.net|w_wn@w-w.edu|W.W@w.co.uk|w+w@w.w.de|wéw.n@w.fr|~@w.w|~.w@w.es",
     ),
-    None: (
-        *("n", "#.#.", "#.#.#", "v#.n", "####", "(####)", "####-####", "####-##-##", "##/##/####", "##.##.####"),
-        *("##:##", "##:##:##", "$n.##", "n,###,###", "n ###", "n%", "+n", "-n.#", "n.######", "#####", "########"),
-        *("n n n", "####, ####", "#### ####", "n-n", "W-#####", "[n]", "@w", "w @ n", "w.w.com", "w://w.org/w/n"),
-        *('w = "xxxxx"', "xxxx", "x-x-x", "w_w", "w-w", "W (w)", "w#", "W. W,", "W!!", "w***", "w%%%", "|", "éé éééé"),
+    Topic("ip", 3, "host|IP|server|address|from", "n.n.n.n"),
+    Topic(
+        "card",
+        8,
+        "card|Card:|CARD|Visa|card number|credit card|Mastercard|paid with",
+        "################|C###############|C##############|C### #### #### ####|C###-####-####-####|C### ###### #####"
+        "|C###.####.####.####|C####### ########|C###-######-####|################|C### #### #### ####",
     ),
-}
+    Topic(
+        "phone",
+        16,
+        "call|Call me on|Tel.|tel:|phone|Phone:|mobile|fax|ring|dial|reach us at|Telefon|téléphone|teléfono",
+        "+D (###) ###-####|+1 (###) ###-####|+D# D# #### ####|+D##########|+D-###-###-####|+D# D ## ## ## ##"
+        "|+D# (0)D# #######|00D# D## ### ###|(D##) ###-####|(D##)-###-####|(D##)### ####|D##-###-####|D##-###-####|D##.###.####|D## ### ####"
+        "|1-D##-###-####|0D# #### ####|0D## ### ####|0D### ######|0D ## ## ## ##|0D.##.##.##.##|0D# ########"
+        "|0D##/#######|(0D#) ### ## ##|0D-####-####|0D## ### ###|0D#-### ## ##|(0D) #### ####|0D## ## ## ##"
+        "|0D#-#######|0D# / ### ####|0D###-#####|(0D###) ######|(0D##) ### ####|0D #### ####|0D-##-##-##-##",
+        "D#########|0D#########|D##-####|D## ### ###|D## ## ## ##|D#### #####",
+    ),
+    Topic("card", 2, "card|paid with", "################"),
+    Topic("card", 3, "card|Amex", _groupings("C###", range(14, 17), (3, 4, 5, 6), " -")),
+    Topic("phone", 5, "call|tel|phone", _groupings("0D", range(9, 12), (2, 3, 4, 6), " -.")),
+    Topic(None, 7, "no.|code|number", _groupings("D", range(5, 13), (1, 2, 3, 4, 5), " -.,/", _PERSONAL_LOOK)),
+    Topic(None, 2, "ISBN", _groupings("978", range(13, 14), (1, 2, 3, 4, 5), "- ")),
+    Topic(
+        None,
+        4,
+        "ISBN|ISBN:|ISBN-13|ISSN|EAN|isbn",
+        "978-#-###-#####-#|978-#-##-######-#|979-#-####-####-#|978##########|#-###-#####-#|#-##-######-X|####-####",
+    ),
+    Topic(
+        None,
+        6,
+        "order|Order no.|invoice|serial|tracking|ID|ref.|ticket|SKU|item|patent|case|part|timestamp",
+        "D####|D######|D#######|D#########|D###########|D############|W-#####|W-Y-######|w#|Y/####|#D#-##|w###-##-w",
+        "D##-#######|D###-####-##|0#######|###-#######-#######",
+    ),
+    Topic(
+        None,
+        6,
+        "about|is|pi|total|costs|population|EUR|up|=|at",
+        "n|N|n%|+n|-n.#|$n.##|n.######|#.##############|0.################|0.#########|n,###,###|D.###.###.###"
+        "|n.###.###,##|n ###|D ### ### ###|D# ### ###|n,###,###,###.##|+n.####, -n.####|#.###e-##|n + n = N|n/N",
+    ),
+    Topic(
+        None,
+        5,
+        "in|on|since|years|from|dated",
+        "Y|(Y)|Y-Y|Y, Y|Y Y|Y Y Y|Y Y Y Y|Y-M-T|M/T/Y|T.M.Y|T M Y|M:T|M:T:##|Y-M-T M:T|T.M.## M:T|M:T-T:##|Y/Y"
+        "|T-M-Y|M-T-##|Y Y Y Y Y|Y Y Y Y|Y/Y/Y",
+    ),
+    Topic(
+        None,
+        4,
+        "version|Version|build|release|section|Chrome|kernel",
+        "#.#.|#.#.#|v#.n|n.#.N.n|n.#.N.n|n.N.n.N|#.#.N.N|n.#.#####|W/n.#.N.n|#.n.#-n-w|Y.M.#",
+    ),
+    Topic(
+        None,
+        3,
+        "pages|pp.|scores|sizes|numbers|row",
+        "n-n|N-N|n n n|D# D# D# D# D#|n, n, n, n|D D D D D D D D|D00 D00 D00|n n N N|[n]|n(#):N-N|N x N",
+    ),
+    Topic(
+        None,
+        6,
+        "see|doi:|DOI|follow|key|commit",
+        "10.N/w.Y.M.###|10.N/w#####-0##-####-#|10.N/######|@w|w @ n|w@#.n.#|w.w.com|w://w.org/w/N|w.w|w.n|Y.#####"
+        '|w = "hhhhh"|hhhh|h-h-h|w_w|w-w|W (w)|W. W,|W!!|w***|w%%%|w$$$|U|U U U|U U|w|wéw',
+    ),
+    Topic(None, 3, "so|ah", "R|R|wR|wwwwww|WW#wW#WwW"),
+)
+_COMMON_WORDS = "a and are as at be by for has I in is it me my number of on or our the this to was we with you".split()
+_BEFORE = ("",) * 16 + ("(", "<", '"', "to:")
+_AFTER = (" ",) * 10 + ("\n", "\n", ". ", ". ", ".\n", ", ", ") ", "; ", "? ", "!! ", "### ", "%%% ", "*** ", " | ")
+
+
+def _foreign_word(random: Random) -> str:
+    first = random.choice((0xA0, 0xC0, random.randrange(0x100, 0x800), random.randrange(0x800, 0xD000), 0x1F600))
+    return "".join(chr(first + random.randrange(64)) for _ in range(random.randint(1, 9)))
+
+
 _PARTS = {
     "#": lambda random: random.choice(string.digits),
+    "D": lambda random: random.choice("123456789"),
+    "C": lambda random: random.choice("344556"),
     "n": lambda random: str(random.randrange(random.choice((10, 256, 256, 256)))),
+    "N": lambda random: str(random.randrange(256, random.choice((1000, 10_000)))),
+    "Y": lambda random: str(random.randrange(random.choice((1800, 1980, 2000)), 2040)),
+    "M": lambda random: f"{random.randint(1, 12):02d}",
+    "T": lambda random: f"{random.randint(1, 31):02d}",
     "w": lambda random: "".join(random.choices(string.ascii_lowercase, k=random.randint(1, 11))),
     "W": lambda random: "".join(random.choices(string.ascii_lowercase, k=random.randint(1, 9))).title(),
-    "x": lambda random: random.randbytes(4).hex(),
+    "U": _foreign_word,
+    "R": lambda random: random.choice(string.printable + 20 * "aeiox") * random.randint(20, 60),
+    "h": lambda random: random.randbytes(4).hex(),
 }
 
 
-def _filled(form: str, random: Random) -> str:
+@cache
+def _choices(listed: str) -> list[str]:
+    return listed.split("|")
+
+
+def filled(form: str, random: Random) -> str:
+    """A made-up value of a form."""
     value = "".join(_PARTS[mark](random) if mark in _PARTS else mark for mark in form)
     return value.upper() if random.random() < 0.1 else value
 
 
-def _example(excerpt: str, random: Random) -> tuple[str, list[tuple[str, int, int]]]:
+def _example(excerpt: str, random: Random, topics: Sequence[Topic]) -> tuple[str, list[tuple[str, int, int]]]:
     """Words of `excerpt` with values between them. Words that may be personal data themselves are left out."""
     words = [word for word in re.findall(r"\S+\s", excerpt) if not re.search("[0-9@]", word)]
-    text, spans, density = "", [], random.choice((0.1, 0.25, 0.5))
-    while len(text) < EXAMPLE_CHARS:
-        if random.random() > density:
-            text += words.pop(0) if words else _filled("w ", random)
-            continue
-        kind = random.choice((*KINDS, None, None, None, None))
-        value = _filled(random.choice(_FORMS[kind]), random)
-        text += random.choice(("",) * 12 + ("(", "<", '"', "to:"))
-        if len(text) + len(value) > EXAMPLE_CHARS:
-            continue
-        if kind:
-            spans.append((kind, len(text), len(text) + len(value)))
-        text += value + random.choice((" ",) * 8 + ("\n", ". ", ", ", ") ", "!! ", "### "))
+    names = re.findall(r"[^\W\d]{1,20}", excerpt) or _COMMON_WORDS
+    text, spans, density = "", [], random.choice((0.1, 0.5, 0.8))
+    length = EXAMPLE_CHARS if random.random() < 0.95 else random.randrange(EXAMPLE_CHARS)
+    while len(text) < length:
+        if random.random() < density:
+            topic = random.choices(topics, [topic.weight for topic in topics])[0]
+            has_cue = random.random() < 0.45
+            forms = (has_cue and random.random() < 0.3 and topic.forms_after_cue) or topic.forms
+            lead = f"{random.choice(_choices(topic.cues))} " if has_cue else random.choice(_BEFORE)
+            value = filled(random.choice(_choices(forms)), random).replace("~", random.choice(names))
+            start = len(text) + len(lead)
+            if start + len(value) <= EXAMPLE_CHARS:
+                is_repeated = " " not in value and start + 2 * len(value) < EXAMPLE_CHARS and random.random() < 0.2
+                starts = [start, start + len(value) + 1][: 1 + is_repeated]
+                spans += [(topic.kind, at, at + len(value)) for at in starts if topic.kind]
+                text += lead + " ".join([value] * len(starts)) + random.choice(_AFTER)
+        text += words.pop(0) if words and random.random() < 0.7 else f"{random.choice(_COMMON_WORDS)} "
     return text[:EXAMPLE_CHARS], spans
 
 
-def planted_examples(docs: DataFrame, count: int = 12_000, text: str = "text") -> DataFrame:
-    """`count` short labelled texts, as `text` and `spans`, built on excerpts of at most as many of `docs`."""
-    whole = whole_text(text)
-    excerpt = F.substring(whole, (F.pmod(F.xxhash64(whole), F.length(whole) + 1)).cast("int"), EXAMPLE_CHARS)
-    sample = bounded_sample(docs.select(excerpt.alias("excerpt")), ["excerpt"], count)
+def planted_examples(
+    docs: DataFrame, count: int = MAX_EXAMPLES, text: str = "text", topics: Sequence[Topic] = TOPICS
+) -> DataFrame:
+    """`count` short labelled texts, as `text` and `spans`, built on at most as many excerpts of `docs`."""
+    whole, draws = whole_text(text), F.sequence(F.lit(0), F.lit(min(count // max(docs.count(), 1), 100)))
+    excerpt = F.substring(whole, F.pmod(F.xxhash64(whole, "draw"), F.length(whole) + 1).cast("int"), EXAMPLE_CHARS)
+    drawn = docs.select(text, F.explode(draws).alias("draw")).select(excerpt.alias("excerpt"))
+    sample = bounded_sample(drawn, ["excerpt"], count)
     excerpts = [row.excerpt for row in sample] or [""]
-    random = Random(0)
-    examples = [_example(excerpts[number % len(excerpts)], random) for number in range(count)]
-    return docs.sparkSession.createDataFrame(examples, f"text string, spans {SPANS}")
+    random, schema = Random(0), T.DataType.fromDDL(f"text string, spans {SPANS}")
+    examples = [_example(excerpts[number % len(excerpts)], random, topics) for number in range(count)]
+    rows = pa.array(examples, pa.struct(to_arrow_schema(schema)))
+    return docs.sparkSession.createDataFrame(pa.Table.from_struct_array(rows), schema)

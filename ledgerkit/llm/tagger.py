@@ -1,7 +1,7 @@
 """A character-level bidirectional LSTM with a CRF on top, trained and run with NumPy.
 
-Tags follow the BIO scheme: 0 is outside, `2k + 1` begins a span of kind `k`, and `2k + 2` continues it. The gates
-use the softsign function, which costs a fifth of what tanh does. Arrays keep the batch in their last axis.
+Tags follow the BIO scheme: 0 is outside, `2k + 1` begins a span of kind `k`, and `2k + 2` continues it. The logistic
+function is written as `(1 + tanh) / 2`, so that one call activates all gates. Arrays keep the batch in their last axis.
 """
 
 import string
@@ -13,18 +13,26 @@ import numpy as np
 from ledgerkit.llm.arrays import still_running
 
 OUTSIDE = 0
-# Characters share an embedding within each of these groups. Class 0 is for all that is not ASCII.
-_CHARACTER_GROUPS = (
-    "".join(map(chr, range(128))),
-    string.ascii_lowercase,
-    string.ascii_uppercase,
-    string.digits,
-    string.whitespace,
-    *" @.-+()_,:/",
-    "[]",
+# Each Latin-1 character has an embedding of its own. Any other shares that of its first byte in UTF-8, its script.
+_SYMBOLS = 256 + 64
+# The embeddings within each of these groups start out alike, and only move apart as the labels demand.
+_ALIKE_AT_FIRST = (
+    range(_SYMBOLS),
+    *map(str.encode, (string.ascii_uppercase, string.digits, string.whitespace, string.punctuation, *" @.-+()_,:/")),
 )
-_EMBEDDING = 7
-_HIDDEN = 8
+_EMBEDDING = 11
+_HIDDEN = 16
+# A gate never closes completely, or cells would decay into subnormal numbers, which are very slow to compute with.
+_LEAK = 2.0**-22
+# Nor does it open completely, or cells would grow over a long window to values that no short example has shown.
+_WIDEST = 0.95
+# After these shares of training, all examples are decoded, and those that come out wrong then fill part of each batch.
+_MINING_AT = (0.4, 0.6, 0.8)
+_MINED_SHARE = 0.25
+_RATE = 0.015
+_MARGIN = 1.0
+_WEIGHT_DECAY = 0.1
+_DECODED_AT_ONCE = 1024
 
 
 class Tagger(NamedTuple):
@@ -38,29 +46,27 @@ class Tagger(NamedTuple):
     transition: np.ndarray
 
 
-def character_classes(utf8: np.ndarray) -> np.ndarray:
-    """The class of each code point in an array of UTF-8 bytes."""
-    classes = np.zeros(256, np.uint8)
-    for number, group in enumerate(_CHARACTER_GROUPS, 1):
-        classes[list(group.encode())] = number
-    return classes[utf8[utf8 & 0xC0 != 0x80]]
+def symbols_of(utf8: np.ndarray) -> np.ndarray:
+    """The number of each code point's embedding, for an array of UTF-8 bytes."""
+    is_first = utf8 & 0xC0 != 0x80
+    symbols, is_wide = utf8.astype(np.uint16), np.flatnonzero(utf8 >= 0xC0)
+    first = symbols[is_wide]
+    symbols[is_wide] = np.where(first < 0xC4, (first & 3) << 6 | utf8[is_wide + 1] & 0x3F, first + 64)
+    return symbols[is_first]
 
 
-def _softsign(x: np.ndarray) -> np.ndarray:
-    scale = np.abs(x)
-    scale += 1
-    return np.divide(x, scale, out=scale)
-
-
-def _lstm_step(weights: np.ndarray, inputs: np.ndarray, cell: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The activated gates, the new cell, and the new hidden state."""
-    gates = _softsign(weights @ inputs)
+def _lstm_step(
+    weights: np.ndarray, inputs: np.ndarray, gates: np.ndarray, cell: np.ndarray, hidden: np.ndarray
+) -> None:
+    """Fill in the activated `gates`, update the `cell` and set the `hidden` state, without allocating anything."""
+    np.tanh(np.matmul(weights, inputs, out=gates), out=gates)
     logistic = gates[..., : 3 * _HIDDEN, :]
-    logistic += 1
-    logistic *= 0.5
+    logistic += 1 + _LEAK
+    logistic *= _WIDEST / 2
     admit, retain, expose, candidate = (gates[..., n * _HIDDEN : (n + 1) * _HIDDEN, :] for n in range(4))
-    cell = retain * cell + admit * candidate
-    return gates, cell, expose * _softsign(cell)
+    cell *= retain
+    cell += np.multiply(admit, candidate, out=hidden)
+    np.multiply(np.tanh(cell, out=hidden), expose, out=hidden)
 
 
 def _crf_gradients(scores: np.ndarray, transition: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,26 +91,33 @@ def _crf_gradients(scores: np.ndarray, transition: np.ndarray, tags: np.ndarray)
     return marginals[1:] - (tags[:, None] == np.arange(n_tags)[:, None]), expected * moves - observed
 
 
-def gradients(model: Tagger, classes: np.ndarray, tags: np.ndarray) -> Tagger:
-    """The gradient of the loss on sequences in the columns of `classes`, by backpropagation through time."""
-    length, batch = classes.shape
-    read = np.stack([classes, classes[::-1]], axis=1)
+def gradients(model: Tagger, symbols: np.ndarray, tags: np.ndarray, margin: float = 0.0) -> Tagger:
+    """The gradient of the loss on sequences in the columns of `symbols`, by backpropagation through time.
+
+    Every wrong tag gets a head start of `margin`. Without one, the cost of opening a span hides a slight leaning
+    towards it on short examples, which then adds up over a long window.
+    """
+    length, batch = symbols.shape
+    read = np.stack([symbols, symbols[::-1]], axis=1)
     inputs = np.ones((length + 1, 2, model.gates.shape[2], batch), model.gates.dtype)
     inputs[0, :, :_HIDDEN] = 0
     inputs[:-1, :, _HIDDEN:-1] = np.moveaxis(model.embedding[:, read], 0, 2)
     cells = np.zeros((length + 1, 2, _HIDDEN, batch), inputs.dtype)
     gates = np.empty((length, 2, 4 * _HIDDEN, batch), inputs.dtype)
     for step in range(length):
-        gates[step], cells[step + 1], inputs[step + 1, :, :_HIDDEN] = _lstm_step(model.gates, inputs[step], cells[step])
+        cells[step + 1] = cells[step]
+        _lstm_step(model.gates, inputs[step], gates[step], cells[step + 1], inputs[step + 1, :, :_HIDDEN])
     hidden = inputs[1:, :, :_HIDDEN]
     by_direction = model.output @ hidden
-    d_scores, d_transition = _crf_gradients(by_direction[:, 0] + by_direction[::-1, 1], model.transition, tags)
+    scores = by_direction[:, 0] + by_direction[::-1, 1]
+    scores += margin * (tags[:, None] != np.arange(len(model.transition))[:, None])
+    d_scores, d_transition = _crf_gradients(scores, model.transition, tags)
     d_scores = np.stack([d_scores, d_scores[::-1]], axis=1)
 
     admit, retain, expose, candidate = np.split(gates, 4, axis=2)
-    shown = _softsign(cells[1:])
-    to_cell = expose * (1 - np.abs(shown)) ** 2
-    slopes = [2 * np.minimum(gate, 1 - gate) ** 2 for gate in (admit, retain, expose)] + [(1 - np.abs(candidate)) ** 2]
+    shown = np.tanh(cells[1:])
+    to_cell = expose * (1 - shown**2)
+    slopes = [2 * gate * (1 - gate / _WIDEST) for gate in (admit, retain, expose)] + [1 - candidate**2]
     d_gates = np.concatenate([*map(np.multiply, slopes, (candidate, cells[:-1], shown, admit))], axis=2)
     from_scores, d_inputs, d_cell = model.output.mT @ d_scores, np.zeros_like(inputs), 0
     for step in reversed(range(length)):
@@ -120,9 +133,11 @@ def gradients(model: Tagger, classes: np.ndarray, tags: np.ndarray) -> Tagger:
 def untrained(n_kinds: int, random: np.random.Generator) -> Tagger:
     """Random weights, with forget gates that start out open."""
     n_tags = 2 * n_kinds + 1
-    gates = random.normal(0, 0.4, (2, 4 * _HIDDEN, _HIDDEN + _EMBEDDING + 1))
-    gates[:, _HIDDEN : 2 * _HIDDEN, -1] = 2
-    embedding = random.normal(0, 1, (_EMBEDDING, len(_CHARACTER_GROUPS) + 1))
+    gates = random.normal(0, 0.2, (2, 4 * _HIDDEN, _HIDDEN + _EMBEDDING + 1))
+    gates[:, _HIDDEN : 2 * _HIDDEN, -1] = 1
+    embedding = np.zeros((_EMBEDDING, _SYMBOLS))
+    for group in _ALIKE_AT_FIRST:
+        embedding[:, list(group)] = random.normal(0, 1, (_EMBEDDING, 1))
     weights = embedding, gates, random.normal(0, 0.4, (2, n_tags, _HIDDEN)), np.zeros((n_tags, n_tags))
     model = Tagger(*(x.astype(np.float32) for x in weights))
     for inside in range(2, n_tags, 2):
@@ -131,47 +146,68 @@ def untrained(n_kinds: int, random: np.random.Generator) -> Tagger:
     return model
 
 
-def fit(classes: np.ndarray, tags: np.ndarray, n_kinds: int, steps: int, batch: int = 32, rate: float = 0.1) -> Tagger:
-    """Train with Adam on the sequences in the columns of `classes`. The same input gives the same model."""
+def mistaken(model: Tagger, symbols: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """The columns of `symbols` that are not decoded to their `tags`: hard negatives, and spans that are missed."""
+    length, decoded = len(symbols), np.zeros_like(tags)
+    for first in range(0, symbols.shape[1], _DECODED_AT_ONCE):
+        part = symbols[:, first : first + _DECODED_AT_ONCE].T.ravel()
+        starts = np.arange(0, len(part), length)
+        for column, found in decode(model, part, starts, np.full(len(starts), length)).items():
+            decoded[:, first + column] = found
+    return np.flatnonzero((decoded != tags).any(axis=0))
+
+
+def fit(symbols: np.ndarray, tags: np.ndarray, n_kinds: int, steps: int, batch: int = 32) -> Tagger:
+    """Train with Adam on the sequences in the columns of `symbols`. The same input gives the same model."""
     random = np.random.default_rng(0)
     model = untrained(n_kinds, random)
     means, squares = ([np.zeros_like(weights) for weights in model] for _ in range(2))
+    hard, mining_steps = np.arange(0), {round(share * steps) for share in _MINING_AT}
     for step in range(1, steps + 1):
-        chosen = random.integers(classes.shape[1], size=batch)
-        slopes = gradients(model, classes[:, chosen], tags[:, chosen])
+        if step in mining_steps:
+            hard = mistaken(model, symbols, tags)
+        mined = random.choice(hard, min(len(hard), round(_MINED_SHARE * batch)))
+        chosen = np.append(mined, random.integers(symbols.shape[1], size=batch - len(mined)))
+        slopes = gradients(model, symbols[:, chosen], tags[:, chosen], _MARGIN)
         norm = max(batch, np.sqrt(sum((slope**2).sum() for slope in slopes)))
-        stride = rate * min(1, 2 - 2 * step / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        stride = _RATE * min(1, 2 - 2 * step / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for weights, slope, mean, square in zip(model, slopes, means, squares, strict=True):
             mean += 0.1 * (slope / norm - mean)
             square += 0.01 * ((slope / norm) ** 2 - square)
             weights -= stride * mean / (np.sqrt(square) + 1e-6)
+        model.gates[...] *= 1 - stride * _WEIGHT_DECAY
     return model
 
 
-def _direction_scores(model: Tagger, direction: int, steps: list[np.ndarray], width: int) -> Iterator[np.ndarray]:
+def _resized(array: np.ndarray, width: int) -> np.ndarray:
+    resized = np.zeros((len(array), width), array.dtype)
+    resized[:, : array.shape[1]] = array[:, :width]
+    return resized
+
+
+def _direction_scores(model: Tagger, direction: int, steps: list[np.ndarray]) -> Iterator[np.ndarray]:
     """One direction's share of the tag scores at each of `steps`. A window that joins late starts from zero."""
-    inputs = np.zeros((model.gates.shape[2], width), model.gates.dtype)
-    inputs[-1] = 1
-    cell = np.zeros_like(inputs[:_HIDDEN])
-    for classes in steps:
-        n = len(classes)
-        inputs[_HIDDEN:-1, :n] = model.embedding.take(classes, axis=1)
-        _, cell[:, :n], hidden = _lstm_step(model.gates[direction], inputs[:, :n], cell[:, :n])
-        inputs[:_HIDDEN, :n] = hidden
-        yield model.output[direction] @ hidden
-
-
-def decode(model: Tagger, classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> dict[int, np.ndarray]:
-    """The Viterbi tags of the windows of `classes` with these `starts` and `lengths`, for those that hold a span."""
+    inputs, cell = (np.zeros((rows, 0), model.gates.dtype) for rows in (model.gates.shape[2], _HIDDEN))
+    for symbols in steps:
+        if len(symbols) != cell.shape[1]:
+            inputs, cell = (_resized(array, len(symbols)) for array in (inputs, cell))
+            inputs[-1], gates = 1, np.empty((4 * _HIDDEN, len(symbols)), cell.dtype)
+        model.embedding.take(symbols, axis=1, out=inputs[_HIDDEN:-1], mode="wrap")
+        _lstm_step(model.gates[direction], inputs, gates, cell, inputs[:_HIDDEN])
+        yield model.output[direction] @ inputs[:_HIDDEN]
+
+
+def decode(model: Tagger, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> dict[int, np.ndarray]:
+    """The Viterbi tags of the windows of `symbols` with these `starts` and `lengths`, for those that hold a span."""
     order = np.argsort(-lengths, kind="stable")
     starts, lengths = starts[order], lengths[order]
-    steps = [classes[starts[:n] + step] for step, n in enumerate(still_running(lengths))]
+    steps = [symbols[starts[:n] + step] for step, n in enumerate(still_running(lengths))]
     # The scores of each step become those of the best way to finish the window from each tag.
-    best = list(_direction_scores(model, 0, steps, len(order)))
+    best = list(_direction_scores(model, 0, steps))
     transition = model.transition
     ahead = np.repeat(transition[:, OUTSIDE, None], len(order), axis=1)
     has_span = np.zeros(len(order), bool)
-    for scores, backward in zip(best[::-1], _direction_scores(model, 1, steps[::-1], len(order)), strict=True):
+    for scores, backward in zip(best[::-1], _direction_scores(model, 1, steps[::-1]), strict=True):
         n = scores.shape[1]
         scores += backward
         scores += ahead[:, :n]

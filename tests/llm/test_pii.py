@@ -9,14 +9,27 @@ import pytest
 
 from ledgerkit.llm import tagger
 from ledgerkit.llm.pii import MARGIN_CHARS, SPANS, WINDOW_CHARS, find_personal_data, redact, train_tagger
-from ledgerkit.llm.pii_examples import planted_examples
+from ledgerkit.llm.pii_examples import TOPICS, filled, planted_examples
 from ledgerkit.llm.pii_patterns import certain_spans
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_texts
 
+# The model of these tests is trained without these forms.
+UNSEEN_FORMS = {
+    "phone": ["0D## ## ####", "0D#.####.####", "(0D#) ####-####", "0D ### ## ## ##", "00D# D## #######"]
+    + ["(D##)###-####"],
+    "card": ["C### ###### ####", "C###-####-####-###"],
+    "email": ["wöw_w@w.w.at"],
+    None: ["979-##-###-####-#", "n.###########", "Y-M-T Y-M-T", "D#.###.###.###", "n.n.N.N", "10.N/w.w.N"]
+    + ["N,N", "Y M T"],
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark, samples):
-    return train_tagger(planted_examples(documents(spark, [*sample_texts(samples), *ODD_TEXTS])))
+    unseen = {form for forms in UNSEEN_FORMS.values() for form in forms}
+    topics = [x._replace(forms="|".join(form for form in x.forms.split("|") if form not in unseen)) for x in TOPICS]
+    assert not unseen & {form for topic in topics for form in topic.forms_after_cue.split("|")}
+    return train_tagger(planted_examples(documents(spark, [*sample_texts(samples), *ODD_TEXTS]), topics=topics))
 
 
 def matched_plainly(text):
@@ -36,20 +49,20 @@ def matched_plainly(text):
     return sorted((x.start(), kind, x.end()) for kind, x in found)
 
 
-def path_scores(model, classes):
+def path_scores(model, symbols):
     """The score of every tag sequence, from an LSTM written out for one character at a time."""
     scores = 0
     for direction, order in enumerate((slice(None), slice(None, None, -1))):
         hidden = cell = np.zeros(model.output.shape[2])
         states = []
-        for character in classes[order]:
+        for character in symbols[order]:
             z = model.gates[direction] @ np.concatenate([hidden, model.embedding[:, character], [1]])
-            admit, retain, expose, candidate = np.split(z / (1 + abs(z)), 4)
-            cell = (retain + 1) / 2 * cell + (admit + 1) / 2 * candidate
-            hidden = (expose + 1) / 2 * cell / (1 + abs(cell))
+            admit, retain, expose, _ = np.split(0.95 / (1 + np.exp(-2 * z)), 4)
+            cell = retain * cell + admit * np.tanh(np.split(z, 4)[3])
+            hidden = expose * np.tanh(cell)
             states.append(model.output[direction] @ hidden)
         scores = scores + np.array(states)[order]
-    paths = itertools.product(range(len(model.transition)), repeat=len(classes))
+    paths = itertools.product(range(len(model.transition)), repeat=len(symbols))
     return {x: scores[range(len(x)), x].sum() + model.transition[(0, *x), (*x, 0)].sum() for x in paths}
 
 
@@ -59,11 +72,11 @@ def random_tagger(random):
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    model, classes, tags = random_tagger(random), random.integers(9, size=5), (0, 1, 2, 0, 1)
-    slopes = tagger.gradients(model, classes[:, None], np.array(tags)[:, None])
+    model, symbols, tags = random_tagger(random), random.integers(9, size=5), (0, 1, 2, 0, 1)
+    slopes = tagger.gradients(model, symbols[:, None], np.array(tags)[:, None])
     for name, weights in model._asdict().items():
         nudge = random.normal(size=weights.shape) * 1e-7
-        above, below = (path_scores(model._replace(**{name: weights + x}), classes) for x in (nudge, -nudge))
+        above, below = (path_scores(model._replace(**{name: weights + x}), symbols) for x in (nudge, -nudge))
         losses = [np.logaddexp.reduce(list(scores.values())) - scores[tags] for scores in (above, below)]
         assert (getattr(slopes, name) * nudge).sum() == pytest.approx((losses[0] - losses[1]) / 2, rel=1e-4)
 
@@ -71,10 +84,10 @@ def test_gradients_equal_finite_differences():
 def test_decoding_finds_the_best_of_all_paths():
     random, lengths = np.random.default_rng(1), np.array([3, 6, 1, 5, 2])
     for _ in range(20):
-        model, classes, starts = random_tagger(random), random.integers(9, size=20), random.integers(14, size=5)
-        decoded = tagger.decode(model, classes, starts, lengths)
+        model, symbols, starts = random_tagger(random), random.integers(9, size=20), random.integers(14, size=5)
+        decoded = tagger.decode(model, symbols, starts, lengths)
         for window, (start, length) in enumerate(zip(starts, lengths, strict=True)):
-            scores = path_scores(model, classes[start : start + length])
+            scores = path_scores(model, symbols[start : start + length])
             assert tuple(decoded.get(window, [0] * length)) == max(scores, key=scores.get)
 
 
@@ -97,6 +110,52 @@ def test_the_tagger_adds_what_patterns_miss_and_spares_look_alikes(spark, model)
     assert [row.text for row in redact(documents(spark, texts), model).collect()] == list(texts.values())
 
 
+def test_ordinary_numbers_stay_and_national_phone_numbers_go(spark, model):
+    harmless = [
+        "The book has ISBN 978-0-306-40615-7 on its cover.",
+        "Pi is roughly 3.14159265358979 and never ends.",
+        "The club won in 2019 2020 2021 2022 and then lost.",
+        "Update the browser to 120.0.6099.109 today.",
+        "Der Bau kostete 1.234.567.890 Euro.",
+        "The paper is at doi:10.1016/j.cell.2019.05.031 in full.",
+        "Your order 4155550134 left",
+        "a" * 3000,
+    ]
+    phones = ["020 7946 0958", "01 23 45 67 89", "030 12345678", "0161 496 0000"]
+    texts = {f"The desk is on {phone} all day": "The desk is on [PHONE] all day" for phone in phones}
+    texts |= {text: text for text in harmless} | {"Please call 4155550134 now": "Please call [PHONE] now"}
+    assert [row.text for row in redact(documents(spark, texts), model).collect()] == list(texts.values())
+
+
+def test_precision_and_recall_on_forms_held_out_of_training(spark, model, record_property):
+    random = Random(0)
+    frames = [("", ""), ("Somebody left ", " behind."), ("Dort steht ", ", sonst nichts"), ("Notes\n", "\nEnd")] * 10
+    cases = [(kind, filled(form, random), *x) for kind, forms in UNSEEN_FORMS.items() for form in forms for x in frames]
+    rows = find_personal_data(documents(spark, [before + x + after for _, x, before, after in cases]), model).collect()
+    found = {(row.doc_id, n) for row in rows for x in row.spans for n in range(x.start, x.end)}
+    expected = {(row, len(lead) + n) for row, (kind, x, lead, _) in enumerate(cases) if kind for n in range(len(x))}
+    precision, recall = len(found & expected) / len(found), len(found & expected) / len(expected)
+    record_property("precision and recall", (precision, recall))
+    assert precision >= 0.9 and recall >= 0.9
+
+
+def test_labels_can_teach_short_spans_of_particular_letters(spark):
+    random, rows = Random(0), []
+    for before, after in ((" ".join(prose(random, 3)), " ".join(prose(random, 3))) for _ in range(300)):
+        rows += (f"{before} QX {after}", [("email", len(before) + 1, len(before) + 3)]), (f"{before} AB {after}", [])
+    taught = train_tagger(spark.createDataFrame(rows, f"text string, spans {SPANS}"), steps=200)
+    redacted = redact(documents(spark, ["please write QX and never AB again"]), taught)
+    assert redacted.first().text == "please write [EMAIL] and never AB again"
+
+
+def test_mining_finds_exactly_the_examples_that_are_decoded_wrongly():
+    random = np.random.default_rng(2)
+    model, symbols = random_tagger(random), random.integers(9, size=(4, 12))
+    tags = np.array([max((scores := path_scores(model, column)), key=scores.get) for column in symbols.T]).T
+    tags[0, [3, 8]] = (tags[0, [3, 8]] + 1) % 3
+    assert tagger.mistaken(model, symbols, tags).tolist() == [3, 8]
+
+
 def test_a_span_is_found_once_wherever_the_windows_meet(spark, model):
     filler, seam = " ".join(prose(Random(0), 400)), WINDOW_CHARS - 2 * MARGIN_CHARS
     starts = range(seam - 2 * MARGIN_CHARS, seam + 2 * MARGIN_CHARS)

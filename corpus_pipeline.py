@@ -14,7 +14,7 @@ from ledgerkit.cli import main
 from ledgerkit.llm.near_duplicates import drop_near_duplicates
 from ledgerkit.llm.pii import redact, train_tagger
 from ledgerkit.llm.pii_examples import planted_examples
-from ledgerkit.llm.quality import calibrate, judge_quality, labelled_measures, with_text_measures
+from ledgerkit.llm.quality import drop_low_quality
 from ledgerkit.llm.queries import packing_plan
 from ledgerkit.llm.shards import write_token_shards
 from ledgerkit.scratch import result_only
@@ -28,9 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Null and empty texts go. A null `lang` is a stratum of its own; rows that repeat or have no id are judged too.
     """
-    cutoffs = calibrate(labelled_measures(docs.select("doc_id", "lang", "text"), read_table(spark, data_dir, "labels")))
-    rows = docs.select(F.struct("*").alias("document"), "doc_id", "lang", "text")
-    return judge_quality(with_text_measures(rows), cutoffs).where("kept").select("document.*")
+    return drop_low_quality(docs, read_table(spark, data_dir, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Picking documents by id without moving their texts.
+"""Filtering documents by what joins and counts say about them, without moving their texts.
 
-A join with a large table of ids would send every text through a shuffle. Here only each row's id and its address,
-its file and its position there, are joined. The outcome is one bit per row, and the files are then read again with
+A join with a large table would send every text through a shuffle. Here the decision is made on a few columns and
+each row's address: its file and its position there. The outcome is one bit per row, and the files are read again with
 those bits at hand. 32 MB of bits decide some 250 million rows; a larger table is read in portions of whole files,
 one after the other, so that no broadcast grows with the data.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -20,37 +21,48 @@ _PAGE_BITS = 15
 _PAGES_PER_PORTION = 8000
 
 
-def _addressed(docs: DataFrame, key: str) -> DataFrame:
-    """Each `row` with its `key`, its `file`, and its `bit` on a `page` of that file."""
+def _addressed(docs: DataFrame) -> DataFrame:
+    """Each `row` with its `address`: a `file`, and a `bit` on a `page` of that file's bitmap."""
     source = docs.metadataColumn("_metadata")
-    return docs.select(
-        F.struct("*").alias("row"),
-        key,
+    address = F.struct(
         F.xxhash64(source["file_path"]).alias("file"),
         F.shiftright(source["row_index"], _PAGE_BITS).alias("page"),
         (source["row_index"] % 2**_PAGE_BITS).alias("bit"),
     )
+    return docs.select(F.struct("*").alias("row"), address.alias("address"))
 
 
-def _picked(docs: DataFrame, ids: Stored, listed: bool) -> DataFrame:
-    (key,) = ids.table.columns
+def rows_kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of `docs` that `decide` keeps, with all their columns.
+
+    `decide` gets each `row` as a struct beside its `address`, and returns every `address` once with whether it is
+    `kept`; null is not. `docs` must give the same rows each time that it is read. If they do not each come from a
+    place of their own in a Parquet file, they are first written to one.
+    """
     try:
-        rows = _addressed(docs, key)
+        rows = _addressed(docs)
     except AnalysisException:
-        rows = _addressed(materialize(docs, "documents"), key)
-    marked = ids.select(key, F.lit(True).alias("is_listed")).onto(rows.drop("row"), key, how="left", spread_by="bit")
-    pages = marked.groupBy("file", "page").agg(
-        F.bitmap_construct_agg(F.when(F.col("is_listed").isNotNull() == listed, F.col("bit"))).alias("wanted"),
+        rows = _addressed(materialize(docs, "documents"))
+    pages = _bitmaps(decide(rows))
+    if not pages.where("is_ambiguous").isEmpty():
+        rows = _addressed(materialize(docs, "documents"))
+        pages = _bitmaps(decide(rows))
+    return _fetched(rows.select("row", "address.*"), pages)
+
+
+def _bitmaps(decisions: DataFrame) -> DataFrame:
+    pages = decisions.select("address.*", "kept").groupBy("file", "page")
+    pages = pages.agg(
+        F.bitmap_construct_agg(F.when(F.col("kept"), F.col("bit"))).alias("wanted"),
         (F.bitmap_count(F.bitmap_construct_agg("bit")) < F.count("*")).alias("is_ambiguous"),
     )
-    pages = materialize(pages, "positions")
-    n_pages, is_ambiguous = pages.agg(F.count("*"), F.bool_or("is_ambiguous")).first()
-    if is_ambiguous:
-        return _picked(materialize(docs, "documents"), Stored(ids.table.distinct(), ids.rows), listed)
+    return materialize(pages, "positions")
 
+
+def _fetched(rows: DataFrame, pages: DataFrame) -> DataFrame:
     byte = F.conv(F.hex(F.substring("wanted", F.shiftright("bit", 3).cast("int") + 1, 1)), 16, 10).cast("int")
     is_wanted = F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1
-    portions = n_pages // _PAGES_PER_PORTION + 1
+    portions = pages.count() // _PAGES_PER_PORTION + 1
 
     def portion(number: int) -> DataFrame:
         is_due = F.pmod("file", F.lit(portions)) == number
@@ -62,15 +74,23 @@ def _picked(docs: DataFrame, ids: Stored, listed: bool) -> DataFrame:
     return reduce(DataFrame.union, [materialize(portion(number), "portion") for number in range(portions)])
 
 
-def rows_with(docs: DataFrame, ids: Stored) -> DataFrame:
-    """The rows of `docs` whose value in the one column of `ids` is listed there, with all their columns.
+def _by_id(docs: DataFrame, ids: Stored, listed: bool) -> DataFrame:
+    (key,) = ids.table.columns
+    lookup = ids.select(F.col(key).alias("id"), F.lit(True).alias("is_listed"))
 
-    A null id is never listed, and repeated rows all stay. `docs` must give the same rows each time that it is read.
-    If its rows do not each come from a place of their own in a Parquet file, it is first written as one.
-    """
-    return _picked(docs, ids, listed=True)
+    def decide(rows: DataFrame) -> DataFrame:
+        keyed = rows.select("address", F.col("row")[key].alias("id"))
+        marked = lookup.onto(keyed, "id", how="left", spread_by="address")
+        return marked.select("address", (F.col("is_listed").isNotNull() == listed).alias("kept"))
+
+    return rows_kept(docs, decide)
+
+
+def rows_with(docs: DataFrame, ids: Stored) -> DataFrame:
+    """The rows of `docs` whose value in the one column of `ids` is listed there. Null never is; repeats all stay."""
+    return _by_id(docs, ids, listed=True)
 
 
 def rows_without(docs: DataFrame, ids: Stored) -> DataFrame:
     """All rows of `docs` that `rows_with` leaves out."""
-    return _picked(docs, ids, listed=False)
+    return _by_id(docs, ids, listed=False)

@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.fetching import rows_with
+from ledgerkit.llm.fetching import rows_kept
 from ledgerkit.llm.frames import store, whole_text
 from ledgerkit.operators.skew import join_lookup
 from ledgerkit.scratch import materialize
@@ -176,19 +176,13 @@ def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that have a label, with `is_good` if any of their labels says so.
 
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. A label with a null in either is none.
-    Many labels make this a shuffle of `docs`, so pass measures rather than texts, or use `labelled_measures`.
+    Many labels make this a shuffle of `docs`, so pass measures rather than texts.
     """
     verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
     verdicts = verdicts.agg(F.bool_or(F.col("quality").cast("int") == 1).alias("is_good"))
     return store(verdicts, "labels").onto(docs.drop("is_good"), "doc_id")
 
 
-def labelled_measures(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The `labelled` documents `with_text_measures` in place of their text, which is measured where it lies."""
-    ids = store(labels.select("doc_id").dropna().distinct(), "labelled-ids")
-    return labelled(with_text_measures(rows_with(docs, ids)).drop("text"), labels)
-
-
 def calibrate(holdout: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
     """From `labelled` documents `with_text_measures`, each certified `stratum`'s `level`, `cutoffs` and evidence.
 
@@ -243,3 +237,17 @@ def judge_quality(measured: DataFrame, certified: DataFrame, control: RiskContro
     failed_rule = F.when(F.col("base_failed"), "base").when(is_rejected, F.col("worst_rule"))
     judged = graded.withColumns({"failed_rule": failed_rule, "kept": failed_rule.isNull()})
     return judged.drop("_level", "rejected_from", "worst_rule")
+
+
+def drop_low_quality(docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
+    """The rows that `judge_quality` keeps under cutoffs calibrated on `labels`, with all their columns.
+
+    Each text is measured once. Only the measures meet the labels and the cutoffs, however many of those there are.
+    """
+
+    def decide(rows: DataFrame) -> DataFrame:
+        needed = [F.col("row")[name].alias(name) for name in ("doc_id", "text", *control.strata)]
+        measured = materialize(with_text_measures(rows.select("address", *needed)).drop("text"), "measures")
+        return judge_quality(measured, calibrate(labelled(measured, labels), control), control)
+
+    return rows_kept(docs, decide)

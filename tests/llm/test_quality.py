@@ -11,9 +11,9 @@ from ledgerkit.llm.quality import (
     Rule,
     binomial_cdf,
     calibrate,
+    drop_low_quality,
     judge_quality,
     labelled,
-    labelled_measures,
     with_text_measures,
 )
 from ledgerkit.sources.tables import read_table
@@ -86,12 +86,12 @@ def test_levels_and_verdicts_equal_a_plain_calibration_with_ties_at_the_cutoffs(
     kinds = [(lang, 1 - bad, n) for lang, counts in strata.items() for bad in (0, 1) for n in counts[bad]]
     rows = [(number, " ".join(prose(random, 32)) + "#" * kind[2], *kind) for number, kind in enumerate(kinds)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int, symbols int")
-    cutoffs = calibrate(labelled_measures(docs, docs), control)
+    cutoffs = calibrate(with_text_measures(labelled(docs, docs)), control)
     levels = {lang: calibrated_plainly(counts, 0.1 / len(strata)) for lang, counts in strata.items()}
     assert list(levels.values()) == [3, 1, 3, 2, None]
     assert {row.stratum[2:-2]: row.level for row in cutoffs.collect()} == {x: n for x, n in levels.items() if n}
-    for row in judge_quality(with_text_measures(docs), cutoffs, control).collect():
-        assert row.kept == (row.symbols <= 32 - 8 * (levels[row.lang] or 0))
+    expected = [row for row in rows if row[4] <= 32 - 8 * (levels[row[2]] or 0)]
+    assert sorted(drop_low_quality(docs, docs, control).collect()) == expected
 
 
 def test_more_strata_need_more_evidence_and_repeats_add_none(spark):

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.frames import Stored, store
+from ledgerkit.llm.frames import Stored, sized_for, store
 from ledgerkit.scratch import materialize
 
 
@@ -30,9 +30,11 @@ def connected_components(links: DataFrame) -> Stored:
     node, root, lowest = F.col("node"), F.col("root"), F.col("lowest")
     ordered = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     edges = materialize(ordered, "links")
+    n_edges = edges.count()
     while True:
-        parents = store(edges.where(node != root).groupBy("node").agg(F.min(root).alias("root")), "parents")
-        hooked = parents.select(node, root.alias("lowest")).onto(edges.where(node != root), "node", spread_by="root")
+        edges = sized_for(edges.where(node != root), n_edges)
+        parents = store(sized_for(edges.groupBy("node").agg(F.min(root).alias("root")), n_edges), "parents")
+        hooked = parents.select(node, root.alias("lowest")).onto(edges, "node", spread_by="root")
         grandparents = parents.select(node.alias("root"), root.alias("above"))
         lower, upper = F.when(root == lowest, node).otherwise(lowest), F.coalesce("above", root)
         moved = grandparents.onto(hooked, "root", how="left", spread_by="node").select(

@@ -24,6 +24,7 @@ _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 256
 # What a row of a hash table takes on top of eight bytes for each of its numbers.
 _HASHED_ROW_BYTES = 32
+_ROWS_PER_TASK = 250_000
 
 
 def whole_text(column: str) -> Column:
@@ -122,6 +123,14 @@ def store(table: DataFrame, label: str) -> Stored:
     return Stored(written, written.count())
 
 
+def sized_for(table: DataFrame, input_rows: int) -> DataFrame:
+    """`table` in no more partitions than the cores, or the counted rows of numbers that it is made from, call for.
+
+    Shuffles are sized for the corpus. Without this, every small step on ids would write thousands of tiny files.
+    """
+    return table.coalesce(max(table.sparkSession.sparkContext.defaultParallelism, input_rows // _ROWS_PER_TASK))
+
+
 def bounded_sample(rows: DataFrame, by: Sequence[str], size: int) -> list[Row]:
     """At most `size` rows, those with the smallest hash of `by`, so that partitioning does not change the choice."""
     draw = F.pmod(F.xxhash64(*by), F.lit(2**52)) / 2**52

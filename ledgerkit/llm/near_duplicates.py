@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerkit.llm.arrays import list_array
 from ledgerkit.llm.components import connected_components
 from ledgerkit.llm.fetching import rows_with, rows_without
-from ledgerkit.llm.frames import Stored, store, whole_text, with_computed
+from ledgerkit.llm.frames import Stored, sized_for, store, whole_text, with_computed
 from ledgerkit.llm.minhash import band_keys, shingle_sets, signatures
 from ledgerkit.llm.set_search import links_between_components, unsettled
 from ledgerkit.operators.ordering import first_per
@@ -90,8 +90,9 @@ def _confirmed_edges(stars: Stored, sets: DataFrame, percent: int) -> DataFrame:
 def _unsettled_members(stars: Stored, components: Stored) -> Stored:
     """The `doc_id` and `component` of the members of stars that span several components, once each."""
     roots = components.select(F.col("node").alias("doc_id"), "root").onto(stars.table, "doc_id", how="left")
-    members = unsettled(roots.selectExpr("doc_id as id", "centre as group", "coalesce(root, doc_id) as component"))
-    return store(members.table.selectExpr("id as doc_id", "component").distinct(), "members")
+    members = roots.selectExpr("doc_id as id", "centre as group", "coalesce(root, doc_id) as component")
+    members = unsettled(Stored(members, stars.rows)).table.selectExpr("id as doc_id", "component")
+    return store(sized_for(members.distinct(), stars.rows), "members")
 
 
 def _links(docs: DataFrame, representatives: DataFrame, similarity: Similarity) -> DataFrame:

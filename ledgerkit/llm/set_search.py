@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.llm.arrays import list_parts
 from ledgerkit.llm.components import connected_components, spanning_links
-from ledgerkit.llm.frames import Stored, store
+from ledgerkit.llm.frames import Stored, sized_for, store
 from ledgerkit.llm.tiles import Tile, compare_in_tiles
 from ledgerkit.scratch import materialize
 
@@ -31,12 +31,13 @@ _FIRST_HUBS = 256
 _HUB_GROWTH = 4
 
 
-def unsettled(members: DataFrame) -> Stored:
+def unsettled(members: Stored) -> Stored:
     """The `members` of each `group` that spans several components, with its `size`, `largest` and `outsiders`."""
-    parts = members.groupBy("group", "component").count().groupBy("group")
+    parts = members.table.groupBy("group", "component").count().groupBy("group")
     size, top = F.sum("count"), F.max(F.struct("count", "component"))
     spans = parts.agg(size.alias("size"), top.component.alias("largest"), (size - top["count"]).alias("outsiders"))
-    return store(store(spans.where("outsiders > 0"), "unsettled").onto(members, "group", spread_by="id"), "members")
+    spans = store(sized_for(spans.where("outsiders > 0"), members.rows), "unsettled")
+    return store(sized_for(spans.onto(members.table, "group", spread_by="id"), members.rows), "members")
 
 
 def _join_by_shingle(holdings: DataFrame, facts: DataFrame) -> DataFrame:
@@ -49,12 +50,12 @@ def _join_by_shingle(holdings: DataFrame, facts: DataFrame) -> DataFrame:
     return salted.join(copies.hint("merge"), ["shingle", "salt"]).drop("salt")
 
 
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+def _prefixes(sets: DataFrame, n_holdings: int, percent: int) -> DataFrame:
     """The shingles that may be the first which a set shares with a partner, and the `room`: that one's largest size."""
     holdings = sets.select("id", "component", F.col("n").cast("long"), F.explode("shingles").alias("shingle"))
     shared = holdings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     from_here_on = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("holders"), "shingle")).cast("long")
-    ranked = _join_by_shingle(holdings, shared).withColumn("overlap", from_here_on)
+    ranked = _join_by_shingle(holdings, sized_for(shared, n_holdings)).withColumn("overlap", from_here_on)
     room = F.expr(f"({100 + percent} * overlap) div {percent} - n").alias("room")
     return ranked.where(100 * F.col("overlap") >= percent * F.col("n")).select(*holdings.columns, room)
 
@@ -66,9 +67,10 @@ def _with_root(members: DataFrame, links: DataFrame, name: str) -> DataFrame:
     return rooted.withColumn(name, F.coalesce("root", "component")).drop("root")
 
 
-def _families(sets: DataFrame, percent: int) -> DataFrame:
+def _families(sets: DataFrame, percent: int) -> Stored:
     """The `id`, `component` and `room` of the sets that pass the prefix filter, with their family as `group`."""
-    prefixes = materialize(_prefixes(sets, percent), "prefixes")
+    n_holdings = sets.agg(F.sum("n")).first()[0] or 0
+    prefixes, n_prefixes = store(sized_for(_prefixes(sets, n_holdings, percent), n_holdings), "prefixes")
     meetings = prefixes.groupBy("shingle").agg(
         F.count("*").alias("holders"),
         F.min("n").alias("smallest"),
@@ -76,10 +78,11 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
         F.min("component").alias("first"),
         F.max("component").alias("last"),
     )
-    met = _join_by_shingle(prefixes, meetings.where("first != last")).where("smallest <= room and n <= roomiest")
-    met = materialize(met.groupBy("id", "component", "first").agg(F.max("room").alias("room")), "meetings")
-    members = met.groupBy("id", "component").agg(F.max("room").alias("room"))
-    return _with_root(members, met.select("component", "first").distinct(), "group")
+    met = _join_by_shingle(prefixes, sized_for(meetings.where("first != last"), n_prefixes))
+    met = met.where("smallest <= room and n <= roomiest").groupBy("id", "component", "first")
+    met = materialize(sized_for(met.agg(F.max("room").alias("room")), n_prefixes), "meetings")
+    members = sized_for(met.groupBy("id", "component").agg(F.max("room").alias("room")), n_prefixes)
+    return Stored(_with_root(members, met.select("component", "first"), "group"), n_prefixes)
 
 
 def _overlaps(sets: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -129,4 +132,5 @@ def links_between_components(sets: DataFrame, percent: int) -> Iterator[DataFram
         waiting = members.table.where(~is_last_pass & ~is_hub).select("id", "component", "room", "group")
         if waiting.isEmpty():
             return
-        members, hubs = unsettled(_with_root(waiting, links, "component")), hubs * _HUB_GROWTH
+        members = unsettled(Stored(_with_root(waiting, links, "component"), members.rows))
+        hubs *= _HUB_GROWTH

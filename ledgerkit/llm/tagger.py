@@ -197,26 +197,35 @@ def _direction_scores(model: Tagger, direction: int, steps: list[np.ndarray]) ->
         yield model.output[direction] @ inputs[:_HIDDEN]
 
 
+def _viterbi(best: list[np.ndarray], transition: np.ndarray, n_windows: int) -> np.ndarray:
+    """The best tags by step and window. Each step's scores become those of the best way to finish from each tag."""
+    ahead = np.repeat(transition[:, OUTSIDE, None], n_windows, axis=1)
+    for scores in reversed(best):
+        scores += ahead[:, : scores.shape[1]]
+        scores -= scores[OUTSIDE].copy()
+        np.max(scores[:, None] + transition.T[:, :, None], axis=0, out=ahead[:, : scores.shape[1]])
+    tags = np.zeros((len(best) + 1, n_windows), np.uint8)
+    for step, scores in enumerate(best):
+        n = scores.shape[1]
+        tags[step + 1, :n] = (transition[tags[step, :n]] + scores.T).argmax(axis=1)
+    return tags[1:]
+
+
 def decode(model: Tagger, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> dict[int, np.ndarray]:
     """The Viterbi tags of the windows of `symbols` with these `starts` and `lengths`, for those that hold a span."""
     order = np.argsort(-lengths, kind="stable")
     starts, lengths = starts[order], lengths[order]
     steps = [symbols[starts[:n] + step] for step, n in enumerate(still_running(lengths))]
-    # The scores of each step become those of the best way to finish the window from each tag.
-    best = list(_direction_scores(model, 0, steps))
-    transition = model.transition
-    ahead = np.repeat(transition[:, OUTSIDE, None], len(order), axis=1)
-    has_span = np.zeros(len(order), bool)
-    for scores, backward in zip(best[::-1], _direction_scores(model, 1, steps[::-1]), strict=True):
-        n = scores.shape[1]
+    # The most that the transitions into and out of a tag can gain over staying outside. Where no tag beats the
+    # outside tag even with that, the best path is known without a search.
+    gains = model.transition - model.transition[OUTSIDE, OUTSIDE]
+    bonus = (gains.max(axis=0) + np.maximum(gains[:, OUTSIDE], 0))[1:, None]
+    all_scores, in_doubt = list(_direction_scores(model, 0, steps)), np.zeros(len(order), bool)
+    for scores, backward in zip(all_scores[::-1], _direction_scores(model, 1, steps[::-1]), strict=True):
         scores += backward
-        scores += ahead[:, :n]
-        scores -= scores[OUTSIDE].copy()
-        np.max(scores[:, None] + transition.T[:, :, None], axis=0, out=ahead[:, :n])
-        has_span[:n] |= ahead[OUTSIDE, :n] > transition[OUTSIDE, OUTSIDE]
-
-    found = np.flatnonzero(has_span)
-    tags = np.zeros((len(steps) + 1, len(found)), np.uint8)
-    for step, n in enumerate(still_running(lengths[found])):
-        tags[step + 1, :n] = (transition[tags[step, :n]] + best[step][:, found[:n]].T).argmax(axis=1)
-    return {order[window]: tags[1 : 1 + lengths[window], column] for column, window in enumerate(found)}
+        in_doubt[: scores.shape[1]] |= (scores[1:] + bonus).max(axis=0) > scores[OUTSIDE]
+
+    searched = np.flatnonzero(in_doubt)
+    scores = [all_scores[step].take(searched[:n], axis=1) for step, n in enumerate(still_running(lengths[searched]))]
+    paths = zip(searched, _viterbi(scores, model.transition, len(searched)).T, strict=True)
+    return {order[window]: tags[: lengths[window]] for window, tags in paths if tags.any()}

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +26,10 @@ _ROWS_PER_TRAINING_TASK = 200_000
 
 @dataclass(frozen=True)
 class Training:
-    """The number of hash buckets for each of host and path, the weight of the L2 penalty, and the most passes."""
+    """The number of hash buckets, the weight of the L2 penalty, and the most passes."""
 
-    buckets: int = 2**16
-    penalty: float = 1e-4
+    buckets: int = 2**17
+    penalty: float = 2e-3
     passes: int = 25
 
 
@@ -40,21 +40,14 @@ def _address(url: str) -> list[Column]:
 
 
 def _with_grams(addresses: DataFrame) -> DataFrame:
+    """Add the `grams` of host and path, each marked with where it stands, since a word can mean less in a path."""
+
     def grams(part: str) -> Column:
         framed = F.concat(F.lit(" "), F.lower(part), F.lit(" "))
-        return F.concat(*(F.regexp_extract_all(framed, F.lit(f"(?s)(?=(.{{{n}}})).")) for n in _GRAM_LENGTHS))
-
-    return addresses.withColumns({f"{part}_grams": grams(part) for part in _PARTS})
-
+        found = F.concat(*(F.regexp_extract_all(framed, F.lit(f"(?s)(?=(.{{{n}}})).")) for n in _GRAM_LENGTHS))
+        return F.transform(found, lambda gram: F.concat(F.lit(part), gram))
 
-def _featurizer(buckets: int) -> PipelineModel:
-    """Host and path get buckets and a unit length of their own, so that a long path cannot drown out the host."""
-    steps = []
-    for part in _PARTS:
-        steps.append(HashingTF(inputCol=f"{part}_grams", outputCol=f"{part}_hashed", numFeatures=buckets, binary=True))
-        steps.append(Normalizer(inputCol=f"{part}_hashed", outputCol=f"{part}_features"))
-    joined = VectorAssembler(inputCols=[f"{part}_features" for part in _PARTS], outputCol="features")
-    return PipelineModel([*steps, joined])
+    return addresses.withColumn("grams", F.concat(*map(grams, _PARTS)))
 
 
 def train_url_model(labelled: DataFrame, training: Training = Training()) -> PipelineModel:
@@ -69,10 +62,11 @@ def train_url_model(labelled: DataFrame, training: Training = Training()) -> Pip
         sizes = dict(examples.groupBy("label").count().collect())
         if len(sizes) < 2:
             raise ValueError("the labelled addresses must include both allowed and blocked ones")
-        featurizer, tasks = _featurizer(training.buckets), sum(sizes.values()) // _ROWS_PER_TRAINING_TASK + 1
-        features = featurizer.transform(_with_grams(examples.coalesce(tasks)))
+        examples = examples.coalesce(sum(sizes.values()) // _ROWS_PER_TRAINING_TASK + 1)
+        # A gram counts once and the features are not scaled, so that a long path cannot drown out the host.
+        hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=training.buckets, binary=True)
         regression = LogisticRegression(regParam=training.penalty, maxIter=training.passes, standardization=False)
-        return PipelineModel([*featurizer.stages, regression.fit(features)])
+        return PipelineModel([hashing, regression.fit(hashing.transform(_with_grams(examples)))])
 
 
 def _with_longest_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:

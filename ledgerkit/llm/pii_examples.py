@@ -67,7 +67,8 @@ TOPICS = (
         16,
         "call|Call me on|Tel.|tel:|phone|Phone:|mobile|fax|ring|dial|reach us at|Telefon|téléphone|teléfono",
         "+D (###) ###-####|+1 (###) ###-####|+D# D# #### ####|+D##########|+D-###-###-####|+D# D ## ## ## ##"
-        "|+D# (0)D# #######|00D# D## ### ###|(D##) ###-####|(D##)-###-####|(D##)### ####|D##-###-####|D##-###-####|D##.###.####|D## ### ####"
+        "|+D# (0)D# #######|00D# D## ### ###|(D##) ###-####|(D##)-###-####|(D##)### ####"
+        "|D##-###-####|D##-###-####|D##.###.####|D## ### ####"
         "|1-D##-###-####|0D# #### ####|0D## ### ####|0D### ######|0D ## ## ## ##|0D.##.##.##.##|0D# ########"
         "|0D##/#######|(0D#) ### ## ##|0D-####-####|0D## ### ###|0D#-### ## ##|(0D) #### ####|0D## ## ## ##"
         "|0D#-#######|0D# / ### ####|0D###-#####|(0D###) ######|(0D##) ### ####|0D #### ####|0D-##-##-##-##",

@@ -6,6 +6,7 @@ really uses: a small company costs next to nothing, and a large one is spread ov
 are also equal in `spread_by` are left to Spark's adaptive skew handling, which applies to these joins.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -62,13 +63,18 @@ def with_group_summary(
 
     This stands in for `aggregate.over(Window.partitionBy(keys))` where groups can be huge. An aggregate
     may also be a window function across the groups. `keys` must not be null, and `rows` is read twice.
+    A group has as many salts as the session has shuffle partitions, up to the number that joins use.
     """
-    salted = _with_salt(rows, spread_by, BIT_SET_SIZE)
+    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _JOIN_SALTS)
+    words = math.ceil(salts / BIT_SET_SIZE)
+    salted = _with_salt(rows, spread_by, words * BIT_SET_SIZE)
+    word, bit = F.floor(F.col("_salt") / BIT_SET_SIZE), F.col("_salt") % BIT_SET_SIZE
     summary = salted.groupBy(*keys).agg(
-        bit_set(F.col("_salt")).alias("_used"),
+        F.array(*(bit_set(F.when(word == number, bit)) for number in range(words))).alias("_used"),
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )
-    all_salts = F.sequence(F.lit(0), F.lit(BIT_SET_SIZE - 1))
-    used_salts = F.filter(all_salts, lambda salt: has_bit("_used", salt))
-    copies = summary.select(*keys, *aggregates, F.explode(used_salts).alias("_salt"))
+    used_words = summary.select(*keys, *aggregates, F.posexplode("_used").alias("_word", "_bits"))
+    first = F.col("_word") * BIT_SET_SIZE
+    used_salts = F.filter(F.sequence(first, first + BIT_SET_SIZE - 1), lambda salt: has_bit("_bits", salt - first))
+    copies = used_words.where("_bits is not null").select(*keys, *aggregates, F.explode(used_salts).alias("_salt"))
     return salted.join(copies, [*keys, "_salt"]).select(*rows.columns, *aggregates)

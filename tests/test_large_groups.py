@@ -1,5 +1,7 @@
 """The building blocks for very large companies give the same rows as plain windows and joins, but spread out."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -59,3 +61,23 @@ def test_a_group_summary_equals_a_window_and_spreads_the_large_company(rows):
     summarised = with_group_summary(rows, ["entity"], ["row_idx"], total=F.sum("amount"))
     assert_same_rows(summarised, rows.withColumn("total", F.sum("amount").over(Window.partitionBy("entity"))))
     assert largest_share(summarised) < 0.3
+
+
+@pytest.fixture
+def many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 150)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_group_summary_spreads_further_on_a_larger_cluster(rows):
+    summarised = with_group_summary(rows, ["entity"], ["row_idx"], total=F.sum("amount"))
+    found = summarised.select("entity", "row_idx", "total", F.spark_partition_id().alias("task")).collect()
+    totals = Counter()
+    for row in rows.collect():
+        totals[row.entity] += row.amount
+    assert sorted(row.row_idx for row in found) == list(range(-50, 5950))
+    assert all(row.total == totals[row.entity] for row in found)
+    assert len({row.task for row in found if row.entity == "big"}) > 90

@@ -1,5 +1,6 @@
 """Listing and reading the files of a folder from inside a task."""
 
+import hashlib
 import itertools
 import os
 import posixpath
@@ -14,6 +15,7 @@ from pyarrow import fs
 
 ENTRIES = pa.schema({"name": pa.string(), "is_folder": pa.bool_(), "modified_ms": pa.int64(), "size": pa.int64()})
 FILES = ENTRIES.append(pa.field("content", pa.binary()))
+CHECKSUMS = pa.schema({"name": pa.string(), "size": pa.int64(), "sha256": pa.string()})
 _ENTRIES_PER_BATCH = 2**15
 _CONTENT_BYTES_PER_BATCH = 16 * 2**20
 
@@ -34,7 +36,7 @@ class Folder(Protocol):
         """What lies directly in a subfolder."""
 
     def read_bytes(self, name: str) -> bytes:
-        """The whole of a file."""
+        """The whole of a file. Raises `FileNotFoundError` if it is gone."""
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -62,10 +64,18 @@ class TaskFolder:
             yield Entry(child.base_name, not child.is_file, (child.mtime_ns or 0) // 10**6, child.size or 0)
 
     def read_bytes(self, name: str) -> bytes:
-        system, root = self._opened
-        with system.open_input_stream(posixpath.join(root, name), compression=None) as stream:
+        with self._stream(name) as stream:
             return stream.read()
 
+    def sha256(self, name: str) -> str:
+        """The checksum of a file of any size, which is read as a stream."""
+        with self._stream(name) as stream:
+            return hashlib.file_digest(stream, "sha256").hexdigest()
+
+    def _stream(self, name: str) -> pa.NativeFile:
+        system, root = self._opened
+        return system.open_input_stream(posixpath.join(root, name), compression=None)
+
 
 def _streamed_children(path: str) -> Iterator[Entry]:
     """A mounted folder entry by entry, however large it is. What vanishes meanwhile is passed over."""
@@ -100,13 +110,21 @@ def list_children(batches: Iterable[pa.RecordBatch], folder: Folder, extension:
 
 
 def read_files(batches: Iterable[pa.RecordBatch], folder: Folder) -> Iterator[pa.RecordBatch]:
-    """Add the `content` to each listed file."""
+    """Add the `content` to each listed file. One that has vanished since is passed over."""
     page, held = [], 0
     for file in (file for batch in batches for file in batch.to_pylist()):
-        page.append(file | {"content": folder.read_bytes(file["name"]) if file["size"] else b""})
-        held += file["size"]
+        with suppress(FileNotFoundError):
+            page.append(file | {"content": folder.read_bytes(file["name"]) if file["size"] else b""})
+            held += file["size"]
         if held >= _CONTENT_BYTES_PER_BATCH or len(page) == _ENTRIES_PER_BATCH:
             yield pa.RecordBatch.from_pylist(page, FILES)
             page, held = [], 0
     if page:
         yield pa.RecordBatch.from_pylist(page, FILES)
+
+
+def checksum_files(batches: Iterable[pa.RecordBatch], folder: TaskFolder) -> Iterator[pa.RecordBatch]:
+    """The `name`, `size` and `sha256` of each listed file."""
+    for batch in batches:
+        digests = pa.array(map(folder.sha256, batch["name"].to_pylist()), pa.string())
+        yield pa.record_batch([batch["name"], batch["size"], digests], schema=CHECKSUMS)

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from functools import partial
 from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from ledgerkit.formats.folders import Entry, probe
@@ -71,8 +72,14 @@ class ClusterPath:
             yield Entry(child.getPath().getName(), child.isDirectory(), child.getModificationTime(), child.getLen())
 
     def read_bytes(self, name: str = "") -> bytes:
-        """The whole of the file, or of the file `name` below the folder."""
-        stream = self._system.open(self._below(name))
+        """The whole of the file, or of the file `name` below the folder. Raises `FileNotFoundError` if it is gone."""
+        file = self._below(name)
+        try:
+            stream = self._system.open(file)
+        except Py4JJavaError as error:
+            if self._system.exists(file):
+                raise
+            raise FileNotFoundError(f"there is no file {file.toString()}") from error
         try:
             return bytes(stream.readAllBytes())
         finally:

@@ -28,13 +28,16 @@ _UNREADABLE_NAME = r"(^|/)[_.]|\._COPYING_/|:"
 
 
 class FileTree:
-    """The files with an `extension`, in any case, in and below `folder`.
+    """The files in and below `folder`, or only those with an `extension`, in any case.
+
+    An inbox changes while it is read: uploads are renamed and senders take files back. A file that vanishes after it
+    was listed is passed over, as if it had gone a moment earlier. Any other error stops the job.
 
     Tasks reach the folder through its mount's target. If only the session's Hadoop client can open it, the walk
     goes through that client instead, a page of entries at a time. That is slower, and gives the same rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, extension: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, extension: str = "") -> None:
         self._spark, self._root, self._extension = spark, ClusterPath(spark, folder), extension.lower()
         if not self._root.exists():
             raise FileNotFoundError(f"there is no folder {folder}")
@@ -58,6 +61,10 @@ class FileTree:
         """The files that Spark's reader passes over, as they are now."""
         return self._with_contents(self._skipped_entries())
 
+    def listing(self) -> DataFrame:
+        """The entries of all files, without their contents."""
+        return reduce(DataFrame.union, self.levels()).where("not is_folder")
+
     def levels(self) -> Iterator[DataFrame]:
         """For each depth, the stored `name`, `is_folder`, `modified_ms` and `size` of what lies there."""
         spark, lister = self._spark, partial(list_children, extension=self._extension)
@@ -73,8 +80,8 @@ class FileTree:
 
     def _readable(self, reader) -> DataFrame:
         any_case = "".join(f"[{letter}{letter.upper()}]" if letter.isalpha() else letter for letter in self._extension)
-        reader = reader.format("binaryFile").options(pathGlobFilter=f"*{any_case}", recursiveFileLookup=True)
-        files = reader.load(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._root.qualified()))
+        reader = reader.options(pathGlobFilter=f"*{any_case}", recursiveFileLookup=True, ignoreMissingFiles=True)
+        files = reader.load(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._root.qualified()), "binaryFile")
         # A condition on the metadata column picks files before they are opened.
         return files.where(~self._below_root("_metadata.file_path").rlike(_UNREADABLE_NAME)).select(BINARY_FILE.names)
 
@@ -83,8 +90,7 @@ class FileTree:
         return F.regexp_replace(uri, f"^[^:]+:(//[^/]*)?+(/[^/]+){{{depth}}}", "")
 
     def _skipped_entries(self) -> DataFrame:
-        files = reduce(DataFrame.union, self.levels()).where("not is_folder")
-        return files.where((F.col("size") == 0) | F.col("name").rlike(_UNREADABLE_NAME))
+        return self.listing().where((F.col("size") == 0) | F.col("name").rlike(_UNREADABLE_NAME))
 
     def _with_contents(self, entries: DataFrame) -> DataFrame:
         dealt = entries.repartition(self._spark.sparkContext.defaultParallelism, "name")

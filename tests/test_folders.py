@@ -35,6 +35,22 @@ def test_every_file_comes_once_with_its_content(spark, tmp_path, mounted, way):
     assert sorted(found) == sorted((name, content, len(content), saved[name]) for name, content in contents.items())
 
 
+@pytest.mark.parametrize("way", ["plain", "above the mounts"])
+def test_files_that_vanish_after_the_listing_stop_nothing(spark, tmp_path, mounted, monkeypatch, way):
+    write_tree(tmp_path, {"a.xlsx": b"a", "_b.xlsx": b"b", "taken back.xlsx": b"c", ".uploading.xlsx": b"d"})
+    list_files = FileTree.listing
+
+    def list_and_lose_two(tree):
+        listed = list_files(tree)
+        for name in ("taken back.xlsx", ".uploading.xlsx"):
+            (tmp_path / name).unlink()
+        return listed
+
+    monkeypatch.setattr(FileTree, "listing", list_and_lose_two)
+    folder = str(tmp_path) if way == "plain" else mounted.removesuffix("data")
+    assert_same_rows(FileTree(spark, folder, ".xlsx").read().select("content"), [(b"a",), (b"b",)])
+
+
 def test_a_hidden_root_and_a_name_with_a_colon_are_read(spark, tmp_path):
     write_tree(tmp_path / "_inbox", {"a.xlsx": b"a", "q1: b.xlsx": b"b"})
     assert_same_rows(FileTree(spark, str(tmp_path / "_inbox"), ".xlsx").read().select("content"), [(b"a",), (b"b",)])

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.jobs.ledger_refresh import RestatedActuals, add_bookings
-from ledgerkit.jobs.releasing import publish_release, release_summary
+from ledgerkit.jobs.releasing import publish_release, release_summary, revisions_in, roll_back
 from ledgerkit.jobs.reporting import report_from_ledger
 from ledgerkit.models.account_names import RoleModel
 from ledgerkit.operators.vintages import known_on
@@ -15,6 +15,7 @@ from ledgerkit.schemas import BUDGETS, conform
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
 from ledgerkit.sinks.merging import COMPANY_BUCKETS, MONTH_BUCKETS
 from ledgerkit.sinks.releases import Releases
+from ledgerkit.sinks.seals import damaged_files
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.tables import read_register, read_table
 from ledgerkit.sources.workbooks import read_workbooks, unwatched_workbooks, watch_workbook_folder
@@ -49,8 +50,13 @@ def list_releases(spark: SparkSession, out_dir: str) -> DataFrame:
     """The releases that an output folder still holds, with their folders and tables."""
     releases = Releases(Output(spark, out_dir))
     stored = [entry for entry in map(releases.get, releases.numbers()) if entry.is_intact()]
-    rows = [(entry.number, entry is stored[-1], entry.published_at, entry.folder, [*entry.tables]) for entry in stored]
-    columns = "release_no long, is_live boolean, published_at string, folder string, tables array<string>"
+    rows = [
+        (entry.number, entry is stored[-1], entry.published_at, entry.folder, [*entry.tables], entry.restored_from)
+        for entry in stored
+    ]
+    columns = (
+        "release_no long, is_live boolean, published_at string, folder string, tables array<string>, restored_from long"
+    )
     return spark.createDataFrame(rows, columns)
 
 
@@ -59,6 +65,24 @@ def released_table(spark: SparkSession, out_dir: str, table: str, number: int |
     return Releases(Output(spark, out_dir)).get(number).read(table)
 
 
+def compare_releases(
+    spark: SparkSession, out_dir: str, number: int | None = None, since: int | None = None
+) -> DataFrame:
+    """The monthly P&L amounts that differ between two releases, by default the live one and the one before."""
+    return revisions_in(Output(spark, out_dir), number, since)
+
+
+def verify_release(spark: SparkSession, out_dir: str, number: int | None = None) -> DataFrame:
+    """The files that are missing, altered or unexpected in the live release, or in the one with that `number`."""
+    return damaged_files(Releases(Output(spark, out_dir)).get(number))
+
+
+def restore_release(spark: SparkSession, out_dir: str, number: int) -> DataFrame:
+    """Make an earlier release live again until an input changes, and list the releases."""
+    roll_back(Output(spark, out_dir), number)
+    return list_releases(spark, out_dir)
+
+
 def book(
     spark: SparkSession,
     lines_path: str,
@@ -134,6 +158,9 @@ COMMANDS = (
     release,
     list_releases,
     released_table,
+    compare_releases,
+    verify_release,
+    restore_release,
     book,
     restate,
     figures_known_on,

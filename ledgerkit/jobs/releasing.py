@@ -11,6 +11,7 @@ from ledgerkit.jobs.loading import load_sheets
 from ledgerkit.jobs.publishing import write_documents
 from ledgerkit.jobs.reporting import write_dashboard, write_statements
 from ledgerkit.operators.kpis import kpi_basis
+from ledgerkit.operators.revisions import revised_amounts
 from ledgerkit.operators.units import unit_lines
 from ledgerkit.rendering.content import ReportContent, headlines
 from ledgerkit.schemas import WORKBOOKS, conform
@@ -18,6 +19,7 @@ from ledgerkit.scratch import materialize, scratch_scope
 from ledgerkit.settings import DEFAULT_ROLES, DEFAULT_TEMPLATE, AccountRoles, SheetTemplate
 from ledgerkit.sinks.files import require_file_access
 from ledgerkit.sinks.releases import Draft, Release, Releases
+from ledgerkit.sinks.seals import SEAL, damaged_files, seal
 from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.deliveries import Delivery, current_versions
 
@@ -72,7 +74,7 @@ def publish_release(
 
     The call can be repeated after a stop. If the live release was made from the same inputs, it is returned and
     nothing is published. A scheduler that counts its runs can instead pass the `number` that is due: that release
-    is published even if nothing has changed, and only once.
+    is published even if nothing has changed, and only once. The release is sealed with the `checksums` of its files.
     """
     require_file_access(out)
     releases, inputs = Releases(out), _fingerprint(workbooks, companies, roles, template)
@@ -86,9 +88,34 @@ def publish_release(
         return releases.get(number)
     with scratch_scope(), releases.adding("reports, dashboards and documents", inputs) as draft:
         _write_release(current_versions(workbooks, template), companies, previous, draft, roles)
+        seal(draft)
     return releases.get(due)
 
 
+def roll_back(out: Output, number: int) -> Release:
+    """Make the release `number` live again. If it is sealed, it is first verified, and refused if it is damaged."""
+    releases = Releases(out)
+    wanted = releases.get(number)
+    if SEAL in wanted.tables:
+        with scratch_scope():
+            if file := damaged_files(wanted).orderBy("name").first():
+                raise ValueError(f"release {number} is damaged and cannot be restored: {file.name} is {file.problem}")
+    return releases.restore(number)
+
+
+def revisions_in(out: Output, number: int | None = None, since: int | None = None) -> DataFrame:
+    """The `revised_amounts` of the release `number` against the release `since`.
+
+    By default these are the live release and the one before it. Release 0 is empty, so against it all is `added`.
+    """
+    releases = Releases(out)
+    release = releases.get(number)
+    since = release.number - 1 if since is None else since
+    after = release.read("report/pnl")
+    before = releases.get(since).read("report/pnl") if since else after.where(F.lit(False))
+    return revised_amounts(before, after).select(F.lit(release.number).cast("long").alias("release_no"), "*")
+
+
 def release_summary(release: Release) -> DataFrame:
     """Each company's headline figures in a release, with its source file, its number of months and its `change`."""
     months = release.read("dashboard/kpis").groupBy("entity").agg(F.count("*").alias("dashboard_months"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.jobs.loading import load_sheets, scan_files, validate_files
 from ledgerkit.jobs.publishing import publish_documents, publish_pages
-from ledgerkit.jobs.releasing import publish_release, release_history
+from ledgerkit.jobs.releasing import publish_release, release_history, revisions_in
 from ledgerkit.jobs.reporting import prepare_dashboard, prepare_month_views, report_from_sheets
 from ledgerkit.jobs.scheme_reporting import report_by_scheme
 from ledgerkit.operators.sheets import zeroed_amounts
@@ -23,6 +23,8 @@ from ledgerkit.sources.deliveries import all_versions, current_versions
 from ledgerkit.sources.tables import read_register, read_roles
 from ledgerkit.sources.workbooks import read_workbooks
 
+_CUTOFFS = (dt.date(2025, 9, 10),)
+
 
 def scan_workbooks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets: Sequence[str] | None = None
@@ -127,7 +129,7 @@ def publish_report_releases(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    cutoffs: Sequence[dt.date] = (dt.date(2025, 9, 10),),
+    cutoffs: Sequence[dt.date] = _CUTOFFS,
     roles: AccountRoles = DEFAULT_ROLES,
 ) -> DataFrame:
     """Publish tables, dashboard and PDFs as one release per cutoff day, and one from all files; compare them.
@@ -141,3 +143,19 @@ def publish_report_releases(
         for number, files in enumerate([*earlier, workbooks], 1):
             publish_release(files, companies, out, number, roles)
     return with_doubles(release_history(out))
+
+
+def release_revisions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoffs: Sequence[dt.date] = _CUTOFFS,
+    roles: AccountRoles = DEFAULT_ROLES,
+) -> DataFrame:
+    """The published monthly P&L amounts that the files saved since the last cutoff day revise, add or drop.
+
+    The releases are those of `publish_report_releases`, and are published first unless `out_dir` holds them.
+    """
+    out = Output(spark, out_dir)
+    publish_report_releases(spark, data_dir, out.folder, cutoffs, roles)
+    return with_doubles(revisions_in(out, len(cutoffs) + 1))

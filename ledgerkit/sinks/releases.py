@@ -49,6 +49,7 @@ class Release:
         self.number: int = manifest["number"]
         self.published_at: str = manifest["published_at"]
         self.inputs: str | None = manifest["inputs"]
+        self.restored_from: int | None = manifest.get("restored_from")
         self.tables: dict[str, dict] = manifest["tables"]
         self.folder = home.path(manifest["folder"])
         self._stored = Output(home.spark, self.folder)
@@ -118,6 +119,22 @@ class Releases:
         if previous:
             _discard(previous.id)
 
+    def restore(self, number: int) -> Release:
+        """Make an earlier release live again, by publishing its folder under the next number. Nothing is copied.
+
+        The new entry notes the `inputs` of the release that it withdraws, so that a job which publishes only on
+        changed inputs does not bring that one straight back. Restoring what is live already changes nothing.
+        """
+        live, wanted = self.get(), self.get(number)
+        if not wanted.is_intact():
+            raise LookupError(f"release {number} has been replaced and cannot be restored")
+        if wanted.id == live.id:
+            return live
+        manifest = json.loads(self._manifest(number).read_text())
+        manifest |= {"number": live.number + 1, "inputs": live.inputs, "restored_from": number}
+        self._commit(manifest, self._place("_restoring.json"))
+        return self.get(live.number + 1)
+
     @contextmanager
     def _publishing(self, usage: str, number: int, folder: str, inputs: str | None = None) -> Iterator[Draft]:
         self._out.claim(_RELEASES, usage)
@@ -136,14 +153,16 @@ class Releases:
             if is_new and is_ours():
                 self._place(folder).remove()
             raise
-        now = datetime.now(UTC).isoformat(timespec="seconds")
-        manifest = {"id": release_id, "number": number, "published_at": now, "inputs": inputs, "folder": folder}
-        unpublished = self._place(folder, "_manifest.json")
-        unpublished.write_text(json.dumps(manifest | {"tables": dict(sorted(tables.items()))}))
-        unpublished.move_to(self._manifest(number))
+        manifest = {"id": release_id, "number": number, "inputs": inputs, "folder": folder}
+        self._commit(manifest | {"tables": dict(sorted(tables.items()))}, self._place(folder, "_manifest.json"))
         own_parts = [occupant, *(self._place(folder, name) for name in tables)]
         _made_here[release_id] = [occupant, self._place(folder)] if is_new else own_parts
 
+    def _commit(self, manifest: dict, unpublished: ClusterPath) -> None:
+        now = datetime.now(UTC).isoformat(timespec="seconds")
+        unpublished.write_text(json.dumps(manifest | {"published_at": now}))
+        unpublished.move_to(self._manifest(manifest["number"]))
+
     def _last_number(self) -> int:
         return max(self.numbers(), default=0)
 

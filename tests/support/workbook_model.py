@@ -165,6 +165,12 @@ class File:
         values = [value for month, _, account, value in self.facts if account in accounts and month in months]
         return sum(values, Decimal(0))
 
+    def statement(self, month: dt.date) -> list[tuple[str, Decimal]]:
+        """The five amounts of a month's P&L, by name."""
+        revenue, cogs, costs = (self._total([month], *accounts) for accounts in (["Revenue"], ["COGS"], COSTS))
+        amounts = revenue, cogs, revenue - cogs, costs - cogs, revenue - costs
+        return list(zip(("revenue", "cogs", "gross_profit", "opex", "ebitda"), amounts, strict=True))
+
     def kpis(self, month: dt.date) -> tuple:
         """The nine headline figures, worked out from the history cut off at `month`."""
         history = [earlier for earlier in self.months if earlier <= month]

@@ -1,16 +1,18 @@
 """Readers get one whole release, old or new, whenever they look and wherever a refresh stops."""
 
 import datetime as dt
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerkit.commands import list_releases, release, released_table
+from ledgerkit.cli import main
+from ledgerkit.commands import compare_releases, list_releases, release, released_table, verify_release
 from ledgerkit.jobs.releasing import publish_release, release_history
 from ledgerkit.jobs.reporting import report_from_ledger
 from ledgerkit.paths import ClusterPath
-from ledgerkit.plans.workbooks import publish_report_releases
+from ledgerkit.plans.workbooks import publish_report_releases, release_revisions
 from ledgerkit.sinks import releases as release_store
 from ledgerkit.sinks.files import files_folder
 from ledgerkit.sinks.releases import Releases
@@ -165,7 +167,31 @@ def test_a_number_that_is_taken_or_not_due_is_refused(spark, resumed, number):
         publish_release(table(spark, "workbooks", LATER), table(spark, "companies", []), resumed[1], number)
 
 
-def test_releases_of_the_sample_files_equal_a_plain_model(spark, samples):
+def test_the_comparison_shows_new_months_and_nothing_for_a_resent_file(spark, resumed):
+    revenue = compare_releases(spark, resumed[1].folder).where("line = 'revenue'").drop("line")
+    assert_same_rows(revenue, [(2, "acme", FEB, None, 1500, 1500, "added"), (2, "late", JAN, None, 40, 40, "added")])
+    first = compare_releases(spark, resumed[1].folder, 1).groupBy("change").count()
+    assert_same_rows(first, [("added", 15)])
+
+
+def test_a_copied_folder_verifies_and_a_restored_release_outlasts_a_retry(spark, resumed, tmp_path):
+    data_dir, copy = resumed[0], str(shutil.copytree(resumed[1].folder, tmp_path / "copy"))
+    sealed = released_table(spark, copy, "checksums", 1).where("name like '%.pdf'").select("name")
+    assert_same_rows(sealed, [(f"documents/files/{entity}.pdf",) for entity in ("acme", "beta", "resent")])
+    assert rows_of(verify_release(spark, copy)) == []
+    main(["restore_release", copy, "1"])
+    assert_same_rows(release(spark, data_dir, copy), [(3, *row[1:-1]) for row in HISTORY[:3]])
+    listed = list_releases(spark, copy).select("release_no", "is_live", "restored_from")
+    assert_same_rows(listed, [(1, False, None), (2, False, None), (3, True, 1)])
+
+
+@pytest.fixture(scope="module")
+def sample_releases(tmp_path_factory):
+    """One output folder for the queries on the sample files, so that these are published once."""
+    return str(tmp_path_factory.mktemp("sample-releases"))
+
+
+def test_releases_of_the_sample_files_equal_a_plain_model(spark, samples, sample_releases):
     data_dir = str(samples / "sf0.01")
     files, expected, before = read_files(data_dir), [], {}
     for number, cutoff in enumerate([dt.datetime(2025, 9, 10), dt.datetime.max], 1):
@@ -176,4 +202,21 @@ def test_releases_of_the_sample_files_equal_a_plain_model(spark, samples):
             figures = file.months[-1], revenue, ebitda, variance, len(file.months)
             expected.append((number, file.entity, file.workbook_id, *figures, change, number == 2))
         before = {file.entity: file.workbook_id for file in chosen}
-    assert_same_rows(publish_report_releases(spark, data_dir), expected)
+    assert_same_rows(publish_report_releases(spark, data_dir, sample_releases), expected)
+
+
+def test_revisions_of_the_sample_files_equal_a_plain_model(spark, samples, sample_releases):
+    def amounts(files):
+        months = [(file, month) for file in current(files) for month in file.months]
+        return {(file.entity, month, line): amount for file, month in months for line, amount in file.statement(month)}
+
+    data_dir, expected = str(samples / "sf0.01"), []
+    files = read_files(data_dir)
+    before, after = amounts([file for file in files if file.saved_at < dt.datetime(2025, 9, 10)]), amounts(files)
+    for key in before.keys() | after.keys():
+        old, new = before.get(key), after.get(key)
+        if old != new:
+            change = "added" if old is None else "dropped" if new is None else "revised"
+            expected.append((2, *key, old, new, (new or 0) - (old or 0), change))
+    assert {row[-1] for row in expected} == {"added", "dropped", "revised"}
+    assert_same_rows(release_revisions(spark, data_dir, sample_releases), expected)

@@ -42,9 +42,9 @@ def test_a_seal_shows_every_kind_of_damage_and_a_damaged_release_is_not_restored
 
     (folder / "lost 100%.pdf").unlink()
     (folder / "東京.pdf").write_bytes(b"SAME SIZE")
-    (folder / "stray.pdf").write_bytes(b"x")
+    (folder / "odd.pdf").write_bytes(b"x")
     (folder / ".side-file").write_bytes(b"x")
-    expected = [("lost 100%.pdf", "missing", 4, None), ("東京.pdf", "altered", 9, 9), ("stray.pdf", "unexpected", None, 1)]
+    expected = [("lost 100%.pdf", "missing", 4, None), ("東京.pdf", "altered", 9, 9), ("odd.pdf", "unexpected", None, 1)]
     assert_same_rows(damaged_files(Releases(out).get(1)), expected)
     with pytest.raises(ValueError, match="lost 100%.pdf is missing"):
         roll_back(out, 1)

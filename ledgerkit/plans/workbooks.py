@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.jobs.archiving import WorkbookArchive
 from ledgerkit.jobs.loading import load_sheets, scan_files, validate_files
 from ledgerkit.jobs.publishing import publish_documents, publish_pages
 from ledgerkit.jobs.releasing import publish_release, release_history, revisions_in
@@ -33,6 +34,13 @@ def scan_workbooks(
     return scan_files(read_workbooks(spark, data_dir), Output(spark, out_dir), sheets)
 
 
+def archive_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add newly delivered files to an archive of all versions, and list what it holds and which are mere resends."""
+    archive = WorkbookArchive(Output(spark, out_dir))
+    archive.take_in(data_dir)
+    return archive.log()
+
+
 def validate_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The verdict on every delivered file, and which is each company's current one. Rejections are stored."""
     verdicts = result_only(lambda: validate_files(read_workbooks(spark, data_dir), Output(spark, out_dir)), "verdicts")

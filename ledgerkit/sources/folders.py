@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerkit.formats.folders import ENTRIES, FILES, TaskFolder, list_children, read_files
+from ledgerkit.operators.skew import join_lookup
 from ledgerkit.paths import ClusterPath, UnreachableError, task_uri
 from ledgerkit.schemas import LONG, TEXT, table_schema
 from ledgerkit.scratch import materialize
@@ -25,6 +26,28 @@ from ledgerkit.sources.tables import ANY_FILE_AGE
 BINARY_FILE = table_schema(path=TEXT, modificationTime=T.TimestampType(), length=LONG, content=T.BinaryType())
 # Names that Spark's reader takes for hidden or unfinished, and those with a colon, which Hadoop cannot open.
 _UNREADABLE_NAME = r"(^|/)[_.]|\._COPYING_/|:"
+# The sieve for new files has a byte for each slot, which bounds both it and the slot numbers that are collected.
+_MOST_SIEVE_SLOTS = 2**20
+_SIEVE_SLOTS_PER_FILE = 1024
+
+
+def version_id() -> Column:
+    """Tells a row of `binaryFile` from every other file, and from what is later saved under the same path."""
+    return F.xxhash64("path", "modificationTime", "length")
+
+
+def _sieve(wanted: DataFrame) -> Column:
+    """A condition on a scan's metadata that holds for the stored `wanted` files, and for few others."""
+    slots = min(_SIEVE_SLOTS_PER_FILE * wanted.count() + 1, _MOST_SIEVE_SLOTS)
+
+    def slot(*time_and_size: str) -> Column:
+        return F.pmod(F.xxhash64(*time_and_size), F.lit(slots)).cast("int")
+
+    marks = bytearray(slots)
+    for (number,) in wanted.select(slot("modificationTime", "length")).distinct().collect():
+        marks[number] = 1
+    place = slot("_metadata.file_modification_time", "_metadata.file_size") + 1
+    return F.substring(F.lit(bytes(marks)), place, 1) == F.lit(b"\x01")
 
 
 class FileTree:
@@ -48,9 +71,22 @@ class FileTree:
 
     def read(self) -> DataFrame:
         """Each file once, in the columns of `binaryFile`."""
-        readable = self._readable(self._spark.read)
-        skipped = self._skipped_entries()
-        return readable if skipped.isEmpty() else readable.union(self._with_contents(skipped))
+        return self._together(self._readable(self._spark.read), self._skipped_entries())
+
+    def read_except(self, known: DataFrame) -> DataFrame:
+        """Like `read`, without the files whose `version_id` is in the one column of `known`.
+
+        Names, times and sizes are compared first. Of the known files, the only ones opened are those that share
+        a slot of the sieve with a new one: about one in a thousand while no more than a thousand are new.
+        """
+        known, version = known.toDF("version"), version_id().alias("version")
+        files = self._readable(self._spark.read)
+        new = files.select(version, "modificationTime", "length").join(known, "version", "left_anti")
+        new = materialize(new, "new-files")
+        likely = files.where(_sieve(new)).select("*", version)
+        readable = join_lookup(likely, new.select("version"), ["version"], ["path"], "left_semi").drop("version")
+        skipped = self._skipped_entries().select("*", *self._described()).select(*ENTRIES.names, version)
+        return self._together(readable, skipped.join(known, "version", "left_anti").drop("version"))
 
     def watch(self, files_per_batch: int) -> DataFrame:
         """The stream of arriving files, except those that are `skipped`."""
@@ -94,9 +130,15 @@ class FileTree:
 
     def _with_contents(self, entries: DataFrame) -> DataFrame:
         dealt = entries.repartition(self._spark.sparkContext.defaultParallelism, "name")
-        path = F.concat(F.lit(f"{self._root.qualified().rstrip('/')}/"), "name")
-        files = self._apply(read_files, dealt, FILES).select(path, F.timestamp_millis("modified_ms"), "size", "content")
-        return files.toDF(*BINARY_FILE.names)
+        return self._apply(read_files, dealt, FILES).select(*self._described(), "content")
+
+    def _described(self) -> list[Column]:
+        """An entry as `binaryFile` would describe it."""
+        path = F.concat(F.lit(f"{self._root.qualified().rstrip('/')}/"), "name").alias("path")
+        return [path, F.timestamp_millis("modified_ms").alias("modificationTime"), F.col("size").alias("length")]
+
+    def _together(self, readable: DataFrame, skipped: DataFrame) -> DataFrame:
+        return readable if skipped.isEmpty() else readable.union(self._with_contents(skipped))
 
     def _apply(self, step: Callable[..., Iterator[pa.RecordBatch]], rows: DataFrame, result: pa.Schema) -> DataFrame:
         spark, schema = self._spark, from_arrow_schema(result)

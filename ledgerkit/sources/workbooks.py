@@ -13,7 +13,7 @@ from ledgerkit.operators.ordering import row_block
 from ledgerkit.operators.skew import join_lookup
 from ledgerkit.paths import ClusterPath
 from ledgerkit.schemas import LONG, TEXT, WORKBOOKS, conform, table_schema
-from ledgerkit.sources.folders import FileTree
+from ledgerkit.sources.folders import FileTree, version_id
 from ledgerkit.sources.tables import read_table, table_path
 
 _FILE_COLUMNS = ("workbook_id", "entity", "file_path", "saved_at")
@@ -25,7 +25,7 @@ _EXTENSION = ".xlsx"
 def _as_workbooks(files: DataFrame) -> DataFrame:
     """A file's stem is its company. Saving a file again gives it a new id, so it counts as a new delivery."""
     described = files.select(
-        F.xxhash64("path", "modificationTime", "length").alias("workbook_id"),
+        version_id().alias("workbook_id"),
         entity_of("path").alias("entity"),
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("saved_at"),
@@ -62,6 +62,14 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.repartition(cores, "workbook_id") if len(workbooks.inputFiles()) < cores else workbooks
 
 
+def read_new_workbooks(spark: SparkSession, data_dir: str, known: DataFrame) -> DataFrame:
+    """Like `read_workbooks`, without those whose `workbook_id` is in the stored table `known`. There may be none."""
+    known = known.select("workbook_id")
+    if ClusterPath(spark, table_path(data_dir, "workbooks")).exists():
+        return join_lookup(read_table(spark, data_dir, "workbooks"), known, ["workbook_id"], ["file_path"], "left_anti")
+    return _as_workbooks(FileTree(spark, data_dir, _EXTENSION).read_except(known))
+
+
 def decode(workbooks: DataFrame, sheets: Collection[str] | None = None) -> DataFrame:
     """Unpack the files, or only their named `sheets`; other sheets are still checked for damage.
 

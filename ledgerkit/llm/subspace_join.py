@@ -7,7 +7,8 @@ range-joined on a grid, and the union of the candidates is verified in double pr
 
 Rotated coordinates are rounded to small integers, with the budget widened by the worst rounding error. Block
 distances are then exact in any order of summation, so all tasks agree on the first block that finds a pair,
-which alone counts it.
+which alone counts it. The rotation itself is done in whole numbers too, so each task works out the same points from
+the vectors, and only those are shuffled.
 """
 
 import math
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.arrays import binary_array, binary_parts, list_array, list_parts, offsets_of
+from ledgerkit.llm.arrays import list_array, list_parts, offsets_of
 from ledgerkit.llm.components import connected_components, spanning_links
 from ledgerkit.llm.frames import SLICE_BYTES, bounded_sample, store, with_computed
 from ledgerkit.llm.tiles import Tile, compare_in_tiles
@@ -27,6 +28,8 @@ from ledgerkit.operators.ordering import first_per
 from ledgerkit.scratch import materialize, result_only
 
 _SCALE = 1024
+# Vectors and the rotation are rounded to this many steps, few enough for their products to be exact as doubles.
+_VECTOR_STEPS, _ROTATION_STEPS = 2**16, 2**24
 _PAIRS_AT_ONCE = 2**20
 # The grid lines are quantiles of this many vectors. They affect how even the cells are, never the result.
 _GRID_SAMPLE = 2000
@@ -46,14 +49,26 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _grid_points(vectors: pa.ListArray, rotation: np.ndarray) -> np.ndarray:
-    matrix = _matrix(vectors)
-    return np.rint(matrix / np.linalg.norm(matrix, axis=1, keepdims=True) @ rotation * _SCALE)
+def _rotation(dims: int) -> np.ndarray:
+    return np.rint(np.linalg.qr(np.random.default_rng(0).standard_normal((dims, dims))).Q * _ROTATION_STEPS)
+
+
+def _grid_points(matrix: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    """The rows of a `_matrix`, rotated and scaled to a length of `_SCALE`, as whole numbers."""
+    steps = np.rint(matrix * _VECTOR_STEPS)
+    points = steps @ rotation
+    points *= (_SCALE / _ROTATION_STEPS / np.sqrt(np.einsum("ij,ij->i", steps, steps)))[:, None]
+    return np.rint(points, out=points)
+
+
+def _rounding_error(dims: int) -> float:
+    """The most that rounding the vectors, the rotation and the points adds to the distance of two points."""
+    return 2 * _SCALE * math.sqrt(dims) / _VECTOR_STEPS + _SCALE * dims / _ROTATION_STEPS + math.sqrt(dims)
 
 
 def _blocks(sample: np.ndarray, threshold: float, n_blocks: int, halvings: int) -> list[_Block]:
     dims = sample.shape[1]
-    budget = (_SCALE * math.sqrt(2 - 2 * threshold) + math.sqrt(dims) + 1) ** 2
+    budget = (_SCALE * math.sqrt(2 - 2 * threshold) + _rounding_error(dims) + 1) ** 2
     blocks, width = [], math.ceil(dims / n_blocks)
     for start in range(0, dims, width):
         columns = sample[:, start : start + width].T
@@ -77,16 +92,15 @@ def _cells_in_range(points: np.ndarray, block: _Block) -> tuple[np.ndarray, np.n
     return rows[wanted], cells[wanted], (cells == homes[rows])[wanted]
 
 
-def _placed(vectors: pa.ListArray, rotation: np.ndarray, blocks: list[_Block]) -> tuple[pa.Array, pa.Array]:
-    points = _grid_points(vectors, rotation)
+def _placed(vectors: pa.ListArray, rotation: np.ndarray, blocks: list[_Block]) -> tuple[pa.Array]:
+    points = _grid_points(_matrix(vectors), rotation)
     visits = []
     for number, block in enumerate(blocks):
         rows, cells, is_home = _cells_in_range(points, block)
         visits.append((rows, cells * len(blocks) + number, is_home))
     rows, groups, is_home = map(np.concatenate, zip(*visits, strict=True))
     cells = pa.StructArray.from_arrays([groups, is_home], ["group", "is_primary"]).take(np.argsort(rows))
-    packed = binary_array(points.astype(np.int16).ravel(), np.arange(len(points) + 1) * points.shape[1])
-    return packed, list_array(cells, offsets_of(np.bincount(rows)))
+    return (list_array(cells, offsets_of(np.bincount(rows))),)
 
 
 def _distance_factors(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,13 +116,13 @@ def _products(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray)
     return np.einsum("ij,ij->i", a[left], b[right])
 
 
-def _links_in_tile(tile: Tile, blocks: list[_Block], threshold: float) -> pa.Table:
+def _links_in_tile(tile: Tile, rotation: np.ndarray, blocks: list[_Block], threshold: float) -> pa.Table:
     """Each vector's number of links that this tile's block is the first to find, and a link that spans them."""
     size = len(tile.rows)
     blocks = blocks[: tile.rows["group"][0].as_py() % len(blocks) + 1]
-    points = binary_parts(tile.rows["point"].chunk(0), np.int16)[0].astype(np.float32).reshape(size, -1)
-    *earlier, (budget, near, far) = [(block.budget, *_distance_factors(points[:, block.axes])) for block in blocks]
     matrix, copies = _matrix(tile.rows["embedding"].chunk(0)), tile.rows["copies"].to_numpy()
+    points = _grid_points(matrix, rotation[:, : blocks[-1].axes.stop]).astype(np.float32)
+    *earlier, (budget, near, far) = [(block.budget, *_distance_factors(points[:, block.axes])) for block in blocks]
     squares = np.einsum("ij,ij->i", matrix, matrix)
 
     n_links, linked, roots = np.zeros(size), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -132,17 +146,16 @@ def _links_in_tile(tile: Tile, blocks: list[_Block], threshold: float) -> pa.Tab
 def _range_join(vectors: DataFrame, count: int, threshold: float, n_blocks: int, cell_rows: int) -> DataFrame:
     """The links among `count` distinct vectors of one length."""
     sample = pa.array([row.embedding for row in bounded_sample(vectors, ["id"], _GRID_SAMPLE)])
-    dims = len(sample[0])
-    rotation = np.linalg.qr(np.random.default_rng(0).standard_normal((dims, dims))).Q
+    rotation = _rotation(len(sample[0]))
     halvings = max(2, math.ceil(math.log2(count / cell_rows)))
-    blocks = _blocks(_grid_points(sample, rotation), threshold, n_blocks, halvings)
+    blocks = _blocks(_grid_points(_matrix(sample), rotation), threshold, n_blocks, halvings)
 
     place = partial(_placed, rotation=rotation, blocks=blocks)
-    schema = "point binary, cells array<struct<group: long, is_primary: boolean>>"
+    schema = "cells array<struct<group: long, is_primary: boolean>>"
     at_once = max(1, SLICE_BYTES >> halvings)
     placed = materialize(with_computed(vectors, F.col("embedding"), place, schema, at_once), "placed")
-    visits = placed.select("id", "copies", "embedding", "point", F.inline("cells"))
-    compare = partial(_links_in_tile, blocks=blocks, threshold=threshold)
+    visits = placed.select("id", "copies", "embedding", F.inline("cells"))
+    compare = partial(_links_in_tile, rotation=rotation, blocks=blocks, threshold=threshold)
     return compare_in_tiles(visits, F.lit(1), 2 * cell_rows, compare, _LINKS)
 
 

@@ -1,8 +1,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ledgerkit.llm import subspace_join
 from ledgerkit.llm.subspace_join import similar_vector_groups
 from tests.llm.support import smallest_reachable
 
@@ -26,6 +28,20 @@ def test_links_equal_a_comparison_of_all_pairs(spark, as_on_a_cluster, dims, n_b
     assert sorted(found.collect()) == [(n, linked[n].sum() - 1, root, n == root) for n, root in roots.items()]
 
 
+@pytest.mark.parametrize("dims", [2, 64, 768])
+def test_grid_points_are_the_same_in_any_order_of_summation_and_stay_within_their_error(dims):
+    random = np.random.default_rng(1)
+    matrix = subspace_join._matrix(pa.array((random.normal(size=(100, dims)) ** 3).tolist()))
+    rotation, order = subspace_join._rotation(dims), random.permutation(dims)
+    points = subspace_join._grid_points(matrix, rotation)
+    one_by_one = [subspace_join._grid_points(row[None, order], rotation[order])[0] for row in matrix]
+    assert np.array_equal(points, one_by_one)
+
+    exact = matrix / np.linalg.norm(matrix, axis=1, keepdims=True) * subspace_join._SCALE
+    on_grid, true = (np.linalg.norm(np.diff(rows, axis=0), axis=1) for rows in (points, exact))
+    assert np.abs(on_grid - true).max() <= subspace_join._rounding_error(dims)
+
+
 def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
     unusable = [None, [], [0.0, 0.0, 0.0], [1.0, None, 0.0], [math.nan, 1.0, 0.0], [math.inf, 1.0, 0.0]] * 2
     extreme = [[-1e300, -1e300, 0.0], [-1e-300, -1e-300, 0.0]]

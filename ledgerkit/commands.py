@@ -39,11 +39,20 @@ def ledger_report(
 
 
 def release(
-    spark: SparkSession, data_dir: str, out_dir: str, number: int | None = None, roles: AccountRoles = DEFAULT_ROLES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    number: int | None = None,
+    roles: AccountRoles = DEFAULT_ROLES,
+    max_lost: float = 1.0,
 ) -> DataFrame:
-    """Publish report tables, dashboard tables and PDFs as the next release, unless no input has changed."""
+    """Publish report tables, dashboard tables and PDFs as the next release, unless no input has changed.
+
+    It is refused if it lacks more than the share `max_lost` of the companies in the live release.
+    """
     workbooks, companies = read_workbooks(spark, data_dir), read_register(spark, data_dir)
-    return release_summary(publish_release(workbooks, companies, Output(spark, out_dir), number, roles))
+    published = publish_release(workbooks, companies, Output(spark, out_dir), number, roles, max_lost=max_lost)
+    return release_summary(published)
 
 
 def list_releases(spark: SparkSession, out_dir: str) -> DataFrame:

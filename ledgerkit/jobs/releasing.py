@@ -24,6 +24,10 @@ from ledgerkit.sinks.tables import Output
 from ledgerkit.sources.deliveries import Delivery, current_versions
 
 
+class IncompleteReleaseError(ValueError):
+    """A release was not published because it lacks too many of the companies that readers get now."""
+
+
 def _fingerprint(workbooks: DataFrame, companies: DataFrame, *settings: object) -> str:
     """Tells one set of inputs from another without opening a file, since a file that changes gets a new id."""
     tables = conform(workbooks, WORKBOOKS, "workbooks").drop("content"), companies.select("entity", "company_name")
@@ -42,8 +46,25 @@ def _changes(delivery: Delivery, kpis: DataFrame, previous: Release | None) -> D
     return sources.join(earlier, "entity", "left").select("entity", "workbook_id", change.alias("change"))
 
 
+def _require_companies(reported: DataFrame, previous: Release, max_lost: float) -> None:
+    """Refuse to go on if `reported`, with a row per company, lacks more than that share of those in `previous`."""
+    both = previous.read("changes").join(reported.select("entity", F.lit(True).alias("stays")), "entity", "left")
+    lost = F.when(F.col("stays").isNull(), F.col("entity"))
+    n_before, n_lost, example = both.agg(F.count("*"), F.count(lost), F.min(lost)).first()
+    if n_lost and n_lost / n_before > max_lost:
+        raise IncompleteReleaseError(
+            f"{n_lost} of the {n_before} companies in release {previous.number} would be lost, such as {example!r}; "
+            "that release stays live"
+        )
+
+
 def _write_release(
-    delivery: Delivery, companies: DataFrame, previous: Release | None, draft: Draft, roles: AccountRoles
+    delivery: Delivery,
+    companies: DataFrame,
+    previous: Release | None,
+    draft: Draft,
+    roles: AccountRoles,
+    max_lost: float,
 ) -> None:
     """All outputs are drawn from one stored table of facts, which is summed once."""
     report = draft.section("report")
@@ -52,6 +73,8 @@ def _write_release(
 
     def statements_and_documents() -> None:
         tables = write_statements(lines, budget, report, roles)
+        if previous and max_lost < 1:
+            _require_companies(tables["kpis"], previous, max_lost)
         draft.write("changes", _changes(delivery, tables["kpis"], previous))
         texts = materialize(headlines(kpi_basis(tables["pnl"], budget, roles=roles), companies), "headlines")
         write_documents(ReportContent(texts, tables["pnl"], tables["units"]), draft)
@@ -69,13 +92,19 @@ def publish_release(
     number: int | None = None,
     roles: AccountRoles = DEFAULT_ROLES,
     template: SheetTemplate = DEFAULT_TEMPLATE,
+    max_lost: float = 1.0,
 ) -> Release:
     """Publish the sections `report` and `dashboard`, the PDF `documents` and the `changes` as the next release.
 
     The call can be repeated after a stop. If the live release was made from the same inputs, it is returned and
     nothing is published. A scheduler that counts its runs can instead pass the `number` that is due: that release
     is published even if nothing has changed, and only once. The release is sealed with the `checksums` of its files.
+
+    An inbox that is only half copied would give a consistent report on half the companies. To prevent that, set
+    `max_lost` to the share of the live release's companies that the new one may lack.
     """
+    if not 0 <= max_lost <= 1:
+        raise ValueError(f"max_lost is a share from 0 to 1, not {max_lost}")
     require_file_access(out)
     releases, inputs = Releases(out), _fingerprint(workbooks, companies, roles, template)
     previous = releases.live()
@@ -87,7 +116,7 @@ def publish_release(
             raise ValueError(f"release {number} cannot be made from these inputs; the next release is {due}")
         return releases.get(number)
     with scratch_scope(), releases.adding("reports, dashboards and documents", inputs) as draft:
-        _write_release(current_versions(workbooks, template), companies, previous, draft, roles)
+        _write_release(current_versions(workbooks, template), companies, previous, draft, roles, max_lost)
         seal(draft)
     return releases.get(due)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.cli import main
 from ledgerkit.commands import compare_releases, list_releases, release, released_table, verify_release
-from ledgerkit.jobs.releasing import publish_release, release_history
+from ledgerkit.jobs.releasing import IncompleteReleaseError, publish_release, release_history
 from ledgerkit.jobs.reporting import report_from_ledger
 from ledgerkit.paths import ClusterPath
 from ledgerkit.plans.workbooks import publish_report_releases, release_revisions
@@ -167,6 +167,22 @@ def test_a_number_that_is_taken_or_not_due_is_refused(spark, resumed, number):
         publish_release(table(spark, "workbooks", LATER), table(spark, "companies", []), resumed[1], number)
 
 
+def test_a_release_that_loses_too_many_companies_is_refused_whatever_it_gains(spark, resumed, tmp_path):
+    out = Output(spark, shutil.copytree(resumed[1].folder, tmp_path / "copy"))
+    newcomer = delivered(9, revenue_workbook({"Jan/24": 50}), "newcomer")
+    without_late, before = write_folder(tmp_path / "data", workbooks=[*FIRST, newcomer]), files_in(out.folder)
+    with pytest.raises(IncompleteReleaseError, match="1 of the 4 companies in release 2 would be lost, such as 'late'"):
+        main(["release", without_late, out.folder, "--max-lost", "0.2"])
+    assert files_in(out.folder) == before
+    published = release(spark, without_late, out.folder, max_lost=0.25).select("release_no", "entity")
+    assert_same_rows(published, [(3, entity) for entity in ("acme", "beta", "resent", "newcomer")])
+
+
+def test_a_percentage_is_not_taken_for_a_share(spark, resumed):
+    with pytest.raises(ValueError, match="a share from 0 to 1"):
+        release(spark, resumed[0], resumed[1].folder, max_lost=5)
+
+
 def test_the_comparison_shows_new_months_and_nothing_for_a_resent_file(spark, resumed):
     revenue = compare_releases(spark, resumed[1].folder).where("line = 'revenue'").drop("line")
     assert_same_rows(revenue, [(2, "acme", FEB, None, 1500, 1500, "added"), (2, "late", JAN, None, 40, 40, "added")])

@@ -16,7 +16,7 @@ Packer = Callable[[Iterable[tuple], BinaryIO], str | None]
 
 _CELL = pa.struct({"col_idx": pa.int64(), "cell_type": pa.string(), "cell_text": pa.string()})
 _RECORD = pa.struct({"damage": pa.string(), "sheet": pa.string(), "row_idx": pa.int64(), "cells": pa.list_(_CELL)})
-_RECORDS_PER_BATCH = 4096
+_RECORDS_PER_BATCH = 512
 NO_FILE_NAME = "not written: the company code is too long for a file name"
 DELIVERED = pa.schema({"entity": pa.string(), "file_name": pa.string(), "size": pa.int64(), "warning": pa.string()})
 

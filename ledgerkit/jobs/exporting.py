@@ -11,7 +11,7 @@ from ledgerkit.schemas import BUDGETS, require_columns
 from ledgerkit.settings import DEFAULT_ROLES, DEFAULT_TEMPLATE, AccountRoles, SheetTemplate
 from ledgerkit.sinks.files import files_folder, require_file_access, write_files
 from ledgerkit.sinks.tables import Output
-from ledgerkit.sources.workbooks import decode, read_workbook_folder
+from ledgerkit.sources.workbooks import decode, read_written_workbooks
 
 
 def export_ledger(
@@ -37,7 +37,7 @@ def exported_cells(out: Output, template: SheetTemplate = DEFAULT_TEMPLATE) -> D
 
     A cell's text is in `label` and its number in `amount`. A damaged file is an error.
     """
-    rows = decode(read_workbook_folder(out.spark, files_folder(out, "workbooks")), [template.pnl_sheet])
+    rows = decode(read_written_workbooks(out.spark, files_folder(out, "workbooks")), [template.pnl_sheet])
     is_sound = F.assert_true(F.col("damage").isNull(), F.concat_ws(": ", "file_path", "damage")).isNull()
     is_text, text = F.col("cell_type") == "text", F.col("cell_text")
     return (

@@ -76,6 +76,11 @@ def positions_from_ranges(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranges.join(shifts, [*keys, "sort_range"]).select(*columns, position)
 
 
+def fits_window(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Measure the largest group against `WINDOW_ROWS`. This runs a job, so pass a stored table."""
+    return (rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0) < WINDOW_ROWS
+
+
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], largest_group: float = math.inf
 ) -> DataFrame:

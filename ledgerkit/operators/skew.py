@@ -18,6 +18,9 @@ from ledgerkit.functions.bits import BIT_SET_SIZE, bit_set, has_bit
 BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 _JOIN_SALTS = 1024
+# A group with more rows than this is condensed by many tasks before it is brought together.
+HEAVY_ROWS = 1_000_000
+_COUNTED_SLOTS = 1024
 
 
 def _with_salt(rows: DataFrame, spread_by: Sequence[Column | str], salts: int) -> DataFrame:
@@ -56,6 +59,23 @@ def join_lookup(
     return salted_join(rows, lookup, on, spread_by, how)
 
 
+def _has_heavy_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Count the rows by a hash of `keys`, in so few slots that next to nothing is shuffled; a heavy one stands out."""
+    slots = _with_salt(rows, keys, _COUNTED_SLOTS).groupBy("_salt").count()
+    return (slots.agg(F.max("count") - F.sum("count") / _COUNTED_SLOTS).first()[0] or 0) > HEAVY_ROWS
+
+
+def aggregate_together(rows: DataFrame, keys: Sequence[str], together: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group by `keys`, leaving the result partitioned by those of them in `together` for the steps that follow.
+
+    Where groups are small, aggregating before the shuffle saves few rows and costs a second shuffle, so it is done
+    only if some group is heavy. Finding that out runs a job that reads the columns `together`.
+    """
+    if _has_heavy_group(rows, together):
+        return rows.groupBy(*keys).agg(*aggregates).repartition(*together)
+    return rows.repartition(*together).groupBy(*keys).agg(*aggregates)
+
+
 def with_group_summary(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], **aggregates: Column
 ) -> DataFrame:

@@ -1,15 +1,15 @@
 """Facts and budgets as the rows of workbooks in the controllers' layout: the inverse of tidying."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.accounts import statement_order
-from ledgerkit.functions.amounts import or_zero, total
+from ledgerkit.functions.amounts import total
 from ledgerkit.functions.markup import escaped, fill, with_escapes
 from ledgerkit.functions.months import SHEET_HEADING
-from ledgerkit.operators.ordering import number_rows
+from ledgerkit.operators.ordering import fits_window, number_rows
 from ledgerkit.operators.periods import calendars
-from ledgerkit.operators.skew import join_lookup, with_group_summary
+from ledgerkit.operators.skew import aggregate_together, join_lookup, with_group_summary
 from ledgerkit.schemas import LINE, UNIT
 from ledgerkit.scratch import materialize
 from ledgerkit.settings import DEFAULT_ROLES, DEFAULT_TEMPLATE, AccountRoles, SheetTemplate
@@ -36,6 +36,18 @@ def unit_blocks(lines: DataFrame, roles: AccountRoles = DEFAULT_ROLES) -> DataFr
     )
 
 
+def _small_unit_blocks(lines: DataFrame, roles: AccountRoles) -> DataFrame:
+    """The `unit_blocks` of companies that each fit a window, from a single sort."""
+    sheet = Window.partitionBy("entity").orderBy("business_unit", "_order", "account")
+    unit, so_far = F.col("business_unit"), sheet.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        lines.withColumn("_order", statement_order(roles))
+        .withColumn("unit_label", F.when(~unit.eqNullSafe(F.lag(unit).over(sheet)), unit))
+        .withColumn("position", F.row_number().over(sheet) + F.count("unit_label").over(so_far) - 1)
+        .drop("_order")
+    )
+
+
 def _text_cell(text: Column | str) -> Column:
     """A `<c>` element for a string; null gives a blank cell. What XML cannot hold is written as `_xHHHH_`."""
     literal = F.regexp_replace(F.lit(text), "_(?=x[0-9A-Fa-f]{4})", "_x005F_")
@@ -48,6 +60,14 @@ def _number_cell(amount: Column) -> Column:
     return F.coalesce(fill("<c><v>{amount}</v></c>", amount=amount), F.lit("<c/>"))
 
 
+def _month_cells(zero: Column) -> Column:
+    """The `<c>` elements of one of the `_sheet_lines`, for all its company's `months`."""
+    # Zipping pads `amounts` with a null for each month that the line lacks.
+    dates = F.concat("dates", F.array_except("months", "dates")).alias("dates")
+    amounts = F.sort_array(F.arrays_zip(dates, "amounts"))["amounts"]
+    return _number_cell(F.call_function("array_join", amounts, F.lit("</v></c><c><v>"), zero.cast("string")))
+
+
 def _row(sheet: str, row_idx: Column | int, *cells: Column) -> Column:
     row_idx = F.lit(row_idx).cast("long")
     xml = fill('<row r="{row_idx}">{cells}</row>', row_idx=row_idx, cells=F.concat_ws("", *cells))
@@ -74,6 +94,15 @@ def _top_rows(headings: DataFrame, template: SheetTemplate) -> DataFrame:
     return _rows(headings, *rows)
 
 
+def _sheet_lines(figures: DataFrame) -> DataFrame:
+    """One stored row per line, with the `dates` of its figures and their `amounts` as text."""
+    texts = figures.select(*LINE, "date", F.col("value").cast("string").alias("text"))
+    # Collecting sorts by the keys, and a leading hash spares most comparisons of names.
+    lines = texts.groupBy(F.xxhash64(*LINE), *LINE).agg(F.collect_list(F.struct("date", "text")).alias("figures"))
+    dates, amounts = F.col("figures.date").alias("dates"), F.col("figures.text").alias("amounts")
+    return materialize(lines.select(*LINE, dates, amounts), "sheet-lines")
+
+
 def workbook_rows(
     facts: DataFrame,
     budgets: DataFrame,
@@ -85,24 +114,24 @@ def workbook_rows(
     Facts with a null or empty unit or account are left out, since the layout cannot tell them from blanks.
     """
     named = facts.where((F.col("business_unit") != "") & (F.col("account") != ""))
-    lines = materialize(
-        named.groupBy(*LINE, "date")
-        .agg(total("value").alias("value"))
-        .groupBy(*LINE)
-        .agg(F.map_from_entries(F.collect_list(F.struct("date", "value"))).alias("amounts")),
-        "sheet-lines",
-    )
-    used_months = lines.select("entity", F.explode(F.map_keys("amounts")).alias("date"))
+    figures = aggregate_together(named, [*LINE, "date"], LINE, total("value").alias("value"))
+    lines = _sheet_lines(figures)
+    all_small = fits_window(lines, ["entity"])
+    if all_small:
+        lines = lines.repartition("entity")
+    used_months = lines.select("entity", F.explode("dates").alias("date"))
     headings = materialize(calendars(used_months), "calendars")
     position, unit, account = F.col("position"), F.col("business_unit"), _text_cell(F.col("account"))
 
-    blocks = unit_blocks(lines, roles)
+    if all_small:
+        blocks = _small_unit_blocks(lines, roles).join(headings, "entity")
+    else:
+        blocks = join_lookup(unit_blocks(lines, roles), headings, ["entity"], spread_by=LINE)
     unit_label = _text_cell(F.col("unit_label"))
-    amounts = F.transform("months", lambda month: _number_cell(or_zero(F.col("amounts")[month])))
-    pnl_rows = _rows(
-        join_lookup(blocks, headings, ["entity"], spread_by=LINE),
-        _row(template.pnl_sheet, template.pnl_heading_row + position, unit_label, account, amounts),
-    )
+    # In a step of their own the many month cells are compiled; next to the escaping of labels they are interpreted.
+    blocks = blocks.withColumn("cells", _month_cells(F.lit(0).cast(figures.schema["value"].dataType)))
+    pnl_row = _row(template.pnl_sheet, template.pnl_heading_row + position, unit_label, account, F.col("cells"))
+    pnl_rows = _rows(blocks, pnl_row)
 
     budgeted = join_lookup(budgets, headings.select("entity"), ["entity"], LINE, "left_semi")
     plans = number_rows(budgeted, ["entity"], ["business_unit", "account", "budget"])

@@ -29,6 +29,9 @@ _UNREADABLE_NAME = r"(^|/)[_.]|\._COPYING_/|:"
 # The sieve for new files has a byte for each slot, which bounds both it and the slot numbers that are collected.
 _MOST_SIEVE_SLOTS = 2**20
 _SIEVE_SLOTS_PER_FILE = 1024
+_BYTES_PER_TASK = 16 * 2**20
+# What a file counts for beside its size. Spark's own figure, 4 MB, would start a task for every few small files.
+_OPENING_BYTES = 2**13
 
 
 def version_id() -> Column:
@@ -36,6 +39,10 @@ def version_id() -> Column:
     return F.xxhash64("path", "modificationTime", "length")
 
 
+def _is_skipped() -> Column:
+    return (F.col("size") == 0) | F.col("name").rlike(_UNREADABLE_NAME)
+
+
 def _sieve(wanted: DataFrame) -> Column:
     """A condition on a scan's metadata that holds for the stored `wanted` files, and for few others."""
     slots = min(_SIEVE_SLOTS_PER_FILE * wanted.count() + 1, _MOST_SIEVE_SLOTS)
@@ -71,7 +78,12 @@ class FileTree:
 
     def read(self) -> DataFrame:
         """Each file once, in the columns of `binaryFile`."""
-        return self._together(self._readable(self._spark.read), self._skipped_entries())
+        readable, entries = self._readable(self._spark.read), self.listing()
+        return self._together(readable.coalesce(self._tasks_for(entries)), entries.where(_is_skipped()))
+
+    def read_listed(self) -> DataFrame:
+        """Like `read`, but tasks open what the walk has listed, so the driver builds no index of the files."""
+        return self._with_contents(self.listing()) if self._in_tasks else self.read()
 
     def read_except(self, known: DataFrame) -> DataFrame:
         """Like `read`, without the files whose `version_id` is in the one column of `known`.
@@ -126,10 +138,15 @@ class FileTree:
         return F.regexp_replace(uri, f"^[^:]+:(//[^/]*)?+(/[^/]+){{{depth}}}", "")
 
     def _skipped_entries(self) -> DataFrame:
-        return self.listing().where((F.col("size") == 0) | F.col("name").rlike(_UNREADABLE_NAME))
+        return self.listing().where(_is_skipped())
+
+    def _tasks_for(self, entries: DataFrame) -> int:
+        work = entries.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+        cores = self._spark.sparkContext.defaultParallelism
+        return cores * (work // (cores * _BYTES_PER_TASK) + 1)
 
     def _with_contents(self, entries: DataFrame) -> DataFrame:
-        dealt = entries.repartition(self._spark.sparkContext.defaultParallelism, "name")
+        dealt = entries.repartition(self._tasks_for(entries), "name")
         return self._apply(read_files, dealt, FILES).select(*self._described(), "content")
 
     def _described(self) -> list[Column]:

@@ -39,6 +39,11 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _as_workbooks(FileTree(spark, folder, _EXTENSION).read())
 
 
+def read_written_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_workbook_folder`, for a folder that tasks have written and so can list and open themselves."""
+    return _as_workbooks(FileTree(spark, folder, _EXTENSION).read_listed())
+
+
 def unwatched_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The files now in `folder` that `watch_workbook_folder` cannot see, such as empty and hidden ones."""
     return _as_workbooks(FileTree(spark, folder, _EXTENSION).skipped())

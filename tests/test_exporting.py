@@ -10,12 +10,14 @@ from ledgerkit.formats.tasks import NO_FILE_NAME
 from ledgerkit.formats.xlsx_reader import Workbook
 from ledgerkit.formats.xlsx_writer import LAST_ROW, pack_workbook
 from ledgerkit.jobs.exporting import export_ledger, exported_cells
+from ledgerkit.operators import ordering, skew
 from ledgerkit.plans.workbooks import report_bundle
+from ledgerkit.rendering.spreadsheet import workbook_rows
 from ledgerkit.sinks.files import files_folder
 from ledgerkit.sources.deliveries import all_versions
 from ledgerkit.sources.workbooks import read_workbook_folder
-from tests.support.comparing import assert_same_rows
-from tests.support.tables import day, line, money, table
+from tests.support.comparing import assert_same_rows, rows_of
+from tests.support.tables import day, fact, line, money, table
 
 UNITS = [" padded ", "<b>&amp;", "a\r\nb", "bell\x07", "_x0041_", "_x0041\x01", "🌱", "0420"]
 
@@ -86,3 +88,15 @@ def test_reading_back_a_damaged_file_is_an_error(spark, out):
     Path(files_folder(out, "workbooks"), "acme.xlsx").write_text("made up for the test: not a workbook")
     with pytest.raises(Exception, match="acme.xlsx: BadZipFile"):
         exported_cells(out).collect()
+
+
+def test_small_and_large_companies_are_laid_out_alike(spark, monkeypatch):
+    facts = [fact("2024-03", 1), fact("2024-03", 2), fact("2023-12", None, "Other"), fact("2024-01", -4, "COGS")]
+    facts += [fact("2024-01", 5, unit="Web"), fact("2024-02", 6, entity="beta")]
+    inputs = table(spark, "facts", facts), table(spark, "budgets", [])
+    small = rows_of(workbook_rows(*inputs))
+    (revenue,) = [xml for *place, xml in small if place == ["acme", "P&L", 5]]
+    assert revenue.endswith("</is></c><c><v>0.0000</v></c><c><v>0.0000</v></c><c><v>3.0000</v></c></row>")
+    monkeypatch.setattr(ordering, "WINDOW_ROWS", 0)
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 0)
+    assert_same_rows(workbook_rows(*inputs), small)

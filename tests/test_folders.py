@@ -97,3 +97,13 @@ def test_workbooks_are_read_from_a_mount_and_documents_written_to_it(spark, tmp_
 def test_a_folder_that_tasks_cannot_write_to_is_refused_before_any_work(spark, mounted):
     with pytest.raises(UnreachableError, match="Python tasks cannot open viewfs://"):
         report_documents(spark, "never looked at", mounted.removesuffix("data"))
+
+
+@pytest.mark.parametrize("way", ["read", "read_listed"])
+def test_many_small_files_share_a_task(spark, tmp_path, way):
+    cores = spark.sparkContext.defaultParallelism
+    contents = {f"{number}.xlsx": str(number).encode() for number in range(200 * cores)}
+    write_tree(tmp_path, contents)
+    files = getattr(FileTree(spark, str(tmp_path), ".xlsx"), way)()
+    assert files.rdd.getNumPartitions() == cores
+    assert_same_rows(files.select("content"), [(content,) for content in contents.values()])

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerkit.operators import skew
 from ledgerkit.operators.ordering import fill_down, number_rows, sort_into_ranges
-from ledgerkit.operators.skew import join_lookup, with_group_summary
+from ledgerkit.operators.skew import aggregate_together, join_lookup, with_group_summary
 from tests.support.comparing import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -81,3 +82,12 @@ def test_a_group_summary_spreads_further_on_a_larger_cluster(rows):
     assert sorted(row.row_idx for row in found) == list(range(-50, 5950))
     assert all(row.total == totals[row.entity] for row in found)
     assert len({row.task for row in found if row.entity == "big"}) > 90
+
+
+@pytest.mark.parametrize(("heavy_rows", "shuffles"), [(4000, 1), (2000, 2)])
+def test_only_a_heavy_group_is_condensed_before_it_is_brought_together(rows, monkeypatch, capsys, heavy_rows, shuffles):
+    monkeypatch.setattr(skew, "HEAVY_ROWS", heavy_rows)
+    totals = aggregate_together(rows, ["entity", "label"], ["entity"], F.sum("amount"))
+    totals.explain()
+    assert capsys.readouterr().out.count("Exchange") == shuffles
+    assert_same_rows(totals, rows.groupBy("entity", "label").sum("amount"))

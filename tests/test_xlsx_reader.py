@@ -145,3 +145,14 @@ def test_a_scan_of_named_sheets_still_notices_damage_in_others(spark, out):
     cells = scan_files(table(spark, "workbooks", files), out, ["Wanted"])
     assert_same_rows(cells, [(1, "acme", "Wanted", 1, 1, "number", "1")])
     assert_same_rows(spark.read.parquet(out.path("unreadable")).select("workbook_id"), [(2,), (3,)])
+
+
+@pytest.mark.parametrize("ending", ["", "<c><is><t><![CDATA[<c><v>8</v></c><c><v>9</v></c>]]></t></is></c>"])
+def test_runs_of_bare_numbers_keep_their_columns(ending):
+    row = '<c t="s"><v>0</v></c><c><v>1</v></c><c><v>-2.5</v></c><c><v></v></c><c><v>3</v></c>'
+    row += f'<c r="H1"><v>4</v></c><c><v>5</v></c><c><v>6</v></c>{ending}'
+    sheet = f'<worksheet xmlns="{MAIN}"><sheetData><row r="1">{row}</row></sheetData></worksheet>'
+    numbers = {2: "1", 3: "-2.5", 5: "3", 8: "4", 9: "5", 10: "6"}
+    expected = [(1, "text", "Retail"), *((column, "number", text) for column, text in numbers.items())]
+    expected += [(11, "text", "<c><v>8</v></c><c><v>9</v></c>")] if ending else []
+    assert list(Workbook(xlsx({"Sheet": sheet}, shared=["<t>Retail</t>"])).rows("Sheet")) == [(1, expected)]

@@ -66,12 +66,14 @@ class RestatedActuals:
         """Replace the figures of the company-months that `ledger` covers by its totals, except those restated."""
 
         def reload(stored: DataFrame, figures: DataFrame) -> DataFrame:
+            if stored.isEmpty():
+                return figures.unionByName(stored, allowMissingColumns=True)
             is_restated = F.col("restatement_id").isNotNull()
             covered = materialize(present_months(figures), "reloaded-months")
             others = join_lookup(stored.where(~is_restated), covered, COMPANY_MONTH, LINE, "left_anti")
             return self._overridden(figures.unionByName(others.select(figures.columns)), stored.where(is_restated))
 
-        self._table.merge(monthly_figures(postings(ledger)).drop("postings"), reload)
+        self._table.merge(monthly_figures(postings(ledger), clustered=True).drop("postings"), reload)
 
     def restate(self, restatements: DataFrame) -> None:
         """Update, insert or delete each figure for which `restatements` has a later word than the table."""
@@ -80,7 +82,7 @@ class RestatedActuals:
             earlier = stored.where(F.col("restatement_id").isNotNull())
             return self._overridden(stored, in_force(earlier.unionByName(candidates)))
 
-        self._table.merge(as_overrides(conform(restatements, RESTATEMENTS, "restatements")), override)
+        self._table.merge(as_overrides(conform(restatements, RESTATEMENTS, "restatements")), override, keys=FIGURE)
 
     def read(self) -> DataFrame:
         """The figures that stand, each with the `restatement_id` that set it, if any."""

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.amounts import total
 from ledgerkit.functions.months import month_of
-from ledgerkit.schemas import FIGURE, require_columns
+from ledgerkit.operators.skew import aggregate_together
+from ledgerkit.schemas import FIGURE, UNIT_MONTH, require_columns
 
 POSTING_COLUMNS = ("entity", "posting_date", "business_unit", "account", "amount")
 
@@ -27,6 +28,12 @@ def skipped_lines(ledger: DataFrame) -> DataFrame:
     return ledger.where(~is_usable()).withColumn("reason", reason)
 
 
-def monthly_figures(facts: DataFrame) -> DataFrame:
-    """One fact per company, month, unit and account, with the number of `postings` behind its `value`."""
-    return facts.groupBy(*FIGURE).agg(total("value").alias("value"), F.count("*").alias("postings"))
+def monthly_figures(facts: DataFrame, clustered: bool = False) -> DataFrame:
+    """One fact per company, month, unit and account, with the number of `postings` behind its `value`.
+
+    If `clustered`, the figures of a unit's month lie side by side, so their names compress in files and shuffles.
+    """
+    totals = total("value").alias("value"), F.count("*").alias("postings")
+    if clustered:
+        return aggregate_together(facts, FIGURE, UNIT_MONTH, *totals).sortWithinPartitions(*FIGURE)
+    return facts.groupBy(*FIGURE).agg(*totals)

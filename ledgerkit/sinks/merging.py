@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerkit.functions.bits import BIT_SET_SIZE, bit_set, has_bit
 from ledgerkit.paths import ClusterPath, subpath
 from ledgerkit.schemas import TEXT, conform
 from ledgerkit.scratch import materialize, scratch_scope
@@ -33,6 +34,9 @@ MONTH_BUCKETS = 4
 RETENTION_SETTING = "spark.ledgerkit.retainedMerges"
 _RETAINED_MERGES = 10
 _ROWS_PER_TASK = 2_000_000
+_SIEVE_WORDS = 2**19
+# Partitions are compacted once they have this many times the files that they need.
+_FILES_GROWTH = 4
 
 
 def by_company(buckets: int = COMPANY_BUCKETS) -> str:
@@ -53,6 +57,20 @@ def without_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(taken, reduce(and_, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]), "left_anti")
 
 
+def _sift(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without a shuffle, into those whose `keys` may occur in `changes` and those whose keys do not.
+
+    Each change sets two bits of one word in a bitmap of bounded size, which is broadcast.
+    """
+    typed = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
+    word = F.pmod(F.xxhash64(*typed), F.lit(_SIEVE_WORDS)).alias("_word")
+    first, second = (F.pmod(F.xxhash64(*typed, F.lit(seed)), F.lit(BIT_SET_SIZE)).cast("int") for seed in (1, 2))
+    sieve = changes.groupBy(word).agg(bit_set(first).bitwiseOR(bit_set(second)).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(sieve), "_word", "left")
+    may_occur = (has_bit("_bits", first) & has_bit("_bits", second)).eqNullSafe(True)
+    return marked.where(may_occur).select(rows.columns), marked.where(~may_occur).select(rows.columns)
+
+
 class MergedTable:
     """The table `name` of an output folder, with its notes in `<name>.journal`. It takes one writer at a time.
 
@@ -84,10 +102,11 @@ class MergedTable:
         """The table's rows. A merge that is under way, or was cut short and not yet resumed, may show in part."""
         return read_if_present(self._spark, self._path, self._stored_schema).drop(PARTITION)
 
-    def merge(self, changes: DataFrame, combine: Combine, batch: str | None = None) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, batch: str | None = None, keys: Sequence[str] = ()) -> None:
         """Replace the partitions that `changes` fall in by `combine(their rows, changes)`.
 
         Name the `batch` if applying it twice would be wrong; a name that was applied before is skipped.
+        If a change bears only on the rows that share its `keys`, name them: most other rows then bypass `combine`.
         """
         batch = batch or uuid.uuid4().hex
         self._publish_pending()
@@ -95,7 +114,8 @@ class MergedTable:
             return
         merge_id = uuid.uuid4().hex
         with scratch_scope():
-            touched = self._stage(materialize(changes, "changes"), combine, self._merge_folder(merge_id, "staged"))
+            staged = self._merge_folder(merge_id, "staged")
+            touched = self._stage(materialize(changes, "changes"), combine, keys, staged)
         draft = self._note("draft.json")
         draft.write_text(json.dumps({"batch": batch, "id": merge_id, "partitions": touched}))
         draft.move_to(self._pending)
@@ -109,27 +129,38 @@ class MergedTable:
             kept = new if delete_where is None else new.where(~delete_where)
             return without_keys(stored, new, keys).unionByName(kept.select(stored.columns))
 
-        self.merge(changes, replace)
+        self.merge(changes, replace, keys=keys)
 
-    def _stage(self, changes: DataFrame, combine: Combine, staged: str) -> list[str]:
+    def _stage(self, changes: DataFrame, combine: Combine, keys: Sequence[str], staged: str) -> list[str]:
         """Write the new contents of the partitions that `changes` touch, and return their folder names."""
         sizes = {f"{PARTITION}={name}": rows for name, rows in changes.groupBy(self._partition).count().collect()}
         if not sizes:
             return []
         live = [subpath(self._path, name) for name in sizes if self._place(self._path, name).exists()]
         affected = self._spark.read.schema(self._schema).parquet(*live)
-        merged = conform(combine(affected, changes), self._schema, "the merged table")
+        likely, others = _sift(affected, changes, keys) if keys and live else (affected, None)
+        merged = conform(combine(likely, changes), self._schema, "the merged table")
 
-        # Ranges keep a small partition in one file, and split a large one over tasks by the hash of its rows.
-        rows = sum(sizes.values()) + (affected.count() if live else 0)
+        stored_rows = affected.count() if live else 0
+        rows = sum(sizes.values()) + stored_rows
         tasks = max(math.ceil(rows / _ROWS_PER_TASK), min(len(sizes), self._spark.sparkContext.defaultParallelism))
-        row_hash = F.xxhash64(*merged.columns)
-        dealt = merged.withColumn(PARTITION, self._partition).repartitionByRange(tasks, PARTITION, row_hash)
+        if others is None:
+            dealt = self._dealt(merged, tasks)
+        elif stored_rows > _ROWS_PER_TASK and len(affected.inputFiles()) < _FILES_GROWTH * max(len(live), tasks):
+            # Untouched rows are in their partitions already. Copying them adds files, until a later merge compacts.
+            dealt = self._dealt(merged, tasks).union(others.withColumn(PARTITION, self._partition))
+        else:
+            dealt = self._dealt(merged.union(others), tasks)
         dealt.write.partitionBy(PARTITION).parquet(staged)
         for emptied in (name for name in sizes if not self._place(staged, name).exists()):
             affected.limit(0).write.parquet(subpath(staged, emptied))
         return sorted(sizes)
 
+    def _dealt(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Ranges keep a small partition in one file, and split a large one over tasks by the hash of its rows."""
+        row_hash = F.xxhash64(*rows.columns)
+        return rows.withColumn(PARTITION, self._partition).repartitionByRange(tasks, PARTITION, row_hash)
+
     def _publish_pending(self) -> None:
         if not self._pending.exists():
             return

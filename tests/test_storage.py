@@ -176,3 +176,28 @@ def test_retention_bounds_the_journal_and_spares_what_another_writer_left(spark,
     versions = spark.read.parquet(*map(str, Path(out.path("figures.journal")).rglob("*.parquet")))
     assert_same_rows(versions.select("value"), [(1,), *[(20,), (30,)][:retained]])
     assert_same_rows(figures.read().select("value"), [(40,), (2,), (3,)])
+
+
+def test_a_merge_by_keys_hands_on_only_the_rows_that_may_change(spark, out):
+    figures = MergedTable(out, "figures", ACTUALS, by_month(1))
+    untouched = [fact("2024-01", 1, unit=str(number)) for number in range(400)]
+    figures.upsert(table(spark, "facts", [*untouched, fact("2024-01", 1, unit=None)]), FIGURE)
+
+    def add_to_one(stored, changes):
+        assert_same_rows(stored, [fact("2024-01", 1, unit=None)])
+        return add_up(stored, changes)
+
+    figures.merge(table(spark, "facts", [fact("2024-01", 2, unit=None)]), add_to_one, keys=FIGURE)
+    assert_same_rows(figures.read(), [*untouched, fact("2024-01", 3, unit=None)])
+
+
+def test_a_crowded_sieve_loses_no_row_and_copied_files_are_compacted(spark, out, monkeypatch):
+    for name, value in {"_SIEVE_WORDS": 1, "_ROWS_PER_TASK": 300, "_FILES_GROWTH": 2}.items():
+        monkeypatch.setattr(merging, name, value)
+    figures, n_files = MergedTable(out, "figures", ACTUALS, by_month(1)), []
+    for value, units in [(1, range(400)), (2, range(380, 420)), (None, range(40))]:
+        changes = table(spark, "facts", [fact("2024-01", value, unit=str(unit)) for unit in units])
+        figures.upsert(changes, FIGURE, delete_where=F.col("value").isNull())
+        n_files.append(len(figures.read().inputFiles()))
+    assert n_files[0] == n_files[2] == 2 < n_files[1]
+    assert_same_rows(figures.read(), [fact("2024-01", 1 + (unit >= 380), unit=str(unit)) for unit in range(40, 420)])

@@ -17,6 +17,7 @@ Packer = Callable[[Iterable[tuple], BinaryIO], str | None]
 _CELL = pa.struct({"col_idx": pa.int64(), "cell_type": pa.string(), "cell_text": pa.string()})
 _RECORD = pa.struct({"damage": pa.string(), "sheet": pa.string(), "row_idx": pa.int64(), "cells": pa.list_(_CELL)})
 _RECORDS_PER_BATCH = 512
+_PLAIN_TYPES = (pa.string(), pa.bool_(), pa.int32(), pa.int64(), pa.float64())
 NO_FILE_NAME = "not written: the company code is too long for a file name"
 DELIVERED = pa.schema({"entity": pa.string(), "file_name": pa.string(), "size": pa.int64(), "warning": pa.string()})
 
@@ -54,6 +55,12 @@ def pack_text(pieces: Iterable[tuple[str]], stream: BinaryIO) -> None:
         stream.write(text.encode())
 
 
+def _values(column: pa.Array) -> list:
+    """A column as Python values. NumPy makes plain ones many times faster, but has no null for numbers."""
+    is_plain = column.type in _PLAIN_TYPES and not column.null_count
+    return column.to_numpy(zero_copy_only=False).tolist() if is_plain else column.to_pylist()
+
+
 def deliver_files(batches: Iterable[pa.RecordBatch], folder_uri: str, pack: Packer) -> Iterator[pa.RecordBatch]:
     """Write and list a file for each run of rows that start with the same `entity` and `file_name`.
 
@@ -62,7 +69,7 @@ def deliver_files(batches: Iterable[pa.RecordBatch], folder_uri: str, pack: Pack
     """
     system, folder = file_system(folder_uri)
     system.create_dir(folder)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    rows = (row for batch in batches for row in zip(*map(_values, batch.columns), strict=True))
     written = []
     for (entity, name), parts in itertools.groupby(rows, key=lambda row: row[:2]):
         if name is None:

@@ -57,6 +57,32 @@ def promote_header(
     )
 
 
+def promote_header_of_rows(
+    rows: DataFrame, keys: Sequence[str] = ("entity",), template: SheetTemplate = DEFAULT_TEMPLATE
+) -> DataFrame:
+    """`promote_header` for whole rows of `cells`, which meet their sheet's headings before they are taken apart."""
+    sheet = [*keys, "sheet"]
+    headings = (
+        rows.where(F.col("row_idx") == _heading_row(template))
+        .repartition(*sheet)
+        .select(*sheet, F.inline("cells"))
+        .where(_is_filled())
+        .groupBy(*sheet, "col_idx")
+        .agg(F.collect_list("cell_text").alias("texts"))
+        .groupBy(*sheet)
+        .agg(F.map_from_entries(F.collect_list(F.struct("col_idx", "texts"))).alias("headings"))
+    )
+    body = rows.where(F.col("row_idx") > _heading_row(template))
+    return (
+        join_lookup(body, materialize(headings, "headings"), sheet, spread_by=[row_block()], how="left")
+        .select(*sheet, "row_idx", "headings", F.inline("cells"))
+        .where(_is_filled())
+        .withColumn("heading", F.explode_outer(F.col("headings")[F.col("col_idx")]))
+        .withColumn("field", field_name(F.col("heading"), template))
+        .select(*sheet, "row_idx", "col_idx", "heading", "field", "cell_text")
+    )
+
+
 def month_headings(
     cells: DataFrame, keys: Sequence[str] = ("entity",), template: SheetTemplate = DEFAULT_TEMPLATE
 ) -> DataFrame:

@@ -56,14 +56,12 @@ def typed_facts(
     labels the rows below it.
     """
     layout = layouts.select(*_identity(key), "pnl_columns", "months")
-    typed = F.transform(
-        "months", lambda month: F.struct(month["date"].alias("date"), _content_at(month["col_idx"]).alias("typed"))
-    )
+    labels = _fields("pnl_columns", "business_unit", "account")
     labelled = _body(rows, layout, key, template.pnl_sheet, template.pnl_heading_row).select(
-        *_identity(key), "row_idx", *_fields("pnl_columns", "business_unit", "account"), typed.alias("amounts")
+        *_identity(key), "row_idx", *labels, "months", "cells", "filled_columns"
     )
     lines = drop_spacer_rows(fill_down(labelled, "business_unit", [key]))
-    cells = lines.select("*", F.inline("amounts"))
+    cells = lines.select("*", F.inline("months")).withColumn("typed", _content_at(F.col("col_idx")))
     return cells.select(*_identity(key), "row_idx", "date", "business_unit", "account", "typed")
 
 

@@ -93,7 +93,7 @@ def _time_chart(
     months: DataFrame,
     plot: Frame,
     line_series: str,
-    line_tip: Column,
+    line_tip: Column | str,
     tick_text: Callable[[Column], Column],
     headings: list[Column],
     bars: list[Column],
@@ -123,16 +123,17 @@ def _time_chart(
     return monthly.unionByName(axis)
 
 
-def trend_chart(pnl: DataFrame) -> DataFrame:
-    """Monthly revenue as bars and EBITDA as a line, on one axis."""
+def trend_chart(pnl: DataFrame, tips: bool = True) -> DataFrame:
+    """Monthly revenue as bars and EBITDA as a line, on one axis. Only a screen can show the `tips`."""
     plot, right, key_y = TREND_FRAME.plot(), TREND_FRAME.right, TREND_FRAME.top + 10
     x, half_width, revenue = F.col("x"), F.least(F.col("slot") * 0.35, F.lit(9.0)), F.col("revenue")
     top, bottom = _y(F.greatest(revenue, F.lit(0)), plot), _y(F.least(revenue, F.lit(0)), plot)
+    bar_tip = _tip("revenue", format_money(revenue)) if tips else ""
     return _time_chart(
         _with_axes(pnl, plot, "revenue", "ebitda"),
         plot,
         line_series="ebitda",
-        line_tip=_tip("EBITDA", format_money(F.col("ebitda"))),
+        line_tip=_tip("EBITDA", format_money(F.col("ebitda"))) if tips else "",
         tick_text=lambda value: F.call_function("format_number", value, F.lit("#,##0.####")),
         headings=[
             _title(TREND_FRAME, "Revenue and EBITDA, $ thousands"),
@@ -141,18 +142,18 @@ def trend_chart(pnl: DataFrame) -> DataFrame:
             line(right - 56, key_y - 3, right - 46, key_y - 3, EBITDA_COLOUR),
             label(right - 41, key_y, "EBITDA"),
         ],
-        bars=[box(x - half_width, top, x + half_width, bottom, REVENUE_COLOUR, _tip("revenue", format_money(revenue)))],
+        bars=[box(x - half_width, top, x + half_width, bottom, REVENUE_COLOUR, bar_tip)],
     )
 
 
-def margin_chart(pnl: DataFrame) -> DataFrame:
-    """The monthly EBITDA margin as a line, broken where there is no revenue."""
+def margin_chart(pnl: DataFrame, tips: bool = True) -> DataFrame:
+    """The monthly EBITDA margin as a line, broken where there is no revenue. Only a screen can show the `tips`."""
     plot = MARGIN_FRAME.plot()
     return _time_chart(
         _with_axes(pnl, plot, "ebitda_margin"),
         plot,
         line_series="ebitda_margin",
-        line_tip=_tip("margin", format_percent(margin("ebitda"))),
+        line_tip=_tip("margin", format_percent(margin("ebitda"))) if tips else "",
         tick_text=lambda value: F.call_function("format_number", value, F.lit("0.##%")),
         headings=[_title(MARGIN_FRAME, "EBITDA margin")],
         bars=[],

@@ -102,7 +102,7 @@ def document_marks(content: ReportContent) -> DataFrame:
     headlines, pnl, units = content
     lines = _table_lines(headlines, units)
     pages = headlines.select("entity", F.lit(1).alias("page")).unionByName(lines.select(*_ON_PAGE)).distinct()
-    front = [_tile_marks(headlines), charts.trend_chart(pnl), charts.margin_chart(pnl)]
+    front = [_tile_marks(headlines), charts.trend_chart(pnl, tips=False), charts.margin_chart(pnl, tips=False)]
     return (
         reduce(DataFrame.unionByName, front)
         .withColumn("page", F.lit(1))

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.operators.headings import OK, promote_header, workbook_layouts
+from ledgerkit.operators.headings import OK, promote_header_of_rows, workbook_layouts
 from ledgerkit.operators.ordering import row_block
 from ledgerkit.operators.sheets import budget_lines, gather_rows, typed_facts, with_values
 from ledgerkit.operators.skew import join_lookup
@@ -57,7 +57,7 @@ class Delivery:
         keys = sorted({self.key, "entity"})
         sheets = self.rows.where(F.col("sheet") == self.template.pnl_sheet)
         rows = join_lookup(sheets, self.accepted.select(self.key), [self.key], [row_block()], "left_semi")
-        return promote_header(rows.select(*keys, "sheet", "row_idx", F.inline("cells")), keys, self.template)
+        return promote_header_of_rows(rows, keys, self.template)
 
 
 def _by_verdict(rows: DataFrame, layouts: DataFrame, key: str, template: SheetTemplate) -> Delivery:

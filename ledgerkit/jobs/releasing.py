@@ -1,9 +1,11 @@
 """One refresh for all outputs: report tables, dashboard tables and PDFs, published together as a numbered release."""
 
 import hashlib
-from functools import reduce
+from collections.abc import Callable, Sequence
+from contextvars import copy_context
+from functools import cache, partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.concurrency import side_by_side
@@ -21,7 +23,7 @@ from ledgerkit.sinks.files import require_file_access
 from ledgerkit.sinks.releases import Draft, Release, Releases
 from ledgerkit.sinks.seals import SEAL, damaged_files, seal
 from ledgerkit.sinks.tables import Output
-from ledgerkit.sources.deliveries import Delivery, current_versions
+from ledgerkit.sources.deliveries import Delivery, all_versions, current_versions
 
 
 class IncompleteReleaseError(ValueError):
@@ -93,6 +95,7 @@ def publish_release(
     roles: AccountRoles = DEFAULT_ROLES,
     template: SheetTemplate = DEFAULT_TEMPLATE,
     max_lost: float = 1.0,
+    unpack: Callable[[], Delivery] | None = None,
 ) -> Release:
     """Publish the sections `report` and `dashboard`, the PDF `documents` and the `changes` as the next release.
 
@@ -102,6 +105,8 @@ def publish_release(
 
     An inbox that is only half copied would give a consistent report on half the companies. To prevent that, set
     `max_lost` to the share of the live release's companies that the new one may lack.
+
+    A caller that has a quicker way to the `current_versions` of `workbooks` passes it as `unpack`.
     """
     if not 0 <= max_lost <= 1:
         raise ValueError(f"max_lost is a share from 0 to 1, not {max_lost}")
@@ -116,11 +121,34 @@ def publish_release(
             raise ValueError(f"release {number} cannot be made from these inputs; the next release is {due}")
         return releases.get(number)
     with scratch_scope(), releases.adding("reports, dashboards and documents", inputs) as draft:
-        _write_release(current_versions(workbooks, template), companies, previous, draft, roles, max_lost)
+        delivery = unpack() if unpack else current_versions(workbooks, template)
+        _write_release(delivery, companies, previous, draft, roles, max_lost)
         seal(draft)
     return releases.get(due)
 
 
+def publish_series(
+    workbooks: DataFrame,
+    selections: Sequence[Column],
+    companies: DataFrame,
+    out: Output,
+    roles: AccountRoles = DEFAULT_ROLES,
+) -> None:
+    """Publish the missing ones of the releases 1, 2, ..., each from the files that one of the `selections` picks.
+
+    A file is unpacked and checked once, however many releases it is part of, and not at all if none is missing.
+    """
+    with scratch_scope():
+        # The unpacked files belong to this scope, so that they outlast the release that first asks for them.
+        unpacked = cache(partial(copy_context().run, all_versions, workbooks))
+
+        def unpack(selection: Column) -> Delivery:
+            return unpacked().where(selection).current()
+
+        for number, chosen in enumerate(selections, 1):
+            publish_release(workbooks.where(chosen), companies, out, number, roles, unpack=partial(unpack, chosen))
+
+
 def roll_back(out: Output, number: int) -> Release:
     """Make the release `number` live again. If it is sealed, it is first verified, and refused if it is damaged."""
     releases = Releases(out)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerkit.jobs.archiving import WorkbookArchive
 from ledgerkit.jobs.loading import load_sheets, scan_files, validate_files
 from ledgerkit.jobs.publishing import publish_documents, publish_pages
-from ledgerkit.jobs.releasing import publish_release, release_history, revisions_in
+from ledgerkit.jobs.releasing import publish_series, release_history, revisions_in
 from ledgerkit.jobs.reporting import prepare_dashboard, prepare_month_views, report_from_sheets
 from ledgerkit.jobs.scheme_reporting import report_by_scheme
 from ledgerkit.operators.sheets import zeroed_amounts
@@ -145,11 +145,10 @@ def publish_report_releases(
     A cutoff's release is made from the files saved before that day. Run again, this adds only what is missing.
     """
     out = Output(spark, out_dir)
+    earlier = [F.col("saved_at") < F.lit(day).cast(MOMENT) for day in sorted(cutoffs)]
     with scratch_scope():
         workbooks, companies = read_workbooks(spark, data_dir), read_register(spark, data_dir)
-        earlier = [workbooks.where(F.col("saved_at") < F.lit(day).cast(MOMENT)) for day in sorted(cutoffs)]
-        for number, files in enumerate([*earlier, workbooks], 1):
-            publish_release(files, companies, out, number, roles)
+        publish_series(workbooks, [*earlier, F.lit(True)], companies, out, roles)
     return with_doubles(release_history(out))
 
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.operators.headings import OK, promote_header_of_rows, workbook_layouts
@@ -36,6 +36,15 @@ class Delivery:
         """The delivery narrowed to `layouts`, a selection from `accepted`."""
         return replace(self, accepted=materialize(layouts, "chosen-workbooks"))
 
+    def where(self, condition: Column) -> "Delivery":
+        """The delivery of only those files that meet a `condition` on their company, path or time of saving."""
+        rows, accepted, rejected = (table.where(condition) for table in (self.rows, self.accepted, self.rejected))
+        return replace(self, rows=rows, accepted=accepted, rejected=rejected)
+
+    def current(self) -> "Delivery":
+        """The delivery narrowed to each company's newest valid file."""
+        return self.only(newest(self.accepted))
+
     def verdicts(self) -> DataFrame:
         """The accepted and the rejected spreadsheets together, each with its `verdict`."""
         return self.accepted.drop(*_LAYOUT_DETAILS).unionByName(self.rejected)
@@ -79,8 +88,7 @@ def all_versions(workbooks: DataFrame, template: SheetTemplate = DEFAULT_TEMPLAT
 
 def current_versions(workbooks: DataFrame, template: SheetTemplate = DEFAULT_TEMPLATE) -> Delivery:
     """Each company's newest valid file."""
-    delivery = all_versions(workbooks, template)
-    return delivery.only(newest(delivery.accepted))
+    return all_versions(workbooks, template).current()
 
 
 def cell_exports(cells: DataFrame, template: SheetTemplate = DEFAULT_TEMPLATE, pnl_only: bool = False) -> Delivery:

@@ -3,6 +3,7 @@
 import datetime as dt
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from ledgerkit.sinks import releases as release_store
 from ledgerkit.sinks.files import files_folder
 from ledgerkit.sinks.releases import Releases
 from ledgerkit.sinks.tables import Output
+from ledgerkit.sources import deliveries
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.pdf import pdf_pages
 from tests.support.stops import stopping_at
@@ -236,3 +238,12 @@ def test_revisions_of_the_sample_files_equal_a_plain_model(spark, samples, sampl
             expected.append((2, *key, old, new, (new or 0) - (old or 0), change))
     assert {row[-1] for row in expected} == {"added", "dropped", "revised"}
     assert_same_rows(release_revisions(spark, data_dir, sample_releases), expected)
+
+
+def test_files_are_unpacked_once_for_all_releases_and_not_again_on_a_rerun(spark, out, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "decode", decode := Mock(wraps=deliveries.decode))
+    data_dir = write_folder(tmp_path / "data", workbooks=FIRST + LATER)
+    for _ in range(2):
+        revenue = release_revisions(spark, data_dir, out.folder).where("line = 'revenue'")
+        assert_same_rows(revenue.select("entity", "date", "new_amount"), [("acme", FEB, 1500), ("late", JAN, 40)])
+        assert decode.call_count == 1

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.accounts import ebitda_effect, is_revenue
 from ledgerkit.functions.amounts import or_zero, total
-from ledgerkit.schemas import COMPANY_MONTH, FIGURE
+from ledgerkit.operators.skew import aggregate_together
+from ledgerkit.schemas import COMPANY_MONTH, FIGURE, UNIT_MONTH
 from ledgerkit.settings import DEFAULT_ROLES, AccountRoles
 
 
@@ -17,7 +18,9 @@ def _daily_changes(postings: DataFrame, overrides: DataFrame) -> DataFrame:
     news = postings.select(*FIGURE, F.to_date("booked_at").alias("day"), "value").unionByName(
         overrides.select(*FIGURE, F.to_date("issued_at").alias("day"), override), allowMissingColumns=True
     )
-    days = news.groupBy(*FIGURE, "day").agg(total("value").alias("booked"), F.max("override").alias("override"))
+    # With a unit's month in one task, the window needs no shuffle, and its accounts are added up before the next one.
+    of_day = total("value").alias("booked"), F.max("override").alias("override")
+    days = aggregate_together(news, [*FIGURE, "day"], UNIT_MONTH, *of_day)
     history = Window.partitionBy(*FIGURE).orderBy("day")
     known = F.coalesce(F.last("override.value", ignorenulls=True).over(history), F.sum("booked").over(history))
     change = F.col("known") - or_zero(F.lag("known").over(history))

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from ledgerkit.operators import ordering, skew
+from ledgerkit.operators import ordering, skew, vintages
 from ledgerkit.operators.quality import faulty_lines
+from ledgerkit.operators.restatements import as_overrides
 from ledgerkit.plans import budgets, controls, kpis, models, portfolio, sheets, statements, units
-from ledgerkit.sources.tables import read_table
+from ledgerkit.sources.tables import read_postings, read_table
 from ledgerkit.sources.workbooks import decode
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -87,3 +88,12 @@ def test_units_are_cut_to_one_month_before_they_are_summed_and_ranked(plan_of, m
 def test_only_suspect_lines_are_shuffled_whole(plan_of):
     plan = steps(plan_of(lambda spark, data_dir: faulty_lines(read_table(spark, data_dir, "ledger"))))
     assert "Filter" in plan[plan.index("BroadcastHashJoin") : plan.index("Exchange")]
+
+
+def test_versions_shuffle_single_figures_only_once(plan_of):
+    def versions(spark, data_dir):
+        overrides = as_overrides(read_table(spark, data_dir, "restatements"))
+        return vintages.pnl_versions(read_postings(spark, data_dir), overrides)
+
+    shuffles = re.findall(r"hashpartitioning\(.*", plan_of(versions))
+    assert ["business_unit" in keys for keys in shuffles] == [True, False, False]
